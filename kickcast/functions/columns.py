@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
 
 def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
@@ -40,6 +42,20 @@ def unfold(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Generator: adds costly columns such that the optimizer cannot copy them into later filters."""
+    return unfold([record(**columns)])
+
+
+def hash_led(key: Sequence[str]) -> list[Column | str]:
+    """The same grouping as ``key``, for steps that sort their groups.
+
+    Spark sorts by a prefix of the first column, and compares whole rows only where that ties.
+    League names tie all the time; a hash of the whole key hardly ever does.
+    """
+    return [F.xxhash64(*key).alias(KEY_HASH), *key]
+
+
 def looked_up(key: Column, values: Mapping) -> Column:
     """The constant that ``values`` lists for the key; null for any other key."""
     return F.coalesce(*[F.when(key == known, value) for known, value in values.items()])

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickcast.functions.columns import computed_once
 from kickcast.functions.similarity import jaccard
 from kickcast.functions.text import grams, plain_name, trimmed, words
 from kickcast.models.mllib import fit_stages
@@ -25,10 +26,11 @@ from kickcast.scratch import materialize
 ODDS_TEAM = ["league_name", "odds_team_name"]
 CANONICAL_TEAM = ["league_name", "team_name"]
 _LINK = [*ODDS_TEAM, "team_name"]
+_HINT = ["league_name", "hint"]
 
 # A word that more of a league's teams share than this says too little to look them up by.
 _TELLING_WORD_TEAMS = 25
-_EDIT_SLOTS = 2**13
+_EDIT_SLOTS = 2**11
 _LIKENESS = ["shared_trigrams", "shared_words", "same_text", "same_plain_name", "same_capitals"]
 
 
@@ -51,7 +53,7 @@ def train_team_matcher(team_names: DataFrame, trains: Column, store: ModelStore)
         examples,
         HashingTF(inputCol="edits", outputCol="edit_counts", numFeatures=_EDIT_SLOTS),
         VectorAssembler(inputCols=["edit_counts", *_LIKENESS], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-4, standardization=False, maxIter=40),
+        LogisticRegression(family="binomial", regParam=1e-4, standardization=False, maxIter=25),
     )
     choices = materialize(best_matches(model, pairs.where(~trains)))
     scores = labelled(choices).agg(F.count("*").alias("names"), F.avg("label").alias("accuracy"))
@@ -69,19 +71,23 @@ def candidate_pairs(odds_teams: DataFrame, canonical_teams: DataFrame) -> DataFr
     asked = odds_teams.select(*ODDS_TEAM).dropna().distinct()
     offered = canonical_teams.select(*CANONICAL_TEAM).dropna().distinct()
     postings = materialize(_hints(offered, "team_name").drop("word").distinct())
-    spread = postings.groupBy("league_name", "hint").agg(F.count("*").alias("teams"))
+    spread = postings.groupBy(*_HINT).agg(F.count("*").alias("teams"))
 
     best_first = [F.col("hint") != F.col("word"), "teams", "hint"]
-    known = _hints(asked, "odds_team_name").join(spread, ["league_name", "hint"])
+    known = _hints(asked, "odds_team_name").join(spread, _HINT)
     per_word = first_per_group(known, [*ODDS_TEAM, "word"], best_first)
     rank = F.row_number().over(Window.partitionBy(*ODDS_TEAM).orderBy(*best_first))
     followed = per_word.withColumn("rank", rank).where(
         (F.col("teams") <= _TELLING_WORD_TEAMS) | (F.col("rank") == 1)
     )
-    probes = materialize(followed.select(*ODDS_TEAM, "hint"))
-    hinted = tiled_join(probes, postings, ["league_name", "hint"]).select(*_LINK)
+    probes = materialize(followed.select(*ODDS_TEAM, "hint", "teams"))
+    traffic = probes.groupBy(*_HINT).agg(
+        F.count("*").alias("left_rows"), F.max("teams").alias("right_rows")
+    )
+    hinted = tiled_join(probes.join(traffic, _HINT), postings.join(traffic, _HINT), _HINT)
     firsts = offered.groupBy("league_name").agg(F.min("team_name").alias("team_name"))
-    return _with_features(hinted.unionByName(asked.join(firsts, "league_name")).distinct())
+    pairs = hinted.select(*_LINK).unionByName(asked.join(firsts, "league_name")).distinct()
+    return _with_features(pairs)
 
 
 def best_matches(model: PipelineModel, pairs: DataFrame) -> DataFrame:
@@ -101,30 +107,33 @@ def _hints(teams: DataFrame, name: str) -> DataFrame:
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     odds_name, team_name = F.col("odds_team_name"), F.col("team_name")
-    odds, team = F.col("odds_plain"), F.col("team_plain")
-    added, dropped = F.col("added"), F.col("dropped")
 
-    def trigrams(plain: Column) -> Column:
-        return F.array_distinct(grams(F.concat(F.lit(" "), plain, F.lit(" ")), 3))
+    def trigrams(plain: str) -> Column:
+        return grams(F.concat(F.lit(" "), plain, F.lit(" ")), 3)
 
     def tagged(tag: Column, some_words: Column) -> Column:
         return F.transform(some_words, lambda word: F.concat_ws(">", tag, word))
 
+    plain_names = computed_once(odds=plain_name(odds_name), team=plain_name(team_name))
+    parts = computed_once(
+        odds_words=words("odds"),
+        team_words=words("team"),
+        odds_grams=trigrams("odds"),
+        team_grams=trigrams("team"),
+    )
     likeness = [
-        jaccard(trigrams(odds), trigrams(team)),
-        jaccard(words(odds), words(team)),
+        jaccard("odds_grams", "team_grams"),
+        jaccard("odds_words", "team_words"),
         odds_name == team_name,
-        odds == team,
+        F.col("odds") == F.col("team"),
         (odds_name == F.upper(odds_name)) == (team_name == F.upper(team_name)),
     ]
+    added = F.array_except("odds_words", "team_words")
+    dropped = F.array_except("team_words", "odds_words")
     swaps = F.flatten(F.transform(dropped, lambda word: tagged(word, added)))
-    return (
-        pairs.withColumns({"odds_plain": plain_name(odds_name), "team_plain": plain_name(team_name)})
-        .withColumn("added", F.array_except(words(odds), words(team)))
-        .withColumn("dropped", F.array_except(words(team), words(odds)))
-        .select(
-            *_LINK,
-            F.concat(tagged(F.lit("+"), added), tagged(F.lit("-"), dropped), swaps).alias("edits"),
-            *[value.cast("double").alias(name) for name, value in zip(_LIKENESS, likeness)],
-        )
+    described = pairs.select("*", plain_names).select("*", parts)
+    return described.select(
+        *_LINK,
+        F.concat(tagged(F.lit("+"), added), tagged(F.lit("-"), dropped), swaps).alias("edits"),
+        *[value.cast("double").alias(name) for name, value in zip(_LIKENESS, likeness)],
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.outcomes import BETS, TIERS
 from kickcast.functions.text import name_key, trimmed
 from kickcast.operators.matches import league_teams
-from kickcast.operators.ordering import numbered_in_blocks
+from kickcast.operators.ordering import numbered
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import materialize
 
@@ -35,15 +35,15 @@ def extend_dimension(
     """
     columns = [id_column, *candidates.columns]
     if existing is None:
-        added = numbered_in_blocks(candidates, order, id_column)
+        added = numbered(candidates, order, id_column)
         return added.select(*columns, F.lit(True).alias("is_new"))
-    unknown = candidates.join(existing.select(*known_by).distinct(), list(known_by), "left_anti")
-    numbered, last_id = side_by_side(
+    unknown = candidates.join(existing, list(known_by), "left_anti")
+    newcomers, last_id = side_by_side(
         existing.sparkSession,
-        lambda: numbered_in_blocks(unknown, order, id_column),
+        lambda: numbered(unknown, order, id_column),
         lambda: greatest_id(existing, id_column),
     )
-    added = numbered.withColumn(id_column, F.col(id_column) + last_id)
+    added = newcomers.withColumn(id_column, F.col(id_column) + last_id)
     kept = existing.select(*columns, F.lit(False).alias("is_new"))
     return kept.union(added.select(*columns, F.lit(True)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.columns import record, unfold
 from kickcast.functions.dates import from_date_key, iso_date
 from kickcast.functions.text import name_key, plain_name, trimmed, words
-from kickcast.operators.ordering import BLOCK, first_per_group, numbered_in_blocks
+from kickcast.operators.ordering import first_per_group, numbered
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import materialize
 from kickcast.sources.mappings import Mappings
@@ -215,7 +215,6 @@ def _with_club_ids(mentions: DataFrame) -> DataFrame:
     clubs = best_known.select(
         *_CLUB, F.trim("name").alias("club_name"), squad_of(F.col("club_key")).alias("squad")
     )
-    numbered = numbered_in_blocks(clubs, _CLUB, "club_id").drop(BLOCK)
-    return mentions.join(numbered, _CLUB).select(
+    return mentions.join(numbered(clubs, _CLUB, "club_id"), _CLUB).select(
         "source", *_MENTION, "club_id", "club_name", "squad", "evidence"
     )

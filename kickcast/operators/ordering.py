@@ -14,25 +14,34 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kickcast.functions.columns import KEY_HASH, hash_led
 from kickcast.scratch import materialize, materialize_measured
 
 BLOCK = "_block"
+# So few rows are not worth cutting into blocks.
+BLOCK_ROWS = 10_000
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
-_PLACE_MASK = 2**33 - 1
-
 
 def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``BLOCK``, a number that never falls along ``order``."""
     return materialize(_ranged(rows, order))
 
 
+def numbered(rows: DataFrame, order: Order, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Number all rows from 1, without gaps, along ``order``, which must have no ties."""
+    rows, size = materialize_measured(rows, rows=F.count("*"))
+    if size["rows"] > block_rows:
+        return numbered_in_blocks(rows, order, name).drop(BLOCK)
+    one_block = rows.coalesce(1).sortWithinPartitions(*order)
+    return one_block.withColumn(name, _place_in_partition() + 1)
+
+
 def numbered_in_blocks(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Like ``in_blocks``, and number all rows along ``order`` from 1, without gaps."""
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    placed = _ranged(rows, order).sortWithinPartitions(*order).withColumn(name, place)
+    in_order = _ranged(rows, order).sortWithinPartitions(*order)
+    placed = in_order.withColumn(name, _place_in_partition())
     blocks, seen = materialize_measured(placed, last_block=F.max(BLOCK))
     # One count per shuffle partition.
     sizes = dict(blocks.groupBy(BLOCK).count().collect()) if seen["last_block"] else {}
@@ -115,8 +124,9 @@ def exact_medians(rows: DataFrame, within: Sequence[str], value: str, name: str)
 
 def first_per_group(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
     """Keep each group's first row. Spark cuts every group down to it before the shuffle, too."""
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = F.row_number().over(Window.partitionBy(KEY_HASH, *within).orderBy(*order))
+    placed = rows.select("*", hash_led(within)[0]).withColumn("_place", place)
+    return placed.where(F.col("_place") == 1).drop("_place", KEY_HASH)
 
 
 def rows_before(within: Sequence[str], order: Order) -> WindowSpec:
@@ -124,5 +134,10 @@ def rows_before(within: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _place_in_partition() -> Column:
+    """Spark's increasing id counts a partition's rows, from 0, in its lowest 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def _ranged(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())

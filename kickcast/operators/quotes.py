@@ -6,10 +6,10 @@ raw table repeats it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import all_known, all_of, record
+from kickcast.functions.columns import KEY_HASH, all_known, all_of, hash_led, record
 from kickcast.functions.dates import iso_date, utc_date
 from kickcast.functions.outcomes import per_outcome
 from kickcast.functions.prices import has_valid_prices
@@ -39,7 +39,7 @@ def valid_quotes(raw_odds: DataFrame) -> DataFrame:
 def one_per_load(quotes: DataFrame) -> DataFrame:
     """Keep the lowest prices where a load lists a quote more than once."""
     key = [*QUOTE_KEY, "loaded_at"]
-    lowest = quotes.groupBy(*key).agg(F.min(F.struct(*PRICES)).alias("lowest"))
+    lowest = quotes.groupBy(*hash_led(key)).agg(F.min(F.struct(*PRICES)).alias("lowest"))
     return lowest.select(*key, "lowest.*")
 
 
@@ -55,7 +55,7 @@ def closing_odds(quotes: DataFrame) -> DataFrame:
     saves the shuffle that would deduplicate them.
     """
     prices, loaded = F.struct(*PRICES), F.unix_micros("loaded_at")
-    lives = quotes.groupBy(*QUOTE_KEY).agg(
+    lives = quotes.groupBy(*hash_led(QUOTE_KEY)).agg(
         F.size(F.collect_set("loaded_at")).cast("long").alias("loads"),
         F.min("loaded_at").alias("opened_at"),
         F.max("loaded_at").alias("closed_at"),
@@ -74,7 +74,7 @@ def closing_odds(quotes: DataFrame) -> DataFrame:
 
 def price_history(quotes: DataFrame) -> DataFrame:
     """Turn clean quotes into periods of unchanged prices; the last one has no ``valid_to``."""
-    life = Window.partitionBy(*QUOTE_KEY).orderBy("loaded_at")
+    quotes, life = _by_life(quotes)
     whole_life = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prices = F.struct(*PRICES)
     changes = quotes.withColumns(
@@ -96,7 +96,7 @@ def price_history(quotes: DataFrame) -> DataFrame:
 
 def price_moves(quotes: DataFrame) -> DataFrame:
     """One row per clean quote and outcome whose price moved notably since the quote's last load."""
-    life = Window.partitionBy(*QUOTE_KEY).orderBy("loaded_at")
+    quotes, life = _by_life(quotes)
     previous = {f"previous_{name}": F.lag(name).over(life) for name in ["loaded_at", *PRICES]}
     moves = quotes.withColumns(previous).select(
         *QUOTE_KEY,
@@ -111,6 +111,12 @@ def price_moves(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _by_life(quotes: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The window over each quote's loads, and the rows prepared for it."""
+    life = Window.partitionBy(KEY_HASH, *QUOTE_KEY).orderBy("loaded_at")
+    return quotes.select(*hash_led(QUOTE_KEY), "loaded_at", *PRICES), life
+
+
 def _requirements() -> dict[str, Column]:
     """What a raw row must meet, under the reason that it is rejected for otherwise."""
     return {

@@ -11,6 +11,7 @@ from kickcast.operators import predictions
 from kickcast.operators.dimensions import Dimensions, match_dimensions
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import scratch_folder
+from kickcast.session import tune
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.warehouse import Warehouse
 
@@ -18,12 +19,16 @@ from kickcast.sources.warehouse import Warehouse
 AS_OF = date(2025, 3, 12)
 
 
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    return Inputs(tune(spark), data_dir)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Inputs(spark, data_dir)[name]
+    return open_inputs(spark, data_dir)[name]
 
 
 def open_run(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Inputs, Warehouse]:
-    return Inputs(spark, data_dir), Warehouse(spark, output or scratch_folder(spark))
+    return open_inputs(spark, data_dir), Warehouse(spark, output or scratch_folder(spark))
 
 
 def extended_dimensions(inputs: Inputs) -> Dimensions:

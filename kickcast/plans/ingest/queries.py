@@ -12,8 +12,7 @@ from kickcast.jobs.odds import ingest_latest_pull
 from kickcast.jobs.results import apply_scrapes, ingest_pages, replace_by_latest_scrapes
 from kickcast.jobs.uploads import load_uploads
 from kickcast.operators import payloads, results, scoreboard
-from kickcast.plans.common import AS_OF, open_run, read_input
-from kickcast.sources.inputs import Inputs
+from kickcast.plans.common import AS_OF, open_inputs, open_run, read_input
 
 
 def scoreboard_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,7 @@ def scoreboard_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_window(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The days that the next scrape must fetch, and what is already there for each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return results.window_inventory(inputs["raw_results"], inputs["scoreboard_pages"], as_of)
 
 
@@ -52,7 +51,7 @@ def results_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def result_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scraped row changes in the stored results, so that corrections can be traced."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return results.change_log(inputs["raw_results"], inputs["scraped_results"])
 
 
@@ -72,7 +71,7 @@ def feed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows of all landed soccer payloads, each with its pull and payload."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     opened = payloads.open_payloads(inputs["odds_payloads"], inputs["sport_feeds"])
     return payloads.price_rows(opened)
 
@@ -86,7 +85,7 @@ def odds_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def feed_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each soccer feed delivered, was empty, failed or stayed silent in each pull."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return payloads.pull_health(inputs["odds_payloads"], inputs["sport_feeds"])
 
 

@@ -12,9 +12,8 @@ from kickcast.models.store import ModelStore
 from kickcast.models.team_matcher import train_team_matcher
 from kickcast.operators.matches import history_matches, meetings
 from kickcast.operators.predictions import judged
-from kickcast.plans.common import AS_OF, predictions_of_all_weeks, read_input
+from kickcast.plans.common import AS_OF, open_inputs, predictions_of_all_weeks, read_input
 from kickcast.scratch import scratch_folder
-from kickcast.sources.inputs import Inputs
 from kickcast.sources.schemas import MATCH_KEY, PROBABILITIES
 
 # Forecasters learn from the matches before this day and are scored on the rest.
@@ -44,7 +43,7 @@ def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier, the rising curve from the model's top probability to its true hit rate."""
-    settled = judged(predictions_of_all_weeks(Inputs(spark, data_dir)))
+    settled = judged(predictions_of_all_weeks(open_inputs(spark, data_dir)))
     return recalibration.calibration_curves(settled)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickcast.jobs.odds import publish_clean_quotes
 from kickcast.operators import betting, links, market, quotes
 from kickcast.parallelism import side_by_side
-from kickcast.plans.common import open_run, predictions_of_all_weeks, read_input
+from kickcast.plans.common import open_inputs, open_run, predictions_of_all_weeks, read_input
 from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
@@ -27,7 +27,7 @@ def clean_quotes(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bookmaker's opening and closing prices for every event."""
-    return _closing(Inputs(spark, data_dir))
+    return _closing(open_inputs(spark, data_dir))
 
 
 def odds_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def best_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One margin-free forecast per event from all bookmakers, at opening and at closing."""
-    return market.consensus(_closing(Inputs(spark, data_dir)))
+    return market.consensus(_closing(open_inputs(spark, data_dir)))
 
 
 def odds_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,37 +67,37 @@ def approx_quoted_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odds_result_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quoted event with the stored match that it stands for, if there is one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     events = quotes.valid_quotes(inputs["raw_weekly_odds"]).select(*EVENT_KEY).distinct()
     return links.link_events(events, Mappings.of(inputs), inputs["raw_results"])
 
 
 def odds_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each league's matches that has usable prices, month by month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return links.coverage(inputs["raw_results"], _closing_by_match(inputs))
 
 
 def value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes whose best closing price pays more than the model says it should."""
-    return betting.value_bets(*_predictions_and_prices(Inputs(spark, data_dir)))
+    return betting.value_bets(*_predictions_and_prices(open_inputs(spark, data_dir)))
 
 
 def betting_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one unit on every pick would have earned, per tier and week."""
-    return betting.betting_returns(*_predictions_and_prices(Inputs(spark, data_dir)))
+    return betting.betting_returns(*_predictions_and_prices(open_inputs(spark, data_dir)))
 
 
 def model_versus_bookmakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bookmaker's closing prices and the model, scored on the same finished matches."""
-    return betting.versus_bookmakers(*_predictions_and_prices(Inputs(spark, data_dir)))
+    return betting.versus_bookmakers(*_predictions_and_prices(open_inputs(spark, data_dir)))
 
 
 def model_market_blend(
     spark: SparkSession, data_dir: str, test_from: date = BLEND_TEST_FROM
 ) -> DataFrame:
     """The weight that the model deserves beside the market per tier, tested on later matches."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     events = market.consensus(_closing(inputs))
     predictions, linked = side_by_side(
         spark,

@@ -9,7 +9,7 @@ from kickcast.functions.text import name_key
 from kickcast.jobs.mappings import reconcile_mappings
 from kickcast.operators import audits, identity, reconcile, similar_names, uploads
 from kickcast.operators.matches import league_teams
-from kickcast.plans.common import open_run
+from kickcast.plans.common import open_inputs, open_run
 from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
@@ -17,39 +17,39 @@ from kickcast.sources.mappings import Mappings
 
 def odds_team_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct league and team names in the odds, which the mappings have to cover."""
-    return _odds_teams(Inputs(spark, data_dir))
+    return league_teams(open_inputs(spark, data_dir)["raw_weekly_odds"])
 
 
 def unmapped_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds leagues that have teams but no canonical name yet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return reconcile.unresolved_leagues(_odds_teams(inputs), inputs["league_names"])
 
 
 def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds teams of mapped leagues that have no mapping row yet."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     league_names, team_names = Mappings.of(inputs)
     return reconcile.unmapped_teams(team_names, _odds_teams(inputs), league_names)
 
 
 def team_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unmapped odds team, the similar free canonical names of its league, best first."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     league_names, team_names = Mappings.of(inputs)
     return reconcile.team_candidates(team_names, _odds_teams(inputs), league_names)
 
 
 def reconcile_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league mapping after each new odds league has claimed a row or got one of its own."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile.reconcile_leagues(inputs["league_names"], inputs["raw_weekly_odds"])
+    inputs = open_inputs(spark, data_dir)
+    return reconcile.reconcile_leagues(inputs["league_names"], _odds_teams(inputs))
 
 
 def reconcile_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mapping after the leagues, and then the teams within them, are reconciled."""
-    inputs = Inputs(spark, data_dir)
-    odds_teams = materialize(_odds_teams(inputs))
+    inputs = open_inputs(spark, data_dir)
+    odds_teams = _odds_teams(inputs)
     leagues = materialize(reconcile.reconcile_leagues(inputs["league_names"], odds_teams))
     return reconcile.reconcile_teams(inputs["team_names"], odds_teams, leagues)
 
@@ -63,13 +63,13 @@ def mapping_reconcile(spark: SparkSession, data_dir: str, output: str | None = N
 
 def mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mapping rows that await completion, or that would drop or double odds."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return audits.mapping_issues(inputs["team_names"], inputs["raw_results"])
 
 
 def approx_similar_team_names(spark: SparkSession, data_dir: str, cutoff: float = 0.7) -> DataFrame:
     """Pairs of look-alike team names across all leagues and both sources."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     teams = F.explode(F.array("home", "away")).alias("name")
     spellings = inputs["raw_results"].select(teams).union(inputs["raw_weekly_odds"].select(teams))
     names = spellings.select(name_key("name").alias("name")).distinct()
@@ -78,7 +78,7 @@ def approx_similar_team_names(spark: SparkSession, data_dir: str, cutoff: float
 
 def club_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name in the results, the odds and the uploaded aliases, with its club."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     aliases = uploads.staged_records(uploads.split_records(inputs["csv_files"]), "raw_team_aliases")
     return identity.resolve_clubs(
         inputs["raw_results"], inputs["raw_weekly_odds"], Mappings.of(inputs), materialize(aliases)
@@ -86,4 +86,4 @@ def club_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _odds_teams(inputs: Inputs) -> DataFrame:
-    return league_teams(inputs["raw_weekly_odds"])
+    return materialize(league_teams(inputs["raw_weekly_odds"]))

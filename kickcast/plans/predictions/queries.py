@@ -15,12 +15,12 @@ from kickcast.operators.ratings import TEAM_SIDE, RatingRules
 from kickcast.plans.common import (
     AS_OF,
     extended_dimensions,
+    open_inputs,
     open_run,
     predicted,
     predictions_of_all_weeks,
     read_input,
 )
-from kickcast.sources.inputs import Inputs
 from kickcast.sources.schemas import MATCH_KEY
 
 
@@ -82,7 +82,7 @@ def goal_markets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def team_liability(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much recent history stands behind each team, at home and away."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return ratings.team_liability(inputs["raw_results"], extended_dimensions(inputs), as_of)
 
 
@@ -98,7 +98,7 @@ def match_predictions(
 
 def ranked_predictions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The week's predictions as a ranked list with labels, country and flag."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     week, extended = predicted(inputs, partial(expected_goals_of_week, as_of=as_of))
     countries = dimensions.country_dimension(inputs["country_flags"])
     leagues = dimensions.with_countries(extended.leagues, inputs["league_names"], countries)
@@ -121,13 +121,13 @@ def match_settlement(spark: SparkSession, data_dir: str, output: str | None = No
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of settled predictions by league, tier and pick, with all subtotals."""
-    settled = predictions.judged(predictions_of_all_weeks(Inputs(spark, data_dir)))
+    settled = predictions.judged(predictions_of_all_weeks(open_inputs(spark, data_dir)))
     return evaluation.accuracy_cube(settled)
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities beside how often the outcomes happened, per tier."""
-    return evaluation.calibration(predictions_of_all_weeks(Inputs(spark, data_dir)))
+    return evaluation.calibration(predictions_of_all_weeks(open_inputs(spark, data_dir)))
 
 
 def model_parameter_sweep(

@@ -14,7 +14,7 @@ from kickcast.operators.dimensions import bookmaker_dimension, country_dimension
 from kickcast.operators.matches import weekly_matches
 from kickcast.operators.predictions import PREDICTION_COLUMNS
 from kickcast.parallelism import side_by_side
-from kickcast.plans.common import AS_OF, extended_dimensions, open_run
+from kickcast.plans.common import AS_OF, extended_dimensions, open_inputs, open_run
 from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
@@ -72,18 +72,18 @@ def dimensions_full_refresh(
 
 def odds_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct staged odds with their league and teams as the results spell them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return odds_fact.with_canonical_names(_staged(inputs).distinct(), Mappings.of(inputs))
 
 
 def odds_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per odds league, how many rows fail to reach the odds fact, and why."""
-    return odds_fact.drop_report(_resolved(Inputs(spark, data_dir)))
+    return odds_fact.drop_report(_resolved(open_inputs(spark, data_dir)))
 
 
 def odds_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the odds fact that more than one staged row lays claim to."""
-    candidates = odds_fact.candidates(_resolved(Inputs(spark, data_dir)))
+    candidates = odds_fact.candidates(_resolved(open_inputs(spark, data_dir)))
     return odds_fact.merge_conflicts(materialize(candidates))
 
 

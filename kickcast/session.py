@@ -1,4 +1,4 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. Results do not depend on them; speed does."""
 
 from __future__ import annotations
 
@@ -6,20 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; speed and resilience to skew do.
-TUNING = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+RUNTIME_SETTINGS = {
     # One league, team or bookmaker can dominate a join. Split it even if that costs a shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Names compress so well that even a small file holds enough rows for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM's own Unicode case mapping spares every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Lets equal stages of different plans, as in loops and streams, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A build has far more distinct stages than the default cache of compiled code holds, and an
+    # isolated class loader would make every restarted stream compile its stages again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # A table's version file says when it is complete.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
@@ -28,8 +39,16 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with ``TUNING`` applied and ``settings`` on top of it."""
-    builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(settings or {})})
+    """Return a tuned session, with ``settings`` on top."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those runtime settings that the session's owner has not set."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

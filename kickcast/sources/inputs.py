@@ -7,13 +7,20 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickcast.sources.csv_files import read_csv
 from kickcast.sources.folders import Folder
 from kickcast.sources.schemas import INPUT_SCHEMAS
 
+# The lists that people edit, which may therefore be CSV.
+HAND_KEPT = ("league_names", "team_names", "country_flags")
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    A hand-kept list is read from ``<name>.csv`` instead if that exists.
+    """
 
     spark: SparkSession
     folder: str
@@ -22,16 +29,21 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        if self._is_csv(name):
+            return read_csv(self.spark, f"{self.folder}/{name}.csv", INPUT_SCHEMAS[name])
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def optional(self, name: str) -> DataFrame | None:
         """Return the table, or None if the folder has none of that name."""
-        is_present = name in self.substitutes or Folder(self.spark, self._path(name)).exists()
+        is_present = name in self.substitutes or self._is_csv(name) or self._has(f"{name}.parquet")
         return self[name] if is_present else None
 
     def substituting(self, **tables: DataFrame) -> Inputs:
         """Return these inputs with some tables swapped for the output of an earlier step."""
         return replace(self, substitutes={**self.substitutes, **tables})
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _is_csv(self, name: str) -> bool:
+        return name in HAND_KEPT and self._has(f"{name}.csv")
+
+    def _has(self, file_name: str) -> bool:
+        return Folder(self.spark, self.folder).has(file_name)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.functions.dates import from_date_key, iso_date, utc_date
+from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import MappingStore
 from kickcast.sources.tables import Grain, Table
 
@@ -74,6 +75,22 @@ class Warehouse:
     def mappings(self) -> MappingStore:
         return MappingStore(self.spark, f"{self.root}/mappings")
 
+    def on_top_of(self, inputs: Inputs) -> Inputs:
+        """The inputs as the ingest jobs have left them.
+
+        Results and mappings in the warehouse supersede those of the inputs. Its latest odds pull
+        comes in addition to their loads.
+        """
+        tables = {}
+        if self.table("raw_results").exists():
+            tables["raw_results"] = self["raw_results"]
+        if self.table("raw_weekly_odds").exists():
+            pull, loads = self["raw_weekly_odds"], inputs.optional("raw_weekly_odds")
+            tables["raw_weekly_odds"] = pull if loads is None else loads.unionByName(pull)
+        if self.mappings().exists():
+            tables |= self.mappings().read()._asdict()
+        return inputs.substituting(**tables)
+
     def stamped(self, rows: DataFrame, column: str = "update_date") -> DataFrame:
         """Mark rows with the time of this run."""
         return rows.withColumn(column, F.lit(self.run_time))
