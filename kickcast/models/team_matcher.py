@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.columns import computed_once
 from kickcast.functions.similarity import jaccard
-from kickcast.functions.text import grams, plain_name, trimmed, words
+from kickcast.functions.squads import plain_team_name
+from kickcast.functions.text import grams, trimmed, words
 from kickcast.models.mllib import fit_stages
 from kickcast.models.store import ModelStore
 from kickcast.operators.ordering import first_per_group
@@ -101,7 +102,7 @@ def best_matches(model: PipelineModel, pairs: DataFrame) -> DataFrame:
 def _hints(teams: DataFrame, name: str) -> DataFrame:
     """One row per ``word`` of a name and ``hint``: the word itself or four of its characters."""
     pieces = F.transform(grams(F.col("word"), 4), lambda piece: F.concat(F.lit("~"), piece))
-    worded = teams.withColumn("word", F.explode(words(plain_name(name))))
+    worded = teams.withColumn("word", F.explode(words(plain_team_name(name))))
     return worded.withColumn("hint", F.explode(F.array_append(pieces, F.col("word"))))
 
 
@@ -114,7 +115,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     def tagged(tag: Column, some_words: Column) -> Column:
         return F.transform(some_words, lambda word: F.concat_ws(">", tag, word))
 
-    plain_names = computed_once(odds=plain_name(odds_name), team=plain_name(team_name))
+    plain_names = computed_once(odds=plain_team_name(odds_name), team=plain_team_name(team_name))
     parts = computed_once(
         odds_words=words("odds"),
         team_words=words("team"),

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record, unfold
 from kickcast.functions.dates import from_date_key, iso_date
-from kickcast.functions.text import name_key, plain_name, trimmed, words
+from kickcast.functions.squads import plain_team_name, squad_of
+from kickcast.functions.text import name_key, trimmed, words
 from kickcast.operators.ordering import first_per_group, numbered
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import materialize
 from kickcast.sources.mappings import Mappings
 
-# The words in a plain name that mark a side other than the first team.
-SQUAD_MARKERS = {
-    "women": r"\b(women|womens|ladies)\b| w$",
-    "youth": r"\b(u ?(1[4-9]|2[0-3])|youth)\b",
-    "reserves": r"\breserves?\b| (ii|b)$",
-}
 # Two countries whose leagues share more names than this are one circuit under two labels.
 _COINCIDENT_NAMES = 2
 
@@ -72,14 +67,9 @@ def resolve_clubs(
     )
 
 
-def squad_of(plain: Column) -> Column:
-    marked = [F.when(plain.rlike(pattern), squad) for squad, pattern in SQUAD_MARKERS.items()]
-    return F.coalesce(*marked, F.lit("first"))
-
-
 def _key(name: str) -> Column:
     """The plain name; or, for one that is all punctuation, the name itself."""
-    return F.coalesce(trimmed(plain_name(name)), trimmed(name))
+    return F.coalesce(trimmed(plain_team_name(name)), trimmed(name))
 
 
 def _with_key(mentions: DataFrame) -> DataFrame:
