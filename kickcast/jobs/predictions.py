@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from kickcast.jobs.dimensions import update_match_dimensions
 from kickcast.operators import predictions
-from kickcast.operators.dimensions import Dimensions
+from kickcast.operators.dimensions import Dimensions, with_match_ids
 from kickcast.operators.merging import replace_by_key
 from kickcast.operators.ratings import STANDARD_RULES, RatingRules
 from kickcast.operators.scorelines import scoreline_grid
@@ -45,7 +45,9 @@ def backfill_settlement(
     """Settle every match against what a run in its own week would have predicted."""
     rate = partial(predictions.expected_goals_of_all_weeks, rules=rules)
     predicted, dimensions = _predict(inputs, warehouse, rate)
-    write_settlement(warehouse, inputs["raw_results"], dimensions, predicted)
+    undated = with_match_ids(inputs["raw_results"].where("date_time IS NULL"), dimensions)
+    matches = predicted.unionByName(undated, allowMissingColumns=True)
+    _replace_matches(warehouse, "fact_match_results", predictions.settle_in_place(matches))
 
 
 def write_scorelines(warehouse: Warehouse, expected_goals: DataFrame) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.columns import clipped
 from kickcast.models.solvers import ConvergenceError
 from kickcast.operators.matches import appearances
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize, materialize_measured
 
 _TEAM = ["league", "team"]
@@ -99,7 +100,7 @@ def solve_across_cluster(pairs: DataFrame, settings: FitSettings) -> DataFrame:
 
     for _ in range(settings.max_sweeps):
         attacks = refit(state, "scored", "own_base", F.exp("log_defense")).toDF(*_TEAM, "attack")
-        defenses = refit(attacks, "received", "opposing_base", F.col("attack"))
+        defenses = refit(splittable(attacks), "received", "opposing_base", F.col("attack"))
         swept, change = materialize_measured(
             state.join(attacks, _TEAM)
             .join(defenses.toDF(*_TEAM, "defense"), _TEAM)
@@ -117,7 +118,7 @@ def _moved(swept: DataFrame) -> DataFrame:
     secant = F.try_divide(F.sum(F.col("last_move") * relief), F.sum(relief * relief))
     stretches = swept.groupBy("league").agg(F.greatest(secant, F.lit(1.0)).alias("stretch"))
     move = clipped(F.col("stretch") * F.col("pull"), -1.0, 1.0)
-    return swept.join(stretches, "league").withColumns(
+    return swept.join(splittable(stretches), "league").withColumns(
         {"log_defense": F.col("log_defense") + move, "last_move": move, "last_pull": F.col("pull")}
     )
 

@@ -22,6 +22,7 @@ from kickcast.models.mllib import fit_stages
 from kickcast.models.store import ModelStore
 from kickcast.operators.ordering import first_per_group
 from kickcast.operators.similar_names import tiled_join
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
 
 ODDS_TEAM = ["league_name", "odds_team_name"]
@@ -75,18 +76,17 @@ def candidate_pairs(odds_teams: DataFrame, canonical_teams: DataFrame) -> DataFr
     spread = postings.groupBy(*_HINT).agg(F.count("*").alias("teams"))
 
     best_first = [F.col("hint") != F.col("word"), "teams", "hint"]
-    known = _hints(asked, "odds_team_name").join(spread, _HINT)
+    known = _hints(asked, "odds_team_name").join(splittable(spread), _HINT)
     per_word = first_per_group(known, [*ODDS_TEAM, "word"], best_first)
     rank = F.row_number().over(Window.partitionBy(*ODDS_TEAM).orderBy(*best_first))
     followed = per_word.withColumn("rank", rank).where(
         (F.col("teams") <= _TELLING_WORD_TEAMS) | (F.col("rank") == 1)
     )
     probes = materialize(followed.select(*ODDS_TEAM, "hint", "teams"))
-    traffic = probes.groupBy(*_HINT).agg(
-        F.count("*").alias("left_rows"), F.max("teams").alias("right_rows")
-    )
+    sizes = [F.count("*").alias("left_rows"), F.max("teams").alias("right_rows")]
+    traffic = splittable(probes.groupBy(*_HINT).agg(*sizes))
     hinted = tiled_join(probes.join(traffic, _HINT), postings.join(traffic, _HINT), _HINT)
-    firsts = offered.groupBy("league_name").agg(F.min("team_name").alias("team_name"))
+    firsts = splittable(offered.groupBy("league_name").agg(F.min("team_name").alias("team_name")))
     pairs = hinted.select(*_LINK).unionByName(asked.join(firsts, "league_name")).distinct()
     return _with_features(pairs)
 

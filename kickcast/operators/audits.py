@@ -12,6 +12,7 @@ from kickcast.functions.text import is_blank, trimmed
 from kickcast.operators.matches import league_teams
 from kickcast.operators.ordering import in_blocks, with_row_number
 from kickcast.operators.results import reread_start
+from kickcast.parallelism import splittable
 from kickcast.sources.schemas import MATCH_KEY
 
 
@@ -47,7 +48,7 @@ def duplicate_fixtures(results: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     order = [F.desc("update_date"), "league", "home", "away"]
-    copies = listings.select(*MATCH_KEY, *names, "update_date").join(repeated, fixture)
+    copies = listings.select(*MATCH_KEY, *names, "update_date").join(splittable(repeated), fixture)
     numbered = with_row_number(in_blocks(copies, [*fixture, *order]), fixture, order, "copy_no")
     return numbered.select(*MATCH_KEY, "copies", "copy_no", "scores_differ")
 
@@ -70,7 +71,7 @@ def mapping_issues(team_names: DataFrame, results: DataFrame) -> DataFrame:
     found = F.array(*[F.when(applies, issue) for issue, applies in issues.items()])
     return (
         team_names.join(links.join(targets, odds_side), names, "left")
-        .join(playing, ["league_name", "team_name"], "left")
+        .join(splittable(playing), ["league_name", "team_name"], "left")
         .select("team_id", F.explode(found).alias("issue"), *names)
         .dropna(subset="issue")
     )

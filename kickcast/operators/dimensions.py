@@ -12,7 +12,7 @@ from kickcast.functions.outcomes import BETS, TIERS
 from kickcast.functions.text import name_key, trimmed
 from kickcast.operators.matches import league_teams
 from kickcast.operators.ordering import numbered
-from kickcast.parallelism import side_by_side
+from kickcast.parallelism import side_by_side, splittable
 from kickcast.scratch import materialize
 
 
@@ -78,7 +78,7 @@ def with_countries(leagues: DataFrame, league_names: DataFrame, countries: DataF
         F.min("country_id").alias("listed_id")
     )
     listed = (
-        league_names.join(country_ids, "country")
+        league_names.join(splittable(country_ids), "country")
         .groupBy("league_name")
         .agg(F.min("listed_id").alias("listed_id"))
     )
@@ -146,7 +146,7 @@ def with_match_ids(
 
     Unknown names give null ids. No row is lost or doubled: of several fitting ids, the lowest wins.
     """
-    team_ids = dimensions.teams.groupBy("team_name", "league_id").agg(F.min("team_id"))
+    team_ids = splittable(dimensions.teams.groupBy("team_name", "league_id").agg(F.min("team_id")))
     return (
         rows.join(_league_ids(dimensions.leagues, league), league, "left")
         .join(team_ids.toDF(home, "league_id", "home_team_id"), [home, "league_id"], "left")
@@ -159,7 +159,7 @@ def with_bookmaker_id(rows: DataFrame, bookmakers: DataFrame) -> DataFrame:
     """Look up ``bookmaker_name``, whatever its case and padding."""
     key = name_key("bookmaker_name").alias("name_key")
     ids = bookmakers.groupBy(key).agg(F.min("bookmaker_id").alias("bookmaker_id"))
-    return rows.select("*", key).join(ids, "name_key", "left").drop("name_key")
+    return rows.select("*", key).join(splittable(ids), "name_key", "left").drop("name_key")
 
 
 def _match_id() -> Column:
@@ -168,7 +168,8 @@ def _match_id() -> Column:
 
 
 def _league_ids(leagues: DataFrame, name: str) -> DataFrame:
-    return leagues.groupBy("league_name").agg(F.min("league_id")).toDF(name, "league_id")
+    lowest = leagues.groupBy("league_name").agg(F.min("league_id"))
+    return splittable(lowest).toDF(name, "league_id")
 
 
 def _fixed_dimension(spark: SparkSession, ids: Mapping[str, int]) -> DataFrame:

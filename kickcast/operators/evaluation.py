@@ -21,6 +21,7 @@ from kickcast.operators import ratings
 from kickcast.operators.matches import appearances
 from kickcast.operators.ratings import LEAGUE_WEEK, RatingRules
 from kickcast.operators.scorelines import with_outcomes
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
 from kickcast.sources.schemas import PROBABILITIES
 
@@ -147,7 +148,7 @@ def _variant_ratings(results: DataFrame, variants: Sequence[RatingRules]) -> Dat
         )
         for number in range(len(variants))
     ]
-    return teams.join(means, LEAGUE_WEEK).withColumn("ratings", F.array(*entries))
+    return teams.join(splittable(means), LEAGUE_WEEK).withColumn("ratings", F.array(*entries))
 
 
 def _variant_summary(number: int, rules: RatingRules) -> Column:

@@ -16,7 +16,7 @@ from kickcast.functions.dates import from_date_key, iso_date
 from kickcast.functions.squads import plain_team_name, squad_of
 from kickcast.functions.text import name_key, trimmed, words
 from kickcast.operators.ordering import first_per_group, numbered
-from kickcast.parallelism import side_by_side
+from kickcast.parallelism import side_by_side, splittable
 from kickcast.scratch import materialize
 from kickcast.sources.mappings import Mappings
 
@@ -91,7 +91,7 @@ def _only_club(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The club of each key whose rows all point to the same one."""
     club = F.struct(*_CLUB)
     extremes = rows.groupBy(*key).agg(F.min(club).alias("first"), F.max(club).alias("last"))
-    return extremes.where(F.col("first") == F.col("last")).select(*key, "first.*")
+    return splittable(extremes.where(F.col("first") == F.col("last")).select(*key, "first.*"))
 
 
 def _is_same_squad() -> Column:
@@ -108,15 +108,16 @@ def _clubs_in_results(results: DataFrame, league_names: DataFrame) -> DataFrame:
         .groupBy(*_MENTION)
         .agg(F.count("*").alias("matches"))
         .withColumns({"key": F.coalesce(_key("name"), "name"), "league_key": name_key("league")})
-        .join(countries, "league_key", "left")
+        .join(splittable(countries), "league_key", "left")
     )
     busiest = F.max(F.when(F.col("country").isNotNull(), F.struct("matches", "country")))
     homes = mentions.groupBy("key").agg(busiest["country"].alias("home_country"))
-    placed = materialize(mentions.join(homes, "key"))
+    placed = materialize(mentions.join(splittable(homes), "key"))
 
     is_abroad = F.col("country") != F.col("home_country")
     guests = placed.groupBy("league_key").agg(F.avg(is_abroad.cast("int")).alias("share"))
-    strays = placed.where(is_abroad).join(guests.where("share <= 0.5"), "league_key", "left_semi")
+    domestic = splittable(guests.where(F.col("share") <= 0.5))
+    strays = placed.where(is_abroad).join(domestic, "league_key", "left_semi")
     border = ["country", "home_country"]
     crossings = strays.groupBy(*border).agg(F.count_distinct("key").alias("names"))
     namesakes = strays.join(crossings.where(F.col("names") <= _COINCIDENT_NAMES), border)

@@ -12,6 +12,7 @@ from kickcast.functions.dates import iso_date, to_date_key
 from kickcast.operators.dimensions import Dimensions, with_bookmaker_id, with_match_ids
 from kickcast.operators.merging import replace_by_key, with_keys_in, without_keys_in
 from kickcast.operators.ordering import first_per_group
+from kickcast.parallelism import splittable
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.schemas import PRICES
 
@@ -146,7 +147,7 @@ def merge_conflicts(fact_candidates: DataFrame) -> DataFrame:
     """The keys that several candidates contest, and in what these differ. Reads its input twice."""
     contested = fact_candidates.groupBy(*FACT_KEY).count().where(F.col("count") > 1)
     return (
-        fact_candidates.join(contested, FACT_KEY, "left_semi")
+        fact_candidates.join(splittable(contested), FACT_KEY, "left_semi")
         .groupBy(*FACT_KEY)
         .agg(
             F.count("*").alias("candidates"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import KEY_HASH, hash_led
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize, materialize_measured
 
 BLOCK = "_block"
@@ -118,7 +119,7 @@ def exact_medians(rows: DataFrame, within: Sequence[str], value: str, name: str)
     is_middle = F.col("_size").between(
         2 * (F.col("_through") - F.col("_copies")), 2 * F.col("_through")
     )
-    middles = ranked.join(sizes, list(within)).where(is_middle)
+    middles = ranked.join(splittable(sizes), list(within)).where(is_middle)
     return middles.groupBy(*within).agg(F.avg(value).alias(name))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions import outcomes
+from kickcast.functions.columns import all_known
 from kickcast.operators import ratings
 from kickcast.operators.dimensions import Dimensions, with_match_ids
 from kickcast.operators.matches import weekly_matches
@@ -72,15 +73,22 @@ def with_verdict(matches: DataFrame) -> DataFrame:
 
 
 def settle(results: DataFrame, dimensions: Dimensions, predictions: DataFrame) -> DataFrame:
-    """Set every match against its prediction. Those with an unidentified team are not judged."""
-    picks = _identified(predictions).select(*MATCH_KEY, *_PICK)
-    matches = with_match_ids(results, dimensions).join(picks, MATCH_KEY, "left")
-    return with_verdict(matches.select(*PREDICTION_COLUMNS, "goals_home", "goals_away"))
+    """Set every match against its stored prediction, if it has one."""
+    picks = predictions.select(*MATCH_KEY, *_PICK)
+    return settle_in_place(with_match_ids(results, dimensions).join(picks, MATCH_KEY, "left"))
+
+
+def settle_in_place(matches: DataFrame) -> DataFrame:
+    """Judge rows that hold both a prediction and the goals. One without both team ids is void."""
+    counts = all_known(["home_team_id", "away_team_id"])
+    picked = matches.withColumns({name: F.when(counts, F.col(name)) for name in _PICK})
+    return with_verdict(picked.select(*PREDICTION_COLUMNS, "goals_home", "goals_away"))
 
 
 def judged(predictions: DataFrame) -> DataFrame:
-    """The rows of ``settle`` that have a verdict, from predictions that still carry their goals."""
-    return with_verdict(_identified(predictions).dropna(subset=["goals_home", "goals_away"]))
+    """The settled rows that have a verdict, from predictions that still carry their goals."""
+    needed = ["home_team_id", "away_team_id", "goals_home", "goals_away"]
+    return settle_in_place(predictions.where(all_known(needed)))
 
 
 def rank_predictions(predictions: DataFrame, leagues: DataFrame, countries: DataFrame) -> DataFrame:
@@ -105,10 +113,6 @@ def rank_predictions(predictions: DataFrame, leagues: DataFrame, countries: Data
     )
 
 
-def _identified(predictions: DataFrame) -> DataFrame:
-    return predictions.dropna(subset=["home_team_id", "away_team_id"])
-
-
 def _whole_goals(expected: Column) -> Column:
     """A half goes up, also when floating point leaves it short beyond the ninth decimal."""
     return F.floor(expected + (0.5 + 0.5e-9))

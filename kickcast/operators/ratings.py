@@ -20,6 +20,7 @@ from kickcast.functions.dates import kicks_off_between, monday_of, week_start
 from kickcast.functions.outcomes import FULL_TIME, team_tier
 from kickcast.operators.dimensions import Dimensions
 from kickcast.operators.matches import HISTORY_DAYS, appearances, history_matches
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
 
 TEAM_SIDE = ["league", "team", "home_away"]
@@ -110,7 +111,7 @@ def strength(rate: Column, league_mean: Column) -> Column:
 def team_ratings(scores: DataFrame) -> DataFrame:
     """Add the league's means, and ``attack`` and ``defense`` relative to them."""
     scores = materialize(scores)
-    return scores.join(league_scores(scores), LEAGUE_WEEK).withColumns(
+    return scores.join(splittable(league_scores(scores)), LEAGUE_WEEK).withColumns(
         {
             "attack": strength(F.col("goals_scored_per_game"), F.col("avg_scored")),
             "defense": strength(F.col("goals_received_per_game"), F.col("avg_received")),

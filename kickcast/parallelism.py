@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: independent branches side by side, and parsing on every core."""
+"""Keeping the cluster busy: no idle cores while one job, one file or one key is worked on."""
 
 from __future__ import annotations
 
@@ -26,5 +26,21 @@ def across_cores(documents: DataFrame) -> DataFrame:
 
     A large input has enough partitions, and is parsed where it is read.
     """
+    if documents.isStreaming:
+        return documents
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own key, with rows that one key may dominate.
+
+    Spark only splits a skewed join whose sides both come straight from a shuffle, and it would not
+    shuffle a side that is already partitioned by the key. Coalescing to the same number of
+    partitions moves no row, but makes Spark forget the partitioning.
+    """
+    return aggregate.coalesce(shuffle_partitions(aggregate.sparkSession))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,9 +23,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # On a few rows, compiling plans and writing checksum files would take most of the time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.wholeStage": "false",
+        # Without checksum files, the many tiny writes are quicker.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("kickcast-tests", "local[*]", settings)
