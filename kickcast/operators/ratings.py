@@ -109,8 +109,8 @@ def strength(rate: Column, league_mean: Column) -> Column:
 
 
 def team_ratings(scores: DataFrame) -> DataFrame:
-    """Add the league's means, and ``attack`` and ``defense`` relative to them."""
-    scores = materialize(scores)
+    """Set the rates beside their league's means, as ``attack`` and ``defense``."""
+    scores = materialize(scores.drop("matches", "goals_scored", "goals_received"))
     return scores.join(splittable(league_scores(scores)), LEAGUE_WEEK).withColumns(
         {
             "attack": strength(F.col("goals_scored_per_game"), F.col("avg_scored")),
@@ -211,7 +211,8 @@ def _week_totals(last_days: int) -> Column:
 
 
 def _totals_before_week(days: int) -> Column:
-    by_week = Window.partitionBy(*TEAM_SIDE).orderBy("monday")
+    # Team names differ sooner than league names, which makes the sort cheaper.
+    by_week = Window.partitionBy("team", "league", "home_away").orderBy("monday")
     part_week = -7 * (days // 7 + 1)
 
     def summed(column: str, first: int, last: int) -> Column:
