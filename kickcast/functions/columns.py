@@ -43,7 +43,7 @@ def unfold(records: Iterable[Column]) -> Column:
 
 
 def computed_once(**columns: Column) -> Column:
-    """Generator: adds costly columns such that the optimizer cannot copy them into later filters."""
+    """Generator: adds costly columns so that the optimizer cannot copy them into later filters."""
     return unfold([record(**columns)])
 
 

@@ -28,13 +28,14 @@ def update_countries(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def update_leagues(
-    inputs: Inputs, warehouse: Warehouse, members: DataFrame, countries: DataFrame
+    inputs: Inputs, warehouse: Warehouse, members: DataFrame, countries: DataFrame | None
 ) -> DataFrame:
-    """Add the leagues of the ``(league, team)`` pairs in ``members``, and fill in countries."""
+    """Add the values of ``league`` in ``members``; given ``countries``, fill in missing ones."""
     existing = warehouse.table("dim_leagues").read_or(inputs.optional("stored_leagues"))
     leagues = dimensions.league_dimension(existing, members)
-    located = dimensions.with_countries(leagues, inputs["league_names"], countries)
-    return _publish(warehouse, "dim_leagues", located)
+    if countries is not None:
+        leagues = dimensions.with_countries(leagues, inputs["league_names"], countries)
+    return _publish(warehouse, "dim_leagues", leagues)
 
 
 def update_teams(
@@ -53,7 +54,8 @@ def update_bookmakers(warehouse: Warehouse, raw_odds: DataFrame) -> DataFrame:
 def update_match_dimensions(inputs: Inputs, warehouse: Warehouse) -> Dimensions:
     """Add the leagues and teams of the results, which are scanned once for both."""
     members = materialize(league_teams(inputs["raw_results"]))
-    countries = dimensions.country_dimension(inputs["country_flags"])
+    flags = inputs.optional("country_flags")
+    countries = None if flags is None else dimensions.country_dimension(flags)
     leagues = update_leagues(inputs, warehouse, members, countries)
     return Dimensions(leagues, update_teams(inputs, warehouse, members, leagues))
 

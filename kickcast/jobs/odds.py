@@ -79,7 +79,8 @@ def load_odds_fact(
     resolved = materialize(odds_fact.resolve(staged, mappings, dimensions, bookmakers))
     candidates = odds_fact.candidates(resolved)
     winners = materialize(odds_fact.one_per_key(candidates))
-    set_aside = odds_fact.dropped_rows(resolved).union(odds_fact.outranked_rows(candidates, winners))
+    outranked = odds_fact.outranked_rows(candidates, winners)
+    set_aside = odds_fact.dropped_rows(resolved).union(outranked)
     side_by_side(
         warehouse.spark,
         lambda: _merge_into_fact(warehouse, winners),

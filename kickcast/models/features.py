@@ -13,7 +13,7 @@ from kickcast.functions.outcomes import is_finished
 from kickcast.operators.matches import appearances
 from kickcast.scratch import materialize
 
-# Every record starts with this many matches of this many goals a side, so that new teams are average.
+# Every record starts with this many matches of this many goals a side, so new teams are average.
 PRIOR_GAMES = 6.0
 PRIOR_GOALS = 1.5
 # Form covers this many days.
@@ -55,7 +55,8 @@ def with_features(results: DataFrame) -> DataFrame:
 
 def _daily_goals(rows: DataFrame, key: Sequence[str], goals: Sequence[str]) -> DataFrame:
     sums = {name: F.sum(F.when(is_finished(), F.col(name))) for name in goals}
-    days = rows.groupBy(*key, "date_key").agg(F.count_if(is_finished()).alias("games"), *named(sums))
+    sums["games"] = F.count_if(is_finished())
+    days = rows.groupBy(*key, "date_key").agg(*named(sums))
     return days.withColumn("day", F.unix_date(from_date_key()))
 
 

@@ -9,7 +9,7 @@ from kickcast.operators.evaluation import probability_bin
 _SCHEMA = "liability_id int, prob_percent int, settled long, correct long, calibrated_prob double"
 
 
-def calibration_curves(judged: DataFrame) -> DataFrame:
+def calibration_curves(decided: DataFrame) -> DataFrame:
     """Per tier, the closest never-falling curve through the hit rate at each whole percent.
 
     The matches are first reduced to at most 101 points a tier, and only those are pooled.
@@ -27,7 +27,7 @@ def calibration_curves(judged: DataFrame) -> DataFrame:
         return points.assign(calibrated_prob=rates)
 
     percent = probability_bin(F.col("max_prob"), 100).alias("prob_percent")
-    tallies = judged.groupBy("liability_id", percent).agg(
+    tallies = decided.groupBy("liability_id", percent).agg(
         F.count("*").alias("settled"), F.sum("prediction_is_correct").alias("correct")
     )
     return tallies.groupBy("liability_id").applyInPandas(pool_adjacent_violators, _SCHEMA)

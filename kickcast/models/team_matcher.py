@@ -1,8 +1,8 @@
 """Learning from confirmed mappings how the odds service spells teams.
 
-A logistic regression judges pairs of an odds name and a canonical name of the same league. Besides
-their overall likeness, it sees the words that one has and the other lacks. So it learns that ``Utd``
-stands for ``United``, that ``FC`` may be left out, and that ``U21`` may not.
+A logistic regression scores pairs of an odds name and a canonical name of the same league. Besides
+their overall likeness, it sees the words that one has and the other lacks. So it learns that
+``Utd`` stands for ``United``, that ``FC`` may be left out, and that ``U21`` may not.
 """
 
 from __future__ import annotations

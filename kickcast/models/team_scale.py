@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kickcast.functions.dates import from_date_key, month_start
 from kickcast.models.solvers import conjugate_gradient
 from kickcast.operators.components import named_groups
 from kickcast.operators.matches import appearances, meetings
 from kickcast.scratch import materialize, materialize_measured, scratch_folder
-from kickcast.sources.tables import Table
+from kickcast.sources.tables import Table, empty_frame
 
 # Goal-difference ratings average this value and are pulled towards it with this weight.
 AVERAGE_RATING = 100.0
@@ -67,8 +68,8 @@ def elo_ratings(results: DataFrame) -> DataFrame:
         .groupBy(month_start(from_date_key()).alias("month_start"), "team", "opponent")
         .agg(F.count("*").alias("games"), F.sum(result).alias("earned"))
     )
-    ratings = pairs.read([]).select("team", "month_start", "games", F.lit(ELO_START).alias("rating"))
-    history = ratings
+    schema = StructType.fromDDL("team string, month_start date, games bigint, rating double")
+    history = ratings = empty_frame(spark, schema)
     for month in pairs.slice_starts():
         ratings = materialize(_after_month(ratings, pairs.read([month])))
         history = history.union(ratings.where(F.col("games").isNotNull()))

@@ -26,7 +26,7 @@ from kickcast.scratch import materialize
 from kickcast.sources.schemas import PROBABILITIES
 
 
-def accuracy_cube(judged: DataFrame) -> DataFrame:
+def accuracy_cube(decided: DataFrame) -> DataFrame:
     """Hit rates by league, tier and pick with every subtotal; a column summed over is null."""
     axes = ["league", "liability_id", "bet_id"]
     result = F.col("actual_result_id")
@@ -39,7 +39,7 @@ def accuracy_cube(judged: DataFrame) -> DataFrame:
         "draws": F.count_if(result == BETS["draw"]),
     }
     # The cube makes eight copies of its input, so it gets the finest totals and not the matches.
-    finest = judged.groupBy(*axes).agg(*named(tallies))
+    finest = decided.groupBy(*axes).agg(*named(tallies))
     totals = finest.cube(*axes).agg(*[F.sum(name).alias(name) for name in tallies])
     return totals.select(
         *axes,

@@ -63,7 +63,7 @@ def predict(expected_goals: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def with_verdict(matches: DataFrame) -> DataFrame:
-    """Judge ``bet_id`` by the goals, whatever the match's status."""
+    """Check ``bet_id`` against the goals, whatever the match's status."""
     return matches.withColumns(
         {
             "actual_result_id": outcomes.actual_result_id(),
@@ -79,13 +79,13 @@ def settle(results: DataFrame, dimensions: Dimensions, predictions: DataFrame) -
 
 
 def settle_in_place(matches: DataFrame) -> DataFrame:
-    """Judge rows that hold both a prediction and the goals. One without both team ids is void."""
+    """Settle rows that hold both a prediction and the goals. One without both team ids is void."""
     counts = all_known(["home_team_id", "away_team_id"])
     picked = matches.withColumns({name: F.when(counts, F.col(name)) for name in _PICK})
     return with_verdict(picked.select(*PREDICTION_COLUMNS, "goals_home", "goals_away"))
 
 
-def judged(predictions: DataFrame) -> DataFrame:
+def decided(predictions: DataFrame) -> DataFrame:
     """The settled rows that have a verdict, from predictions that still carry their goals."""
     needed = ["home_team_id", "away_team_id", "goals_home", "goals_away"]
     return settle_in_place(predictions.where(all_known(needed)))

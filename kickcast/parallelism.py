@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,9 @@ def side_by_side(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]
 
     All branches run to their end before the first failure, if any, is raised.
     """
-    inherit_job_properties = inheritable_thread_target(spark)
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(branches), 1)) as pool:
-        futures = [pool.submit(inherit_job_properties(branch)) for branch in branches]
+        futures = [pool.submit(copy_context().run, inheriting(branch)) for branch in branches]
     return [future.result() for future in futures]
 
 

@@ -11,7 +11,7 @@ from kickcast.models import forecasters, low_scores, recalibration, strengths, t
 from kickcast.models.store import ModelStore
 from kickcast.models.team_matcher import train_team_matcher
 from kickcast.operators.matches import history_matches, meetings
-from kickcast.operators.predictions import judged
+from kickcast.operators.predictions import decided
 from kickcast.plans.common import AS_OF, open_inputs, predictions_of_all_weeks, read_input
 from kickcast.scratch import scratch_folder
 from kickcast.sources.schemas import MATCH_KEY, PROBABILITIES
@@ -43,7 +43,7 @@ def comparable_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier, the rising curve from the model's top probability to its true hit rate."""
-    settled = judged(predictions_of_all_weeks(open_inputs(spark, data_dir)))
+    settled = decided(predictions_of_all_weeks(open_inputs(spark, data_dir)))
     return recalibration.calibration_curves(settled)
 
 
@@ -74,7 +74,9 @@ def goals_regression(
     return forecasts.select(*MATCH_KEY, "phg", "pag")
 
 
-def learned_team_matcher(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learned_team_matcher(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn spellings from the leagues whose name has an odd length, and match the other half."""
     trains = F.length("league_name") % 2 == 1
     team_names = read_input(spark, data_dir, "team_names")

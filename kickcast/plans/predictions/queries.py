@@ -121,7 +121,7 @@ def match_settlement(spark: SparkSession, data_dir: str, output: str | None = No
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of settled predictions by league, tier and pick, with all subtotals."""
-    settled = predictions.judged(predictions_of_all_weeks(open_inputs(spark, data_dir)))
+    settled = predictions.decided(predictions_of_all_weeks(open_inputs(spark, data_dir)))
     return evaluation.accuracy_cube(settled)
 
 

@@ -8,6 +8,9 @@ size, so that Spark broadcasts it only when it really is small.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +20,7 @@ from kickcast.sources.folders import Folder
 
 # The folder that this process made for itself under each shared root.
 _own_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,11 +36,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Return an unused path in the shared folder, which is removed when the application ends."""
-    root = shared_root(spark)
-    if root not in _own_folders:
-        _own_folders[root] = Folder(spark, root).new_temporary_folder("kickcast")
-    return f"{_own_folders[root]}/{uuid4().hex}"
+    """Return an unused path in the shared folder. It lasts as long as the application or scope."""
+    return f"{_scope.get() or _own_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside as soon as the block ends, for long-running jobs."""
+    with Folder(spark, _own_folder(spark)).subfolder_for_now() as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,3 +67,10 @@ def materialize_measured(
     named = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+def _own_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _own_folders:
+        _own_folders[root] = Folder(spark, root).subfolder_until_exit()
+    return _own_folders[root]

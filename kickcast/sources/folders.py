@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,12 +42,25 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that lasts until the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+    def subfolder_until_exit(self) -> str:
+        """Make a new subfolder that is removed when the application ends."""
+        name = self._make_subfolder()
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def subfolder_for_now(self) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends."""
+        name = self._make_subfolder()
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def _make_subfolder(self) -> str:
+        name = f"kickcast-{uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        return name
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -66,10 +66,12 @@ class Table:
         names = self._versions.current()["folders"].keys() - {_UNDATED}
         return sorted(map(date.fromisoformat, names))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._current()
-        self._publish(base, rows, self._write(base, rows))
+        if _has_applied(base, batch_id):
+            return
+        self._publish(base, rows, self._write(base, rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` without rewriting anything."""

@@ -39,7 +39,6 @@ _SLICED_BY: dict[str, Callable[[], Column]] = {
     "stg_weekly_odds": _written_match_date,
     "live_prices": _written_match_date,
     "fact_bookmakers_odds": _typed_match_date,
-    "last_quotes": _typed_match_date,
     "seen_quotes": _typed_match_date,
     "quote_results": _typed_match_date,
     "seen_odds_rows": _load_date,

@@ -12,7 +12,8 @@ from kickcast.functions.columns import record, unfold
 from kickcast.functions.dates import utc_date
 from kickcast.functions.prices import has_valid_prices
 from kickcast.functions.text import name_key
-from kickcast.operators.merging import fold_by_key, replace_by_key, without_keys_in
+from kickcast.operators.merging import replace_by_key, without_keys_in
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize, materialize_measured
 from kickcast.sources.mappings import Mappings
 from kickcast.streaming.runs import StreamRun, as_dates, day_set
@@ -47,8 +48,7 @@ def monitor_loads(run: StreamRun) -> StreamingQuery:
             }
         ).unionByName(unseen.withColumn("distinct_rows", F.lit(1)), allowMissingColumns=True)
         # Counts go first: after a crash in between, the batch would be taken for its own repeat.
-        add = partial(fold_by_key, key=_WINDOW_KEY, fold=_summed)
-        monitor.update(materialize(_summed(_in_windows(volumes))), add, batch_id)
+        monitor.update(_in_windows(volumes), _summed, batch_id)
         seen.append(unseen, batch_id)
 
     return run.start("odds_load_monitor", run.read("raw_weekly_odds"), apply_batch)
@@ -77,7 +77,7 @@ def watch_unmapped_names(run: StreamRun) -> StreamingQuery:
     )
 
     def apply_batch(names: DataFrame, batch_id: int) -> None:
-        unmapped = _unmapped(materialize(names), Mappings.of(run.inputs))
+        unmapped = materialize(_unmapped(names, Mappings.of(run.inputs)))
         table.update(unmapped, partial(replace_by_key, key=_NAME_KEY), batch_id)
 
     return run.start("unmapped_names", sightings, apply_batch, output_mode="update")
@@ -86,29 +86,30 @@ def watch_unmapped_names(run: StreamRun) -> StreamingQuery:
 def _in_windows(rows: DataFrame) -> DataFrame:
     # Windows are laid out from the epoch, a Thursday.
     fortnight = F.window("loaded_at", "14 days", slideDuration="7 days", startTime="4 days")
-    return rows.select(
-        fortnight["start"].alias("window_start"), name_key("bookmaker").alias("bookmaker"), *_VOLUMES
-    )
+    placed = rows.select(fortnight["start"], name_key("bookmaker"), *_VOLUMES)
+    return placed.toDF(*_WINDOW_KEY, *_VOLUMES)
 
 
-def _summed(volumes: DataFrame) -> DataFrame:
+def _summed(totals: DataFrame, volumes: DataFrame) -> DataFrame:
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _VOLUMES]
-    return volumes.groupBy(*_WINDOW_KEY).agg(*sums)
+    return totals.union(volumes).groupBy(*_WINDOW_KEY).agg(*sums)
 
 
 def _unmapped(names: DataFrame, mappings: Mappings) -> DataFrame:
     """The leagues without a canonical name, and the untranslatable teams of the other leagues."""
-    leagues = mappings.league_names.selectExpr("league_odds AS league", "league_name")
-    leagues = leagues.dropna().distinct()
-    teams = (
-        mappings.team_names.where(F.col("team_name").isNotNull())
-        .join(leagues, "league_name")
-        .selectExpr("league", "odds_team_name AS odds_name")
+    links = mappings.league_names.selectExpr("league_odds AS league", "league_name").dropna()
+    teams = mappings.team_names.dropna(subset="team_name").select("league_name", "odds_team_name")
+    known_leagues = links.selectExpr("league", "true AS knows_league").distinct()
+    known_teams = (
+        teams.distinct()
+        .join(links.distinct(), "league_name")
+        .selectExpr("league", "odds_team_name AS odds_name", "true AS knows_team")
+        .distinct()
     )
-    unknown_leagues = names.where(F.col("kind") == "league").join(leagues, "league", "left_anti")
-    unknown_teams = (
-        names.where(F.col("kind") == "team")
-        .join(leagues, "league", "left_semi")
-        .join(teams, ["league", "odds_name"], "left_anti")
+    lacking = F.when(F.isnull("knows_league"), "league").when(F.isnull("knows_team"), "team")
+    return (
+        names.join(splittable(known_leagues), "league", "left")
+        .join(known_teams, ["league", "odds_name"], "left")
+        .where(F.col("kind") == lacking)
+        .select(*names.columns)
     )
-    return unknown_leagues.unionByName(unknown_teams).select(*names.columns)

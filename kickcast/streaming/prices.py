@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickcast.functions.dates import from_date_key
+from kickcast.functions.dates import from_date_key, utc_date
 from kickcast.functions.outcomes import is_finished
 from kickcast.operators import payloads
 from kickcast.operators.links import DAY_SHIFTS, with_final_scores
@@ -44,24 +44,26 @@ def follow_payloads(run: StreamRun) -> StreamingQuery:
 
 
 def alert_on_price_moves(run: StreamRun) -> StreamingQuery:
-    """Append each notable price move to ``price_alerts``. Loads must land whole and in order."""
-    alerts, last_quotes = run.warehouse.table("price_alerts"), run.warehouse.table("last_quotes")
+    """Append each notable price move to ``price_alerts``. Loads must land whole and in order.
 
-    def remember(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        newest = first_per_group(quotes, QUOTE_KEY, [F.desc("loaded_at")])
-        return stored.join(quotes, QUOTE_KEY, "left_anti").unionByName(newest)
+    No later load can validly quote a match of a past day, so only open matches are remembered.
+    """
+    alerts, open_quotes = run.warehouse.table("price_alerts"), run.warehouse.table("open_quotes")
+    loaded = F.unix_micros("loaded_at")
 
     def apply_batch(raw_odds: DataFrame, batch_id: int) -> None:
-        quotes, seen = materialize_measured(
-            clean_quotes(raw_odds), days=day_set(F.col("match_date"))
+        quotes, loads = materialize_measured(
+            clean_quotes(raw_odds),
+            first=F.min(loaded),
+            last_day=F.unix_date(utc_date(F.max("loaded_at"))),
         )
-        lives = quotes
-        if last_quotes.exists():
-            earlier = last_quotes.read(as_dates(seen["days"]))
-            lives = earlier.join(quotes, QUOTE_KEY, "left_semi").unionByName(quotes)
-        # Alerts go first: after a crash in between, they would be judged against the new prices.
-        alerts.append(price_moves(lives), batch_id)
-        last_quotes.update(quotes, remember, batch_id)
+        if loads["first"] is None and alerts.exists():
+            return
+        lives = open_quotes.read().union(quotes) if open_quotes.exists() else quotes
+        still_open = lives.where(F.unix_date("match_date") >= loads["last_day"])
+        # Alerts go first: after a crash in between, the prices to compare with would be gone.
+        alerts.append(price_moves(lives).where(loaded >= loads["first"]), batch_id)
+        open_quotes.replace(still_open, batch_id)
 
     return run.start("price_alerts", run.read("raw_weekly_odds"), apply_batch)
 
@@ -90,6 +92,8 @@ def pair_quotes_with_finals(run: StreamRun) -> StreamingQuery:
         nearby_finals = final_log.read(_and_neighbours(touched))
         played = as_dates(nearby_finals.agg(day_set(from_date_key())).first()[0])
         days = touched & _and_neighbours(played)
+        if not days and table.exists():
+            return
         affected = one_per_load(quote_log.read(days).where(F.col("match_date").isin(*days)))
         joined = with_final_scores(affected, nearby_finals, Mappings.of(run.inputs))
         replace_quotes = partial(replace_by_key, key=[*QUOTE_KEY, "loaded_at"])

@@ -28,7 +28,8 @@ from kickcast.streaming.runs import StreamRun
 
 def follow_scrapes(run: StreamRun) -> StreamingQuery:
     """Upsert scraped rows into ``live_results``, which starts as the stored results."""
-    table, quarantine = run.warehouse.table("live_results"), run.warehouse.quarantine("live_results")
+    table = run.warehouse.table("live_results")
+    quarantine = run.warehouse.quarantine("live_results")
     if not table.exists():
         table.replace(_before_any_scrape(run.inputs["raw_results"].select(*MATCH_COLUMNS)))
 
@@ -81,12 +82,12 @@ def settle_live(run: StreamRun, as_of: date) -> StreamingQuery:
         picks = with_pick(expected_goals_of_week(run.inputs["raw_results"], as_of))
         table.replace(with_verdict(_before_any_scrape(picks.select(*MATCH_COLUMNS, "bet_id"))))
 
-    def judge_again(sightings: DataFrame) -> DataFrame:
+    def settle_again(sightings: DataFrame) -> DataFrame:
         return with_verdict(fold_sightings(sightings, F.max("bet_id").alias("bet_id")))
 
     def apply_batch(scraped: DataFrame, batch_id: int) -> None:
         of_the_week = _sightings(scraped).join(table.read(), MATCH_KEY, "left_semi")
-        table.update(of_the_week, _by_match(judge_again), batch_id)
+        table.update(of_the_week, _by_match(settle_again), batch_id)
 
     return run.start(name, run.read("scraped_results"), apply_batch)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickcast.scratch import scratch_scope
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.schemas import INPUT_SCHEMAS
 from kickcast.sources.warehouse import Warehouse
@@ -44,9 +45,13 @@ class StreamRun:
         apply_batch: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> StreamingQuery:
+        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.warehouse.spark):
+                apply_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(apply_batch)
+            rows.writeStream.foreachBatch(apply_and_tidy_up)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)

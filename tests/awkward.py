@@ -51,13 +51,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "country_flags": [(7, "Norland", "n"), (-2, "Norland", None), (3, None, "x")] * 2
         + [(4, "Sudland", "s")],
         "csv_files": [
-            (1, "teams.csv", '\N{BYTE ORDER MARK}a,b,c,d\r\n1,"x,""y""",, z \r\n\r\n2,"p\r\nq",r,""'),
-            (2, "country_flags.csv", "\n\nid,name,flag\n-3,N,\n-3,N,\n+4,N,f\n5,N\n,N,f\n6,N,f,g\n"),
+            (1, "teams.csv", '\N{BOM}a,b,c,d\r\n1,"x,""y""",, z \r\n\r\n2,"p\r\nq",r,""'),
+            (2, "country_flags.csv", "\n\na,b,c\n-3,N,\n-3,N,\n+4,N,f\n5,N\n,N,f\n6,N,f,g\n"),
             (3, "leagues.csv", None),
             (4, "Teams.csv", "a,b,c,d\n1,2,3,4"),
             (5, "team_aliases.csv", 'a,b,c\n"7",Ash,ASH\n1234567890123456789,Ash,A\n8,Birch,B.'),
         ],
-        "stored_leagues": [(8, "North", None, stamp), (5, "North", 99, stamp), (6, "Old", 4, stamp)],
+        "stored_leagues": [
+            (8, "North", None, stamp),
+            (5, "North", 99, stamp),
+            (6, "Old", 4, stamp),
+        ],
         "stored_teams": [
             (30, "Ash", 5, stamp),
             (12, "Ash", 5, stamp),
@@ -93,7 +97,9 @@ def _results(random: Random) -> list[tuple]:
 def _scrapes(random: Random, results: list[tuple]) -> list[tuple]:
     rows = []
     for row_id in random.sample(range(5000), 600):
-        league, _, date_key, home, away, *_ = random.choice([results[0], *random.sample(results, 2)])
+        # A third of all rows are about one match.
+        stored = random.choice([results[0], *random.sample(results, 2)])
+        league, _, date_key, home, away, *_ = stored
         league = random.choice([league] * 12 + ["New", None])
         away = random.choice([away] * 20 + [None])
         scraped_at = instant("2025-03-08 07:00") + timedelta(days=random.randrange(16))
@@ -139,7 +145,8 @@ def _payloads(random: Random) -> list[tuple]:
     def some_offer() -> dict:
         names = random.choices(["Ash", "Birch", "Draw", "draw", None], k=random.randrange(5))
         outcomes = [(name, random.choice(PRICES)) for name in names]
-        return offer(random.choice(BOOKMAKERS), *outcomes, market=random.choice(["h2h"] * 4 + ["x"]))
+        title, market = random.choice(BOOKMAKERS), random.choice(["h2h"] * 4 + ["totals"])
+        return offer(title, *outcomes, market=market)
 
     rows = []
     for payload_id in random.sample(range(500), 50):

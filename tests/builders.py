@@ -93,7 +93,13 @@ def card(league: str | None, *matches: tuple) -> str:
     return f'<section class="Card gameModules">{"".join(parts)}</section>'
 
 
-def event(*bookmakers: dict, home="Ash", away="Birch", start="2025-03-12T23:30:00Z", league="North"):
+def event(
+    *bookmakers: dict,
+    home: str = "Ash",
+    away: str | None = "Birch",
+    start: str = "2025-03-12T23:30:00Z",
+    league: str = "North",
+) -> dict:
     names = {"sport_title": league, "home_team": home, "away_team": away}
     return {**names, "commence_time": start, "bookmakers": list(bookmakers)}
 

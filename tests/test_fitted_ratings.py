@@ -89,7 +89,8 @@ def test_groups_follow_long_chains_and_hubs(spark, inputs_with):
     star = ["hub", *[f"spoke {number}" for number in range(50)]]
     links = [*zip(chain, chain[1:]), *[(spoke, "hub") for spoke in star[1:]], ("alone", "alone")]
     results = [match("2025-01-01", *link, goals=(1, 0)) for link in links]
-    results += [match("2025-01-02", "hub", chain[0], (1, None)), match("2025-01-02", "alone", "new")]
+    results += [match("2025-01-02", "hub", chain[0], (1, None))]
+    results += [match("2025-01-02", "alone", "new")]
 
     groups = queries.comparable_team_groups(spark, inputs_with(raw_results=results).folder)
 

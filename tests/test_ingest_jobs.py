@@ -16,7 +16,18 @@ from kickcast.jobs.uploads import load_uploads
 from kickcast.operators.results import window_inventory
 from kickcast.sources.csv_files import read_uploads
 from kickcast.sources.inputs import Inputs
-from tests.builders import AS_OF, card, event, instant, match, offer, payload, quote, read_rows
+from tests.builders import (
+    AS_OF,
+    card,
+    event,
+    instant,
+    land,
+    match,
+    offer,
+    payload,
+    quote,
+    read_rows,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 FEEDS = [("north", "Soccer", "North")]
@@ -36,7 +47,8 @@ def upsert_one_by_one(stored: list[tuple], scraped: list[tuple]) -> list[tuple]:
 
 
 def test_upsert_equals_applying_rows_one_by_one(spark, awkward_dir, warehouse, many_partitions):
-    stored, scraped = read_rows(awkward_dir, "raw_results"), read_rows(awkward_dir, "scraped_results")
+    stored = read_rows(awkward_dir, "raw_results")
+    scraped = read_rows(awkward_dir, "scraped_results")
     keyless = [row for row in scraped if row[2] is None or row[6] is None]
 
     report = apply_scrapes(Inputs(spark, awkward_dir), warehouse)
@@ -46,13 +58,13 @@ def test_upsert_equals_applying_rows_one_by_one(spark, awkward_dir, warehouse, m
     assert report == (len(scraped), len(keyless))
 
 
-def test_first_run_creates_the_table_from_the_last_fifteen_days(inputs_with, warehouse):
+def test_first_run_creates_the_table_from_the_last_fifteen_days(spark, tmp_path, warehouse):
     days = [date(2025, 2, 24), date(2025, 2, 25), date(2025, 3, 19), date(2025, 3, 20)]
     markup = card("North", ("FT", "Ash", "Birch", "1", "0"))
-    inputs = inputs_with(
-        scoreboard_pages=[(number, day, instant("2025-03-12"), markup) for number, day in enumerate(days)]
-    )
-    ingest_pages(Inputs(inputs.spark, "nowhere").substituting(scoreboard_pages=inputs["scoreboard_pages"]), warehouse, AS_OF)
+    pages = [(number, day, instant("2025-03-12"), markup) for number, day in enumerate(days)]
+    land(str(tmp_path), "scoreboard_pages", pages)
+    landed = spark.read.parquet(f"{tmp_path}/scoreboard_pages")
+    ingest_pages(Inputs(spark, str(tmp_path), {"scoreboard_pages": landed}), warehouse, AS_OF)
     assert rows_of(warehouse["raw_results"].select("date_key")) == [(20250225,), (20250319,)]
 
 
@@ -107,7 +119,8 @@ def test_bad_payloads_are_reported_and_the_rest_loads(inputs_with, warehouse):
 
 def test_matches_can_be_dated_locally(inputs_with, warehouse):
     late = payload(1, "2025-03-12", [event(offer("Acme"), start="2025-03-12T23:30:00Z")])
-    ingest_latest_pull(inputs_with(sport_feeds=FEEDS, odds_payloads=[late]), warehouse, "Europe/Madrid")
+    inputs = inputs_with(sport_feeds=FEEDS, odds_payloads=[late])
+    ingest_latest_pull(inputs, warehouse, "Europe/Paris")
     assert warehouse["raw_weekly_odds"].first().match_date == "2025-03-13"
 
 
@@ -135,7 +148,8 @@ def test_invalid_quotes_are_quarantined_with_their_reason(inputs_with, warehouse
 
 
 def test_uploads_replace_their_tables(spark, tmp_path, warehouse):
-    for number, text in enumerate(["id,name,flag\n1,Old,\n", 'id,name,flag\r\n-2,"A, B",\r\nx,C,\r\n3,D']):
+    texts = ["id,name,flag\n1,Old,\n", 'id,name,flag\r\n-2,"A, B",\r\nx,C,\r\n3,D']
+    for number, text in enumerate(texts):
         folder = tmp_path / f"upload{number}"
         folder.mkdir()
         (folder / "country_flags.csv").write_bytes(text.encode())

@@ -42,7 +42,8 @@ class HeldOut:
         """The loss of the forecasts, and of always forecasting the training shares."""
 
         def outcome(goals: tuple) -> str:
-            return "draw" if goals[0] == goals[1] else "home_win" if goals[0] > goals[1] else "away_win"
+            home, away = goals
+            return "draw" if home == away else "home_win" if home > away else "away_win"
 
         counts = Counter(map(outcome, self.training))
         actual = {key: outcome(goals) for key, goals in self.goals.items()}
@@ -153,8 +154,8 @@ def test_matcher_finds_held_out_links(spark, medium_dir, tmp_path):
         "Birchwod City": "Birchwood City",
         "???": "Ashford United",
     }
-    teams = spark.createDataFrame(
-        [("North", *link) for link in wanted.items()], ["league_name", "odds_team_name", "team_name"]
-    )
-    matched = best_matches(PipelineModel.load(store.current_folder()), candidate_pairs(teams, teams))
+    columns = ["league_name", "odds_team_name", "team_name"]
+    teams = spark.createDataFrame([("North", *link) for link in wanted.items()], columns)
+    saved = PipelineModel.load(store.current_folder())
+    matched = best_matches(saved, candidate_pairs(teams, teams))
     assert dict(matched.select("odds_team_name", "team_name").collect()) == wanted

@@ -82,6 +82,7 @@ def contested_dir(tmp_path_factory):
 
     leagues = ["Northern Division One", "Northern Division Two", "Cup"]
     teams = ["Ashford Town", "Ashfield Town", "Birch"]
+    loaded = "2025-03-10"
     return write_tables(
         tmp_path_factory.mktemp("contested"),
         league_names=[
@@ -93,7 +94,7 @@ def contested_dir(tmp_path_factory):
             for number in random.sample(range(900), 120)
         ],
         raw_weekly_odds=[
-            quote("2025-03-10", league=spelling(leagues), home=spelling(teams), away=spelling(teams))
+            quote(loaded, league=spelling(leagues), home=spelling(teams), away=spelling(teams))
             for _ in range(150)
         ],
     )
@@ -148,7 +149,7 @@ def test_candidates_are_all_similar_free_names(spark, folder):
 @pytest.mark.parametrize("cutoff", [2 / 3, 0.72, 0.9])
 def test_filters_lose_no_similar_pair(spark, cutoff):
     random = Random(2)
-    stems = ["a", "ab", "abab", "aabbaab", "athletic club", "athletic bilbao"] * 30 + ["ab c" * 60] * 3
+    stems = ["a", "ab", "abab", "aabbaab", "ashford town", "ashfield city"] * 30 + ["ab c" * 60] * 3
     names, options = (
         {mutated(random, stem, random.randrange(5)).lower() for stem in stems} - {""} for _ in "12"
     )

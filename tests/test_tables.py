@@ -4,12 +4,14 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from kickcast.operators.merging import DuplicateKeyError, merge_by_key, replace_by_key
-from kickcast.scratch import materialize, shared_root
+from kickcast.parallelism import side_by_side
+from kickcast.scratch import materialize, scratch_scope, shared_root
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.tables import Table
@@ -108,7 +110,8 @@ def test_mappings_survive_csv_unchanged(inputs_with, warehouse):
 
 def test_mappings_are_published_together_or_not_at_all(inputs_with, warehouse):
     store = warehouse.mappings()
-    old = Mappings.of(inputs_with(league_names=[(1, "a", "b", "c")], team_names=[(1, "a", "b", "c")]))
+    one_row = [(1, "a", "b", "c")]
+    old = Mappings.of(inputs_with(league_names=one_row, team_names=one_row))
     store.replace(old)
     broken_teams = old.team_names.withColumn("team_name", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
@@ -129,6 +132,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_scope_removes_its_own_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(outside))
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists() and outside.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -28,7 +28,7 @@ def contents(warehouse) -> dict[str, list[tuple]]:
     return {name: rows_of(warehouse[name].drop(*stamps)) for name in build.STEPS}
 
 
-def test_building_again_or_from_a_day_on_gives_the_same_tables(spark, small_dir, warehouse, tmp_path):
+def test_building_again_or_from_a_day_on_gives_the_same_tables(spark, small_dir, warehouse):
     inputs = Inputs(spark, small_dir)
     report = build_warehouse(Build(inputs, warehouse, AS_OF), check=True)
     assert report.checks.passed == report.checks.findings.where("failures > 0").isEmpty()
@@ -60,7 +60,8 @@ def test_failure_skips_only_the_tables_that_depend_on_it(inputs_with, warehouse,
 
 def test_selection_by_table_and_by_group():
     assert len(build.selected_tables(["marts"])) == 9
-    assert build.selected_tables(["dim_bet", "staging"]) == ["stg_results", "stg_weekly_odds", "dim_bet"]
+    mixed = build.selected_tables(["dim_bet", "staging"])
+    assert mixed == ["stg_results", "stg_weekly_odds", "dim_bet"]
     with pytest.raises(ValueError, match="mart"):
         build.selected_tables(["mart"])
 
@@ -85,7 +86,8 @@ def test_known_team_gains_a_league_only_on_request(inputs_with):
         stored_leagues=[(1, "North", None, stamp), (2, "Cup", None, stamp)],
         stored_teams=[(5, "Ash", 1, stamp)],
     )
-    arguments = inputs["stored_teams"], league_teams(inputs["raw_results"]), inputs["stored_leagues"]
+    members = league_teams(inputs["raw_results"])
+    arguments = inputs["stored_teams"], members, inputs["stored_leagues"]
     assert rows_of(team_dimension(*arguments).where("is_new")) == [(6, "Birch", 2, True)]
     assert rows_of(team_dimension(*arguments, per_league=True).where("is_new")) == [
         (6, "Ash", 2, True),
@@ -125,7 +127,8 @@ def test_every_staged_row_is_in_the_fact_or_in_quarantine(odds_and_lookups, awkw
     totals = f"SELECT reason, sum(odds_rows)::INT FROM ({statement('odds_drop_report')}) GROUP BY 1"
     expected = dict(rows_of(run_sql(awkward_dir, totals)))
     expected["contested"] = expected.pop("kept") - warehouse[odds.FACT].count()
-    assert dict(rows_of(warehouse.quarantine(odds.FACT).read().groupBy("reason").count())) == expected
+    reasons = warehouse.quarantine(odds.FACT).read().groupBy("reason").count()
+    assert dict(rows_of(reasons)) == expected
 
 
 def test_paused_refresh_equals_its_stages_applied_in_turn(spark, small_dir, warehouse, tmp_path):
