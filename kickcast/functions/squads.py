@@ -9,7 +9,7 @@ from kickcast.functions.text import plain_name
 
 # The words in a plain name that mark a side other than the first team.
 SQUAD_MARKERS = {
-    "women": r"\b(women s|womens?|ladies)\b|(?<= )w$",
+    "women": r"\b(women s|womens?|ladies)\b|(?<= )w(?= |$)",
     "youth": r"\b(u ?(1[4-9]|2[0-3])|youth)\b",
     "reserves": r"\breserves?\b| (ii|b)$",
 }

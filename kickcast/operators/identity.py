@@ -60,11 +60,11 @@ def resolve_clubs(
             "club_country": F.coalesce("club_country", F.lit("?")),
         }
     )
-    return _with_club_ids(
-        members.withColumns({"source": F.lit("results"), "evidence": F.lit("results")})
-        .unionByName(by_name.unionByName(remaining).withColumn("source", F.lit("odds")), True)
-        .unionByName(aliased.withColumn("source", F.lit("aliases")), True)
-    )
+    mentions = members.withColumns({"source": F.lit("results"), "evidence": F.lit("results")})
+    for source, names in (("odds", by_name), ("odds", remaining), ("aliases", aliased)):
+        labelled = names.withColumn("source", F.lit(source))
+        mentions = mentions.unionByName(labelled, allowMissingColumns=True)
+    return _with_club_ids(mentions)
 
 
 def _key(name: str) -> Column:
@@ -110,22 +110,39 @@ def _clubs_in_results(results: DataFrame, league_names: DataFrame) -> DataFrame:
         .withColumns({"key": F.coalesce(_key("name"), "name"), "league_key": name_key("league")})
         .join(splittable(countries), "league_key", "left")
     )
-    busiest = F.max(F.when(F.col("country").isNotNull(), F.struct("matches", "country")))
-    homes = mentions.groupBy("key").agg(busiest["country"].alias("home_country"))
-    placed = materialize(mentions.join(splittable(homes), "key"))
+    return (
+        mentions.join(_namesakes(mentions), _MENTION, "left")
+        .fillna("", "club_country")
+        .select(*_MENTION, "matches", "key", F.col("key").alias("club_key"), "club_country")
+    )
+
+
+def _namesakes(mentions: DataFrame) -> DataFrame:
+    """The mentions in one country's domestic league of a name that is at home in another's.
+
+    A name is at home in the league where it plays most. A league is domestic unless most of its
+    teams are at home abroad, as in friendlies and continental cups.
+    """
+    located = mentions.dropna(subset="country")
+    home = record(
+        matches=F.col("matches"), home_country=F.col("country"), home_league=F.col("league_key")
+    )
+    homes = located.groupBy("key").agg(F.max(home).alias("home"))
+    homes = splittable(homes.select("key", "home.home_country", "home.home_league"))
+    placed = materialize(located.join(homes, "key"))
 
     is_abroad = F.col("country") != F.col("home_country")
     guests = placed.groupBy("league_key").agg(F.avg(is_abroad.cast("int")).alias("share"))
-    domestic = splittable(guests.where(F.col("share") <= 0.5))
-    strays = placed.where(is_abroad).join(domestic, "league_key", "left_semi")
+    domestic = splittable(guests.where(F.col("share") <= 0.5).drop("share"))
+    strays = (
+        placed.where(is_abroad)
+        .join(domestic, "league_key", "left_semi")
+        .join(domestic.toDF("home_league"), "home_league", "left_semi")
+    )
     border = ["country", "home_country"]
     crossings = strays.groupBy(*border).agg(F.count_distinct("key").alias("names"))
-    namesakes = strays.join(crossings.where(F.col("names") <= _COINCIDENT_NAMES), border)
-    return (
-        mentions.join(namesakes.selectExpr(*_MENTION, "country club_country"), _MENTION, "left")
-        .fillna("", "club_country")
-        .select(*_MENTION, "matches", "key", F.col("key").alias("club_key"), "club_country")
-    )
+    rare = strays.join(crossings.where(F.col("names") <= _COINCIDENT_NAMES), border)
+    return rare.select(*_MENTION, F.col("country").alias("club_country"))
 
 
 def _mapped(odds_names: DataFrame, mappings: Mappings, members: DataFrame) -> DataFrame:
@@ -161,7 +178,7 @@ def _by_spelling(
 ) -> DataFrame:
     """Recognise a club's own name, or a spelling that stands for one club wherever it is known."""
     own_names = _only_club(members, ["key"])
-    variants = mapped.unionByName(aliased, True).where(_is_same_squad())
+    variants = mapped.unionByName(aliased, allowMissingColumns=True).where(_is_same_squad())
     spellings = own_names.union(_only_club(variants.join(members, "key", "left_anti"), ["key"]))
     return odds_names.join(spellings, "key").withColumn("evidence", F.lit("spelling"))
 

@@ -57,6 +57,11 @@ class Table:
             return self._scan(version, version["folders"])
         return self._scan(version, {_slice_of(day, version["grain"]) for day in days})
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """Return the current rows of those slices that ``rows`` would be filed in."""
+        version = self._versions.current()
+        return self._scan(version, self._slices_of(version, rows))
+
     def read_or(self, fallback: DataFrame | None) -> DataFrame | None:
         """Return the current rows, or ``fallback`` before the first write."""
         return self.read() if self.exists() else fallback
