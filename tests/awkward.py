@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta
 from random import Random
 
 from kickcast.functions.dates import date_key_of
-from tests.builders import AS_OF, card, event, instant, offer
+from tests.builders import AS_OF, card, event, instant, offer, quote
 
 LEAGUES = ["North", "North", "North", "north ", "Süd", "Cup", "Юг"]
 TEAMS = ["Ash", "Ash", "Ash", "Birch", "Birch", "Cedar", "Élan", "élan", " Ash", "𝔒ak", "ｚ"]
@@ -128,7 +128,9 @@ def _pages(random: Random) -> list[tuple]:
 
 
 def _odds(random: Random, results: list[tuple]) -> list[tuple]:
-    rows = []
+    # Against the first name, these share just above, exactly and just below 70% of their trigrams.
+    look_alikes = [" ASHFIELD𝔒12", "Ashfield𝔒123", "Ashfield𝔒1234"]
+    rows = [quote("2025-03-10 07:00", home="Ashfield𝔒", away=name) for name in look_alikes]
     for league, _, date_key, home, away, *_ in random.sample(results, 90):
         day = date.fromisoformat(str(date_key)) + timedelta(random.choice([0, 0, 0, -1, 1, 2]))
         for _ in range(random.choice([3, 30, 60])):
