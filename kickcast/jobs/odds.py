@@ -77,10 +77,8 @@ def load_odds_fact(
 ) -> None:
     """Merge staged odds into the fact, and quarantine what lacks an id or loses its key."""
     resolved = materialize(odds_fact.resolve(staged, mappings, dimensions, bookmakers))
-    candidates = odds_fact.candidates(resolved)
-    winners = materialize(odds_fact.one_per_key(candidates))
-    outranked = odds_fact.outranked_rows(candidates, winners)
-    set_aside = odds_fact.dropped_rows(resolved).union(outranked)
+    winners, losers = odds_fact.settle_contests(odds_fact.candidates(resolved))
+    set_aside = odds_fact.dropped_rows(resolved).union(losers)
     side_by_side(
         warehouse.spark,
         lambda: _merge_into_fact(warehouse, winners),

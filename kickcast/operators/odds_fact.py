@@ -13,6 +13,7 @@ from kickcast.operators.dimensions import Dimensions, with_bookmaker_id, with_ma
 from kickcast.operators.merging import replace_by_key, with_keys_in, without_keys_in
 from kickcast.operators.ordering import first_per_group
 from kickcast.parallelism import splittable
+from kickcast.scratch import materialize
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.schemas import PRICES
 
@@ -101,28 +102,37 @@ def candidates(resolved: DataFrame) -> DataFrame:
 
 
 def one_per_key(fact_candidates: DataFrame) -> DataFrame:
-    """Settle contested keys: the latest row wins, then the smallest spelling and prices."""
+    """Keep each key's latest candidate, and of those the smallest spelling and prices."""
     order = [F.desc("update_date"), *[F.asc_nulls_last(name) for name in [*_SPELLING, *PRICES]]]
     return first_per_group(fact_candidates, FACT_KEY, order)
 
 
+def rivals(fact_candidates: DataFrame) -> DataFrame:
+    """The candidates that share their key with another. Reads its input twice."""
+    contested = fact_candidates.groupBy(*FACT_KEY).count().where(F.col("count") > 1)
+    return fact_candidates.join(splittable(contested), FACT_KEY, "left_semi")
+
+
+def settle_contests(fact_candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ``one_per_key``, and the losers shaped like ``dropped_rows``.
+
+    Few keys are contested, so only their rows are ranked, and all others pass without a sort.
+    """
+    contestants = materialize(rivals(fact_candidates))
+    best = materialize(one_per_key(contestants))
+    winners = fact_candidates.join(best, FACT_KEY, "left_anti").unionByName(best)
+    losers = without_keys_in(contestants, best, best.columns).withColumns(
+        {"match_date": F.col("match_date").cast("string"), "reason": F.lit("contested")}
+    )
+    return winners, dropped_rows(losers)
+
+
 def dropped_rows(resolved: DataFrame) -> DataFrame:
     """The staged rows that lack a date or an id, each with its reason."""
     dropped = resolved.where(F.col("reason") != "kept")
     return dropped.select(*STAGED_KEY, *PRICES, "update_date", "reason")
 
 
-def outranked_rows(fact_candidates: DataFrame, winners: DataFrame) -> DataFrame:
-    """The candidates that lost their key to one of the winners, shaped like ``dropped_rows``."""
-    identity = [*FACT_KEY, *_SPELLING, *PRICES, "update_date"]
-    losers = without_keys_in(fact_candidates, winners, identity)
-    return dropped_rows(
-        losers.withColumns(
-            {"match_date": F.col("match_date").cast("string"), "reason": F.lit("contested")}
-        )
-    )
-
-
 def first_to_reach_each_date(pending: DataFrame) -> DataFrame:
     """The candidates that loads add if each only takes dates after all that came before it.
 
@@ -144,15 +154,11 @@ def drop_report(resolved: DataFrame) -> DataFrame:
 
 
 def merge_conflicts(fact_candidates: DataFrame) -> DataFrame:
-    """The keys that several candidates contest, and in what these differ. Reads its input twice."""
-    contested = fact_candidates.groupBy(*FACT_KEY).count().where(F.col("count") > 1)
-    return (
-        fact_candidates.join(splittable(contested), FACT_KEY, "left_semi")
-        .groupBy(*FACT_KEY)
-        .agg(
-            F.count("*").alias("candidates"),
-            F.count_distinct(F.struct(*_SPELLING)).alias("spellings"),
-            F.count_distinct(F.struct(*PRICES)).alias("price_sets"),
-            F.max("update_date").alias("last_update"),
-        )
+    """The keys that several candidates contest, and in what these differ."""
+    contestants = rivals(fact_candidates)
+    return contestants.groupBy(*FACT_KEY).agg(
+        F.count("*").alias("candidates"),
+        F.count_distinct(F.struct(*_SPELLING)).alias("spellings"),
+        F.count_distinct(F.struct(*PRICES)).alias("price_sets"),
+        F.max("update_date").alias("last_update"),
     )

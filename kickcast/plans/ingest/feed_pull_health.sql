@@ -15,6 +15,9 @@ counted AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (good), CASE
-    WHEN events > 0 THEN 'ok' WHEN good > 0 THEN 'empty' WHEN payloads > 0 THEN 'failed' ELSE 'missing'
+    WHEN events > 0 THEN 'ok'
+    WHEN good > 0 THEN 'empty'
+    WHEN payloads > 0 THEN 'failed'
+    ELSE 'missing'
 END AS state
 FROM counted

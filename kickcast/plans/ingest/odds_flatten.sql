@@ -12,7 +12,8 @@ offers AS (
         left(event ->> 'commence_time', 10) AS match_date,
         coalesce(entry ->> 'title', entry ->> 'key') AS bookmaker,
         from_json(
-            [m FOR m IN json_extract(entry, '$.markets[*]') IF (m ->> 'key') = 'h2h'][1] -> 'outcomes',
+            [m FOR m IN json_extract(entry, '$.markets[*]') IF (m ->> 'key') = 'h2h'][1]
+                -> 'outcomes',
             '[{"name": "VARCHAR", "price": "DOUBLE"}]'
         ) AS outcomes
     FROM listed

@@ -24,7 +24,9 @@ SELECT
     strftime(page_date, '%Y%m%d')::BIGINT AS date_key,
     teams[2 * k - 1] AS home,
     teams[2 * k] AS away,
-    CASE WHEN scores[2 * k - 1] SIMILAR TO '[0-9]{1,9}' THEN scores[2 * k - 1]::INT END AS goals_home,
-    CASE WHEN scores[2 * k] SIMILAR TO '[0-9]{1,9}' THEN scores[2 * k]::INT END AS goals_away,
+    CASE WHEN scores[2 * k - 1] SIMILAR TO '[0-9]{1,9}' THEN scores[2 * k - 1]::INT END
+        AS goals_home,
+    CASE WHEN scores[2 * k] SIMILAR TO '[0-9]{1,9}' THEN scores[2 * k]::INT END
+        AS goals_away,
     match_status
 FROM classified

@@ -15,7 +15,10 @@ WITH cards AS (
 cells AS (
     SELECT page_id, section_no, [
         regexp_extract_all(
-            card, '(?s)<(?:div|h3) [^>]*class="(?:[^"]* )?' || marker || '[ "][^>]*>(.*?)</(?:div|h3)>', 1
+            card,
+            '(?s)<(?:div|h3) [^>]*class="(?:[^"]* )?' || marker || '[ "][^>]*>'
+                || '(.*?)</(?:div|h3)>',
+            1
         )
         FOR marker IN
             ['Card__Header__Title', 'ScoreCell__TeamName', 'ScoreCell__Score', 'ScoreCell__Time']
@@ -28,9 +31,13 @@ texts AS (
             CASE
                 WHEN token LIKE '&#x%;' THEN chr(('0' || token[3:-2])::INT)
                 WHEN token LIKE '&#%;' THEN chr(token[3:-2]::INT)
-                ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"'}[token], token)
+                ELSE coalesce(
+                    MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"'}[token], token
+                )
             END
-            FOR token IN regexp_extract_all(regexp_replace(cell, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+')
+            FOR token IN regexp_extract_all(
+                regexp_replace(cell, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+'
+            )
         ], ''), ''), '\s+', ' ', 'g'), ' ')
         FOR cell IN one_list
     ] FOR one_list IN lists] AS lists

@@ -8,7 +8,9 @@ SELECT
     (min([home_goals, away_goals]) FILTER (is_top))[2] AS top_away_goals,
     max(prob) AS top_prob
 FROM (
-    SELECT *, prob >= (1 - 1e-9) * max(prob) OVER (PARTITION BY league, date_key, home, away) AS is_top
+    SELECT
+        *,
+        prob >= (1 - 1e-9) * max(prob) OVER (PARTITION BY league, date_key, home, away) AS is_top
     FROM scoreline_grid
 )
 GROUP BY league, date_key, home, away

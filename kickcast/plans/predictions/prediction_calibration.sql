@@ -6,7 +6,10 @@ SELECT
     count(*) FILTER (outcome = actual) AS hits,
     avg((outcome = actual)::INT) AS hit_rate
 FROM (
-    SELECT *, unnest(['home', 'draw', 'away']) AS outcome, unnest([home_win, draw, away_win]) AS prob
+    SELECT
+        *,
+        unnest(['home', 'draw', 'away']) AS outcome,
+        unnest([home_win, draw, away_win]) AS prob
     FROM prediction_backfill JOIN finished_matches USING (league, date_key, home, away)
 )
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: dim_teams, dim_leagues, appearances
 WITH match_days AS (
-    SELECT DISTINCT league AS league_name, team AS team_name, home_away, date_time::DATE AS played_on
+    SELECT DISTINCT
+        league AS league_name, team AS team_name, home_away, date_time::DATE AS played_on
     FROM appearances
     WHERE match_status = 'Full Time' AND played_on BETWEEN DATE '2023-09-08' AND DATE '2025-03-09'
 )

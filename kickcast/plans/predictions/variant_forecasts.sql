@@ -14,7 +14,8 @@ WITH expected AS (
         AND h.week_start = date_trunc('week', m.date_time)::DATE
     JOIN variant_ratings AS a
         ON a.league = m.league AND a.team = m.away AND a.home_away = 'away'
-        AND a.week_start = h.week_start AND a.history_days = h.history_days AND a.per_game = h.per_game
+        AND a.week_start = h.week_start
+        AND a.history_days = h.history_days AND a.per_game = h.per_game
 ),
 gridded AS (
     SELECT *, [

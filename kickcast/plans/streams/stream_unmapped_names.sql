@@ -7,7 +7,9 @@ sighted AS (
     FROM raw_weekly_odds ANTI JOIN known USING (league)
     UNION ALL
     SELECT 'team', league, team, loaded_at
-    FROM (SELECT *, unnest([home, away]) AS team FROM raw_weekly_odds SEMI JOIN known USING (league))
+    FROM (
+        SELECT *, unnest([home, away]) AS team FROM raw_weekly_odds SEMI JOIN known USING (league)
+    )
     ANTI JOIN team_translations
         ON league_odds = league AND odds_team_name = team AND team_name IS NOT NULL
 )

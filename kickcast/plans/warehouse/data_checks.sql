@@ -1,4 +1,5 @@
--- uses: dim_countries, dim_leagues, dim_teams, match_predictions, match_settlement, stage_weekly_odds
+-- uses: dim_countries, dim_leagues, dim_teams
+-- uses: match_predictions, match_settlement, stage_weekly_odds
 WITH ids AS (
     SELECT 'dim_leagues' AS table_name, 'league_id' AS column_name, league_id AS id FROM dim_leagues
     UNION ALL SELECT 'dim_teams', 'team_id', team_id FROM dim_teams

@@ -16,10 +16,13 @@ SELECT
     * RENAME (
         home AS home_team, away AS away_team, bookmaker AS bookmaker_name, loaded_at AS update_date
     ),
-    CASE WHEN match_date SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(match_date AS DATE) END AS match_day,
+    CASE WHEN match_date SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(match_date AS DATE) END
+        AS match_day,
     (SELECT league_id FROM league_ids AS i WHERE i.league = league_name) AS league_id,
-    (SELECT team_id FROM team_ids AS i WHERE i.league = league_name AND team = home_name) AS home_team_id,
-    (SELECT team_id FROM team_ids AS i WHERE i.league = league_name AND team = away_name) AS away_team_id,
+    (SELECT team_id FROM team_ids AS i WHERE i.league = league_name AND team = home_name)
+        AS home_team_id,
+    (SELECT team_id FROM team_ids AS i WHERE i.league = league_name AND team = away_name)
+        AS away_team_id,
     (
         SELECT min(bookmaker_id) FROM dim_bookmakers AS b
         WHERE lower(b.bookmaker_name) = lower(trim(t.bookmaker, ' '))

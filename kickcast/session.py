@@ -48,7 +48,10 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those runtime settings that the session's owner has not set."""
-    for key, value in RUNTIME_SETTINGS.items():
+    context, settings = spark.sparkContext, dict(RUNTIME_SETTINGS)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(2 * context.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
