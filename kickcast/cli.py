@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from zoneinfo import ZoneInfo
@@ -103,7 +104,8 @@ class Commands:
 
     def daily(self) -> None:
         """Ingest, reconcile and build; continues the day's run if it was cut short."""
-        daily.daily_refresh(self._build(), self.options.stop_after)
+        # The refresh lays what it ingests over the inputs itself.
+        daily.daily_refresh(replace(self._build(), inputs=self.inputs), self.options.stop_after)
 
     def stream(self) -> None:
         """Run a stream over landed files."""

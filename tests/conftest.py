@@ -23,7 +23,8 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Without checksum files, the many tiny writes are quicker.
+        # Tiny tasks are quicker without large memory pages and without checksum files.
+        "spark.buffer.pageSize": "2m",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("kickcast-tests", "local[*]", settings)

@@ -1,11 +1,9 @@
 """The command line, from empty folders to predictions."""
 
-from datetime import date
-
 import pytest
 
 from kickcast.cli import main
-from tests.builders import card, event, instant, land, match, offer, payload, scrape
+from tests.builders import AS_OF, card, event, instant, land, match, offer, payload, scrape
 from tests.comparing import rows_of
 
 
@@ -14,7 +12,7 @@ def test_commands_build_on_each_other(inputs_with, warehouse):
     prices = offer("Acme", ("Ashford", 2.0), ("Draw", 3.0), ("Birch City", 4.0))
     quoted = event(prices, league="Northern Division.", home="Ashford", away="Birch City")
     inputs = inputs_with(
-        scoreboard_pages=[(1, date(2025, 3, 12), instant("2025-03-11"), page)],
+        scoreboard_pages=[(1, AS_OF, instant("2025-03-11"), page)],
         odds_payloads=[payload(1, "2025-03-11", [quoted])],
         sport_feeds=[("north", "Soccer", None)],
         league_names=[(1, "Northern Division", None, None)],
@@ -37,6 +35,19 @@ def test_commands_build_on_each_other(inputs_with, warehouse):
     assert main(["check", *places]) == 1
 
 
+def test_resumed_refresh_stages_the_new_pull_once(inputs_with, warehouse):
+    inputs = inputs_with(
+        scoreboard_pages=[(1, AS_OF, instant("2025-03-11"), card("North", ("FT", "Ash", "Birch")))],
+        odds_payloads=[payload(1, "2025-03-11", [event(offer("Acme"))])],
+        sport_feeds=[("north", "Soccer", None)],
+        league_names=[(1, None, "North", None)],
+    )
+    places = ["--inputs", inputs.folder, "--warehouse", warehouse.root, "--as-of", "2025-03-12"]
+    for stage in ("odds", "dimensions"):
+        assert main(["daily", *places, "--stop-after", stage]) == 0
+    assert warehouse["stg_weekly_odds"].count() == 1
+
+
 def test_query_takes_its_day_from_the_command_line(spark, inputs_with, tmp_path):
     inputs = inputs_with(raw_results=[match("2024-01-03"), match("2025-03-12")])
     options = ["--inputs", inputs.folder, "--as-of", "2024-01-01", "--save", f"{tmp_path}/week"]
