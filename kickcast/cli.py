@@ -109,9 +109,10 @@ class Commands:
 
     def stream(self) -> None:
         """Run a stream over landed files."""
-        start = _with_as_of(STREAMS[self.options.name], self.options.as_of)
-        run = StreamRun(self.inputs, self.options.landing, self._warehouse(), self.options.interval)
-        start(run).awaitTermination()
+        options = self.options
+        pace = {"interval": options.interval, "files_per_batch": options.files_per_batch}
+        start = _with_as_of(STREAMS[options.name], options.as_of)
+        start(StreamRun(self.inputs, options.landing, self._warehouse(), **pace)).awaitTermination()
 
     def query(self) -> None:
         """Run a named query, and show its first rows or save all of them."""
@@ -180,6 +181,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="folder with a subfolder per table")
     streaming.add_argument("--interval", help="keep running at this pace, such as '5 minutes'")
+    streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
 
     querying = add(Commands.query, writes=False)
     querying.add_argument("name", choices=named_queries())

@@ -17,9 +17,10 @@ from kickcast.operators.ratings import STANDARD_RULES, RatingRules
 from kickcast.operators.scorelines import with_outcomes
 from kickcast.sources.schemas import MATCH_KEY
 
-_IDENTITY = [*MATCH_KEY, "match_id", "league_id", "date_time", "home_team_id", "away_team_id"]
+_TEAM_IDS = ["home_team_id", "away_team_id"]
+IDENTITY_COLUMNS = [*MATCH_KEY, "match_id", "league_id", "date_time", *_TEAM_IDS]
 _PICK = ["max_prob", "bet_id", "phg", "pag", "liability_id"]
-PREDICTION_COLUMNS = [*_IDENTITY, *_PICK]
+PREDICTION_COLUMNS = [*IDENTITY_COLUMNS, *_PICK]
 
 
 def expected_goals_of_week(
@@ -80,14 +81,14 @@ def settle(results: DataFrame, dimensions: Dimensions, predictions: DataFrame) -
 
 def settle_in_place(matches: DataFrame) -> DataFrame:
     """Settle rows that hold both a prediction and the goals. One without both team ids is void."""
-    counts = all_known(["home_team_id", "away_team_id"])
+    counts = all_known(_TEAM_IDS)
     picked = matches.withColumns({name: F.when(counts, F.col(name)) for name in _PICK})
     return with_verdict(picked.select(*PREDICTION_COLUMNS, "goals_home", "goals_away"))
 
 
 def decided(predictions: DataFrame) -> DataFrame:
     """The settled rows that have a verdict, from predictions that still carry their goals."""
-    needed = ["home_team_id", "away_team_id", "goals_home", "goals_away"]
+    needed = [*_TEAM_IDS, "goals_home", "goals_away"]
     return settle_in_place(predictions.where(all_known(needed)))
 
 

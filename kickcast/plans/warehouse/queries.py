@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from kickcast.jobs import build, dimensions, odds
 from kickcast.jobs.daily import daily_refresh
 from kickcast.operators import odds_fact
-from kickcast.operators.dimensions import bookmaker_dimension, country_dimension
+from kickcast.operators.dimensions import bookmaker_dimension, country_dimension, with_match_ids
 from kickcast.operators.matches import weekly_matches
-from kickcast.operators.predictions import PREDICTION_COLUMNS
+from kickcast.operators.predictions import IDENTITY_COLUMNS, PREDICTION_COLUMNS
 from kickcast.parallelism import side_by_side
 from kickcast.plans.common import AS_OF, extended_dimensions, open_inputs, open_run
 from kickcast.scratch import materialize
@@ -70,6 +70,13 @@ def dimensions_full_refresh(
     return members.select("team_id", "team_name", "league_id", "league_name")
 
 
+def identified_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match with its league and team ids, and the ``match_id`` that the facts join on."""
+    inputs = open_inputs(spark, data_dir)
+    matches = with_match_ids(inputs["raw_results"], extended_dimensions(inputs))
+    return matches.select(*IDENTITY_COLUMNS)
+
+
 def odds_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct staged odds with their league and teams as the results spell them."""
     inputs = open_inputs(spark, data_dir)

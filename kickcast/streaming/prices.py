@@ -48,6 +48,8 @@ def alert_on_price_moves(run: StreamRun) -> StreamingQuery:
 
     No later load can validly quote a match of a past day, so only open matches are remembered.
     """
+    if run.files_per_batch:
+        raise ValueError("Limiting the files per batch could split a load.")
     alerts, open_quotes = run.warehouse.table("price_alerts"), run.warehouse.table("open_quotes")
     loaded = F.unix_micros("loaded_at")
 

@@ -27,15 +27,19 @@ class StreamRun:
 
     Without an ``interval`` such as ``"5 minutes"``, a stream works off what has landed and stops.
     Starting it again on the same warehouse continues where it left off, also after a crash.
+    ``files_per_batch`` works off a backlog in steps; it may split a load, which alerts cannot take.
     """
 
     inputs: Inputs
     landing: str
     warehouse: Warehouse
     interval: str | None = None
+    files_per_batch: int | None = None
 
     def read(self, table: str) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(INPUT_SCHEMAS[table])
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.landing}/{table}")
 
     def start(

@@ -56,9 +56,11 @@ def test_query_takes_its_day_from_the_command_line(spark, inputs_with, tmp_path)
 
 
 def test_stream_works_off_what_has_landed(inputs_with, warehouse, tmp_path):
-    land(str(tmp_path), "scraped_results", [scrape(1, "2025-03-12", "2025-03-11", goals=(2, 1))])
+    for number, goals in ((2, (2, None)), (1, (1, 1))):
+        row = scrape(number, "2025-03-12", "2025-03-11", goals=goals)
+        land(str(tmp_path), "scraped_results", [row])
     places = ["--inputs", inputs_with().folder, "--warehouse", warehouse.root]
-    assert main(["stream", "scrapes", *places, "--landing", str(tmp_path)]) == 0
+    assert main(["stream", "scrapes", *places, f"--landing={tmp_path}", "--files-per-batch=1"]) == 0
     assert rows_of(warehouse["live_results"].select("goals_home", "goals_away")) == [(2, 1)]
 
 
