@@ -48,7 +48,8 @@ def join_results(docs: DataFrame, findings: DataFrame, results: Results) -> Data
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(hash_name) == found["text_hash"])
     # Hashing ahead of the join keeps the text out of the shuffle unless it is used afterwards.
     hashed = docs.withColumn(hash_name, text_hash())
-    joined = hashed.join(findings.select(F.struct("*").alias(name)), same, "left")
+    # Findings grow with the corpus and unpack to many times their file size: never broadcast them.
+    joined = hashed.join(findings.select(F.struct("*").alias(name)).hint("merge"), same, "left")
     return joined.withColumns(dict(results(found))).drop(name, hash_name)
 
 
