@@ -16,7 +16,7 @@ from kickcast.functions.columns import computed_once, record
 from kickcast.llm.documents import DOC_KEY, join_results, keyed, stored, with_results
 from kickcast.llm.piece_lattice import SPACE_MARK, Chunk, PieceModel, boundary_states
 from kickcast.llm.vocabularies import share_vocabulary
-from kickcast.llm.words import batch_udf, by_slice, offsets_of, slices
+from kickcast.llm.words import batch_udf, by_slice, offsets_of, slices, struct_array
 from kickcast.parallelism import shuffle_partitions
 
 CHUNK_CHARS = 1 << 15
@@ -24,7 +24,9 @@ CHUNK_CHARS = 1 << 15
 _IDS = pa.list_(pa.int32())
 
 
-def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS, decode_into: str | None = None
+) -> DataFrame:
     """Add or replace ``piece_ids``: exactly the ids that the model gives each whole text.
 
     A text of more than ``chunk_chars`` is cut into chunks wherever they happen to end. Each chunk
@@ -32,6 +34,9 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     each chunk then traces its own part of the path; see ``piece_lattice``. A text of one chunk has
     no cut to decide, so it is encoded where it is read.
 
+    ``decode_into`` names a column for what ``decode_pieces`` makes of the ids. They are then decoded
+    where they are made, which saves a second Python worker per task.
+
     A null text gives null and an empty one no ids. No start or end id is added, and strings that
     look like control pieces are ordinary text. Repeated rows and rows without an id are encoded
     like any other. No rows give no rows.
@@ -41,20 +46,14 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     if chunk_chars < context:
         raise ValueError(f"A chunk must hold the longest piece, which has {context} characters.")
 
-    def encode_whole(model: PieceModel, fragments: pa.Array) -> pa.Array:
-        return by_slice(model.encode_words, fragments)
-
-    def results(ids: Column) -> dict[str, Column]:
-        return {"piece_ids": F.when(F.col("text").isNotNull(), ids)}
-
     # Counting bytes is free, and spares most texts the counting of characters.
     is_giant = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
     giant, ordinary = docs.where(is_giant), docs.where(~is_giant | F.col("text").isNull())
-    whole = _model_udf(vocabulary, encode_whole, "array<int>")(_fragment())
     scanned = _encode_by_scan(_chunks(giant, chunk_chars, context), vocabulary)
-    return with_results(ordinary, whole, results).union(
-        join_results(giant, scanned, lambda found: results(found["ids"]))
-    )
+    giant = join_results(giant, scanned, lambda found: {"piece_ids": found["ids"]})
+    if decode_into:
+        giant = decode_pieces(giant, model_path, decode_into)
+    return _encode_whole(ordinary, vocabulary, decode_into).union(giant)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, into: str = "decoded_text") -> DataFrame:
@@ -66,7 +65,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, into: str = "decoded_text
     """
     vocabulary = share_vocabulary(encoded.sparkSession, model_path)
     spell = batch_udf(lambda: partial(by_slice, _speller(PieceModel(vocabulary.value))), "binary")
-    return encoded.withColumn(into, F.make_valid_utf8(spell("piece_ids").cast("string")))
+    return encoded.withColumn(into, _as_text(spell("piece_ids")))
 
 
 def _fragment() -> Column:
@@ -74,6 +73,31 @@ def _fragment() -> Column:
     return F.when(F.col("text") != "", F.concat(F.lit(" "), spaced))
 
 
+def _encode_whole(docs: DataFrame, vocabulary: Broadcast, decode_into: str | None) -> DataFrame:
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        model = PieceModel(vocabulary.value)
+        spell = _speller(model) if decode_into else lambda ids: pa.nulls(len(ids), pa.binary())
+
+        def encode(fragments: pa.Array) -> pa.Array:
+            ids = model.encode_words(fragments)
+            return struct_array(ids=ids, spelled=spell(ids))
+
+        return partial(by_slice, encode)
+
+    def results(encoded: Column) -> dict[str, Column]:
+        columns = {"piece_ids": encoded["ids"]}
+        if decode_into:
+            columns[decode_into] = _as_text(encoded["spelled"])
+        return {name: F.when(F.col("text").isNotNull(), value) for name, value in columns.items()}
+
+    encode_batches = batch_udf(prepare, "ids array<int>, spelled binary")
+    return with_results(docs, encode_batches(_fragment()), results)
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
+
+
 def _chunks(docs: DataFrame, chunk_chars: int, context: int) -> DataFrame:
     """Deal out the chunks of each document, with ``context`` characters of their neighbours."""
 

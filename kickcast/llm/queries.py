@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickcast.llm.backoff import backoff_scores
 from kickcast.llm.decontamination import find_contamination
 from kickcast.llm.line_templates import drop_template_lines
-from kickcast.llm.pieces import decode_pieces, encode_pieces
+from kickcast.llm.pieces import encode_pieces
 from kickcast.llm.quality_classifier import fit_quality_model, score_quality
 from kickcast.llm.quality_rules import LINE_FAULTS, apply_quality_rules
 from kickcast.llm.sentence_spans import drop_repeated_spans
@@ -91,8 +91,8 @@ def piece_encodings(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_path)
-    return decode_pieces(encoded, model_path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, model_path, decode_into="decoded_text").select(
         "doc_id",
         F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
         F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trip"),

@@ -33,10 +33,11 @@ def test_ids_equal_the_models_own_wherever_texts_are_cut(spark, model_path, libr
     texts += ["a" * 1001, " " * 333, "=" * 500 + "x", prose(1, 300).replace(" ", "")]
     texts += ["internationalization"[:size] * 2 for size in range(7, 21)]
     documents = [*odd_documents()[: None if chunk_chars > 100 else -1], *enumerate(texts)]
-    encoded = encode_pieces(frame(spark, documents, "piece_ids"), model_path, chunk_chars)
+    docs = frame(spark, documents, "piece_ids")
+    encoded = encode_pieces(docs, model_path, chunk_chars, decode_into="at_once")
     for (_, text), row in results(decode_pieces(encoded, model_path), documents).items():
         assert row["piece_ids"] == (None if text is None else library.encode(text))
-        assert row["decoded_text"] == (text and text.replace("▁", " "))
+        assert row["decoded_text"] == row["at_once"] == (text and text.replace("▁", " "))
 
 
 @pytest.mark.parametrize("chunks", range(1, 8))
