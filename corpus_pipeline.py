@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kickcast.llm.decontamination import drop_contaminated
 from kickcast.llm.documents import rows_kept_by, stored
 from kickcast.llm.line_templates import drop_template_lines
-from kickcast.llm.pieces import decode_pieces, encode_pieces
+from kickcast.llm.pieces import encode_pieces
 from kickcast.llm.quality_classifier import fit_quality_model, score_quality
 from kickcast.llm.simhash import drop_near_duplicates
 from kickcast.llm.tables import read_table, training_labels
@@ -56,7 +56,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``piece_ids`` (null for a null text), and ``round_trip``: whether they decode to it."""
     model_path = vocabulary_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(docs, model_path), model_path, into="round_trip")
+    decoded = encode_pieces(docs, model_path, decode_into="round_trip")
     return decoded.withColumn("round_trip", F.col("round_trip").eqNullSafe(F.col("text")))
 
 
