@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 
+from kickcast.scratch import scratch_folder, scratch_scope
+
 
 def fit_stages(rows: DataFrame, *stages: Estimator | Transformer) -> PipelineModel:
     """Fit the stages in order, and return a model that can be sent to executors.
 
     A fitted stage keeps a training summary, and through it the session. In Spark 4.1 a session
-    cannot be serialized once it has observed any metric, so the summaries are let go.
+    cannot be serialized once it has observed any metric. Saving and loading sheds the summaries.
     """
     model = Pipeline(stages=list(stages)).fit(rows)
-    nothing = rows.sparkSession._jvm.scala.Option.empty()
-    for stage in model.stages:
-        if isinstance(stage, HasTrainingSummary):
-            stage._java_obj.setSummary(nothing)
-    return model
+    with scratch_scope(rows.sparkSession):
+        path = scratch_folder(rows.sparkSession)
+        model.save(path)
+        return PipelineModel.load(path)
