@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.scratch import materialize_measured
+from kickcast.scratch import LoopStates
 
 
 class ConvergenceError(ArithmeticError):
@@ -28,8 +28,9 @@ def conjugate_gradient(
     vectors = {"solution": zero, "residual": F.col("target"), "direction": zero, "effect": zero}
     state = equations.withColumns(vectors)
     length = previous_energy = None
+    states = LoopStates()
     for _ in range(max_steps):
-        state, sums = materialize_measured(
+        state, sums = states.store(
             _with_product(state.select("node", "diagonal", *vectors), couplings),
             worst=F.max(F.abs("residual")),
             energy=F.sum(F.col("residual") * scaled),

@@ -21,7 +21,7 @@ from kickcast.functions.columns import clipped
 from kickcast.models.solvers import ConvergenceError
 from kickcast.operators.matches import appearances
 from kickcast.parallelism import splittable
-from kickcast.scratch import materialize, materialize_measured
+from kickcast.scratch import LoopStates, materialize, materialize_measured
 
 _TEAM = ["league", "team"]
 _SCHEMA = "league string, team string, games bigint, attack double, defense double"
@@ -48,7 +48,12 @@ STANDARD_FIT = FitSettings()
 def fit_strengths(matches: DataFrame, settings: FitSettings = STANDARD_FIT) -> DataFrame:
     """Fit each league's teams on its finished matches: ``games``, ``attack`` and ``defense``."""
     pairs = materialize(pairings(matches, F.lit(1.0)))
-    leagues, largest = materialize_measured(league_bases(pairs), pairings=F.max("pairings"))
+    return solve_pairings(pairs, league_bases(pairs), settings)
+
+
+def solve_pairings(pairs: DataFrame, bases: DataFrame, settings: FitSettings) -> DataFrame:
+    """Solve stored ``pairings``, given rows like those of ``league_bases``."""
+    leagues, largest = materialize_measured(bases, pairings=F.max("pairings"))
     pairs = pairs.join(leagues, "league")
     fits_a_task = F.col("pairings") <= settings.task_pairings
     fitted = _solve_within_tasks(pairs.where(fits_a_task), settings)
@@ -98,10 +103,11 @@ def solve_across_cluster(pairs: DataFrame, settings: FitSettings) -> DataFrame:
         strength = (settings.prior + F.sum(goals)) / (settings.prior + expected)
         return pairs.join(opponents, ["league", "opponent"]).groupBy(*_TEAM).agg(strength)
 
+    states = LoopStates()
     for _ in range(settings.max_sweeps):
         attacks = refit(state, "scored", "own_base", F.exp("log_defense")).toDF(*_TEAM, "attack")
         defenses = refit(splittable(attacks), "received", "opposing_base", F.col("attack"))
-        swept, change = materialize_measured(
+        swept, change = states.store(
             state.join(attacks, _TEAM)
             .join(defenses.toDF(*_TEAM, "defense"), _TEAM)
             .withColumn("pull", F.log("defense") - F.col("log_defense")),

@@ -8,7 +8,7 @@ size, so that Spark broadcasts it only when it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -43,12 +43,13 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside as soon as the block ends, for long-running jobs."""
-    with Folder(spark, _own_folder(spark)).subfolder_for_now() as path:
-        outer = _scope.set(path)
-        try:
-            yield
-        finally:
-            _scope.reset(outer)
+    path, discard = Folder(spark, _own_folder(spark)).removable_subfolder()
+    outer = _scope.set(path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,6 +70,26 @@ def materialize_measured(
     return stored, observation.get
 
 
+class LoopStates:
+    """Stores the states of a loop, each made from the one before, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._discard_previous: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``; the state that was stored before becomes unreadable."""
+        spark = rows.sparkSession
+        path, discard = Folder(spark, _scope.get() or _own_folder(spark)).removable_subfolder()
+        outer = _scope.set(path)
+        try:
+            stored = materialize_measured(rows, **measures)
+        finally:
+            _scope.reset(outer)
+        self._discard_previous()
+        self._discard_previous = discard
+        return stored
+
+
 def _own_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _own_folders:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,12 +30,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; an existing one is never replaced."""
+    def create_text(self, name: str, text: str, followed_by: Folder | None = None) -> None:
+        """Create a file that appears whole or not at all; an existing one is never replaced.
+
+        After ``text`` come the part files that Spark has written to ``followed_by``, in order.
+        """
         draft = self._child(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
+            if followed_by:
+                followed_by._copy_parts(stream)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
@@ -48,14 +52,18 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
-    @contextmanager
-    def subfolder_for_now(self) -> Iterator[str]:
-        """Make a new subfolder that is removed when the block ends."""
+    def removable_subfolder(self) -> tuple[str, Callable[[], bool]]:
+        """Make a new subfolder; return its path and a function that removes it again."""
         name = self._make_subfolder()
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._files.delete(self._child(name), True)
+        return f"{self.path}/{name}", lambda: self._files.delete(self._child(name), True)
+
+    def _copy_parts(self, target) -> None:
+        for part in self._files.globStatus(self._child("part-*")):
+            source = self._files.open(part.getPath())
+            try:
+                source.transferTo(target)
+            finally:
+                source.close()
 
     def _make_subfolder(self) -> str:
         name = f"kickcast-{uuid4().hex}"
