@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import clipped, total
+from kickcast.functions.columns import total
 from kickcast.functions.dates import from_date_key
+from kickcast.functions.poisson import MAX_GOALS, chance_of_level, chance_of_more
 from kickcast.models import strengths
 from kickcast.models.holdout import outcome_scores, split_in_time
+from kickcast.models.solvers import ConvergenceError
 from kickcast.models.store import ModelStore
-from kickcast.operators.scorelines import with_outcomes
 from kickcast.scratch import materialize
 from kickcast.sources.folders import Folder
 from kickcast.sources.schemas import PROBABILITIES
 
 HALF_LIFE_DAYS = 730
 
-# Strengths are only known to within a tenth or so; solving them finer does not improve forecasts.
-_FIT = strengths.FitSettings(prior=5.0, tolerance=0.05)
-# With these ranges of expected goals and of rho, all four correction factors stay positive.
-_EXPECTED_GOALS = (0.02, 6.0)
-_RHO_GRID = [step / 200 for step in range(-32, 6)]
+FIT = strengths.FitSettings(prior=5.0)
+
+# Every correction factor must be positive, so rho stays this share short of making one zero.
+_INSIDE = 1 - 1e-6
+_RHO_TOLERANCE = 1e-10
+_MAX_RHO_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,37 @@ class LowScoreModel:
     rho: float
 
     @classmethod
-    def fit(cls, matches: DataFrame, today: date) -> LowScoreModel:
-        """Fit the strengths on finished matches, and then the likeliest rho given those."""
+    def fit(
+        cls,
+        matches: DataFrame,
+        today: date,
+        fixtures: DataFrame,
+        settings: strengths.FitSettings = FIT,
+        half_life_days: float = HALF_LIFE_DAYS,
+    ) -> LowScoreModel:
+        """Fit the strengths on finished matches, and then the likeliest rho given those.
+
+        Rho ranges over all values that leave the four correction factors positive for the matches
+        and for ``fixtures``, of which only the team names are read.
+        """
         age = F.datediff(F.lit(today), from_date_key())
-        weighted = matches.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        weighted = matches.withColumn("weight", F.pow(0.5, age / half_life_days))
         one_league = weighted.withColumn("league", F.lit(""))
         pairs = materialize(strengths.pairings(one_league, F.col("weight")))
-        bases = strengths.league_bases(pairs).select("home_base", "away_base").first().asDict()
-        pairs = pairs.withColumns({name: F.lit(base) for name, base in bases.items()})
-        teams = strengths.solve_across_cluster(pairs, _FIT).select("team", "attack", "defense")
-        independent = cls(teams, rho=0.0, **bases)
-        return replace(independent, rho=_likeliest_rho(independent.expected_goals(weighted)))
+        # One imagined 1-1 draw keeps both bases positive even if a side has never scored.
+        bases = pairs.groupBy("league").agg(
+            ((F.sum("scored_at_home") + 1) / (F.sum("hosted") + 1)).alias("home_base"),
+            ((F.sum("scored_away") + 1) / (F.sum("visited") + 1)).alias("away_base"),
+            F.count("*").alias("pairings"),
+        )
+        teams = strengths.solve_pairings(pairs, bases, settings).select("team", "attack", "defense")
+        independent = cls(materialize(teams), *bases.select("home_base", "away_base").first(), 0.0)
+
+        sides = matches.select("home", "away").union(fixtures.select("home", "away"))
+        lowest, highest = _rho_range()
+        allowed = independent.expected_goals(sides).agg(F.max(lowest), F.min(highest)).first()
+        rho = _likeliest_rho(independent.expected_goals(weighted), *allowed)
+        return replace(independent, rho=rho)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LowScoreModel:
@@ -71,43 +94,69 @@ class LowScoreModel:
             rated = rated.join(self.teams.toDF(side, *columns), side, "left").fillna(1.0, columns)
         home = self.home_base * F.col("attack_home") * F.col("defense_away")
         away = self.away_base * F.col("attack_away") * F.col("defense_home")
-        return rated.select(
-            *matches.columns,
-            clipped(home, *_EXPECTED_GOALS).alias("phg"),
-            clipped(away, *_EXPECTED_GOALS).alias("pag"),
-        )
+        return rated.select(*matches.columns, home.alias("phg"), away.alias("pag"))
 
     def forecast(self, matches: DataFrame) -> DataFrame:
-        """Add the expected goals, ``rho`` and the three probabilities, which add up to 1."""
-        expected = self.expected_goals(matches).withColumn("rho", F.lit(self.rho))
-        home, away = F.col("phg"), F.col("pag")
-        # The factors move this same mass from each of 0-0 and 1-1 to each of 1-0 and 0-1.
-        moved = self.rho * home * away * F.exp(-home - away)
-        masses = [F.col("home_win") + moved, F.col("draw") - 2 * moved, F.col("away_win") + moved]
-        return with_outcomes(expected).select(
-            *expected.columns,
-            *[(mass / total(masses)).alias(name) for name, mass in zip(PROBABILITIES, masses)],
+        """Add the expected goals, ``rho`` and the three probabilities, which add up to 1.
+
+        A pairing more lopsided than any that the fit knew of gets the nearest rho that suits it.
+        """
+        lowest, highest = _rho_range()
+        rho = F.least(F.greatest(F.lit(self.rho), lowest), highest)
+        expected = self.expected_goals(matches).withColumn("rho", rho)
+        # The Poisson terms lack their common factor exp(-phg - pag), which the scaling cancels.
+        home, away = (
+            [F.pow(mean, goals) / math.factorial(goals) for goals in range(MAX_GOALS + 1)]
+            for mean in ("phg", "pag")
         )
+        # The factors move this same mass from each of 0-0 and 1-1 to each of 1-0 and 0-1.
+        moved = F.col("rho") * F.col("phg") * F.col("pag")
+        masses = [
+            chance_of_more(home, away) + moved,
+            chance_of_level(home, away) - 2 * moved,
+            chance_of_more(away, home) + moved,
+        ]
+        whole = total(map(F.col, PROBABILITIES))
+        weighed = expected.withColumns(dict(zip(PROBABILITIES, masses)))
+        return weighed.withColumns({name: F.col(name) / whole for name in PROBABILITIES})
 
 
 def train_low_score_model(results: DataFrame, cutoff: date, store: ModelStore) -> DataFrame:
     """Fit and save the model on the matches before ``cutoff``, and forecast those from then on."""
     training, later = split_in_time(results, cutoff)
-    model = LowScoreModel.fit(training, cutoff)
+    model = LowScoreModel.fit(training, cutoff, later)
     forecasts = materialize(model.forecast(later))
     store.publish(model.save, outcome_scores(forecasts))
     return forecasts
 
 
-def _likeliest_rho(matches: DataFrame) -> float:
+def _rho_range() -> tuple[Column, Column]:
+    home, away = F.col("phg"), F.col("pag")
+    return -_INSIDE / F.greatest(home, away), _INSIDE / F.greatest(home * away, F.lit(1.0))
+
+
+def _likeliest_rho(matches: DataFrame, lowest: float, highest: float) -> float:
+    """Maximise the concave log-likelihood by Newton steps, kept within a shrinking bracket."""
     low_scoring = matches.where((F.col("goals_home") <= 1) & (F.col("goals_away") <= 1))
-    terms = low_scoring.select(
-        "weight", _factor_slope().alias("slope"), F.explode(F.lit(_RHO_GRID)).alias("rho")
-    )
-    likelihood = F.sum(F.col("weight") * F.log1p(F.col("rho") * F.col("slope")))
-    profile = terms.groupBy("rho").agg(likelihood.alias("likelihood"))
-    best = profile.orderBy(F.desc("likelihood"), "rho").first()
-    return best["rho"] if best else 0.0
+    terms = materialize(low_scoring.select("weight", _factor_slope().alias("slope")))
+
+    def derivatives(rho: float) -> tuple[float, float]:
+        pull, weight = F.col("slope") / (1 + rho * F.col("slope")), F.col("weight")
+        return tuple(terms.agg(F.sum(weight * pull), F.sum(weight * pull * pull)).first())
+
+    rho, (rise, bend) = 0.0, derivatives(0.0)
+    if not rise:
+        return rho
+    edge = highest if rise > 0 else lowest
+    if derivatives(edge)[0] * rise >= 0:
+        return edge
+    for _ in range(_MAX_RHO_STEPS):
+        if abs(rise / bend) <= _RHO_TOLERANCE:
+            return rho
+        lowest, highest = (rho, highest) if rise > 0 else (lowest, rho)
+        rho = rho + rise / bend if lowest < rho + rise / bend < highest else (lowest + highest) / 2
+        rise, bend = derivatives(rho)
+    raise ConvergenceError(f"Rho still moved after {_MAX_RHO_STEPS} steps.")
 
 
 def _factor_slope() -> Column:

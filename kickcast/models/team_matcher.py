@@ -3,6 +3,10 @@
 A logistic regression scores pairs of an odds name and a canonical name of the same league. Besides
 their overall likeness, it sees the words that one has and the other lacks. So it learns that
 ``Utd`` stands for ``United``, that ``FC`` may be left out, and that ``U21`` may not.
+
+Every team of the league has a score: that probability, scaled down if the team lacks the rare words
+of the name. The scale alone bounds the score, so teams that share only common words with a name are
+looked at only if they could still beat its best match so far.
 """
 
 from __future__ import annotations
@@ -30,8 +34,12 @@ CANONICAL_TEAM = ["league_name", "team_name"]
 _LINK = [*ODDS_TEAM, "team_name"]
 _HINT = ["league_name", "hint"]
 
-# A word that more of a league's teams share than this says too little to look them up by.
-_TELLING_WORD_TEAMS = 25
+# A team with this share of a name's hints, weighed by their rarity, keeps its whole probability.
+_FULL_CREDIT = 0.25
+# Teams that could score this much are tried first. That changes no choice, only the work.
+_FIRST_TRY = 0.25
+# Scores keep six decimals, so that the order of floating-point sums in training decides no tie.
+_DECIMALS = 6
 _EDIT_SLOTS = 2**11
 _LIKENESS = ["shared_trigrams", "shared_words", "same_text", "same_plain_name", "same_capitals"]
 
@@ -43,12 +51,11 @@ def train_team_matcher(team_names: DataFrame, trains: Column, store: ModelStore)
     """
     names = team_names.select(*[trimmed(name).alias(name) for name in _LINK])
     links = materialize(names.dropna().distinct().withColumn("label", F.lit(1.0)))
-    pairs = materialize(candidate_pairs(links, names))
 
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.join(links, _LINK, "left").fillna(0.0, "label")
 
-    examples = materialize(labelled(pairs.where(trains)))
+    examples = materialize(labelled(_Search(links.where(trains), names).likely_pairs()))
     if examples.isEmpty():
         raise ValueError("There is no confirmed mapping to learn from.")
     model = fit_stages(
@@ -57,53 +64,96 @@ def train_team_matcher(team_names: DataFrame, trains: Column, store: ModelStore)
         VectorAssembler(inputCols=["edit_counts", *_LIKENESS], outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-4, standardization=False, maxIter=25),
     )
-    choices = materialize(best_matches(model, pairs.where(~trains)))
+    choices = materialize(match_teams(model, links.where(~trains), names))
     scores = labelled(choices).agg(F.count("*").alias("names"), F.avg("label").alias("accuracy"))
     store.publish(model.save, scores.first().asDict())
     return choices
 
 
-def candidate_pairs(odds_teams: DataFrame, canonical_teams: DataFrame) -> DataFrame:
-    """Pair each odds name with the canonical names of its league that it hints at, with features.
+def match_teams(model: PipelineModel, odds_teams: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each odds name's likeliest ``team_name`` among all of its league, with its ``score``."""
+
+    def best(scored: DataFrame) -> DataFrame:
+        return first_per_group(scored, ODDS_TEAM, [F.desc("score"), "team_name"])
+
+    search = _Search(odds_teams, teams)
+    leaders = materialize(best(_scored(model, search.likely_pairs())))
+    return best(leaders.unionByName(_scored(model, search.challengers(leaders))))
+
+
+def score_all_teams(model: PipelineModel, odds_teams: DataFrame, teams: DataFrame) -> DataFrame:
+    """The ``score`` of every team of the league, for reviewing a few odds names."""
+    search = _Search(odds_teams, teams)
+    return _scored(model, search.pairs(search.probes))
 
-    A name meets the teams that have any of its telling words, or the rarest piece of a word that
-    occurs nowhere whole. If all its words are common it still follows the rarest. It also meets the
-    league's first team, so that a name that hints at nothing gets an answer with a low score.
+
+class _Search:
+    """Finds the teams of a league through hints: their words, pieces of those, and the league.
+
+    A name has one hint per word: the word itself or, if no team has that, its rarest piece. Its
+    last hint is the empty one, which all teams have. A hint's ``reach`` is the most that a team can
+    score which has none of the name's rarer hints.
     """
-    asked = odds_teams.select(*ODDS_TEAM).dropna().distinct()
-    offered = canonical_teams.select(*CANONICAL_TEAM).dropna().distinct()
-    postings = materialize(_hints(offered, "team_name").drop("word").distinct())
-    spread = postings.groupBy(*_HINT).agg(F.count("*").alias("teams"))
-
-    best_first = [F.col("hint") != F.col("word"), "teams", "hint"]
-    known = _hints(asked, "odds_team_name").join(splittable(spread), _HINT)
-    per_word = first_per_group(known, [*ODDS_TEAM, "word"], best_first)
-    rank = F.row_number().over(Window.partitionBy(*ODDS_TEAM).orderBy(*best_first))
-    followed = per_word.withColumn("rank", rank).where(
-        (F.col("teams") <= _TELLING_WORD_TEAMS) | (F.col("rank") == 1)
-    )
-    probes = materialize(followed.select(*ODDS_TEAM, "hint", "teams"))
-    sizes = [F.count("*").alias("left_rows"), F.max("teams").alias("right_rows")]
-    traffic = splittable(probes.groupBy(*_HINT).agg(*sizes))
-    hinted = tiled_join(probes.join(traffic, _HINT), postings.join(traffic, _HINT), _HINT)
-    firsts = splittable(offered.groupBy("league_name").agg(F.min("team_name").alias("team_name")))
-    pairs = hinted.select(*_LINK).unionByName(asked.join(firsts, "league_name")).distinct()
-    return _with_features(pairs)
+
+    def __init__(self, odds_teams: DataFrame, teams: DataFrame):
+        asked = odds_teams.select(*ODDS_TEAM).dropna().distinct()
+        offered = teams.select(*CANONICAL_TEAM).dropna().distinct()
+        hint = F.explode(_all_hints(plain_team_name("team_name"))).alias("hint")
+        self.postings = materialize(offered.select("*", hint))
+        spread = self.postings.groupBy(*_HINT).agg(F.count("*").alias("teams"))
+
+        worded = asked.withColumn("word", F.explode(_words(plain_team_name("odds_team_name"))))
+        hinted = worded.withColumn("hint", F.explode(_hints(F.col("word"))))
+        whole_first = [F.col("hint") != F.col("word"), "teams", "hint"]
+        known = hinted.join(splittable(spread), _HINT)
+        per_word = first_per_group(known, [*ODDS_TEAM, "word"], whole_first)
+
+        name = Window.partitionBy(*ODDS_TEAM)
+        this_and_commoner = name.orderBy(F.desc("teams"), "hint")
+        rarity = 1 / F.col("teams")
+        weighed = per_word.withColumn("share", rarity / F.sum(rarity).over(name))
+        reach = _credit(F.sum("share").over(this_and_commoner)).alias("reach")
+        hints = F.sort_array(F.collect_list(F.struct("share", "hint")).over(name)).alias("hints")
+        self.probes = materialize(weighed.select(*ODDS_TEAM, "hint", "teams", reach, hints))
+
+    def likely_pairs(self) -> DataFrame:
+        return self.pairs(self.probes.where(F.col("reach") >= _FIRST_TRY))
+
+    def challengers(self, leaders: DataFrame) -> DataFrame:
+        """The pairs beyond the likely ones that could beat or tie a name's best so far."""
+        untried = self.probes.where(F.col("reach") < _FIRST_TRY).join(leaders, ODDS_TEAM)
+        return self.pairs(untried.where(F.col("reach") >= F.col("score") - 10**-_DECIMALS))
+
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """Follow the probes to their teams, in tiles, and describe each pair."""
+        probes = materialize(probes.select(*ODDS_TEAM, "hint", "teams", "hints"))
+        sizes = [F.count("*").alias("left_rows"), F.max("teams").alias("right_rows")]
+        traffic = splittable(probes.groupBy(*_HINT).agg(*sizes))
+        met = tiled_join(probes.join(traffic, _HINT), self.postings.join(traffic, _HINT), _HINT)
+        return _with_features(met.select(*_LINK, "hints").distinct())
+
+
+def _scored(model: PipelineModel, pairs: DataFrame) -> DataFrame:
+    score = vector_to_array(F.col("probability"))[1] * F.col("credit")
+    return model.transform(pairs).select(*_LINK, F.round(score, _DECIMALS).alias("score"))
+
+
+def _credit(share: Column) -> Column:
+    return F.least(share / _FULL_CREDIT, F.lit(1.0))
+
+
+def _words(plain: Column) -> Column:
+    return F.array_union(words(plain), F.lit([""]))
 
 
-def best_matches(model: PipelineModel, pairs: DataFrame) -> DataFrame:
-    """Each odds name's likeliest ``team_name`` among its candidate pairs, with a ``score``."""
-    # Six decimals keep the order of floating-point sums in training from deciding ties.
-    score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    scored = model.transform(pairs).select(*_LINK, score.alias("score"))
-    return first_per_group(scored, ODDS_TEAM, [F.desc("score"), "team_name"])
+def _hints(word: Column) -> Column:
+    """The word itself, and each run of four of its characters."""
+    pieces = F.transform(grams(word, 4), lambda piece: F.concat(F.lit("~"), piece))
+    return F.array_append(pieces, word)
 
 
-def _hints(teams: DataFrame, name: str) -> DataFrame:
-    """One row per ``word`` of a name and ``hint``: the word itself or four of its characters."""
-    pieces = F.transform(grams(F.col("word"), 4), lambda piece: F.concat(F.lit("~"), piece))
-    worded = teams.withColumn("word", F.explode(words(plain_team_name(name))))
-    return worded.withColumn("hint", F.explode(F.array_append(pieces, F.col("word"))))
+def _all_hints(plain: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(_words(plain), _hints)))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
@@ -121,6 +171,7 @@ def _with_features(pairs: DataFrame) -> DataFrame:
         team_words=words("team"),
         odds_grams=trigrams("odds"),
         team_grams=trigrams("team"),
+        team_hints=_all_hints(F.col("team")),
     )
     likeness = [
         jaccard("odds_grams", "team_grams"),
@@ -132,9 +183,12 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     added = F.array_except("odds_words", "team_words")
     dropped = F.array_except("team_words", "odds_words")
     swaps = F.flatten(F.transform(dropped, lambda word: tagged(word, added)))
+    followed = F.filter("hints", lambda hint: F.array_contains("team_hints", hint["hint"]))
+    share = F.aggregate(followed["share"], F.lit(0.0), lambda so_far, more: so_far + more)
     described = pairs.select("*", plain_names).select("*", parts)
     return described.select(
         *_LINK,
+        _credit(share).alias("credit"),
         F.concat(tagged(F.lit("+"), added), tagged(F.lit("-"), dropped), swaps).alias("edits"),
         *[value.cast("double").alias(name) for name, value in zip(_LIKENESS, likeness)],
     )

@@ -12,7 +12,7 @@ from kickcast.models.features import FEATURES, with_features
 from kickcast.models.forecasters import forecast_goals, forecast_outcomes
 from kickcast.models.low_scores import LowScoreModel
 from kickcast.models.store import ModelStore
-from kickcast.models.team_matcher import best_matches, candidate_pairs
+from kickcast.models.team_matcher import match_teams, score_all_teams
 from kickcast.plans.learning import queries
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.schemas import MATCH_KEY
@@ -152,10 +152,29 @@ def test_matcher_finds_held_out_links(spark, medium_dir, tmp_path):
         "Ashford Utd (W)": "Ashford United Women",
         "RC Ashford": "Racing Ashford",
         "Birchwod City": "Birchwood City",
-        "???": "Ashford United",
     }
     columns = ["league_name", "odds_team_name", "team_name"]
-    teams = spark.createDataFrame([("North", *link) for link in wanted.items()], columns)
+    # Leagues in which 2, 26 and 500 more teams share the telling word.
+    crowds = [2, 26, 500]
+    asked = [(f"L{crowd}", *link) for crowd in crowds for link in wanted.items()]
+    others = [(f"L{crowd}", None, f"Ashford {n} Club") for crowd in crowds for n in range(crowd)]
+    vague = [(f"L{crowd}", name, None) for crowd in crowds for name in ("???", "Racing 1 Club")]
+    teams = spark.createDataFrame([*asked, *others, *vague], columns)
     saved = PipelineModel.load(store.current_folder())
-    matched = best_matches(saved, candidate_pairs(teams, teams))
-    assert dict(matched.select("odds_team_name", "team_name").collect()) == wanted
+    matched = {row[:2]: row[2:] for row in match_teams(saved, teams, teams).collect()}
+    assert [(*link[:2], matched[link[:2]][0]) for link in asked] == asked
+
+    every_score = score_all_teams(saved, teams, teams).collect()
+    assert len(every_score) == sum(6 * (crowd + 4) for crowd in crowds)
+    worst_first = sorted(every_score, key=lambda row: (-row.score, row.team_name), reverse=True)
+    assert matched == {row[:2]: row[2:] for row in worst_first}
+
+
+def test_low_score_model_lets_a_mighty_side_expect_any_number_of_goals(spark, inputs_with):
+    results = [match(f"2024-05-{day:02}", "Ash", "Birch", (14, 0)) for day in range(1, 21)]
+    results += [match(f"2024-05-{day:02}", "Cedar", "Fir", (1, 1)) for day in range(1, 21)]
+    folder = inputs_with(raw_results=[*results, match("2025-01-01")]).folder
+    (forecast,) = queries.low_score_model_fit(spark, folder).collect()
+    assert forecast.phg > 12
+    # All low scores are draws, which pushes rho as far as a positive factor for 0-1 allows.
+    assert 0 < 1 + forecast.phg * forecast.rho < 1e-5
