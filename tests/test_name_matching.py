@@ -200,3 +200,18 @@ def test_claims_are_the_same_within_a_task_and_across_the_cluster(spark, task_wi
 
     schema = "scope string, claimant string, turn long, option string, liking double, capacity long"
     assert_same_rows(claim_in_turns(spark.createDataFrame(wishes, schema), task_wishes), expected)
+
+
+def test_separate_rivalries_in_a_crowded_scope_need_no_rounds(spark, monkeypatch):
+    def refuse_rounds(wishes, _):
+        assert wishes.isEmpty()
+        return wishes.selectExpr("scope", "claimant", "option", "1 AS seat")
+
+    monkeypatch.setattr("kickcast.operators.claims._defer_acceptance", refuse_rounds)
+    wishes = [
+        ("s", f"{group}{turn}", turn, f"{group}{option}", 1 - option / 100, 1)
+        for group, turn, option in product("abc", range(12), range(12))
+    ]
+    schema = "scope string, claimant string, turn long, option string, liking double, capacity long"
+    claims = claim_in_turns(spark.createDataFrame(wishes, schema), task_wishes=144)
+    assert_same_rows(claims, {("s", name, name, 1) for _, name, *_ in wishes})
