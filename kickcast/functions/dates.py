@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+# Seasons start on 1 July, written as the mmdd of a date key.
+SEASON_START = 701
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -35,6 +37,15 @@ def from_date_key(key: str = "date_key") -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
+def season_of(key: str = "date_key") -> Column:
+    """The first year of the season that the yyyymmdd number in column ``key`` falls in."""
+    return F.expr(f"({key} - {SEASON_START}) div 10000").cast("int")
+
+
+def running_season(day: date) -> int:
+    return (date_key_of(day) - SEASON_START) // 10_000
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

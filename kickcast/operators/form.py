@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import named, record
-from kickcast.functions.dates import from_date_key
+from kickcast.functions.dates import from_date_key, season_of
 from kickcast.functions.outcomes import FULL_TIME, is_finished, points
 from kickcast.operators.matches import appearances
 from kickcast.operators.ordering import rows_before
@@ -19,18 +19,15 @@ from kickcast.sources.schemas import MATCH_KEY
 
 FORM_MATCHES = 5
 RESCHEDULE_DAYS = 180
-# Seasons start on 1 July, written as the mmdd of a date key.
-SEASON_START = 701
 
 
 def league_standings(results: DataFrame) -> DataFrame:
     """The table of each league and season. Teams that are level on everything share a place."""
     table = ["league", "season"]
     scored, received = F.col("goals_for"), F.col("goals_against")
-    season = F.expr(f"(date_key - {SEASON_START}) div 10000").cast("int")
     teams = materialize(
         appearances(results.where(is_finished()))
-        .groupBy("league", season.alias("season"), "team")
+        .groupBy("league", season_of().alias("season"), "team")
         .agg(
             F.count("*").alias("played"),
             F.count_if(scored > received).alias("won"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kickcast.operators import audits, form
-from kickcast.plans.common import read_input
+from kickcast.operators import audits, fixtures, form
+from kickcast.plans.common import AS_OF, read_input
 
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,8 @@ def overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that are stored more than once under differing spellings."""
     return audits.duplicate_fixtures(read_input(spark, data_dir, "raw_results"))
+
+
+def missing_fixtures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The matches that finished home-and-away seasons lack, with the days to fetch again."""
+    return fixtures.missing_fixtures(read_input(spark, data_dir, "raw_results"), as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.models import forecasters, low_scores, recalibration, strengths, team_scale
+from kickcast.models.projection import project_seasons
 from kickcast.models.store import ModelStore
 from kickcast.models.team_matcher import train_team_matcher
 from kickcast.operators.matches import history_matches, meetings
@@ -26,6 +27,11 @@ def fitted_team_strengths(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return strengths.fit_strengths(meetings(history))
 
 
+def season_projection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every team's chance of every final place in the running season of its league."""
+    return project_seasons(read_input(spark, data_dir, "raw_results"), as_of)
+
+
 def cross_league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams on one scale, on which a gap of 1 is worth one goal."""
     return team_scale.goal_difference_ratings(read_input(spark, data_dir, "raw_results"))

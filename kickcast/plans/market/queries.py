@@ -5,15 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickcast.jobs.odds import publish_clean_quotes
+from kickcast.models.implied_goals import implied_goals
 from kickcast.operators import betting, links, market, quotes
+from kickcast.operators.predictions import expected_goals_of_all_weeks
 from kickcast.parallelism import side_by_side
 from kickcast.plans.common import open_inputs, open_run, predictions_of_all_weeks, read_input
 from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
-from kickcast.sources.schemas import EVENT_KEY, PRICES, QUOTE_KEY
+from kickcast.sources.schemas import EVENT_KEY, MATCH_KEY, PRICES, QUOTE_KEY
 
 BLEND_TEST_FROM = date(2025, 1, 1)
 
@@ -107,6 +110,24 @@ def model_market_blend(
     return betting.blend_with_market(predictions, linked, test_from)
 
 
+def market_implied_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected goals that the closing prices imply for each event, beside the model's."""
+    inputs = open_inputs(spark, data_dir)
+    results, chances = inputs["raw_results"], ["home_prob", "draw_prob", "away_prob"]
+    events = market.consensus(_closing(inputs)).select(*EVENT_KEY, *chances)
+    rated, linked = side_by_side(
+        spark,
+        lambda: expected_goals_of_all_weeks(results).select(*MATCH_KEY, "phg", "pag"),
+        lambda: materialize(links.link_events(events, Mappings.of(inputs), results)),
+    )
+    solved = linked.withColumn("market", implied_goals(*chances))
+    return solved.join(rated, MATCH_KEY, "left").select(
+        *[F.col(odds_name).alias(name) for odds_name, name in zip(links.ODDS_EVENT_KEY, EVENT_KEY)],
+        *[F.col("market")[side].alias(f"market_{side}") for side in ("phg", "pag")],
+        *[F.col(side).alias(f"model_{side}") for side in ("phg", "pag")],
+    )
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.clean_quotes(read_input(spark, data_dir, "raw_weekly_odds"))
 
