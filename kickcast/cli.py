@@ -11,8 +11,11 @@ from datetime import date, datetime
 from functools import partial
 from zoneinfo import ZoneInfo
 
-from kickcast.jobs import daily, dimensions, mappings, odds, predictions, results, uploads
-from kickcast.jobs.build import Build, CheckReport, build_warehouse, check_warehouse
+from pyspark.sql import DataFrame
+
+from kickcast.jobs import daily, dimensions, mappings, odds, predictions, reports, results, uploads
+from kickcast.jobs.build import Build, CheckReport, build_warehouse, check_warehouse, full_refresh
+from kickcast.jobs.catch_up import catch_up
 from kickcast.operators.matches import HISTORY_DAYS
 from kickcast.operators.ratings import RatingRules
 from kickcast.plans.catalog import named_queries
@@ -66,9 +69,14 @@ class Commands:
         files = read_uploads(self.spark, folder) if folder else self.inputs["csv_files"]
         uploads.load_uploads(files, self._warehouse())
 
+    def export_mappings(self) -> None:
+        """Write the league and team mappings as two CSV files to be edited."""
+        current = mappings.current_mappings(self.inputs, self._warehouse())
+        mappings.export_mappings(current, self.options.folder)
+
     def import_mappings(self) -> None:
-        """Publish the league and team mappings of the inputs, for instance after editing them."""
-        self._warehouse().mappings().replace(Mappings.of(self.inputs))
+        """Publish edited league and team mappings; the next build applies them to all odds."""
+        mappings.import_mappings(self._warehouse(), self.options.folder or self.options.inputs)
 
     def reconcile(self) -> None:
         """Extend the mappings with the names that are new in the odds."""
@@ -95,8 +103,24 @@ class Commands:
 
     def build(self) -> bool:
         """Build the staging, dimension and fact tables."""
-        report = build_warehouse(self._build(), self.options.select, self.options.check)
-        return report.checks is None or _shown(report.checks)
+        options = self.options
+        report = build_warehouse(self._build(), options.select, options.check, options.gated)
+        if report.checks:
+            _shown(report.checks)
+        return report.passed
+
+    def full_refresh(self) -> None:
+        """Rebuild all tables with newly numbered dimensions, and switch to them in one step."""
+        full_refresh(self._build())
+
+    def catch_up(self) -> None:
+        """Apply the days of scrapes that are still open, predicting and settling as of each."""
+        run = self._build()
+        catch_up(run.inputs, run.warehouse, run.rules)
+
+    def match_sheet(self) -> None:
+        """List the stored predictions with their verdicts and best prices."""
+        self._deliver(reports.match_sheet(self._warehouse()))
 
     def check(self) -> bool:
         """Run the declared data checks on the built tables."""
@@ -117,7 +141,10 @@ class Commands:
     def query(self) -> None:
         """Run a named query, and show its first rows or save all of them."""
         query = _with_as_of(named_queries()[self.options.name], self.options.as_of)
-        rows = query(self.spark, self.options.inputs)
+        source = self._build().inputs if self.options.warehouse else self.inputs
+        self._deliver(query(self.spark, source))
+
+    def _deliver(self, rows: DataFrame) -> None:
         if self.options.save:
             rows.write.parquet(self.options.save)
         else:
@@ -142,7 +169,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kickcast", description=__doc__)
-    parser.set_defaults(history_days=HISTORY_DAYS, per_game="truncate", since=None)
+    parser.set_defaults(history_days=HISTORY_DAYS, per_game="truncate", since=None, grain="month")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     today = datetime.now(LOCAL_ZONE).date()
 
@@ -163,7 +190,10 @@ def _parser() -> ArgumentParser:
     add(Commands.apply_scrapes)
     add(Commands.ingest_odds).add_argument("--time-zone", help="date matches here, not in UTC")
     add(Commands.load_uploads).add_argument("--folder", help="read files, not the csv_files table")
-    add(Commands.import_mappings)
+    add(Commands.export_mappings).add_argument("--folder", required=True, help="for the two files")
+    add(Commands.import_mappings).add_argument("--folder", help="of the files; default: the inputs")
+    add(Commands.full_refresh, predicts=True)
+    add(Commands.catch_up, predicts=True)
     add(Commands.reconcile)
     add(Commands.predict, predicts=True)
     add(Commands.backfill, predicts=True)
@@ -175,6 +205,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--since", type=date.fromisoformat, help="skip what is unchanged since")
     building.add_argument("--select", nargs="+", default=(), help="tables or groups, such as marts")
     building.add_argument("--check", action="store_true", help="run the data checks afterwards")
+    building.add_argument("--gated", action="store_true", help="skip what needs a flawed table")
     refreshing.add_argument("--stop-after", choices=daily.STAGES)
 
     streaming = add(Commands.stream)
@@ -185,7 +216,13 @@ def _parser() -> ArgumentParser:
 
     querying = add(Commands.query, writes=False)
     querying.add_argument("name", choices=named_queries())
-    querying.add_argument("--save", help="new folder for the result, as Parquet")
+    querying.add_argument("--warehouse", help="also read what has been ingested into this one")
+
+    sheet = subparsers.add_parser("match-sheet", help=Commands.match_sheet.__doc__)
+    sheet.set_defaults(command=Commands.match_sheet, inputs=None)
+    sheet.add_argument("--warehouse", required=True, help="folder of the written tables")
+    for sub in (querying, sheet):
+        sub.add_argument("--save", help="new folder for the result, as Parquet")
     return parser
 
 

@@ -61,17 +61,19 @@ def update_match_dimensions(inputs: Inputs, warehouse: Warehouse) -> Dimensions:
 
 
 def rebuild_match_dimensions(results: DataFrame, warehouse: Warehouse) -> Dimensions:
-    """Number all leagues and teams afresh. Facts that hold the old ids must be rebuilt after it.
+    """Number all leagues and teams afresh, and put both to use in one step.
 
-    Leagues get their countries with the next update.
+    Leagues get their countries with the next update. A warehouse with facts needs ``full_refresh``
+    instead, since those hold the old ids.
     """
     leagues, teams = dimensions.match_dimensions(results, None, None)
-    written = side_by_side(
-        warehouse.spark,
-        partial(_publish, warehouse, "dim_leagues", leagues),
-        partial(_publish, warehouse, "dim_teams", teams),
-    )
-    return Dimensions(*written)
+    with warehouse.replacing(["dim_leagues", "dim_teams"]) as fresh:
+        side_by_side(
+            warehouse.spark,
+            partial(_publish, fresh, "dim_leagues", leagues),
+            partial(_publish, fresh, "dim_teams", teams),
+        )
+    return Dimensions(warehouse["dim_leagues"], warehouse["dim_teams"])
 
 
 def _publish(warehouse: Warehouse, name: str, merged: DataFrame) -> DataFrame:

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.dates import utc_midnight
+from kickcast.jobs.dimensions import update_bookmakers, update_match_dimensions
 from kickcast.operators import odds_fact, payloads, quotes
 from kickcast.operators.dimensions import Dimensions
-from kickcast.operators.merging import merge_by_key
+from kickcast.operators.merging import merge_by_key, with_keys_in, without_keys_in
 from kickcast.parallelism import side_by_side
-from kickcast.scratch import materialize, materialize_measured
+from kickcast.scratch import materialize, materialize_measured, scratch_scope
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING = "stg_weekly_odds"
 FACT = "fact_bookmakers_odds"
+# Where each odds name led when the fact was last loaded.
+NAME_IDS = "odds_name_ids"
 
 
 class PullReport(NamedTuple):
@@ -56,7 +62,7 @@ def ingest_latest_pull(
 
 def stage_odds(warehouse: Warehouse, raw_odds: DataFrame) -> None:
     """Apply any number of loads to ``stg_weekly_odds``; each replaces a quote's earlier rows."""
-    warehouse.table("stg_weekly_odds").update(odds_fact.as_staged(raw_odds), odds_fact.restage)
+    warehouse.table(STAGING).update(odds_fact.as_staged(raw_odds), odds_fact.restage)
 
 
 def publish_clean_quotes(warehouse: Warehouse, raw_odds: DataFrame) -> None:
@@ -70,20 +76,55 @@ def publish_clean_quotes(warehouse: Warehouse, raw_odds: DataFrame) -> None:
 
 def load_odds_fact(
     warehouse: Warehouse,
-    staged: DataFrame,
     mappings: Mappings,
     dimensions: Dimensions,
     bookmakers: DataFrame,
+    since: date | None = None,
 ) -> None:
-    """Merge staged odds into the fact, and quarantine what lacks an id or loses its key."""
-    resolved = materialize(odds_fact.resolve(staged, mappings, dimensions, bookmakers))
+    """Merge the staged odds into the fact, and quarantine what lacks an id or loses its key.
+
+    With ``since``, only some match days are resolved again: those with odds loaded from that day
+    on, and those with a name whose mapping or id has changed since the last run. All rivals for a
+    key share their day, so fact and quarantine come out as they would from a full run.
+    """
+    fact, quarantine = warehouse.table(FACT), warehouse.quarantine(FACT)
+    last_names = warehouse.table(NAME_IDS)
+    names, staged = materialize(odds_fact.name_ids(mappings, dimensions)), warehouse[STAGING]
+    still_set_aside = None
+    if since and last_names.exists():
+        renamed = odds_fact.touched_by_new_names(staged, last_names.read(), names)
+        loaded = staged.where(F.col("update_date") >= utc_midnight(since))
+        days = materialize(loaded.union(renamed).select("match_date").distinct())
+        staged = with_keys_in(warehouse.table(STAGING).read_beside(days), days, days.columns)
+        still_set_aside = without_keys_in(quarantine.read(), days, days.columns)
+
+    resolved = materialize(odds_fact.resolve(staged, names, bookmakers))
     winners, losers = odds_fact.settle_contests(odds_fact.candidates(resolved))
     set_aside = odds_fact.dropped_rows(resolved).union(losers)
+    if still_set_aside is not None:
+        set_aside = set_aside.unionByName(still_set_aside)
+    revisited = resolved.withColumn("match_date", F.col("day"))
+    merge = partial(odds_fact.supersede, revisited=revisited)
     side_by_side(
         warehouse.spark,
-        lambda: _merge_into_fact(warehouse, winners),
-        lambda: warehouse.quarantine(FACT).replace(set_aside),
+        lambda: fact.update(_as_fact_rows(warehouse, winners), merge, touching=revisited),
+        lambda: quarantine.replace(set_aside),
     )
+    # Written last, so that a run which fails leaves the changed names for the next one to find.
+    last_names.replace(names)
+
+
+def refresh_odds_fact(inputs: Inputs, warehouse: Warehouse, since: date | None = None) -> None:
+    """Stage the inputs' odds, extend the dimensions, and load the fact under their mappings."""
+    raw_odds = inputs["raw_weekly_odds"]
+    with scratch_scope(warehouse.spark):
+        dimensions, bookmakers, _ = side_by_side(
+            warehouse.spark,
+            lambda: update_match_dimensions(inputs, warehouse),
+            lambda: update_bookmakers(warehouse, raw_odds),
+            lambda: stage_odds(warehouse, raw_odds),
+        )
+        load_odds_fact(warehouse, Mappings.of(inputs), dimensions, bookmakers, since)
 
 
 def add_loads_to_fact(
@@ -98,13 +139,15 @@ def add_loads_to_fact(
     The mark is the fact's own greatest date, so a stopped series resumes where it left off and a
     repeated load adds nothing. The load that creates the fact keeps all of its rows.
     """
+    names = materialize(odds_fact.name_ids(mappings, dimensions))
 
     def candidates_of(loads: DataFrame) -> DataFrame:
-        resolved = odds_fact.resolve(odds_fact.as_staged(loads), mappings, dimensions, bookmakers)
+        resolved = odds_fact.resolve(odds_fact.as_staged(loads), names, bookmakers)
         return materialize(odds_fact.candidates(resolved))
 
     def merge(candidates: DataFrame) -> None:
-        _merge_into_fact(warehouse, materialize(odds_fact.one_per_key(candidates)))
+        rows = _as_fact_rows(warehouse, materialize(odds_fact.one_per_key(candidates)))
+        warehouse.table(FACT).update(rows, partial(merge_by_key, key=odds_fact.FACT_KEY))
 
     if not warehouse.table(FACT).exists():
         first_load = raw_odds.agg(F.min("loaded_at")).scalar()
@@ -116,6 +159,5 @@ def add_loads_to_fact(
     merge(odds_fact.first_to_reach_each_date(pending))
 
 
-def _merge_into_fact(warehouse: Warehouse, winners: DataFrame) -> None:
-    rows = warehouse.stamped(winners.withColumnRenamed("update_date", "loaded_at"))
-    warehouse.table(FACT).update(rows, partial(merge_by_key, key=odds_fact.FACT_KEY))
+def _as_fact_rows(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    return warehouse.stamped(winners.withColumnRenamed("update_date", "loaded_at"))

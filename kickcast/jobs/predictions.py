@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -57,15 +57,21 @@ def write_scorelines(warehouse: Warehouse, expected_goals: DataFrame) -> None:
     warehouse.table("int_match_probabilities").replace(grid.select(*columns))
 
 
-def write_predictions(warehouse: Warehouse, predicted: DataFrame) -> None:
-    rows = predicted.select(*predictions.PREDICTION_COLUMNS, "week_start", *PROBABILITIES)
+def write_predictions(
+    warehouse: Warehouse, predicted: DataFrame, details: Sequence[str] = ()
+) -> None:
+    rows = predicted.select(*predictions.PREDICTION_COLUMNS, "week_start", *PROBABILITIES, *details)
     _replace_matches(warehouse, "fact_match_predictions", rows)
 
 
 def write_settlement(
-    warehouse: Warehouse, results: DataFrame, dimensions: Dimensions, predicted: DataFrame
+    warehouse: Warehouse,
+    results: DataFrame,
+    dimensions: Dimensions,
+    predicted: DataFrame,
+    details: Sequence[str] = (),
 ) -> None:
-    settled = predictions.settle(results, dimensions, predicted)
+    settled = predictions.settle(results, dimensions, predicted, details)
     _replace_matches(warehouse, "fact_match_results", settled)
 
 

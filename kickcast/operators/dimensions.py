@@ -151,7 +151,7 @@ def with_match_ids(
         rows.join(_league_ids(dimensions.leagues, league), league, "left")
         .join(team_ids.toDF(home, "league_id", "home_team_id"), [home, "league_id"], "left")
         .join(team_ids.toDF(away, "league_id", "away_team_id"), [away, "league_id"], "left")
-        .withColumn("match_id", _match_id())
+        .withColumn("match_id", match_id())
     )
 
 
@@ -162,7 +162,7 @@ def with_bookmaker_id(rows: DataFrame, bookmakers: DataFrame) -> DataFrame:
     return rows.select("*", key).join(splittable(ids), "name_key", "left").drop("name_key")
 
 
-def _match_id() -> Column:
+def match_id() -> Column:
     parts = ["date_key", "league_id", "home_team_id", "away_team_id"]
     return F.concat_ws("_", *[F.coalesce(F.col(part).cast("string"), F.lit("")) for part in parts])
 

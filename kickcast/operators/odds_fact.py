@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import all_known
+from kickcast.functions.columns import all_known, record, unfold
 from kickcast.functions.dates import iso_date, to_date_key
-from kickcast.operators.dimensions import Dimensions, with_bookmaker_id, with_match_ids
-from kickcast.operators.merging import replace_by_key, with_keys_in, without_keys_in
+from kickcast.operators.dimensions import Dimensions, match_id, with_bookmaker_id
+from kickcast.operators.merging import replace_by_key, require_unique, with_keys_in, without_keys_in
 from kickcast.operators.ordering import first_per_group
 from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
@@ -71,19 +71,55 @@ def with_canonical_names(
     )
 
 
-def resolve(
-    staged: DataFrame, mappings: Mappings, dimensions: Dimensions, bookmakers: DataFrame
-) -> DataFrame:
-    """Give each distinct staged row its ids, and the ``reason`` why it is dropped, or 'kept'."""
-    named = with_canonical_names(staged.distinct(), mappings)
-    dated = named.withColumn("day", iso_date(F.col("match_date")))
-    keyed = with_match_ids(
-        dated.withColumn("date_key", to_date_key("day")),
-        dimensions,
-        league="league_name",
-        home="home_name",
-        away="away_name",
+def name_ids(mappings: Mappings, dimensions: Dimensions) -> DataFrame:
+    """Where each odds name leads: to which canonical name, and from there to which id, if any.
+
+    A row is a league's if ``is_league``, and else a team's within ``league_name``. Going through
+    the mappings and dimensions here, once per name, spares the odds three of their six joins.
+    """
+    league_ids = dimensions.leagues.groupBy("league_name").agg(F.min("league_id").alias("id"))
+    team_ids = dimensions.teams.groupBy("league_id", "team_name").agg(F.min("team_id").alias("id"))
+    leagues = mappings.league_names.select("league_odds", "league_name").distinct()
+    teams = mappings.team_names.select("odds_team_name", "league_name", "team_name").distinct()
+
+    leagues = leagues.join(splittable(league_ids), "league_name", "left").selectExpr(
+        "true AS is_league", "league_odds AS odds_name", "league_name", "id"
+    )
+    teams = (
+        teams.join(splittable(league_ids).toDF("league_name", "league_id"), "league_name", "left")
+        .join(splittable(team_ids), ["league_id", "team_name"], "left")
+        .selectExpr("false AS is_league", "odds_team_name AS odds_name", *teams.columns[1:], "id")
     )
+    return teams.unionByName(leagues, allowMissingColumns=True).dropna(subset="odds_name")
+
+
+def touched_by_new_names(staged: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """The staged rows with a name that leads elsewhere ``now`` than it did ``before``."""
+    changed = now.exceptAll(before).union(before.exceptAll(now)).select("is_league", "odds_name")
+    changed = materialize(changed.distinct())
+    if changed.isEmpty():
+        return staged.limit(0)
+    names = [
+        record(is_league=F.lit(column == "league"), odds_name=F.col(column))
+        for column in ("league", "home_team", "away_team")
+    ]
+    return staged.select("*", unfold(names)).join(changed, changed.columns).select(staged.columns)
+
+
+def resolve(staged: DataFrame, names: DataFrame, bookmakers: DataFrame) -> DataFrame:
+    """Give each distinct staged row its ids, and the ``reason`` why it is dropped, or 'kept'.
+
+    ``names`` are the stored ``name_ids``. A name that is mapped in several ways gives a row each.
+    """
+    leagues = names.where("is_league").select("odds_name", "league_name", "id")
+    teams = names.where("NOT is_league").select("odds_name", "league_name", "team_name", "id")
+    leagues = leagues.toDF("league", "league_name", "league_id")
+    named = staged.distinct().join(leagues, "league", "left")
+    for side in ("home", "away"):
+        of_side = teams.toDF(f"{side}_team", "league_name", f"{side}_name", f"{side}_team_id")
+        named = named.join(of_side, [f"{side}_team", "league_name"], "left")
+    dated = named.withColumn("day", iso_date(F.col("match_date")))
+    keyed = dated.withColumn("date_key", to_date_key("day")).withColumn("match_id", match_id())
     reason = (
         F.when(F.col("day").isNull(), "bad_date")
         .when(F.col("league_name").isNull(), "league_unmapped")
@@ -116,10 +152,12 @@ def rivals(fact_candidates: DataFrame) -> DataFrame:
 def settle_contests(fact_candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the rows of ``one_per_key``, and the losers shaped like ``dropped_rows``.
 
-    Few keys are contested, so only their rows are ranked, and all others pass without a sort.
+    Few keys are contested, so only their rows are ranked, and all others pass without a sort. Those
+    have just been counted, so checking the ranked ones shows that no key is left twice.
     """
     contestants = materialize(rivals(fact_candidates))
     best = materialize(one_per_key(contestants))
+    require_unique(best, FACT_KEY)
     winners = fact_candidates.join(best, FACT_KEY, "left_anti").unionByName(best)
     losers = without_keys_in(contestants, best, best.columns).withColumns(
         {"match_date": F.col("match_date").cast("string"), "reason": F.lit("contested")}
@@ -127,6 +165,11 @@ def settle_contests(fact_candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return winners, dropped_rows(losers)
 
 
+def supersede(stored: DataFrame, winners: DataFrame, revisited: DataFrame) -> DataFrame:
+    """Merge winners into stored fact rows, and drop what the revisited quotes yield no longer."""
+    return replace_by_key(without_keys_in(stored, revisited, STAGED_KEY), winners, FACT_KEY)
+
+
 def dropped_rows(resolved: DataFrame) -> DataFrame:
     """The staged rows that lack a date or an id, each with its reason."""
     dropped = resolved.where(F.col("reason") != "kept")
@@ -162,3 +205,12 @@ def merge_conflicts(fact_candidates: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*PRICES)).alias("price_sets"),
         F.max("update_date").alias("last_update"),
     )
+
+
+def with_changes(fact: DataFrame, before: DataFrame) -> DataFrame:
+    """Mark each row of the fact as added, updated or kept, compared with an earlier version."""
+    content = F.struct(*FACT_COLUMNS)
+    action = F.when(F.col("earlier").isNull(), "added").when(F.col("earlier") != content, "updated")
+    return fact.join(before.select(*FACT_KEY, content.alias("earlier")), FACT_KEY, "left").select(
+        *FACT_COLUMNS, "loaded_at", action.otherwise("kept").alias("action")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ _TEAM_IDS = ["home_team_id", "away_team_id"]
 IDENTITY_COLUMNS = [*MATCH_KEY, "match_id", "league_id", "date_time", *_TEAM_IDS]
 _PICK = ["max_prob", "bet_id", "phg", "pag", "liability_id"]
 PREDICTION_COLUMNS = [*IDENTITY_COLUMNS, *_PICK]
+_OUTCOME = ["goals_home", "goals_away", "actual_result_id", "prediction_is_correct"]
+SETTLEMENT_COLUMNS = [*PREDICTION_COLUMNS, *_OUTCOME]
 
 
 def expected_goals_of_week(
@@ -73,17 +76,20 @@ def with_verdict(matches: DataFrame) -> DataFrame:
     )
 
 
-def settle(results: DataFrame, dimensions: Dimensions, predictions: DataFrame) -> DataFrame:
-    """Set every match against its stored prediction, if it has one."""
-    picks = predictions.select(*MATCH_KEY, *_PICK)
-    return settle_in_place(with_match_ids(results, dimensions).join(picks, MATCH_KEY, "left"))
+def settle(
+    results: DataFrame, dimensions: Dimensions, predictions: DataFrame, details: Sequence[str] = ()
+) -> DataFrame:
+    """Set every match against its stored prediction, if any, and carry over its ``details``."""
+    picks = predictions.select(*MATCH_KEY, *_PICK, *details)
+    matches = with_match_ids(results, dimensions).join(picks, MATCH_KEY, "left")
+    return settle_in_place(matches, details)
 
 
-def settle_in_place(matches: DataFrame) -> DataFrame:
+def settle_in_place(matches: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Settle rows that hold both a prediction and the goals. One without both team ids is void."""
     counts = all_known(_TEAM_IDS)
-    picked = matches.withColumns({name: F.when(counts, F.col(name)) for name in _PICK})
-    return with_verdict(picked.select(*PREDICTION_COLUMNS, "goals_home", "goals_away"))
+    picked = matches.withColumns({name: F.when(counts, F.col(name)) for name in [*_PICK, *details]})
+    return with_verdict(picked).select(*SETTLEMENT_COLUMNS, *details)
 
 
 def decided(predictions: DataFrame) -> DataFrame:

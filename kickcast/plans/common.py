@@ -19,8 +19,10 @@ from kickcast.sources.warehouse import Warehouse
 AS_OF = date(2025, 3, 12)
 
 
-def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    return Inputs(tune(spark), data_dir)
+def open_inputs(spark: SparkSession, data_dir: str | Inputs) -> Inputs:
+    """Open a folder of tables. Any query also takes opened inputs, such as a warehouse's."""
+    tune(spark)
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(spark, data_dir)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,17 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickcast.jobs import build, dimensions, odds
+from kickcast.functions.dates import utc_date
+from kickcast.jobs import build, dimensions, mappings, odds, reports
+from kickcast.jobs.catch_up import catch_up
 from kickcast.jobs.daily import daily_refresh
 from kickcast.operators import odds_fact
 from kickcast.operators.dimensions import bookmaker_dimension, country_dimension, with_match_ids
-from kickcast.operators.matches import weekly_matches
-from kickcast.operators.predictions import IDENTITY_COLUMNS, PREDICTION_COLUMNS
+from kickcast.operators.matches import league_teams, weekly_matches
+from kickcast.operators.predictions import IDENTITY_COLUMNS, PREDICTION_COLUMNS, SETTLEMENT_COLUMNS
 from kickcast.parallelism import side_by_side
 from kickcast.plans.common import AS_OF, extended_dimensions, open_inputs, open_run
-from kickcast.scratch import materialize
+from kickcast.scratch import materialize, scratch_folder
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
+from kickcast.sources.schemas import MATCH_KEY
+from kickcast.sources.warehouse import Warehouse
 
 
 def stg_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,15 +101,7 @@ def odds_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bookmaker_odds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the odds, extend the dimensions and merge into the odds fact; return the fact."""
     inputs, warehouse = open_run(spark, data_dir, output)
-    raw_odds = inputs["raw_weekly_odds"]
-    extended, bookmakers, _ = side_by_side(
-        spark,
-        lambda: dimensions.update_match_dimensions(inputs, warehouse),
-        lambda: dimensions.update_bookmakers(warehouse, raw_odds),
-        lambda: odds.stage_odds(warehouse, raw_odds),
-    )
-    staged = warehouse["stg_weekly_odds"]
-    odds.load_odds_fact(warehouse, staged, Mappings.of(inputs), extended, bookmakers)
+    odds.refresh_odds_fact(inputs, warehouse)
     return warehouse[odds.FACT].select(*odds_fact.FACT_COLUMNS)
 
 
@@ -153,11 +149,81 @@ def daily_refresh_restart(
     daily_refresh(build.Build(inputs, warehouse, as_of), stop_after="dimensions")
     inputs, warehouse = open_run(spark, data_dir, warehouse.root)
     daily_refresh(build.Build(inputs, warehouse, as_of))
-    return (
-        weekly_matches(warehouse["fact_match_predictions"], as_of)
-        .join(warehouse[odds.FACT].groupBy("match_id").count(), "match_id", "left")
-        .select(*PREDICTION_COLUMNS, F.coalesce("count", F.lit(0)).alias("bookmakers"))
+    week = weekly_matches(warehouse["fact_match_predictions"], as_of)
+    return _with_bookmaker_count(week.select(*PREDICTION_COLUMNS), warehouse)
+
+
+def warehouse_match_sheet(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Run the daily refresh; return its predictions with labels, verdicts and best prices."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    daily_refresh(build.Build(inputs, warehouse, as_of))
+    return reports.match_sheet(warehouse)
+
+
+def mapping_repair_rebuild(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the odds fact, repair the mappings, add the latest load; return the fact's changes.
+
+    The mappings go out as CSV files and come back edited. Reconciliation stands in for the editor.
+    """
+    inputs, warehouse = open_run(spark, data_dir, output)
+    raw_odds = inputs["raw_weekly_odds"]
+    newest = F.max("loaded_at")
+    latest, latest_day = raw_odds.agg(F.unix_micros(newest), utc_date(newest)).first()
+    is_latest = F.unix_micros("loaded_at") == F.lit(latest)
+    earlier, last = (
+        inputs.substituting(raw_weekly_odds=raw_odds.where(which))
+        for which in (~is_latest, is_latest)
     )
+    odds.refresh_odds_fact(earlier, warehouse)
+    before = warehouse[odds.FACT]
+
+    exported, edited = scratch_folder(spark), scratch_folder(spark)
+    mappings.export_mappings(Mappings.of(inputs), exported)
+    odds_teams = materialize(league_teams(raw_odds))
+    repaired = mappings.reconciled(Mappings.of(Inputs(spark, exported)), odds_teams)
+    mappings.export_mappings(repaired, edited)
+    mappings.import_mappings(warehouse, edited)
+
+    odds.refresh_odds_fact(warehouse.on_top_of(last), warehouse, since=latest_day)
+    return odds_fact.with_changes(warehouse[odds.FACT], before)
+
+
+def checked_warehouse_build(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Build with the checks as gates; return which tables were built, failed or were skipped."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    report = build.build_warehouse(build.Build(inputs, warehouse, as_of), gated=True)
+    return build.table_statuses(warehouse, report)
+
+
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Build, then refresh in full; return the results fact with each match's former id."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    run = build.Build(inputs, warehouse, as_of)
+    build.build_warehouse(run)
+    old_ids = warehouse["fact_match_results"].selectExpr(*MATCH_KEY, "match_id AS old_match_id")
+    build.full_refresh(run)
+    settled = warehouse["fact_match_results"].select(*SETTLEMENT_COLUMNS)
+    return _with_bookmaker_count(settled.join(old_ids, MATCH_KEY, "left"), warehouse)
+
+
+def daily_catch_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the scrapes day by day; return each match settled by what was predicted at the time."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    catch_up(inputs, warehouse)
+    return warehouse["fact_match_results"].select(*SETTLEMENT_COLUMNS, "predicted_on")
+
+
+def _with_bookmaker_count(matches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    counted = matches.join(warehouse[odds.FACT].groupBy("match_id").count(), "match_id", "left")
+    return counted.select(*matches.columns, F.coalesce("count", F.lit(0)).alias("bookmakers"))
 
 
 def _staged(inputs: Inputs) -> DataFrame:
@@ -170,4 +236,5 @@ def _resolved(inputs: Inputs) -> DataFrame:
         lambda: extended_dimensions(inputs),
         lambda: bookmaker_dimension(None, inputs["raw_weekly_odds"]),
     )
-    return odds_fact.resolve(_staged(inputs), Mappings.of(inputs), extended, bookmakers)
+    names = materialize(odds_fact.name_ids(Mappings.of(inputs), extended))
+    return odds_fact.resolve(_staged(inputs), names, bookmakers)

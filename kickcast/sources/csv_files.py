@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickcast.scratch import scratch_folder, scratch_scope
+from kickcast.sources.folders import Folder
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_WRITE_OPTIONS = {
+    "lineSep": "\r\n",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a hand-kept list. Empty fields become null; a malformed record fails the read."""
@@ -17,15 +28,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that spreadsheets open correctly. Padding is kept."""
     # Each file starts with its header, so a mark on the first column name leads the file.
     first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.csv(
-        path,
-        header=True,
-        lineSep="\r\n",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+    marked.write.csv(path, header=True, **_WRITE_OPTIONS)
+
+
+def write_csv_file(rows: DataFrame, folder: str, name: str) -> None:
+    """Write one new CSV file for a person to edit, ordered by its first column.
+
+    The cluster sorts and formats the rows; the parts are then streamed into the file.
+    """
+    spark = rows.sparkSession
+    header = BYTE_ORDER_MARK + ",".join(rows.columns) + _WRITE_OPTIONS["lineSep"]
+    with scratch_scope(spark):
+        parts = scratch_folder(spark)
+        rows.orderBy(rows.columns[0]).write.csv(parts, **_WRITE_OPTIONS)
+        Folder(spark, folder).create_text(name, header, followed_by=Folder(spark, parts))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

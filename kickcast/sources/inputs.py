@@ -24,7 +24,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    substitutes: Mapping[str, DataFrame | None] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
@@ -42,6 +42,10 @@ class Inputs:
         """Return these inputs with some tables swapped for the output of an earlier step."""
         return replace(self, substitutes={**self.substitutes, **tables})
 
+    def without(self, *names: str) -> Inputs:
+        """Return these inputs as if the named optional tables were absent."""
+        return replace(self, substitutes={**self.substitutes, **dict.fromkeys(names)})
+
     def _is_csv(self, name: str) -> bool:
         return name in HAND_KEPT and self._has(f"{name}.csv")
 

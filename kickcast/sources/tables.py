@@ -93,9 +93,12 @@ class Table:
         combine: Combine,
         batch_id: int | None = None,
         initial: DataFrame | None = None,
+        touching: DataFrame | None = None,
     ) -> None:
         """Replace the slices that ``batch`` touches by ``combine(their rows, batch)``.
 
+        To reach further slices, pass rows for those and for the batch's own as ``touching``.
+
         An absent table starts from ``initial``, or else empty. Columns that ``combine`` adds read
         as null in other slices. ``batch`` is read more than once, so it should be cheap to scan.
         """
@@ -106,7 +109,7 @@ class Table:
             touched = set()
             stored = empty_frame(self.spark, batch.schema) if initial is None else initial
         else:
-            touched = self._slices_of(base, batch)
+            touched = self._slices_of(base, batch if touching is None else touching)
             stored = self._scan(base, touched)
         rows = combine(stored, batch)
         kept = {name: folders for name, folders in base["folders"].items() if name not in touched}

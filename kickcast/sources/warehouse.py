@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from kickcast.functions.dates import from_date_key, iso_date, utc_date
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import MappingStore
 from kickcast.sources.tables import Grain, Table
+from kickcast.sources.versions import Versions, new_data_folder
 
 
 def _typed_match_date() -> Column:
@@ -65,11 +67,23 @@ class Warehouse:
         day = _SLICED_BY[name]() if name in _SLICED_BY else None
         # Predictions are made, and replaced, a week at a time.
         grain = "week" if name == "fact_match_predictions" else self.grain
-        return Table(self.spark, f"{self.root}/{name}", day, grain)
+        return Table(self.spark, f"{self._home_of(name)}/{name}", day, grain)
 
     def quarantine(self, name: str) -> Table:
         """The rows that were set aside on the way into the table ``name``."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}")
+        return Table(self.spark, f"{self._home_of(name)}/quarantine/{name}")
+
+    @contextmanager
+    def replacing(self, names: Iterable[str]) -> Iterator[Warehouse]:
+        """Offer an empty warehouse; once the block ends, its tables ``names`` replace these.
+
+        They do so in one step and with their quarantines, so tables that belong together are never
+        in use apart. If the block fails, nothing changes.
+        """
+        base, folder = self._moves().latest(), f"refreshes/{new_data_folder()}"
+        yield replace(self, root=f"{self.root}/{folder}")
+        homes = (base["homes"] if base else {}) | dict.fromkeys(names, folder)
+        self._moves().publish(base, homes=homes)
 
     def mappings(self) -> MappingStore:
         return MappingStore(self.spark, f"{self.root}/mappings")
@@ -93,3 +107,11 @@ class Warehouse:
     def stamped(self, rows: DataFrame, column: str = "update_date") -> DataFrame:
         """Mark rows with the time of this run."""
         return rows.withColumn(column, F.lit(self.run_time))
+
+    def _moves(self) -> Versions:
+        return Versions(self.spark, f"{self.root}/refreshes")
+
+    def _home_of(self, name: str) -> str:
+        moved = self._moves().latest()
+        folder = moved and moved["homes"].get(name)
+        return f"{self.root}/{folder}" if folder else self.root

@@ -122,7 +122,7 @@ def test_loads_resume_after_a_stop_and_may_come_twice(odds_and_lookups, awkward_
 def test_every_staged_row_is_in_the_fact_or_in_quarantine(odds_and_lookups, awkward_dir, warehouse):
     raw_odds, lookups = odds_and_lookups
     odds.stage_odds(warehouse, raw_odds)
-    odds.load_odds_fact(warehouse, warehouse["stg_weekly_odds"], *lookups)
+    odds.load_odds_fact(warehouse, *lookups)
 
     totals = f"SELECT reason, sum(odds_rows)::INT FROM ({statement('odds_drop_report')}) GROUP BY 1"
     expected = dict(rows_of(run_sql(awkward_dir, totals)))
