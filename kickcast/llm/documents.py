@@ -90,19 +90,15 @@ def word_count(single_spaced_text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
-def at_places(parts: Column, places: Callable[[Column], Column]) -> Column:
-    """The elements at the zero-based places that ``places`` picks, given the array's size."""
+def without_places(parts: Column, places: Column) -> Column:
+    """The array without its elements at the given zero-based places, in linear time."""
 
-    def pick(whole: Column) -> Column:
-        return F.transform(places(F.size(whole)), lambda place: whole[place])
+    def remaining(whole: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(whole) - 1), places)
+        return F.transform(kept, lambda place: whole[place])
 
     # Binding the array to a lambda variable keeps it from being computed once per element.
-    return F.transform(F.array(parts), pick)[0]
-
-
-def without_places(parts: Column, places: Column) -> Column:
-    """The array without its elements at the given zero-based places, in linear time."""
-    return at_places(parts, lambda size: F.array_except(F.sequence(F.lit(0), size - 1), places))
+    return F.transform(F.array(parts), remaining)[0]
 
 
 def unused_name(docs: DataFrame, name: str) -> str:

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import computed_once
+from kickcast.functions.columns import computed_once, record
 from kickcast.llm.documents import (
     DOC_KEY,
-    at_places,
     join_results,
     keyed,
     precedence,
@@ -32,6 +31,7 @@ WILDCARD = "<*>"
 # Numbers, dates, addresses and links are variable wherever they stand.
 _VARIABLE_MARK = r"[0-9@/]"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?{_VARIABLE_MARK}\S*"
+_BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,7 @@ def line_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
 
     The id is the ``xxhash64`` of the template's text, such as ``Posted by <*> on <*>``.
     """
-    numbered = keyed(docs).select(*DOC_KEY, F.posexplode(_lines()).alias("line_no", "line"))
-    shaped = numbered.select(*DOC_KEY, "line_no", computed_once(shape=_shape(F.col("line"))))
+    shaped = _numbered_lines(docs).select("*", computed_once(shape=_shape(F.col("line"))))
     lines = stored(shaped.where("shape != ''").select(*DOC_KEY, "line_no", *_tree_path(rules)))
     generalised = stored(_generalised(_shapes_in_shared_leaves(docs, lines), rules))
     template_id = F.coalesce("template_id", "shape_id").alias("template_id")
@@ -90,6 +89,10 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _numbered_lines(docs: DataFrame) -> DataFrame:
+    return keyed(docs).select(*DOC_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+
+
 def _shape(line: Column) -> Column:
     """A line with its plainly variable tokens masked, unless no letter would be left of it."""
     masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
@@ -106,49 +109,55 @@ def _tree_path(rules: TemplateRules) -> list[Column]:
 
 def _shapes_in_shared_leaves(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Fetch the text of each distinct shape that has company in its leaf. Few lines of prose do."""
+    line_id = F.xxhash64(*DOC_KEY, "line_no")
     leaves = lines.groupBy("leaf").agg((F.min("shape_id") < F.max("shape_id")).alias("is_shared"))
-    examples = (
-        lines.join(stored(leaves.where("is_shared")), "leaf")
-        .groupBy("shape_id")
-        .agg(F.min(F.struct(*DOC_KEY, "line_no")).alias("example"))
-        .select("example.*")
-    )
-    wanted = examples.groupBy(*DOC_KEY).agg(F.collect_list("line_no").alias("places"))
+    in_company = lines.select("leaf", "shape_id", line_id.alias("line_id"))
+    in_company = in_company.join(stored(leaves.where("is_shared")), "leaf")
+    examples = in_company.groupBy("shape_id").agg(F.min("line_id").alias("line_id"))
+    every_line = _numbered_lines(docs).select(line_id.alias("line_id"), "line")
+    fetched = _rows_among(every_line, stored(examples.select("line_id")), "line_id")
+    return stored(fetched.select(_shape(F.col("line")).alias("shape")).distinct())
 
-    def wanted_lines(found: Column) -> dict[str, Column]:
-        return {"lines": F.when(found.isNotNull(), at_places(_lines(), lambda _: found["places"]))}
 
-    fetched = join_results(docs.select("doc_id", "text"), stored(wanted), wanted_lines)
-    line = fetched.select(F.explode("lines").alias("line"))
-    return stored(line.select(_shape(F.col("line")).alias("shape")).distinct())
+def _rows_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """Join rows to wanted hashes; a bitmap of fixed size keeps most others out of the shuffle."""
+    word = F.pmod(F.shiftright(hash_column, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    place = F.pmod(hash_column, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    likely = rows.select("*", word).join(bitmap, "word").where(F.bit_get("bits", place) == 1)
+    # An inner join, because the optimizer would move a semi-join ahead of the bitmap.
+    return likely.select(rows.columns).join(wanted, hash_column)
 
 
 def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Give each shape that has a variable field the id of its template.
+    """Give each shape that is similar to others in its leaf the id of its template.
 
     A token's support is the number of shapes in the leaf that have it at the same position. The
     best-supported tokens, as many as the similarity asks for, are the shape's fixed frame. Any
     token with at most half the support of the frame's weakest one is a variable field.
     """
-    numbered = F.posexplode(F.split("shape", " ")).alias("position", "token")
-    tokens = shapes.select(*_tree_path(rules), "shape").select("shape_id", "leaf", numbered)
-    field = ["leaf", "position", "token"]
-    shared = tokens.groupBy(field).agg(F.count("*").alias("support")).where("support > 1")
-    supported = tokens.join(stored(shared), field, "left").fillna({"support": 1})
-
-    frame_size = F.greatest(F.ceil(F.count("*") * rules.min_similarity_percent / 100), F.lit(1))
-    supports = F.sort_array(F.collect_list("support"), asc=False)
-    framed = supported.groupBy("shape_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"),
-        F.element_at(supports, frame_size.cast("int")).alias("weakest"),
+    filed = shapes.select(*_tree_path(rules), F.split("shape", " ").alias("tokens"))
+    tokens = filed.select("shape_id", "leaf", F.posexplode("tokens").alias("position", "token"))
+    field = F.xxhash64("leaf", "position", "token").alias("field")
+    fields = tokens.select("shape_id", "position", field)
+    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
+
+    best_first = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
+    supported = fields.join(stored(shared), "field")
+    ranked = supported.groupBy("shape_id").agg(best_first.alias("ranked"))
+    frame_size = F.ceil(F.size("tokens") * rules.min_similarity_percent / 100).cast("int")
+    weakest = F.get("ranked", F.greatest(frame_size - 1, F.lit(0)))["support"]
+    framed = filed.join(ranked, "shape_id").select("*", computed_once(weakest=weakest)).dropna()
+
+    fixed = F.filter("ranked", lambda token: 2 * token["support"] > F.col("weakest"))["position"]
+    variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), fixed)
+    template = F.concat(
+        F.transform(fixed, lambda place: record(place=place, token=F.col("tokens")[place])),
+        F.transform(variable, lambda place: record(place=place, token=F.lit(WILDCARD))),
     )
-
-    def generalise(token: Column) -> Column:
-        return F.when(2 * token["support"] > F.col("weakest"), token["token"]).otherwise(WILDCARD)
-
-    template = F.array_join(F.transform("fields", generalise), " ")
-    templates = framed.select("shape_id", computed_once(template_id=F.xxhash64(template)))
-    return templates.where("template_id != shape_id")
+    template_id = F.xxhash64(F.array_join(F.sort_array(template)["token"], " "))
+    return framed.select("shape_id", template_id.alias("template_id"))
 
 
 def _results(found: Column) -> dict[str, Column]:
