@@ -1,41 +1,52 @@
 """One identity for each club, across leagues, sources, aliases and renamings.
 
-The results define the clubs. Every other name is attached to one club or to none, so a bad link can
-never chain two clubs together. Women's, youth and reserve sides are identities of their own.
+The results define the clubs, and only an alias can join two of their names. An odds name is attached
+to one club or to none, so a bad mapping can never chain two clubs together. Women's, youth and
+reserve sides are identities of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record, unfold
-from kickcast.functions.dates import from_date_key, iso_date
+from kickcast.functions.dates import from_date_key, iso_date, season_of
 from kickcast.functions.squads import plain_team_name, squad_of
 from kickcast.functions.text import name_key, trimmed, words
+from kickcast.operators.components import named_groups
+from kickcast.operators.matches import appearances
 from kickcast.operators.ordering import first_per_group, numbered
 from kickcast.parallelism import side_by_side, splittable
 from kickcast.scratch import materialize
 from kickcast.sources.mappings import Mappings
 
-# Two countries whose leagues share more names than this are one circuit under two labels.
-_COINCIDENT_NAMES = 2
+# A name plays two programmes if this share of a season's match days is doubled abroad.
+_TWO_PROGRAMMES = 0.25
 
 # A club is a plain name and, for all but the first of several namesakes, its country.
 _CLUB = ["club_key", "club_country"]
 _MENTION = ["league", "name"]
+# Not a country, so that a club without matches cannot coincide with one of the results.
+_NO_COUNTRY = "?"
 
 
 def resolve_clubs(
-    results: DataFrame, raw_odds: DataFrame, mappings: Mappings, aliases: DataFrame
+    results: DataFrame,
+    raw_odds: DataFrame,
+    mappings: Mappings,
+    aliases: DataFrame,
+    listed_teams: DataFrame,
 ) -> DataFrame:
     """One row per ``source``, ``league`` and ``name``, with its club and the ``evidence`` for it.
 
     An odds name is tried against the mappings, then against known spellings, then against the
-    fixture list; failing all, it is a club of its own. ``aliases`` has ``team_name`` and ``alias``;
-    one that fits several clubs identifies none and is not listed.
+    fixture list; failing all, it is a club of its own. ``aliases`` has ``team_id``, ``team_name``
+    and ``alias``, and ``listed_teams`` gives those ids a ``league_name``, which tells namesakes
+    apart. An alias that still fits several clubs has a row for each, marked as ambiguous.
     """
     members, odds_sides = side_by_side(
         results.sparkSession,
@@ -46,8 +57,11 @@ def resolve_clubs(
     mapped, aliased = side_by_side(
         results.sparkSession,
         lambda: materialize(_mapped(odds_names, mappings, members)),
-        lambda: materialize(_aliased(aliases, members)),
+        lambda: materialize(_aliased(aliases, listed_teams, members)),
     )
+    renamings = materialize(_renamings(aliased, members, results))
+    members, mapped, aliased = (_merged(rows, renamings) for rows in (members, mapped, aliased))
+    members, aliased = materialize(members), _with_alias_evidence(aliased.distinct())
     unmapped = odds_names.join(mapped, _MENTION, "left_anti")
     by_name = materialize(mapped.unionByName(_by_spelling(unmapped, members, mapped, aliased)))
     unknown = odds_names.join(by_name, _MENTION, "left_anti")
@@ -56,8 +70,7 @@ def resolve_clubs(
         {
             "evidence": F.when(F.col("club_key").isNull(), "none").otherwise("fixtures"),
             "club_key": F.coalesce("club_key", "key"),
-            # Not a country, so that such a club cannot coincide with one of the results.
-            "club_country": F.coalesce("club_country", F.lit("?")),
+            "club_country": F.coalesce("club_country", F.lit(_NO_COUNTRY)),
         }
     )
     mentions = members.withColumns({"source": F.lit("results"), "evidence": F.lit("results")})
@@ -111,17 +124,20 @@ def _clubs_in_results(results: DataFrame, league_names: DataFrame) -> DataFrame:
         .join(splittable(countries), "league_key", "left")
     )
     return (
-        mentions.join(_namesakes(mentions), _MENTION, "left")
+        mentions.join(_namesakes(mentions, results), _MENTION, "left")
         .fillna("", "club_country")
         .select(*_MENTION, "matches", "key", F.col("key").alias("club_key"), "club_country")
     )
 
 
-def _namesakes(mentions: DataFrame) -> DataFrame:
-    """The mentions in one country's domestic league of a name that is at home in another's.
+def _namesakes(mentions: DataFrame, results: DataFrame) -> DataFrame:
+    """The mentions of a name abroad that belong to another club than the one at home.
 
     A name is at home in the league where it plays most. A league is domestic unless most of its
-    teams are at home abroad, as in friendlies and continental cups.
+    teams are at home abroad, as in friendlies and continental cups. Each name is judged by itself.
+    In two countries' domestic leagues it is two clubs if it plays two programmes side by side,
+    which a cup run or a promotion does not amount to, or if no season and no opponent connects the
+    two. In any two leagues it is two clubs if their match days keep clashing.
     """
     located = mentions.dropna(subset="country")
     home = record(
@@ -129,20 +145,56 @@ def _namesakes(mentions: DataFrame) -> DataFrame:
     )
     homes = located.groupBy("key").agg(F.max(home).alias("home"))
     homes = splittable(homes.select("key", "home.home_country", "home.home_league"))
-    placed = materialize(located.join(homes, "key"))
-
     is_abroad = F.col("country") != F.col("home_country")
-    guests = placed.groupBy("league_key").agg(F.avg(is_abroad.cast("int")).alias("share"))
-    domestic = splittable(guests.where(F.col("share") <= 0.5).drop("share"))
-    strays = (
-        placed.where(is_abroad)
-        .join(domestic, "league_key", "left_semi")
-        .join(domestic.toDF("home_league"), "home_league", "left_semi")
+    placed = materialize(located.join(homes, "key").withColumn("is_abroad", is_abroad))
+
+    domestic = placed.groupBy("league_key").agg(F.avg(F.col("is_abroad").cast("int")) <= 0.5)
+    abroad = (
+        placed.where("is_abroad")
+        .join(splittable(domestic).toDF("league_key", "is_domestic"), "league_key")
+        .join(splittable(domestic).toDF("home_league", "home_is_domestic"), "home_league")
+        .join(_shared_with_home(placed, results), ["key", "country"])
+    )
+    doubled = F.col("shared_slot")
+    plays_both = doubled >= _TWO_PROGRAMMES * (F.col("days") + F.col("home_days") - doubled)
+    is_apart = plays_both | (doubled + F.col("shared_opponent") == 0)
+    clashes = 2 * F.col("shared_day") > F.greatest("days", "home_days", F.lit(2))
+    is_other_club = (F.col("is_domestic") & F.col("home_is_domestic") & is_apart) | clashes
+    return abroad.where(is_other_club).select(*_MENTION, F.col("country").alias("club_country"))
+
+
+def _shared_with_home(placed: DataFrame, results: DataFrame) -> DataFrame:
+    """Per name and foreign country: its match days, slots and opponents also seen at home.
+
+    A slot is the n-th match day of a season, whatever its date.
+    """
+    place, day = ["key", "country", "is_abroad"], F.col("date_key")
+    travelled = placed.join(placed.where("is_abroad"), "key", "left_semi")
+    played = appearances(results).withColumnRenamed("team", "name").join(travelled, _MENTION)
+    played = materialize(played.select(*place, day, name_key("opponent").alias("opponent")))
+    days = played.select(*place, day).distinct()
+    number = F.row_number().over(Window.partitionBy(*place, season_of()).orderBy(day))
+    kinds = {
+        "day": days.select(*place, day.cast("string")),
+        "slot": days.select(*place, F.concat_ws("/", season_of(), number)),
+        "opponent": played.select(*place, "opponent").distinct(),
+    }
+    noted = [rows.toDF(*place, "value").withColumn("kind", F.lit(k)) for k, rows in kinds.items()]
+    facts = materialize(reduce(DataFrame.union, noted))
+
+    def count(kind: str, condition: Column) -> Column:
+        return F.count_if((F.col("kind") == kind) & condition)
+
+    at_home = facts.where("NOT is_abroad").selectExpr("key", "kind", "value", "true AS is_shared")
+    home_days = at_home.groupBy("key").agg(count("day", F.lit(True)).alias("home_days"))
+    shared = [count(kind, F.col("is_shared")).alias(f"shared_{kind}") for kind in kinds]
+    return (
+        facts.where("is_abroad")
+        .join(at_home, ["key", "kind", "value"], "left")
+        .groupBy("key", "country")
+        .agg(count("day", F.lit(True)).alias("days"), *shared)
+        .join(home_days, "key")
     )
-    border = ["country", "home_country"]
-    crossings = strays.groupBy(*border).agg(F.count_distinct("key").alias("names"))
-    rare = strays.join(crossings.where(F.col("names") <= _COINCIDENT_NAMES), border)
-    return rare.select(*_MENTION, F.col("country").alias("club_country"))
 
 
 def _mapped(odds_names: DataFrame, mappings: Mappings, members: DataFrame) -> DataFrame:
@@ -165,12 +217,62 @@ def _mapped(odds_names: DataFrame, mappings: Mappings, members: DataFrame) -> Da
     return _only_club(reached, odds_names.columns).withColumn("evidence", F.lit("mapping"))
 
 
-def _aliased(aliases: DataFrame, members: DataFrame) -> DataFrame:
-    listed = aliases.select(F.col("alias").alias("name"), _key("team_name").alias("club_key"))
-    clubs = members.select(*_CLUB).distinct()
-    fitting = _with_key(listed.distinct()).dropna().join(clubs, "club_key")
-    unambiguous = fitting.select("name", "key").distinct().join(_only_club(fitting, ["key"]), "key")
-    return unambiguous.withColumn("evidence", F.lit("alias"))
+def _aliased(aliases: DataFrame, listed_teams: DataFrame, members: DataFrame) -> DataFrame:
+    """Each alias with its team's club in the listed league, or else with all clubs of that name."""
+    team = ["team_id", _key("team_name").alias("club_key")]
+    leagues = listed_teams.select(*team, name_key("league_name").alias("league_key")).distinct()
+    playing = members.select(name_key("league").alias("league_key"), *_CLUB).distinct()
+    pinned = leagues.join(playing, ["league_key", "club_key"]).select("team_id", *_CLUB).distinct()
+    by_name = members.select("club_key", F.col("club_country").alias("any_country")).distinct()
+
+    listed = _with_key(aliases.select(*team, F.col("alias").alias("name")).distinct())
+    return (
+        listed.dropna(subset="key")
+        .join(pinned, ["team_id", "club_key"], "left")
+        .join(by_name, "club_key", "left")
+        .select(
+            "name",
+            "key",
+            F.coalesce("club_key", "key").alias("club_key"),
+            F.coalesce("club_country", "any_country", F.lit(_NO_COUNTRY)).alias("club_country"),
+        )
+        .distinct()
+    )
+
+
+def _with_alias_evidence(aliased: DataFrame) -> DataFrame:
+    has_played = F.col("club_country") != _NO_COUNTRY
+    clear = _only_club(aliased.where(has_played), ["key"]).selectExpr("key", "'alias' AS evidence")
+    evidence = F.when(has_played, F.coalesce("evidence", F.lit("ambiguous"))).otherwise("none")
+    return aliased.join(clear, "key", "left").withColumn("evidence", evidence)
+
+
+def _renamings(aliased: DataFrame, members: DataFrame, results: DataFrame) -> DataFrame:
+    """The clubs of the results that are one club under several names, with the one that remains.
+
+    Two are joined if one's name is an alias of the other alone, and they are the same squad. They
+    stay apart if they ever played on the same day, be it against each other or not.
+    """
+    club = F.struct(*_CLUB)
+    meant = _only_club(aliased.where(F.col("club_country") != _NO_COUNTRY), ["key"])
+    meant = meant.where(_is_same_squad()).select("key", club.alias("other"))
+    bearers = _only_club(members, ["key"]).select("key", club.alias("club"))
+    links = materialize(bearers.join(meant, "key").drop("key").where("club != other"))
+
+    nodes = links.select(F.explode(F.array("club", "other")).alias("node")).distinct()
+    involved = members.select(*_MENTION, club.alias("node")).join(nodes, "node", "left_semi")
+    sides = appearances(results).withColumnRenamed("team", "name").join(involved, _MENTION)
+    days = sides.select("node", "date_key").distinct()
+    clashing = links.join(days.toDF("club", "date_key"), "club").join(
+        days.toDF("other", "date_key"), ["other", "date_key"], "left_semi"
+    )
+    groups = named_groups(nodes, links.join(clashing, links.columns, "left_anti"))
+    return groups.select("node.*", F.col("group_name").alias("remaining"))
+
+
+def _merged(rows: DataFrame, renamings: DataFrame) -> DataFrame:
+    renamed = {name: F.coalesce(F.col("remaining")[name], name) for name in _CLUB}
+    return rows.join(renamings, _CLUB, "left").withColumns(renamed).select(rows.columns)
 
 
 def _by_spelling(
@@ -178,6 +280,7 @@ def _by_spelling(
 ) -> DataFrame:
     """Recognise a club's own name, or a spelling that stands for one club wherever it is known."""
     own_names = _only_club(members, ["key"])
+    aliased = aliased.where(F.col("evidence") == "alias")
     variants = mapped.unionByName(aliased, allowMissingColumns=True).where(_is_same_squad())
     spellings = own_names.union(_only_club(variants.join(members, "key", "left_anti"), ["key"]))
     return odds_names.join(spellings, "key").withColumn("evidence", F.lit("spelling"))

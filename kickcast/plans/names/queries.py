@@ -79,10 +79,10 @@ def approx_similar_team_names(spark: SparkSession, data_dir: str, cutoff: float
 def club_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name in the results, the odds and the uploaded aliases, with its club."""
     inputs = open_inputs(spark, data_dir)
-    aliases = uploads.staged_records(uploads.split_records(inputs["csv_files"]), "raw_team_aliases")
-    return identity.resolve_clubs(
-        inputs["raw_results"], inputs["raw_weekly_odds"], Mappings.of(inputs), materialize(aliases)
-    )
+    records = materialize(uploads.split_records(inputs["csv_files"]))
+    lists = [uploads.staged_records(records, name) for name in ("raw_team_aliases", "raw_teams")]
+    results, raw_odds = inputs["raw_results"], inputs["raw_weekly_odds"]
+    return identity.resolve_clubs(results, raw_odds, Mappings.of(inputs), *lists)
 
 
 def _odds_teams(inputs: Inputs) -> DataFrame:
