@@ -5,8 +5,10 @@ the partition of the count table that their hash falls in. There they are totall
 the blocks that ask for them. The answers return to the blocks, which sum them per document.
 
 A corpus has more n-grams than words, so a row for each would shuffle many times the text. Instead,
-all that one block sends to one partition travels in one row, as a sorted and packed column. A
-frequent n-gram is one entry per block, so no partition is hot.
+all that one block sends to one partition travels in one row, as a sorted and packed column. Those
+rows stay long because no block sends to more than a few hundred partitions: a larger table is
+totalled in stages, as a tree aggregate is, and each stage partitions by more of the hash. A frequent
+n-gram is one entry per sender, so no partition is hot, and none grows with the corpus.
 """
 
 from __future__ import annotations
@@ -15,11 +17,12 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kickcast.llm.documents import DOC_KEY, join_results, keyed, stored
@@ -30,17 +33,52 @@ from kickcast.parallelism import shuffle_partitions
 # 70,000 shares its count with another.
 HASH_BITS = 56
 
-_PARTS = "partition long, block long, gaps binary, counts binary"
-_ANSWERS = "partition long, block long, counts binary"
+# A sender is a block, or a partition of the stage before.
+_PARTS = "partition long, sender long, gaps binary, counts binary"
+_ANSWERS = "partition long, sender long, counts binary"
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The longest n-gram, the price of backing off, and the bytes of text in a block."""
+    """The longest n-gram and the price of backing off.
+
+    The bytes of text in a block, and the most partitions that it sends to, change no result.
+    """
 
     order: int = 3
     discount: float = 0.4
     block_bytes: int = 4 << 20
+    max_fan_out: int = 512
+
+    def __post_init__(self) -> None:
+        if min(self.order, self.discount, self.block_bytes) <= 0 or self.max_fan_out < 2:
+            raise ValueError(f"Invalid backoff model: {self}")
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """There are ``fan_out ** stages`` blocks, and as many partitions in each stage."""
+
+    fan_out: int
+    stages: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, model: BackoffModel) -> _Layout:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        needed = max(math.ceil(size / model.block_bytes), shuffle_partitions(docs.sparkSession))
+        stages = next(stages for stages in count(1) if model.max_fan_out**stages >= needed)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**stages >= needed), stages)
+
+    def in_blocks(self, docs: DataFrame) -> DataFrame:
+        """Assign blocks by hash, so that a recomputed task finds the same documents in its own."""
+        blocks = F.lit(self.fan_out**self.stages)
+        return keyed(docs).withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), blocks))
+
+    def partitions(self, hashes: np.ndarray, sender: int, stage: int) -> np.ndarray:
+        """In base ``fan_out``, the hash sets the first ``stage`` digits and the sender the rest."""
+        final = hashes // -(-(1 << HASH_BITS) // self.fan_out**self.stages)
+        rest = self.fan_out ** (self.stages - stage)
+        return final - final % rest + sender % rest
 
 
 def backoff_scores(
@@ -59,24 +97,26 @@ def backoff_scores(
     and ``perplexity``. A null or wordless text has 0 words, a ``log_score`` of 0 and a null
     ``perplexity``. No rows give no rows.
     """
-    blocks, partitions = _in_blocks(docs, model)
     leave_own_out = corpus is None
-    if leave_own_out:
-        by_partition = _counted_parts(blocks, partitions, model).groupBy("partition")
-        answers = by_partition.applyInArrow(lambda parts: _look_up(parts, parts), _ANSWERS)
-    else:
-        corpus_blocks, corpus_partitions = _in_blocks(corpus, model)
-        asking, counting = (
-            _counted_parts(side, max(partitions, corpus_partitions), model).groupBy("partition")
-            for side in (blocks, corpus_blocks)
-        )
-        answers = asking.cogroup(counting).applyInArrow(_look_up, _ANSWERS)
+    texts = docs if leave_own_out else docs.select("text").union(corpus.select("text"))
+    layout = _Layout.of(texts, model)
+    blocks = layout.in_blocks(docs)
+    parts = _block_parts(blocks, layout, model.order, weight=int(leave_own_out))
+    if not leave_own_out:
+        counted = _block_parts(layout.in_blocks(corpus), layout, model.order)
+        # Parts without a sender are counted, but not answered.
+        parts = parts.union(counted.withColumn("sender", F.lit(None)))
+
+    *earlier, last = _stages(parts, layout)
+    answers = last.applyInArrow(lambda parts: _look_up(parts, *_count_table(parts)), _ANSWERS)
+    for stage in reversed(earlier):
+        answers = stage.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _ANSWERS)
 
     def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _score_block(block, its_answers, model, leave_own_out)
 
     schema = blocks.select(DOC_KEY).schema.add("n_words", "long").add("log_score", "double")
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, schema)
     return join_results(docs, stored(scores), _results)
 
 
@@ -91,8 +131,9 @@ def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> Dat
         partition = np.full(len(hashes), parts["partition"][0].as_py())
         return pa.table({"partition": partition, "ngram_hash": hashes, "count": counts})
 
-    parts = _counted_parts(*_in_blocks(corpus, model), model).groupBy("partition")
-    return parts.applyInArrow(unpack, "partition long, ngram_hash long, count long")
+    layout = _Layout.of(corpus, model)
+    *_, last = _stages(_block_parts(layout.in_blocks(corpus), layout, model.order), layout)
+    return last.applyInArrow(unpack, "partition long, ngram_hash long, count long")
 
 
 def _results(found: Column) -> dict[str, Column]:
@@ -100,30 +141,40 @@ def _results(found: Column) -> dict[str, Column]:
     return {"n_words": words, "log_score": score, "perplexity": F.exp(F.try_divide(-score, words))}
 
 
-def _in_blocks(docs: DataFrame, model: BackoffModel) -> tuple[DataFrame, int]:
-    """Assign blocks by hash, so that a recomputed task finds the same documents in its block."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(math.ceil(size / model.block_bytes), shuffle_partitions(docs.sparkSession))
-    return keyed(docs).withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), F.lit(count))), count
+def _block_parts(blocks: DataFrame, layout: _Layout, order: int, weight: int = 1) -> DataFrame:
+    """Each block's distinct n-grams with their counts; at weight zero it only asks for them."""
 
+    def count_block(block: pa.Table) -> pa.Table:
+        hashes, exists = _ngrams(_words(_distinct_documents(block)), order)
+        distinct, counts = np.unique(hashes[exists], return_counts=True)
+        return _parts(distinct, weight * counts, layout, block["block"][0].as_py(), stage=1)
 
-def _counted_parts(blocks: DataFrame, partitions: int, model: BackoffModel) -> DataFrame:
-    """Each block's distinct n-grams with their counts, in one row per partition of the table."""
+    return blocks.groupBy("block").applyInArrow(count_block, _PARTS)
 
-    def count(block: pa.Table) -> pa.Table:
-        words = _words(_distinct_documents(block))
-        hashes, exists = _ngrams(words, model.order)
-        distinct, counts = np.unique(hashes[exists], return_counts=True)
-        partition = distinct // -(-(1 << HASH_BITS) // partitions)
-        starts = np.flatnonzero(is_run_start(partition))
-        gaps = np.diff(distinct, prepend=0)
-        gaps[starts] = distinct[starts]
-        bounds = np.append(starts, len(distinct))
-        columns = {"gaps": _packed(gaps, bounds), "counts": _packed(counts, bounds)}
-        sender = np.full(len(starts), block["block"][0].as_py())
-        return pa.table({"partition": partition[starts], "block": sender, **columns})
 
-    return blocks.groupBy("block").applyInArrow(count, _PARTS)
+def _stages(parts: DataFrame, layout: _Layout, stage: int = 1) -> Iterator[GroupedData]:
+    """What each stage receives, by partition. In the last one, all counts of an n-gram meet."""
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return _parts(*_count_table(received), layout, received["partition"][0].as_py(), stage + 1)
+
+    by_partition = parts.groupBy("partition")
+    yield by_partition
+    if stage < layout.stages:
+        yield from _stages(by_partition.applyInArrow(pass_on, _PARTS), layout, stage + 1)
+
+
+def _parts(
+    hashes: np.ndarray, counts: np.ndarray, layout: _Layout, sender: int, stage: int
+) -> pa.Table:
+    """Pack ascending hashes and their counts into one row for each partition that they fall in."""
+    partitions = layout.partitions(hashes, sender, stage)
+    starts = np.flatnonzero(is_run_start(partitions))
+    gaps = np.diff(hashes, prepend=0)
+    gaps[starts] = hashes[starts]
+    bounds = np.append(starts, len(hashes))
+    route = {"partition": partitions[starts], "sender": np.full_like(starts, sender)}
+    return pa.table({**route, "gaps": _packed(gaps, bounds), "counts": _packed(counts, bounds)})
 
 
 def _count_table(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -135,16 +186,22 @@ def _count_table(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return hashes[starts], np.add.reduceat(counts, starts)
 
 
-def _look_up(asking: pa.Table, counting: pa.Table) -> pa.Table:
-    """Left-join the n-grams that blocks ask for to one partition of the count table."""
-    hashes, counts = _count_table(counting)
-    hashes, counts = np.append(hashes, 1 << HASH_BITS), np.append(counts, 0)
+def _look_up(parts: pa.Table, hashes: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Join the n-grams of each sender to one partition of the count table, which has them all."""
+    asking = parts.filter(parts["sender"].is_valid())
     asked = [np.cumsum(gaps) for gaps in _unpacked(asking["gaps"])]
-    wanted = _joined(asked)
-    places = np.searchsorted(hashes, wanted)
-    found = np.where(hashes[places] == wanted, counts[places], 0)
+    found = totals[np.searchsorted(hashes, _joined(asked))]
     answers = _packed(found, offsets_of(np.array([len(part) for part in asked], np.int64)))
-    return asking.select(["partition", "block"]).append_column("counts", answers)
+    return asking.select(["partition", "sender"]).append_column("counts", answers)
+
+
+def _pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
+    return _look_up(parts, _count_table(parts)[0], _totals(answers))
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, which line up with its distinct n-grams in hash order."""
+    return _joined(_unpacked(answers.sort_by("partition")["counts"]))
 
 
 def _score_block(
@@ -153,11 +210,10 @@ def _score_block(
     documents = _distinct_documents(block)
     words = _words(documents)
     hashes, exists = _ngrams(words, model.order)
-    # The answers line up with the block's distinct n-grams in hash order.
     hashes = hashes[exists]
     order = np.argsort(hashes, kind="stable")
     is_new = is_run_start(hashes[order])
-    found = _joined(_unpacked(answers.sort_by("partition")["counts"]))[np.cumsum(is_new) - 1]
+    found = _totals(answers)[np.cumsum(is_new) - 1]
     if leave_own_out:
         owners = np.broadcast_to(words.owners(), exists.shape)[exists][order]
         own = np.diff(np.flatnonzero(is_new | is_run_start(owners)), append=len(order))

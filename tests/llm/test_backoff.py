@@ -55,9 +55,23 @@ def test_scores_against_a_separate_corpus(spark):
     assert found[1, "a b c"]["perplexity"] == pytest.approx(9 ** (1 / 3))
 
 
-def test_count_table_holds_every_ngram_once(spark):
+@pytest.mark.parametrize("has_corpus", [False, True])
+def test_totalling_in_stages_gives_the_same_scores(spark, has_corpus):
+    documents = [(0, None), *[(n, prose(n // 2, 90, vocabulary=12)) for n in range(1, 30)]]
+    others = [(n, prose(n, 50, vocabulary=9)) for n in range(20)]
+    three_stages = BackoffModel(block_bytes=500, max_fan_out=3)
+    corpus = frame(spark, others) if has_corpus else None
+    found = results(backoff_scores(frame(spark, documents), corpus, three_stages), documents)
+    for document, row in found.items():
+        counted = others if has_corpus else set(documents) - {document}
+        counts = count_ngrams((text for _, text in counted), 3)
+        assert row["log_score"] == pytest.approx(log_score(document[1], counts, 3))
+
+
+@pytest.mark.parametrize("max_fan_out", [2, 512])
+def test_count_table_holds_every_ngram_once(spark, max_fan_out):
     documents = [(n, prose(n, 200, vocabulary=30)) for n in range(10)]
-    table = ngram_counts(frame(spark, documents)).toArrow()
+    table = ngram_counts(frame(spark, documents), BackoffModel(max_fan_out=max_fan_out)).toArrow()
     expected = count_ngrams((text for _, text in documents), 3)
     assert sorted(table["count"].to_pylist()) == sorted(expected.values())
     assert len(table["ngram_hash"].unique()) == len(expected)
