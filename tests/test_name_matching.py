@@ -9,11 +9,17 @@ import pytest
 
 from kickcast.jobs.mappings import reconcile_mappings
 from kickcast.operators.claims import claim_in_turns
-from kickcast.operators.similar_names import gestalt_pairs, tiled_join, trigram_pairs
+from kickcast.operators.similar_names import (
+    gestalt_candidates,
+    gestalt_pairs,
+    tiled_join,
+    trigram_pairs,
+)
 from kickcast.plans.names import queries
 from kickcast.sources.inputs import Inputs
 from tests.builders import quote, read_rows, write_tables
 from tests.comparing import assert_same_rows
+from tests.conftest import sample_folder
 
 
 def ratio(canonical: str, odds_name: str) -> float:
@@ -146,7 +152,7 @@ def test_candidates_are_all_similar_free_names(spark, folder):
     assert_same_rows(queries.team_name_candidates(spark, folder), expected)
 
 
-@pytest.mark.parametrize("cutoff", [2 / 3, 0.72, 0.9])
+@pytest.mark.parametrize("cutoff", [0.5, 0.72, 0.9])
 def test_filters_lose_no_similar_pair(spark, cutoff):
     random = Random(2)
     stems = ["a", "ab", "abab", "aabbaab", "ashford town", "ashfield city"] * 30 + ["ab c" * 60] * 3
@@ -162,6 +168,27 @@ def test_filters_lose_no_similar_pair(spark, cutoff):
     assert_same_rows(found, [pair for pair in scored if pair[3] >= cutoff])
 
 
+def test_crowded_league_meets_in_far_fewer_rows_than_pairs(spark):
+    folder, size = sample_folder("sf0.1"), 5000
+    mapped = sorted({(bare(row[3]), bare(row[1])) for row in read_rows(folder, "team_names")})
+    Random(5).shuffle(mapped)
+    names, options = (
+        list(dict.fromkeys(pair[side].lower() for pair in mapped if all(pair)))[:size]
+        for side in (0, 1)
+    )
+    sides = [
+        spark.createDataFrame(list(product("s", texts)), f"scope string, {role} string")
+        for role, texts in (("name", names), ("option", options))
+    ]
+    assert len(names) == len(options) == size
+    assert gestalt_candidates(*sides, 0.72).count() < size * size / 10
+
+    checked = names[:25]
+    scored = [("s", name, other, ratio(other, name)) for name, other in product(checked, options)]
+    found = gestalt_pairs(*sides, 0.72)
+    assert_same_rows(found.where(found.name.isin(checked)), [p for p in scored if p[3] >= 0.72])
+
+
 @pytest.mark.parametrize("cutoff", [0.3, 0.7])
 def test_signatures_lose_no_pair_of_short_or_long_names(spark, cutoff):
     random = Random(4)
