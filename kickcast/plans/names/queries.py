@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.text import name_key
 from kickcast.jobs.mappings import reconcile_mappings
-from kickcast.operators import audits, identity, reconcile, similar_names, uploads
+from kickcast.operators import audits, identity, lineage, reconcile, similar_names, uploads
 from kickcast.operators.matches import league_teams
 from kickcast.plans.common import open_inputs, open_run
 from kickcast.scratch import materialize
@@ -85,5 +85,11 @@ def club_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_clubs(results, raw_odds, Mappings.of(inputs), *lists)
 
 
+def overseas_club_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team name of the unmapped leagues with its club, followed through renamings."""
+    inputs = open_inputs(spark, data_dir)
+    return lineage.club_lineage(inputs["overseas_results"], inputs["club_renamings"])
+
+
 def _odds_teams(inputs: Inputs) -> DataFrame:
     return materialize(league_teams(inputs["raw_weekly_odds"]))

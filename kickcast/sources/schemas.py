@@ -1,10 +1,17 @@
 """Declared schemas of the input tables, and the keys that identify their rows."""
 
+# Stored matches. date_time is the local kick-off, date_key the local day as yyyymmdd.
+_RESULTS = (
+    "league string, date_time timestamp_ntz, date_key bigint, home string, away string, "
+    "goals_home int, goals_away int, match_status string, update_date timestamp"
+)
+
 INPUT_SCHEMAS = {
-    # Stored matches. date_time is the local kick-off, date_key the local day as yyyymmdd.
-    "raw_results": (
-        "league string, date_time timestamp_ntz, date_key bigint, home string, away string, "
-        "goals_home int, goals_away int, match_status string, update_date timestamp"
+    "raw_results": _RESULTS,
+    # Leagues that no odds or mappings cover, and hand-kept notices of their clubs' new names.
+    "overseas_results": _RESULTS,
+    "club_renamings": (
+        "notice_id bigint, league string, old_name string, new_name string, announced_on date"
     ),
     # Match rows of scrapes that have not been applied yet.
     "scraped_results": (
