@@ -139,7 +139,7 @@ def add_loads_to_fact(
     The mark is the fact's own greatest date, so a stopped series resumes where it left off and a
     repeated load adds nothing. The load that creates the fact keeps all of its rows.
     """
-    names = materialize(odds_fact.name_ids(mappings, dimensions))
+    fact, names = warehouse.table(FACT), materialize(odds_fact.name_ids(mappings, dimensions))
 
     def candidates_of(loads: DataFrame) -> DataFrame:
         resolved = odds_fact.resolve(odds_fact.as_staged(loads), names, bookmakers)
@@ -147,12 +147,13 @@ def add_loads_to_fact(
 
     def merge(candidates: DataFrame) -> None:
         rows = _as_fact_rows(warehouse, materialize(odds_fact.one_per_key(candidates)))
-        warehouse.table(FACT).update(rows, partial(merge_by_key, key=odds_fact.FACT_KEY))
+        fact.update(rows, partial(merge_by_key, key=odds_fact.FACT_KEY))
 
-    if not warehouse.table(FACT).exists():
+    if not fact.exists():
         first_load = raw_odds.agg(F.min("loaded_at")).scalar()
         merge(candidates_of(raw_odds.where(F.col("loaded_at") == first_load)))
-    mark = warehouse[FACT].agg(F.max("match_date")).first()[0] or odds_fact.EMPTY_FACT_MARK
+    last_slice = fact.read(fact.slice_starts()[-1:])
+    mark = last_slice.agg(F.max("match_date")).first()[0] or odds_fact.EMPTY_FACT_MARK
     log.info("Adding the odds of matches after %s", mark)
     # Valid dates sort as text, so the mark already filters the scan.
     pending = candidates_of(raw_odds.where(F.col("match_date") > mark.isoformat()))

@@ -26,16 +26,14 @@ def predict_week(
 ) -> None:
     """Extend the dimensions and write the predictions for ``as_of``'s week. Other weeks stay."""
     rate = partial(predictions.expected_goals_of_week, as_of=as_of, rules=rules)
-    predicted, _ = _predict(inputs, warehouse, rate)
-    write_predictions(warehouse, predicted)
+    write_predictions(warehouse, predictions.predict(*_rate_and_extend(inputs, warehouse, rate)))
 
 
 def backfill_predictions(
     inputs: Inputs, warehouse: Warehouse, rules: RatingRules = STANDARD_RULES
 ) -> None:
     """Write the predictions that a run in each week on record would have made."""
-    rate = partial(predictions.expected_goals_of_all_weeks, rules=rules)
-    predicted, _ = _predict(inputs, warehouse, rate)
+    predicted, _ = _predict_all_weeks(inputs, warehouse, rules)
     write_predictions(warehouse, predicted)
 
 
@@ -43,8 +41,7 @@ def backfill_settlement(
     inputs: Inputs, warehouse: Warehouse, rules: RatingRules = STANDARD_RULES
 ) -> None:
     """Settle every match against what a run in its own week would have predicted."""
-    rate = partial(predictions.expected_goals_of_all_weeks, rules=rules)
-    predicted, dimensions = _predict(inputs, warehouse, rate)
+    predicted, dimensions = _predict_all_weeks(inputs, warehouse, rules)
     undated = with_match_ids(inputs["raw_results"].where("date_time IS NULL"), dimensions)
     matches = predicted.unionByName(undated, allowMissingColumns=True)
     _replace_matches(warehouse, "fact_match_results", predictions.settle_in_place(matches))
@@ -75,15 +72,23 @@ def write_settlement(
     _replace_matches(warehouse, "fact_match_results", settled)
 
 
-def _predict(
+def _predict_all_weeks(
+    inputs: Inputs, warehouse: Warehouse, rules: RatingRules
+) -> tuple[DataFrame, Dimensions]:
+    rate = partial(predictions.rates_of_all_weeks, rules=rules)
+    rates, dimensions = _rate_and_extend(inputs, warehouse, rate)
+    return predictions.predict_all_weeks(inputs["raw_results"], rates, dimensions), dimensions
+
+
+def _rate_and_extend(
     inputs: Inputs, warehouse: Warehouse, rate: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, Dimensions]:
-    expected, dimensions = side_by_side(
+    rated, dimensions = side_by_side(
         warehouse.spark,
         lambda: rate(inputs["raw_results"]),
         lambda: update_match_dimensions(inputs, warehouse),
     )
-    return predictions.predict(expected, dimensions), dimensions
+    return rated, dimensions
 
 
 def _replace_matches(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

@@ -146,13 +146,18 @@ def with_match_ids(
 
     Unknown names give null ids. No row is lost or doubled: of several fitting ids, the lowest wins.
     """
+    rows = with_team_id(with_league_id(rows, dimensions, league), dimensions, home, "home_team_id")
+    return with_team_id(rows, dimensions, away, "away_team_id").withColumn("match_id", match_id())
+
+
+def with_league_id(rows: DataFrame, dimensions: Dimensions, league: str = "league") -> DataFrame:
+    return rows.join(_league_ids(dimensions.leagues, league), league, "left")
+
+
+def with_team_id(rows: DataFrame, dimensions: Dimensions, team: str, into: str) -> DataFrame:
+    """Look up the team that column ``team`` names in the row's ``league_id``."""
     team_ids = splittable(dimensions.teams.groupBy("team_name", "league_id").agg(F.min("team_id")))
-    return (
-        rows.join(_league_ids(dimensions.leagues, league), league, "left")
-        .join(team_ids.toDF(home, "league_id", "home_team_id"), [home, "league_id"], "left")
-        .join(team_ids.toDF(away, "league_id", "away_team_id"), [away, "league_id"], "left")
-        .withColumn("match_id", match_id())
-    )
+    return rows.join(team_ids.toDF(team, "league_id", into), [team, "league_id"], "left")
 
 
 def with_bookmaker_id(rows: DataFrame, bookmakers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickcast.functions import outcomes
 from kickcast.functions.columns import all_known
 from kickcast.operators import ratings
-from kickcast.operators.dimensions import Dimensions, with_match_ids
+from kickcast.operators.dimensions import Dimensions, match_id, with_match_ids
 from kickcast.operators.matches import weekly_matches
 from kickcast.operators.ordering import numbered_in_blocks, with_row_number
 from kickcast.operators.ratings import STANDARD_RULES, RatingRules
@@ -53,17 +53,23 @@ def predict(expected_goals: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A team without an id has no graded history, so its match gets the lowest tier.
     """
-    home_tier, away_tier = (
-        F.when(F.col(f"{side}_team_id").isNotNull(), outcomes.team_tier(F.col(f"games_{side}")))
-        for side in ("home", "away")
-    )
-    return with_pick(with_match_ids(expected_goals, dimensions)).withColumns(
-        {
-            "liability_id": outcomes.match_tier_id(home_tier, away_tier, F.col("max_prob")),
-            "phg": _whole_goals(F.col("phg")),
-            "pag": _whole_goals(F.col("pag")),
-        }
-    )
+    return _graded(with_pick(with_match_ids(expected_goals, dimensions)))
+
+
+def rates_of_all_weeks(results: DataFrame, rules: RatingRules = STANDARD_RULES) -> DataFrame:
+    return ratings.stored_rates(ratings.weekly_team_scores(results, rules))
+
+
+def predict_all_weeks(results: DataFrame, rates: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Like ``predict``, from ``rates_of_all_weeks``.
+
+    The ids arrive with the ratings, so the matches are joined only once for each side.
+    """
+    rated = ratings.identified_ratings(rates, dimensions)
+    expected = ratings.expected_goals(results, rated, also=["league_id", "team_id"])
+    team_ids = {f"team_id_{side}": f"{side}_team_id" for side in ("home", "away")}
+    identified = expected.withColumnsRenamed({"league_id_home": "league_id", **team_ids})
+    return _graded(with_pick(identified.drop("league_id_away").withColumn("match_id", match_id())))
 
 
 def with_verdict(matches: DataFrame) -> DataFrame:
@@ -120,6 +126,20 @@ def rank_predictions(predictions: DataFrame, leagues: DataFrame, countries: Data
     )
 
 
+def _graded(picked: DataFrame) -> DataFrame:
+    home_tier, away_tier = (
+        F.when(F.col(f"{side}_team_id").isNotNull(), outcomes.team_tier(F.col(f"games_{side}")))
+        for side in ("home", "away")
+    )
+    return picked.withColumns(
+        {
+            "liability_id": outcomes.match_tier_id(home_tier, away_tier, F.col("max_prob")),
+            "phg": _whole_goals(F.col("phg")),
+            "pag": _whole_goals(F.col("pag")),
+        }
+    )
+
+
 def _whole_goals(expected: Column) -> Column:
     """A half goes up, also when floating point leaves it short beyond the ninth decimal."""
     return F.floor(expected + (0.5 + 0.5e-9))

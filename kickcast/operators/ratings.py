@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.columns import named, record, total
 from kickcast.functions.dates import kicks_off_between, monday_of, week_start
 from kickcast.functions.outcomes import FULL_TIME, team_tier
-from kickcast.operators.dimensions import Dimensions
+from kickcast.operators.dimensions import Dimensions, with_league_id, with_team_id
 from kickcast.operators.matches import HISTORY_DAYS, appearances, history_matches
 from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
@@ -110,13 +110,19 @@ def strength(rate: Column, league_mean: Column) -> Column:
 
 def team_ratings(scores: DataFrame) -> DataFrame:
     """Set the rates beside their league's means, as ``attack`` and ``defense``."""
-    scores = materialize(scores.drop("matches", "goals_scored", "goals_received"))
-    return scores.join(splittable(league_scores(scores)), LEAGUE_WEEK).withColumns(
-        {
-            "attack": strength(F.col("goals_scored_per_game"), F.col("avg_scored")),
-            "defense": strength(F.col("goals_received_per_game"), F.col("avg_received")),
-        }
-    )
+    rates = stored_rates(scores)
+    return _against_league(rates, splittable(league_scores(rates)))
+
+
+def stored_rates(scores: DataFrame) -> DataFrame:
+    """What ratings need of the scores, computed once for the teams and for their leagues."""
+    return materialize(scores.drop("matches", "goals_scored", "goals_received"))
+
+
+def identified_ratings(rates: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The ratings of ``stored_rates`` with ``team_id``; ``league_id`` comes with the means."""
+    rated = _against_league(rates, with_league_id(league_scores(rates), dimensions))
+    return with_team_id(rated, dimensions, "team", "team_id")
 
 
 def match_week() -> Column:
@@ -137,9 +143,9 @@ def with_both_sides(matches: DataFrame, ratings: DataFrame, columns: Sequence[st
     return matches
 
 
-def expected_goals(matches: DataFrame, ratings: DataFrame) -> DataFrame:
+def expected_goals(matches: DataFrame, ratings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add both teams' ratings and the expected home and away goals, ``phg`` and ``pag``."""
-    columns = ["attack", "defense", "avg_scored", "avg_received", "games"]
+    columns = ["attack", "defense", "avg_scored", "avg_received", "games", *also]
     return with_both_sides(matches, ratings, columns).withColumns(
         {
             "phg": F.col("attack_home") * F.col("defense_away") * F.col("avg_scored_home"),
@@ -178,6 +184,15 @@ def team_liability(
     )
 
 
+def _against_league(rates: DataFrame, means: DataFrame) -> DataFrame:
+    return rates.join(means, LEAGUE_WEEK).withColumns(
+        {
+            "attack": strength(F.col("goals_scored_per_game"), F.col("avg_scored")),
+            "defense": strength(F.col("goals_received_per_game"), F.col("avg_received")),
+        }
+    )
+
+
 def _scores(teams: DataFrame, history: Column, rules: RatingRules) -> DataFrame:
     """Totals count once for each fixture of the week, which leaves the rates as they are."""
     fixtures, matches = F.col("fixtures"), history["matches"]

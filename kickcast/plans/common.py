@@ -52,4 +52,10 @@ def predicted(
 
 
 def predictions_of_all_weeks(inputs: Inputs) -> DataFrame:
-    return predicted(inputs, predictions.expected_goals_of_all_weeks)[0]
+    results = inputs["raw_results"]
+    rates, dimensions = side_by_side(
+        inputs.spark,
+        lambda: predictions.rates_of_all_weeks(results),
+        lambda: extended_dimensions(inputs),
+    )
+    return predictions.predict_all_weeks(results, rates, dimensions)
