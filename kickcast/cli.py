@@ -23,6 +23,7 @@ from kickcast.session import build_session
 from kickcast.sources.csv_files import read_uploads
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
+from kickcast.sources.versions import Sweeper
 from kickcast.sources.warehouse import Warehouse
 from kickcast.streaming import monitors, prices
 from kickcast.streaming.results import follow_pages, follow_scrapes, settle_live
@@ -136,7 +137,9 @@ class Commands:
         options = self.options
         pace = {"interval": options.interval, "files_per_batch": options.files_per_batch}
         start = _with_as_of(STREAMS[options.name], options.as_of)
-        start(StreamRun(self.inputs, options.landing, self._warehouse(), **pace)).awaitTermination()
+        sweeper = None if options.keep_versions is None else Sweeper(options.keep_versions)
+        warehouse = replace(self._warehouse(), sweeper=sweeper)
+        start(StreamRun(self.inputs, options.landing, warehouse, **pace)).awaitTermination()
 
     def query(self) -> None:
         """Run a named query, and show its first rows or save all of them."""
@@ -213,6 +216,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--landing", required=True, help="folder with a subfolder per table")
     streaming.add_argument("--interval", help="keep running at this pace, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+    streaming.add_argument("--keep-versions", type=int, help="remove this run's older table data")
 
     querying = add(Commands.query, writes=False)
     querying.add_argument("name", choices=named_queries())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickcast.functions.dates import monday_of
-from kickcast.sources.versions import Versions, new_data_folder
+from kickcast.sources.versions import Sweeper, Versions, new_data_folder
 
 Grain = Literal["month", "week", "day"]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -24,7 +24,8 @@ _UNDATED = "undated"
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a typed relation that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    # On a range without rows the limit would be dropped as needless, and joins with it would run.
+    return spark.range(1).select(*columns).limit(0)
 
 
 class Table:
@@ -35,15 +36,21 @@ class Table:
     key cannot move between slices. A table keeps the ``grain`` that it was created with.
 
     A write may carry a rising ``batch_id``. It is published together with the data, so a batch that
-    comes again after a restart is recognised and ignored.
+    comes again after a restart is recognised and ignored. Without a ``sweeper``, all versions stay.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day: Column | None = None, grain: Grain = "month"
+        self,
+        spark: SparkSession,
+        path: str,
+        day: Column | None = None,
+        grain: Grain = "month",
+        sweeper: Sweeper | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._day = day
+        self._sweeper = sweeper
         self._versions = Versions(spark, self.path)
         self._unwritten = {"version": 0, "grain": grain, "batch_id": -1, "folders": {}}
 
@@ -136,7 +143,8 @@ class Table:
 
     def _write(self, base: _Version, rows: DataFrame) -> _Folders:
         """Write ``rows`` to a fresh folder and return where each of their slices went."""
-        folder = new_data_folder()
+        sweeper = self._sweeper
+        folder = sweeper.new_data_folder(self.spark, self.path) if sweeper else new_data_folder()
         if self._day is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_UNDATED: [folder]}
@@ -161,6 +169,9 @@ class Table:
             schema=rows.schema.jsonValue(),
             folders=folders,
         )
+        if self._sweeper:
+            listed = (folder for of_slice in folders.values() for folder in of_slice)
+            self._sweeper.sweep(self.path, (folder.split("/slice=")[0] for folder in listed))
 
 
 def _has_applied(version: _Version, batch_id: int | None) -> bool:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable
 from typing import Any
 from uuid import uuid4
 
@@ -48,6 +50,33 @@ class Versions:
         return not self._log.has(_file_name(number))
 
 
+class Sweeper:
+    """Keeps a long run, such as a stream, from piling up superseded copies of its tables.
+
+    It removes a data folder once none of the table's last ``kept_versions`` uses it, and only if it
+    has made that folder itself. What earlier runs wrote stays.
+    """
+
+    def __init__(self, kept_versions: int):
+        if kept_versions < 2:
+            raise ValueError("Keep two versions or more, as jobs read the one that they replace.")
+        self._made: dict[str, dict[str, Callable[[], bool]]] = defaultdict(dict)
+        self._in_use: dict[str, deque[set[str]]] = defaultdict(lambda: deque(maxlen=kept_versions))
+
+    def new_data_folder(self, spark: SparkSession, path: str) -> str:
+        """Return a path, relative to the table at ``path``, that may be swept later."""
+        made, discard = Folder(spark, f"{path}/data").removable_subfolder()
+        folder = f"{made}/rows".removeprefix(f"{path}/")
+        self._made[path][folder] = discard
+        return folder
+
+    def sweep(self, path: str, published: Iterable[str]) -> None:
+        """Note the data folders of a table's new version, and remove those that are out of use."""
+        self._in_use[path].append(set(published))
+        for folder in self._made[path].keys() - set().union(*self._in_use[path]):
+            self._made[path].pop(folder)()
+
+
 def new_data_folder() -> str:
     """Return a relative path that no version uses."""
     return f"data/{uuid4().hex}"

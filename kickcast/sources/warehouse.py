@@ -14,7 +14,7 @@ from kickcast.functions.dates import from_date_key, iso_date, utc_date
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import MappingStore
 from kickcast.sources.tables import Grain, Table
-from kickcast.sources.versions import Versions, new_data_folder
+from kickcast.sources.versions import Sweeper, Versions, new_data_folder
 
 
 def _typed_match_date() -> Column:
@@ -59,6 +59,7 @@ class Warehouse:
     root: str
     grain: Grain = "month"
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
+    sweeper: Sweeper | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -67,11 +68,11 @@ class Warehouse:
         day = _SLICED_BY[name]() if name in _SLICED_BY else None
         # Predictions are made, and replaced, a week at a time.
         grain = "week" if name == "fact_match_predictions" else self.grain
-        return Table(self.spark, f"{self._home_of(name)}/{name}", day, grain)
+        return Table(self.spark, f"{self._home_of(name)}/{name}", day, grain, self.sweeper)
 
     def quarantine(self, name: str) -> Table:
         """The rows that were set aside on the way into the table ``name``."""
-        return Table(self.spark, f"{self._home_of(name)}/quarantine/{name}")
+        return Table(self.spark, f"{self._home_of(name)}/quarantine/{name}", sweeper=self.sweeper)
 
     @contextmanager
     def replacing(self, names: Iterable[str]) -> Iterator[Warehouse]:

@@ -15,7 +15,7 @@ from kickcast.scratch import materialize, scratch_scope, shared_root
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.tables import Table
-from kickcast.sources.versions import Versions
+from kickcast.sources.versions import Sweeper, Versions
 from tests.comparing import assert_same_rows, rows_of
 
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
@@ -32,6 +32,21 @@ def table(spark, tmp_path):
     return Table(spark, tmp_path / "table", day=F.col("day"))
 
 
+def test_sweeper_removes_only_what_it_wrote_and_no_kept_version_uses(spark, table, rows):
+    table.replace(rows((JANUARY, 0), (FEBRUARY, 0)))
+    of_earlier_run = table.read()
+    swept = Table(spark, table.path, F.col("day"), sweeper=Sweeper(kept_versions=2))
+    swept.update(rows((JANUARY, 1)), BY_DAY)
+    for value in range(2, 6):
+        previous = swept.read()
+        swept.update(rows((FEBRUARY, value)), BY_DAY)
+
+    assert_same_rows(swept.read(), [(JANUARY, 1), (FEBRUARY, 5)])
+    assert_same_rows(previous, [(JANUARY, 1), (FEBRUARY, 4)])
+    assert_same_rows(of_earlier_run, [(JANUARY, 0), (FEBRUARY, 0)])
+    assert len(list(Path(table.path, "data").iterdir())) == 4
+
+
 def test_update_rewrites_only_the_touched_slices(table, rows):
     table.replace(rows((JANUARY, 1), (FEBRUARY, 2), (None, 3)))
     january_files = table.read([JANUARY]).inputFiles()
