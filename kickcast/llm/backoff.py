@@ -7,8 +7,8 @@ the blocks that ask for them. The answers return to the blocks, which sum them p
 A corpus has more n-grams than words, so a row for each would shuffle many times the text. Instead,
 all that one block sends to one partition travels in one row, as a sorted and packed column. Those
 rows stay long because no block sends to more than a few hundred partitions: a larger table is
-totalled in stages, as a tree aggregate is, and each stage partitions by more of the hash. A frequent
-n-gram is one entry per sender, so no partition is hot, and none grows with the corpus.
+totalled in stages, as a tree aggregate is, and each stage partitions by more of the hash. A
+frequent n-gram is one entry per sender, so no partition is hot, and none grows with the corpus.
 """
 
 from __future__ import annotations

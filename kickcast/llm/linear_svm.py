@@ -16,7 +16,7 @@ def fit_hinge_loss(
     tolerance: float = 0.05,
     max_passes: int = 1000,
 ) -> tuple[np.ndarray, float]:
-    """Find the ``w`` and ``b`` that minimise ``(|w|² + b²) / 2 + cost * Σ hinge(sign * (w·x + b))``.
+    """Minimise ``(|w|² + b²) / 2 + cost * Σ hinge(sign * (w·x + b))``; return ``w`` and ``b``.
 
     This is dual coordinate descent (Hsieh et al., 2008): each step solves for one example's
     multiplier exactly. Examples that needed no step are skipped until the others have settled, and

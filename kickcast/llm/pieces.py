@@ -34,8 +34,8 @@ def encode_pieces(
     each chunk then traces its own part of the path; see ``piece_lattice``. A text of one chunk has
     no cut to decide, so it is encoded where it is read.
 
-    ``decode_into`` names a column for what ``decode_pieces`` makes of the ids. They are then decoded
-    where they are made, which saves a second Python worker per task.
+    ``decode_into`` names a column for what ``decode_pieces`` makes of the ids. They are then
+    decoded where they are made, which saves a second Python worker per task.
 
     A null text gives null and an empty one no ids. No start or end id is added, and strings that
     look like control pieces are ordinary text. Repeated rows and rows without an id are encoded
