@@ -95,7 +95,8 @@ def _final_tallies(teams: DataFrame, batches: int) -> DataFrame:
             for fixture in team.fixtures:
                 dice = np.random.default_rng(fixture["seed"])
                 goals = [dice.poisson(fixture[mean], shape) for mean in ("phg", "pag")]
-                own, lead = goals[fixture["side"]], (goals[0] - goals[1]) * (1 - 2 * fixture["side"])
+                own = goals[fixture["side"]]
+                lead = own - goals[1 - fixture["side"]]
                 tallies += np.stack([own, lead, 3 * (lead > 0) + (lead == 0)], axis=1)
             packed = [batch.tobytes() for batch in tallies]
             names = {"league": team.league, "team": team.team}
@@ -111,7 +112,8 @@ def _places(tallies: DataFrame) -> DataFrame:
 
     def rank(batch: pd.DataFrame) -> pd.DataFrame:
         batch, size = batch.sort_values("team"), len(batch)
-        keys = np.stack([np.frombuffer(row, np.int64).reshape(3, -1) for row in batch["tallies"]], 2)
+        unpacked = [np.frombuffer(row, np.int64).reshape(3, -1) for row in batch["tallies"]]
+        keys = np.stack(unpacked, axis=2)
         lots = np.random.default_rng(batch["seed"].iloc[0]).random(keys.shape[1:])
         best_first = np.lexsort([lots, *-keys])
         seasons = np.bincount((best_first * size + np.arange(size)).ravel(), minlength=size * size)

@@ -1,8 +1,8 @@
 """One identity for each club, across leagues, sources, aliases and renamings.
 
-The results define the clubs, and only an alias can join two of their names. An odds name is attached
-to one club or to none, so a bad mapping can never chain two clubs together. Women's, youth and
-reserve sides are identities of their own.
+The results define the clubs, and only an alias can join two of their names. An odds name is
+attached to one club or to none, so a bad mapping can never chain two clubs together. Women's, youth
+and reserve sides are identities of their own.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
 
 _MENTION = ["league", "name"]
+_CLUB = ["group_name"]
 
 
 def club_lineage(results: DataFrame, notices: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def club_lineage(results: DataFrame, notices: DataFrame) -> DataFrame:
     days = listings.join(members, _MENTION).select("node", "day").distinct()
     lineages = named_groups(members.select("node").distinct(), _confirmed(notices, systems, days))
     members = materialize(members.join(lineages, "node"))
-    latest = first_per_group(members, ["group_name"], [F.desc("last_day"), F.desc("matches"), "name"])
-    clubs = numbered(latest.selectExpr("group_name", "name AS club_name"), ["group_name"], "club_id")
-    return members.join(clubs, "group_name").select(
+    latest = first_per_group(members, _CLUB, [F.desc("last_day"), F.desc("matches"), "name"])
+    clubs = numbered(latest.selectExpr(*_CLUB, "name AS club_name"), _CLUB, "club_id")
+    return members.join(clubs, _CLUB).select(
         *_MENTION, "club_id", "club_name", "league_system", "first_day", "last_day", "matches"
     )
 
