@@ -87,7 +87,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     for stride in reversed(strides):
         paths = paths.join(stride, "node").select(*_BRANCH, F.inline(F.array(here, above)))
         paths = paths.where(F.col("node").isNotNull())
-    return paths.join(nodes, "node").select(*_BRANCH, "position", "role", "text")
+    # Storing the paths frees the shuffles of all strides before the texts begin to move.
+    return stored(paths).join(nodes, "node").select(*_BRANCH, "position", "role", "text")
 
 
 def turns_as_replies(turns: DataFrame) -> DataFrame:
@@ -130,8 +131,10 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         role=F.col("role"),
         text=F.col("text"),
     )
-    versions = messages.select(node(F.col("message_id")).alias("node"), version.alias("version"))
-    return versions.groupBy("node").agg(F.max("version").alias("best")).select("node", "best.*")
+    # Grouping by the plain columns needs no shuffle if the rows already lie by conversation.
+    versions = messages.select("conv_id", "message_id", version.alias("version"))
+    best = versions.groupBy("conv_id", "message_id").agg(F.max("version").alias("best"))
+    return best.select(node(F.col("message_id")).alias("node"), "best.*")
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
