@@ -188,3 +188,24 @@ def test_catching_up_settles_by_what_was_predicted_at_the_time(spark, inputs_wit
     assert catch_up(inputs, warehouse) == []
     assert_same_rows(warehouse["fact_match_results"].select(fact.columns), fact)
     assert warehouse.quarantine("raw_results").read().count() == 1
+
+
+def test_catching_up_resumes_within_a_week(inputs_with, warehouse, monkeypatch):
+    scrapes = [
+        scrape(1, "2025-03-11", "2025-03-15", "Zelkova", "Ash", status="Upcoming"),
+        scrape(2, "2025-03-12", "2025-03-16", "Alder", "Ash", status="Upcoming"),
+    ]
+    inputs = inputs_with(raw_results=[match("2025-03-01", goals=(3, 0))], scraped_results=scrapes)
+
+    def fail(*_) -> None:
+        raise OSError("The store is away.")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("kickcast.jobs.catch_up.write_predictions", fail)
+        catch_up(inputs, warehouse)
+
+    assert catch_up(inputs, warehouse) == [date(2025, 3, 12)]
+    assert rows_of(warehouse["fact_match_predictions"].select("match_id", "predicted_on")) == [
+        ("20250315_1_3_1", date(2025, 3, 12)),
+        ("20250316_1_4_1", date(2025, 3, 12)),
+    ]
