@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record
-from kickcast.llm.documents import DOC_KEY, join_results, keyed, rows_kept_by, stored
+from kickcast.llm.documents import DOC_KEY, join_results, keyed, rows_kept_by, stored, unused_name
 from kickcast.llm.suffix_arrays import ABSENT, build_suffix_array
-from kickcast.llm.words import ALPHANUMERIC, Words, offsets_of, slices, split_words, struct_array
+from kickcast.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    batch_udf,
+    by_slice,
+    offsets_of,
+    split_words,
+    struct_array,
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +47,8 @@ def find_contamination(
 
     Words are runs of letters and digits, with A to Z lower-cased. A passage counts if it has
     ``window_words`` words, or is the whole of a shorter item. Each task builds suffix arrays of its
-    whole documents where they are read, and searches them for every suffix of every item.
+    whole documents where they are read, and searches them for every suffix of every item. Only
+    matches beyond the benchmark's first block are joined back, so one block needs no shuffle.
 
     Adds or replaces ``matches`` (``doc_start``, ``length``, ``item_id`` and ``item_start`` of each
     longest passage, in words from zero), ``longest_match``, ``n_words``, ``n_hit`` (words inside a
@@ -48,11 +58,22 @@ def find_contamination(
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    searched = (_search(docs, block, id_type, rules) for block in _blocks(items, rules.block_bytes))
-    matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
-    findings = reduce(lambda some, more: some.unionByName(more), searched).groupBy(*DOC_KEY)
-    findings = findings.agg(F.max("n_words").alias("n_words"), matches.alias("matches"))
-    return join_results(docs, findings, partial(_results, rules))
+    search = partial(_search, id_type=id_type, window=rules.window_words)
+    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(items, rules.block_bytes))
+
+    name = unused_name(docs, "searched")
+    searched = docs.withColumn(name, search(next(blocks)))
+    further = [_stored_matches(docs, block, search) for block in blocks]
+    matches, results = F.col(name)["matches"], partial(_results, rules, F.col(name)["n_words"])
+    if not further:
+        return searched.withColumns(results(matches)).drop(name)
+
+    def together(found: Column) -> dict[str, Column]:
+        return results(F.concat(matches, F.coalesce(found["matches"], F.array())))
+
+    findings = reduce(lambda some, more: some.unionByName(more), further).groupBy(*DOC_KEY)
+    findings = findings.agg(F.flatten(F.collect_set("matches")).alias("matches"))
+    return join_results(searched, findings, together).drop(name)
 
 
 def drop_contaminated(
@@ -64,13 +85,13 @@ def drop_contaminated(
     )
 
 
-def _results(rules: ContaminationRules, found: Column) -> dict[str, Column]:
+def _results(rules: ContaminationRules, words: Column, matches: Column) -> dict[str, Column]:
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far["end"], match["doc_start"] + match["length"])
         gain = end - F.greatest(so_far["end"], match["doc_start"])
         return record(end=end, words=so_far["words"] + gain)
 
-    zero, matches, words = F.lit(0).cast("long"), found["matches"], found["n_words"]
+    zero, matches = F.lit(0).cast("long"), F.sort_array(F.array_distinct(matches))
     hit = F.aggregate(matches, record(end=zero, words=zero), cover)["words"]
     return {
         "matches": matches,
@@ -96,28 +117,33 @@ def _blocks(items: DataFrame, block_bytes: int, level: int = 0) -> Iterator[pa.T
         yield from _blocks(items.where(block == number), block_bytes, level + 1)
 
 
-def _search(docs: DataFrame, block: pa.Table, id_type: str, rules: ContaminationRules) -> DataFrame:
-    """Store each document's word count and its matches with one block of items."""
-    item_ids, item_texts = (column.combine_chunks() for column in block.columns)
-    shared = docs.sparkSession.sparkContext.broadcast((item_ids, item_texts))
+def _search(block: Broadcast, id_type: str, window: int) -> Column:
+    """A struct of each text's ``n_words`` and its ``matches`` with one block of items."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        ids, texts = (column.combine_chunks() for column in block.value.columns)
+        items = _words(texts)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, items = shared.value[0], _words(shared.value[1])
-        for batch in batches:
-            for part in slices(batch["text"]):
-                shard = batch[part]
-                words = _words(shard["text"])
-                matches = _shard_matches(words, ids, items, rules.window_words)
-                key = {name: shard[name] for name in DOC_KEY}
-                yield pa.record_batch({**key, "n_words": words.counts(), "matches": matches})
+        def search(shard: pa.Array) -> pa.Array:
+            words = _words(shard)
+            matches = _shard_matches(words, ids, items, window)
+            return struct_array(n_words=words.counts(), matches=matches)
+
+        return partial(by_slice, search)
 
-    key = keyed(docs).select(DOC_KEY).schema.toDDL()
     match = f"struct<doc_start: long, length: long, item_id: {id_type}, item_start: long>"
-    found = keyed(docs).mapInArrow(search, f"{key}, n_words long, matches array<{match}>")
+    return batch_udf(prepare, f"n_words long, matches array<{match}>")("text")
+
+
+def _stored_matches(
+    docs: DataFrame, block: Broadcast, search: Callable[[Broadcast], Column]
+) -> DataFrame:
+    """Store the matches of the documents that have any with a block, and release the block."""
+    found = keyed(docs).select(*DOC_KEY, search(block)["matches"].alias("matches"))
     try:
-        return stored(found)
+        return stored(found.where(F.size("matches") > 0))
     finally:
-        shared.destroy()
+        block.destroy()
 
 
 def _words(texts: pa.Array) -> Words:

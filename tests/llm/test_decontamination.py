@@ -44,7 +44,8 @@ def test_hits_equal_brute_force(spark, block_bytes):
     items += [(1, prose(909, 400)), (20, "A " * 40), (21, "ÄÖÜ STRAßE"), (22, None), (23, " - ")]
     items += [(None, "one"), (21, "ÄÖÜ STRAßE")]
     rules = ContaminationRules(window_words=6, block_bytes=block_bytes)
-    docs, benchmark = frame(spark, documents, "n_hit"), spark.createDataFrame(items, ITEMS)
+    docs = frame(spark, documents, "n_hit", "searched")
+    benchmark = spark.createDataFrame(items, ITEMS)
     for (_, text), row in results(find_contamination(docs, benchmark, rules), documents).items():
         assert (row["n_hit"], set(row["item_ids"])) == hits(text, items, width=6)
         assert row["n_words"] == len(plain_words(text))
@@ -72,6 +73,14 @@ def test_a_twentieth_of_the_words_condemns_a_document(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3]
 
 
+def test_a_benchmark_of_one_block_moves_no_document(spark, small_dir, capsys):
+    tables = (read_table(spark, small_dir, name) for name in ("documents", "benchmark"))
+    drop_contaminated(*tables).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
+
+
 def test_empty_tables(spark):
     no_items, one_item = (spark.createDataFrame(rows, ITEMS) for rows in ([], [(1, "a")]))
     assert find_contamination(frame(spark, []), one_item).collect() == []
