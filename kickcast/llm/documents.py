@@ -64,17 +64,17 @@ def stored(rows: DataFrame) -> DataFrame:
     return stored_and_counted(rows)[0]
 
 
-def stored_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def stored_and_counted(rows: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:
     """Write a stage to the shared folder, and free the shuffle files that led up to it.
 
     Shuffles here are as large as the corpus, and Spark would otherwise keep them until their plan
-    happens to be garbage-collected.
+    happens to be garbage-collected. The count is of the rows in which ``counted`` is not null.
     """
     conf = rows.sparkSession.conf
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        result, measured = materialize_measured(rows, count=F.count("*"))
+        result, measured = materialize_measured(rows, count=F.count(counted))
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
     return result, measured["count"]

@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import record
+from kickcast.functions.columns import record, unfold
 from kickcast.llm.chat_template import TURN_END, escaped, turn_header, unescaped
-from kickcast.llm.documents import stored
+from kickcast.llm.documents import stored, stored_and_counted
 from kickcast.llm.words import batch_udf
-from kickcast.scratch import materialize_measured
 
-_BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
+_PATH_KEY = ["conv_id", "branch_rank"]
+_BRANCH = [*_PATH_KEY, "leaf_id", "branch_score"]
 
 
 def format_reply_trees(
@@ -30,29 +30,32 @@ def format_reply_trees(
 
     A null role or text is empty, and no text is cut. ``best_paths`` says how ties, repeats and
     broken trees are treated. A tree may be of any size; only a single path, which becomes one
-    string, is ever gathered in a task. No rows give no rows.
+    string, is ever gathered in a task. No rows give no rows. ``messages`` is read twice: without
+    its texts to choose the paths, and then for the texts.
     """
-    turns = best_paths(messages, branches).select(
-        *_BRANCH,
-        "position",
-        turn_header(F.col("role")).alias("header"),
-        escaped(F.col("text")).alias("body"),
-        F.col("role").isin(list(trained_roles)).alias("is_trained"),
-    )
-    so_far = Window.partitionBy(_BRANCH).orderBy("position")
-    turn = F.concat("header", "body", F.lit(TURN_END))
-    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(TURN_END))
-    span = record(start=F.col("end") - F.length("body"), end=F.col("end"))
-    in_order = F.sort_array(F.collect_list(record(position=F.col("position"), turn=turn)))
-    return turns.groupBy(_BRANCH).agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(in_order["turn"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("is_trained"), span))).alias("loss_spans"),
-    )
+    said = _best_versions(messages, "role", "text").select("node", "role", "text")
+    return _formatted(best_paths(messages, branches), said, trained_roles)
+
+
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """Format flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as unbranched trees.
+
+    Each turn replies to the one before it, and the result is that of ``format_reply_trees``. Every
+    row is kept, repeated ones too: rows without a turn come last, and rows of the same turn are
+    ordered by role and text, nulls last.
+    """
+    rows = turns.select("conv_id", F.col("turn").alias("message_id"), "role", "text")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id"))
+    replies = {"parent_id": F.lag("message_id").over(in_order), "score": F.lit(0.0)}
+    links = rows.select("conv_id", "message_id").distinct().withColumns(replies)
+    said = rows.select(_node(F.col("message_id")).alias("node"), "role", "text")
+    return _formatted(best_paths(links), said, trained_roles)
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per message of each chosen path, with its ``position`` from the root.
+    """One row per ``message_id`` of each chosen path, with its ``position`` from the root.
 
     Paths rank by the mean score of their messages, where null and NaN count as zero; ties go to the
     longer path and then to the lower leaf id. A message whose parent is null or missing is a root,
@@ -61,13 +64,13 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     is a conversation like any other, and a message with a null id can have no replies.
 
     Each self-join doubles how far every message has climbed towards its root, so depth d takes
-    log d joins, and paths are spelled out only after they have been chosen.
+    log d joins, and paths are spelled out only after they have been chosen. No text is read.
     """
-    nodes = stored(_distinct_messages(messages))
-    *strides, rooted = _climb(nodes)
+    nodes = stored(_best_versions(messages))
+    strides, rooted = _climb(nodes)
 
     parents = stored(nodes.select(F.col("parent").alias("node")).distinct())
-    leaves = rooted.where(F.col("above").isNull()).join(parents, "node", "left_anti")
+    leaves = rooted.join(parents, "node", "left_anti")
     paths = leaves.select(
         "node",
         F.col("node.conv_id").alias("conv_id"),
@@ -85,24 +88,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     here = record(node=F.col("node"), position=F.col("position"))
     above = record(node=F.col("above"), position=F.col("position") - F.col("length"))
     for stride in reversed(strides):
-        paths = paths.join(stride, "node").select(*_BRANCH, F.inline(F.array(here, above)))
+        paths = paths.join(stride, "node", "left").select(*_BRANCH, unfold([here, above]))
         paths = paths.where(F.col("node").isNotNull())
     # Storing the paths frees the shuffles of all strides before the texts begin to move.
-    return stored(paths).join(nodes, "node").select(*_BRANCH, "position", "role", "text")
-
-
-def turns_as_replies(turns: DataFrame) -> DataFrame:
-    """Read flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as unbranched trees.
-
-    Every row is a message that replies to the one before it. Rows without a turn come last, and
-    rows of the same turn are ordered by role and text. Each conversation is a single path.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-    )
+    return stored(paths.select(*_BRANCH, "position", "node.message_id"))
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
@@ -120,44 +109,65 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return unescaped(masked)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    def node(message_id: Column) -> Column:
-        return record(conv_id=F.col("conv_id"), message_id=message_id)
+def _formatted(paths: DataFrame, said: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    """Make one conversation of each path, with a turn for every row that ``said`` has for it."""
+    # Paths grow with the input and unpack to many times their file size: never broadcast them.
+    steps = paths.withColumn("node", _node(F.col("message_id"))).hint("merge")
+    order = ["position", F.asc_nulls_last("role"), F.asc_nulls_last("text")]
+    so_far = Window.partitionBy(_PATH_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # Escaping after the shuffle keeps a second copy of each text out of it.
+    turns = steps.join(said, "node").repartition(*_PATH_KEY)
+    turns = turns.withColumns({"header": turn_header(turns.role), "body": escaped(turns.text)})
+
+    turn = F.concat("header", "body", F.lit(TURN_END))
+    turns = turns.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(TURN_END))
+    span = record(start=F.col("end") - F.length("body"), end=F.col("end"))
+    is_trained = F.col("role").isin(list(trained_roles))
+    in_order = F.sort_array(F.collect_list(record(end=F.col("end"), turn=turn)))
+    return turns.groupBy(_BRANCH).agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(in_order["turn"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
+    )
+
+
+def _node(message_id: Column) -> Column:
+    return record(conv_id=F.col("conv_id"), message_id=message_id)
+
 
+def _best_versions(messages: DataFrame, *content: str) -> DataFrame:
+    """Each ``node`` with the ``score``, ``parent`` and ``content`` of the row that counts."""
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     version = record(
         score=F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)),
-        parent=F.when(parent_id.isNotNull(), node(parent_id)),
-        role=F.col("role"),
-        text=F.col("text"),
+        parent=F.when(parent_id.isNotNull(), _node(parent_id)),
+        **{name: F.col(name) for name in content},
     )
-    # Grouping by the plain columns needs no shuffle if the rows already lie by conversation.
-    versions = messages.select("conv_id", "message_id", version.alias("version"))
-    best = versions.groupBy("conv_id", "message_id").agg(F.max("version").alias("best"))
-    return best.select(node(F.col("message_id")).alias("node"), "best.*")
+    versions = messages.select(_node(F.col("message_id")).alias("node"), version.alias("version"))
+    return versions.groupBy("node").agg(F.max("version").alias("best")).select("node", "best.*")
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """For strides of 1, 2, 4 and so on: each message's climb, its ``score`` and its ``length``.
+def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The climbs that go on after 1, 2, 4 and so on messages, and those that have reached a root.
 
-    ``above`` is the message at which the climb goes on, or null once it has included a root.
+    A climb starts at ``node``, has a ``score`` and a ``length``, and goes on at ``above``.
     """
     present = nodes.select(F.col("node").alias("above"))
     climbs = nodes.join(present, F.col("parent") == F.col("above"), "left")
     climbs = climbs.select("node", "above", "score", F.lit(1).cast("long").alias("length"))
-    strides, open_before = [], None
+    strides, rooted, open_before = [], climbs.limit(0), None
     while True:
-        climbs, measured = materialize_measured(climbs, still_open=F.count("above"))
-        strides.append(climbs)
+        climbs, still_open = stored_and_counted(climbs, "above")
+        rooted = rooted.union(climbs.where(F.col("above").isNull()))
         # While any climb can reach a root, each doubling ends at least one.
-        if measured["still_open"] in (0, open_before):
-            return strides
-        open_before = measured["still_open"]
-        onward = climbs.toDF("above", "beyond", "more_score", "more_length")
-        doubled = climbs.join(onward, "above").select(
+        if still_open in (0, open_before):
+            return strides, rooted
+        open_before = still_open
+        strides.append(climbs.where(F.col("above").isNotNull()))
+        onward = rooted.union(strides[-1]).toDF("above", "beyond", "more_score", "more_length")
+        climbs = strides[-1].join(onward, "above").select(
             "node",
             F.col("beyond").alias("above"),
             (F.col("score") + F.col("more_score")).alias("score"),
             (F.col("length") + F.col("more_length")).alias("length"),
         )
-        climbs = climbs.where(F.col("above").isNull()).unionByName(doubled)

@@ -7,7 +7,12 @@ import random
 from pyspark.sql import functions as F
 
 from kickcast.llm.chat_template import parsed_turns
-from kickcast.llm.reply_trees import format_reply_trees, text_under_loss, turns_as_replies
+from kickcast.llm.reply_trees import (
+    best_paths,
+    format_conversations,
+    format_reply_trees,
+    text_under_loss,
+)
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -76,12 +81,12 @@ def test_hostile_turns_survive_a_round_trip(spark):
     turns.append(("assistant", "long " * 200_000))
     rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
     loss = "".join(text for role, text in turns if role == "assistant")
-    assert read_back(format_reply_trees(turns_as_replies(rows))) == {(1, 1): (turns, loss)}
+    assert read_back(format_conversations(rows)) == {(1, 1): (turns, loss)}
 
 
 def test_flat_turns_keep_ties_and_nulls(spark):
     rows = [(1, None, "assistant", "é\\"), (1, 5, "user", "b"), (1, 5, "user", None)] * 2
-    row = format_reply_trees(turns_as_replies(spark.createDataFrame(rows[:5], TURNS))).first()
+    row = format_conversations(spark.createDataFrame(rows[:5], TURNS)).first()
     assert row["formatted"] == (
         "<turn>user<text>b</turn>\n" * 2
         + "<turn>user<text></turn>\n"
@@ -90,5 +95,19 @@ def test_flat_turns_keep_ties_and_nulls(spark):
     assert list(map(tuple, row["loss_spans"])) == [(95, 98), (127, 130)]
 
 
+def test_paths_are_chosen_without_the_texts(spark):
+    rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 0.0), (1, 4, 3, 6.0)]
+    links = spark.createDataFrame(rows, "conv_id int, message_id int, parent_id int, score double")
+    path = best_paths(links).select("position", "message_id", "branch_score")
+    assert sorted(path.collect()) == [(0, 1, 2.0), (1, 3, 2.0), (2, 4, 2.0)]
+
+
+def test_texts_move_only_to_their_message_and_to_their_path(spark, capsys):
+    format_conversations(spark.createDataFrame([(1, 0, "user", "a")], TURNS)).explain()
+    # The two sides of the join, and the grouping.
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 def test_empty_table(spark):
+    assert format_conversations(spark.createDataFrame([], TURNS)).collect() == []
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
