@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +77,7 @@ def fit_quality_model(
     labels. Repeated rows count once. Without examples of both classes there is nothing to tell
     apart: every text then scores 0 if only bad ones were seen, and else 1.
     """
-    sample = _labelled_sample(docs, labels, plan)
-    features = sample["features"].combine_chunks()
-    signs = 2.0 * sample["quality"].to_numpy() - 1
+    features, signs = _labelled_sample(docs, labels, plan)
     if len(set(signs)) < 2:
         nothing = np.zeros(1 << plan.feature_bits, np.float32)
         return QualityModel(nothing, nothing, bias=-np.inf if -1 in signs else np.inf)
@@ -86,9 +85,9 @@ def fit_quality_model(
     folds = np.argsort(np.argsort(signs, kind="stable")) % _CALIBRATION_FOLDS
     margins = np.zeros(len(signs))
     for fold in np.unique(folds):
-        held_out = folds == fold
-        rest = _fit_margins(features.filter(~held_out), signs[~held_out], plan)
-        margins[held_out] = rest.margins(features.filter(held_out))
+        rest = _fit_margins(list(compress(features, folds != fold)), signs[folds != fold], plan)
+        for held_out in np.flatnonzero(folds == fold):
+            margins[held_out] = rest.margins(pa.array([features[held_out]]))[0]
     model = _fit_margins(features, signs, plan)
     return QualityModel(model.ratios, model.weights, model.bias, *fit_sigmoid(margins, signs))
 
@@ -128,7 +127,10 @@ def ngram_features(texts: pa.Array, bits: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, (keys & (1 << bits) - 1).astype(np.int32))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, plan: TrainingPlan) -> pa.Table:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, plan: TrainingPlan
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each example's features and its class as 1 or -1. The features are views, never copied."""
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     verdict = F.when(F.min("quality") == F.max("quality"), F.min("quality")).cast("int")
     agreed = usable.groupBy("doc_id").agg(verdict.alias("quality")).dropna()
@@ -144,23 +146,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, plan: TrainingPlan) ->
     texts = drawn.join(tickets, "ticket").select("ticket", "quality", "text").distinct()
     extract = partial(by_slice, partial(ngram_features, bits=plan.feature_bits))
     features = batch_udf(lambda: extract, "array<int>")("text").alias("features")
-    return texts.select("ticket", "quality", features).toArrow().sort_by("ticket")
+    sample = texts.select("ticket", "quality", features).toArrow()
+    rows = [row.values.to_numpy() for row in sample["features"]]
+    order = np.argsort(sample["ticket"].to_numpy())
+    return [rows[place] for place in order], 2.0 * sample["quality"].to_numpy()[order] - 1
 
 
-def _fit_margins(features: pa.ListArray, signs: np.ndarray, plan: TrainingPlan) -> QualityModel:
+def _fit_margins(features: list[np.ndarray], signs: np.ndarray, plan: TrainingPlan) -> QualityModel:
     ratios = _log_count_ratios(features, signs, 1 << plan.feature_bits)
-    present = np.split(features.flatten().to_numpy(), features.offsets.to_numpy()[1:-1])
-    values = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in present]
-    weights, bias = fit_hinge_loss(present, values, signs, len(ratios), plan.cost)
+    values = [ratios[row] / (np.linalg.norm(ratios[row]) or 1) for row in features]
+    weights, bias = fit_hinge_loss(features, values, signs, len(ratios), plan.cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
-def _log_count_ratios(features: pa.ListArray, signs: np.ndarray, size: int) -> np.ndarray:
+def _log_count_ratios(features: list[np.ndarray], signs: np.ndarray, size: int) -> np.ndarray:
     """How much likelier each feature is in good texts than in bad ones; zero if never seen."""
-    good, bad = (
-        np.bincount(features.filter(signs == sign).flatten().to_numpy(), minlength=size)
-        for sign in (1, -1)
-    )
+    good, bad = np.zeros((2, size), np.int32)
+    for row, sign in zip(features, signs):
+        (good if sign > 0 else bad)[row] += 1
     seen = good + bad > 0
     good, bad = good[seen] + 1, bad[seen] + 1
     ratios = np.zeros(size, np.float32)
