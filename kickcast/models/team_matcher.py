@@ -25,8 +25,7 @@ from kickcast.functions.text import grams, trimmed, words
 from kickcast.models.mllib import fit_stages
 from kickcast.models.store import ModelStore
 from kickcast.operators.ordering import first_per_group
-from kickcast.operators.similar_names import tiled_join
-from kickcast.parallelism import splittable
+from kickcast.parallelism import splittable, tiled_join
 from kickcast.scratch import materialize
 
 ODDS_TEAM = ["league_name", "odds_team_name"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.dates import running_season, season_of
-from kickcast.operators.similar_names import tiled_join
+from kickcast.parallelism import tiled_join
 from kickcast.scratch import materialize
 
 SEASON = ["league", "season"]

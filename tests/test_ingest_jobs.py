@@ -13,6 +13,7 @@ from kickcast.jobs.results import (
     replace_by_latest_scrapes,
 )
 from kickcast.jobs.uploads import load_uploads
+from kickcast.operators.payloads import pull_health
 from kickcast.operators.results import window_inventory
 from kickcast.sources.csv_files import read_uploads
 from kickcast.sources.inputs import Inputs
@@ -160,3 +161,13 @@ def test_uploads_replace_their_tables(spark, tmp_path, warehouse):
     assert rows_of(flags) == [(-2, "A, B", None)]
     rejected = warehouse.quarantine("uploads").read().select("record", "problem")
     assert rows_of(rejected) == [("3,D", "field_count"), ("x,C,", "bad_id")]
+
+
+@pytest.mark.parametrize("pulls, feeds", [(1100, 520), (0, 2), (2, 0)])
+def test_pull_health_has_one_row_for_each_pull_and_feed(spark, pulls, feeds):
+    payloads = spark.range(pulls).selectExpr(
+        "timestamp_seconds(id) AS pulled_at", "'0' AS feed_key", "500 AS status_code", "'' AS body"
+    )
+    listed = spark.range(feeds).selectExpr("string(id) AS feed_key", "'Soccer' AS feed_group")
+    totals = pull_health(payloads, listed).selectExpr("count(*)", "count_if(state = 'failed')")
+    assert totals.first() == (pulls * feeds, pulls if feeds else 0)

@@ -9,12 +9,8 @@ import pytest
 
 from kickcast.jobs.mappings import reconcile_mappings
 from kickcast.operators.claims import claim_in_turns
-from kickcast.operators.similar_names import (
-    gestalt_candidates,
-    gestalt_pairs,
-    tiled_join,
-    trigram_pairs,
-)
+from kickcast.operators.similar_names import gestalt_candidates, gestalt_pairs, trigram_pairs
+from kickcast.parallelism import tiled_join
 from kickcast.plans.names import queries
 from kickcast.sources.inputs import Inputs
 from tests.builders import quote, read_rows, write_tables
