@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import computed_once, record, total
-from kickcast.llm.documents import (
-    DOC_KEY,
-    join_results,
-    keyed,
-    precedence,
-    single_spaced,
-    stored,
-    without_places,
-    word_count,
-)
+from kickcast.llm.documents import DOC_KEY, join_results, keyed, precedence, stored, without_places
+from kickcast.llm.span_hashes import listed_by_text, read_texts, sentence_runs
+from kickcast.llm.words import batch_udf, slices
 
 # A sentence runs to a line break, or to closing punctuation before white space, and takes the white
 # space around it along. Sentences in a row therefore give back the text, unless that is all blank.
@@ -29,8 +24,9 @@ _SENTENCE = rf"\G\s*+(?=\S)(?:[^.!?\n。！？]++|[.!?]++{_CLOSERS}(?=\S))*+[.!?
 class SpanRules:
     """A span is a run of ``sentences`` sentences with ``min_words`` words or more.
 
-    Runs of fewer words recur by chance. A run of fewer sentences is a span as well once it has
-    ``long_words`` words, so that a passage of one or two long sentences does not slip through.
+    Runs of fewer words recur by chance, so they take in further sentences until they have enough.
+    A run of fewer sentences is a span as well once it has ``long_words`` words, so that a passage
+    of one or two long sentences does not slip through.
     """
 
     sentences: int = 3
@@ -43,7 +39,8 @@ def drop_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> Data
 
     Occurrences are ordered by document id and then by position, so repeats within one document
     go too, and the first one stays unless a later one overlaps it. Spans compare exactly, except
-    for white space. Words are runs without white space.
+    for white space. Words are runs without white space; in scripts that have no spaces, such as
+    Chinese, each character counts as one.
 
     Adds or replaces ``clean_text``, ``dropped_sentences`` (their zero-based numbers) and
     ``n_dropped_chars``. Texts of any length are searched whole. Null and empty ones, and those
@@ -69,30 +66,27 @@ def drop_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> Data
 def sentence_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """One row per span: the document's key, ``start``, ``sentences`` and ``span_hash``."""
 
-    def summary(sentence: Column) -> Column:
-        return record(hash=F.xxhash64(sentence), words=word_count(sentence))
+    def spans(sentences: pa.Array) -> pa.Array:
+        texts = read_texts(sentences)
+        runs = sentence_runs(texts, rules.sentences, rules.min_words, rules.long_words)
+        return listed_by_text(texts, *runs)
 
-    def spans_of(length: int) -> Column:
-        least = rules.min_words if length == rules.sentences else rules.long_words
+    found = _from_sentences(spans, "array<struct<start: int, sentences: int, span_hash: long>>")
+    return keyed(docs).select(*DOC_KEY, found.alias("spans")).select(*DOC_KEY, F.inline("spans"))
 
-        def span(_: Column, start: Column) -> Column:
-            run = [F.get("summaries", start + step) for step in range(length)]
-            # A run past the last sentence has a null word count, and so is no span.
-            words = total(sentence["words"] for sentence in run)
-            span_hash = F.xxhash64(*[sentence["hash"] for sentence in run])
-            found = record(start=start, sentences=F.lit(length), span_hash=span_hash)
-            return F.when(words >= least, found)
 
-        return F.array_compact(F.transform("summaries", span))
+def sentences_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
-    summaries = F.transform(F.transform(sentences_of(F.col("text")), single_spaced), summary)
-    summarised = keyed(docs).select(*DOC_KEY, computed_once(summaries=summaries))
-    spans = F.concat(*[spans_of(length) for length in range(1, rules.sentences + 1)])
-    return summarised.select(*DOC_KEY, F.inline(spans))
 
+def _from_sentences(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply a function to the sentences of a few megabytes of texts at a time."""
 
-def sentences_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    def apply(sentences: pa.Array) -> pa.Array:
+        texts = pc.binary_join(sentences, pa.scalar("", sentences.type.value_type))
+        return pa.concat_arrays([function(sentences[part]) for part in slices(texts)])
+
+    return batch_udf(lambda: apply, result_type)(sentences_of(F.col("text")))
 
 
 def _results(found: Column) -> dict[str, Column]:

@@ -15,7 +15,7 @@ def cleaned_by_brute_force(documents) -> dict:
         sentences = re.split(r"(?<=[.][ \n])", document[1] or "")
         covered = set()
         for start in range(len(sentences)):
-            for length, least in ((1, 20), (2, 20), (3, 8)):
+            for length, least in ((1, 20), (2, 20), *[(n, 8) for n in range(3, 9)]):
                 run = tuple(tuple(spaced_words(s)) for s in sentences[start : start + length])
                 if len(run) == length and sum(map(len, run)) >= least:
                     covered.update(range(start, start + length) if run in seen else ())
@@ -52,6 +52,21 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     assert all(found[doc]["clean_text"] == text(doc[0], "") for doc in documents[1:])
 
 
+def test_copies_of_very_short_sentences_and_of_unspaced_text_go(spark):
+    # The texts are made up for the test.
+    texts = [
+        " ".join(f"Word{n}." for n in range(60)),
+        "今天下雨。比赛推迟了！球迷回家了。明天再来吗？",
+        "あめがふる。しあいはない。また、あした。",
+        f"{prose(1, 10)} Yes. No. Maybe. Never.",
+    ]
+    by_chance = ["Oh. Ah. Well. So.", "好。是。对。"]
+    documents = list(enumerate([*texts, *by_chance] * 2))
+    found = results(drop_repeated_spans(frame(spark, documents)), documents)
+    expected = [*texts, *by_chance, *[""] * len(texts), *by_chance]
+    assert [found[document]["clean_text"] for document in documents] == expected
+
+
 def test_sentences_spell_the_text(spark):
     texts = [
         [' He said "Go."  ', "Pi is 3.14, see a.b!? ", "No stop\n\n ", "日本。", "語！ ", "..."],
