@@ -1,4 +1,7 @@
-"""Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020)."""
+"""Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
+
+A long passage need not hold a whole sentence, so sliding windows of words are compared as well.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.llm.documents import DOC_KEY, join_results, keyed, precedence, stored, without_places
-from kickcast.llm.span_hashes import listed_by_text, read_texts, sentence_runs
-from kickcast.llm.words import batch_udf, slices
+from kickcast.functions.columns import record
+from kickcast.llm.documents import (
+    DOC_KEY,
+    join_results,
+    keyed,
+    precedence,
+    stored,
+    unused_name,
+    with_results,
+)
+from kickcast.llm.span_hashes import (
+    REMAINDER,
+    SPANS,
+    Texts,
+    listed_by_text,
+    read_texts,
+    runs_at,
+    sentence_runs,
+    stretches,
+    windows_in,
+    without_runs,
+)
+from kickcast.llm.words import batch_udf, slices, struct_array
 
 # A sentence runs to a line break, or to closing punctuation before white space, and takes the white
 # space around it along. Sentences in a row therefore give back the text, unless that is all blank.
@@ -26,72 +49,123 @@ class SpanRules:
 
     Runs of fewer words recur by chance, so they take in further sentences until they have enough.
     A run of fewer sentences is a span as well once it has ``long_words`` words, so that a passage
-    of one or two long sentences does not slip through.
+    of one or two long sentences does not slip through. So is every window of ``passage_words``
+    words, wherever in a sentence it begins and ends.
     """
 
     sentences: int = 3
     min_words: int = 8
     long_words: int = 20
+    passage_words: int = 51
 
 
 def drop_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
-    """Remove every sentence that lies in a span which has occurred before.
+    """Remove every word that lies in a span which has occurred before.
 
     Occurrences are ordered by document id and then by position, so repeats within one document
     go too, and the first one stays unless a later one overlaps it. Spans compare exactly, except
     for white space. Words are runs without white space; in scripts that have no spaces, such as
-    Chinese, each character counts as one.
+    Chinese, each character counts as one. A word takes the white space after it along.
 
-    Adds or replaces ``clean_text``, ``dropped_sentences`` (their zero-based numbers) and
-    ``n_dropped_chars``. Texts of any length are searched whole. Null and empty ones, and those
-    shorter than a span, come back as they are. Repeated rows of one document do not repeat each
-    other. No rows give no rows.
+    Adds or replaces ``clean_text``, ``dropped_sentences`` (the zero-based numbers of those that go
+    entirely) and ``n_dropped_chars``. Texts of any length are searched whole. Null and empty ones,
+    and those shorter than a span, come back as they are. Repeated rows of one document do not
+    repeat each other. No rows give no rows.
     """
-    spans = stored(sentence_spans(docs, rules))
-    # Counting is much cheaper than finding first occurrences, and rules out nearly all spans.
-    repeated = stored(spans.groupBy("span_hash").count().where("count > 1").select("span_hash"))
-    repeats = stored(spans.join(repeated, "span_hash"))
-    firsts = stored(repeats.groupBy("span_hash").agg(F.min(precedence("start")).alias("first")))
-
-    later = repeats.join(firsts, "span_hash").where(precedence("start") != F.col("first"))
-    sentence = F.explode(F.sequence("start", F.col("start") + F.col("sentences") - 1))
-    covered = later.select(*DOC_KEY, sentence.alias("sentence")).groupBy(*DOC_KEY)
-    findings = covered.agg(F.sort_array(F.collect_set("sentence")).alias("places"))
+    later_spans, firsts = _later_and_first(sentence_spans(docs, rules))
+    later_windows, _ = _later_and_first(_windows_in_doubt(docs, firsts, rules))
+    findings = stored(_places_by_document(later_spans.unionByName(later_windows)))
 
+    name = unused_name(docs, "places")
+    placed = join_results(docs, findings, lambda found: {name: found["places"]})
+    cleaned = with_results(placed, _remainder(F.col(name)), _results).drop(name)
     dropped_chars = F.coalesce(F.length("text") - F.length("clean_text"), F.lit(0)).cast("long")
-    cleaned = join_results(docs, stored(findings), _results)
     return cleaned.withColumn("n_dropped_chars", dropped_chars)
 
 
 def sentence_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
-    """One row per span: the document's key, ``start``, ``sentences`` and ``span_hash``."""
+    """One row per span: the document's key, ``start``, ``words``, ``span_hash`` and ``anchor``.
+
+    Windows are too many to list singly, so neighbours with the same anchor come as one stretch.
+    Runs of sentences have no anchor.
+    """
 
-    def spans(sentences: pa.Array) -> pa.Array:
-        texts = read_texts(sentences)
+    def spans(texts: Texts, _: pa.Array) -> pa.Array:
         runs = sentence_runs(texts, rules.sentences, rules.min_words, rules.long_words)
-        return listed_by_text(texts, *runs)
+        return struct_array(
+            runs=listed_by_text(texts, runs),
+            stretches=listed_by_text(texts, *stretches(texts, rules.passage_words)),
+        )
 
-    found = _from_sentences(spans, "array<struct<start: int, sentences: int, span_hash: long>>")
-    return keyed(docs).select(*DOC_KEY, found.alias("spans")).select(*DOC_KEY, F.inline("spans"))
+    found = _from_texts(spans, f"struct<runs: {SPANS}, stretches: {SPANS}>", F.col("text"))
+    listed = keyed(docs).select(*DOC_KEY, found.alias("found"))
+    return listed.select(*DOC_KEY, F.inline(F.concat("found.runs", "found.stretches")))
 
 
 def sentences_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
-def _from_sentences(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function to the sentences of a few megabytes of texts at a time."""
+def _later_and_first(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans that have occurred before, and the first of each whose hash or anchor recurs."""
+    spans = stored(spans).withColumn("key", F.coalesce("anchor", "span_hash"))
+    # Counting is much cheaper than finding first occurrences, and rules out nearly all spans.
+    repeated = stored(spans.groupBy("key").count().where("count > 1").select("key"))
+    repeats = stored(spans.join(repeated, "key").drop("key"))
+    place = precedence("start", "words")
+    firsts = stored(repeats.groupBy("span_hash", "anchor").agg(F.min(place).alias("first")))
+    later = repeats.join(firsts.drop("anchor"), "span_hash").where(place != F.col("first"))
+    return later.select(*DOC_KEY, "start", "words"), firsts
+
+
+def _windows_in_doubt(docs: DataFrame, firsts: DataFrame, rules: SpanRules) -> DataFrame:
+    """Hash each window of the stretches that share their anchor with a different stretch.
+
+    No others can be repeats in part only. Later copies of a stretch go whole and need no windows.
+    """
+
+    def windows(texts: Texts, rows: pa.Array) -> pa.Array:
+        runs = runs_at(texts, rows.field("places"))
+        return listed_by_text(texts, windows_in(runs, rules.passage_words))
+
+    distinct = firsts.where(F.col("anchor").isNotNull()).select("anchor", "first.*")
+    shared = distinct.groupBy("anchor").count().where("count > 1")
+    in_doubt = stored(_places_by_document(distinct.join(shared, "anchor")))
+    placed = join_results(keyed(docs), in_doubt, lambda found: {"places": found["places"]})
+    spans = _from_texts(windows, SPANS, F.col("text"), places=F.col("places"))
+    listed = placed.where(F.col("places").isNotNull()).select(*DOC_KEY, spans.alias("spans"))
+    return listed.select(*DOC_KEY, F.inline("spans"))
+
+
+def _places_by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("start", "words")).alias("places"))
+
+
+def _remainder(places: Column) -> Column:
+    def cut(texts: Texts, rows: pa.Array) -> pa.Array:
+        return without_runs(texts, runs_at(texts, rows.field("places")))
+
+    # Texts that lose nothing need not be split or sent to Python.
+    text = F.when(places.isNotNull(), F.col("text"))
+    return F.when(places.isNotNull(), _from_texts(cut, REMAINDER, text, places=places))
+
+
+def _from_texts(
+    function: Callable[[Texts, pa.Array], pa.Array], result_type: str, text: Column, **more: Column
+) -> Column:
+    """Apply a function to a few megabytes of texts at a time, and to their rows of ``more``."""
 
-    def apply(sentences: pa.Array) -> pa.Array:
-        texts = pc.binary_join(sentences, pa.scalar("", sentences.type.value_type))
-        return pa.concat_arrays([function(sentences[part]) for part in slices(texts)])
+    def apply(rows: pa.Array) -> pa.Array:
+        sentences = rows.field("sentences")
+        parts = slices(pc.binary_join(sentences, pa.scalar("", sentences.type.value_type)))
+        return pa.concat_arrays([function(read_texts(sentences[at]), rows[at]) for at in parts])
 
-    return batch_udf(lambda: apply, result_type)(sentences_of(F.col("text")))
+    return batch_udf(lambda: apply, result_type)(record(sentences=sentences_of(text), **more))
 
 
-def _results(found: Column) -> dict[str, Column]:
-    remaining = F.array_join(without_places(sentences_of(F.col("text")), found["places"]), "")
+def _results(remainder: Column) -> dict[str, Column]:
+    none = F.array().cast("array<int>")
     return {
-        "clean_text": F.when(found.isNull(), F.col("text")).otherwise(remaining),
-        "dropped_sentences": F.coalesce(found["places"], F.array().cast("array<int>")),
+        "clean_text": F.coalesce(remainder["text"], F.col("text")),
+        "dropped_sentences": F.coalesce(remainder["dropped_sentences"], none),
     }

@@ -1,14 +1,27 @@
-"""Choosing and hashing the spans of a batch of texts that are cut into sentences."""
+"""Choosing, hashing and removing the spans of a batch of texts that are cut into sentences."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from kickcast.llm.words import NON_SPACE, cut_words, offsets_of, struct_array, text_bytes
+from kickcast.llm.words import (
+    NON_SPACE,
+    chained,
+    cut_words,
+    is_run_start,
+    offsets_of,
+    ranges,
+    struct_array,
+    text_bytes,
+)
+
+SPANS = "array<struct<start: int, words: int, span_hash: long, anchor: long>>"
+REMAINDER = "struct<text: string, dropped_sentences: array<int>>"
 
 # Half-open ranges of the code points of scripts that are written without spaces.
 _UNSPACED = np.ravel(
@@ -27,23 +40,32 @@ _UNSPACED = np.ravel(
     ]
 )
 
-# Where runs of words, or of sentences, start and end. They are numbered through the whole batch.
+# Where runs of words start and end. Words are numbered through the whole batch.
 Runs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Texts:
-    """A hash per word, the first word of each sentence, and the first sentence of each text."""
+    """Word ``i`` is ``data[word_bytes[i]:word_bytes[i + 1]]``, with the white space after it.
 
+    In the same way, the last two fields delimit the words of sentences and the sentences of texts.
+    """
+
+    data: bytes
     word_hashes: np.ndarray
+    word_bytes: np.ndarray
     sentence_words: np.ndarray
     text_sentences: np.ndarray
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def text_words(self) -> np.ndarray:
+        return self.sentence_words[self.text_sentences]
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
         """A 64-bit hash for each run of words."""
         words = memoryview(self.word_hashes)
-        runs = (words[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-        return np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64).view(np.int64)
+        runs = (words[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+        hashes = map(xxhash.xxh64_intdigest, runs, repeat(seed))
+        return np.fromiter(hashes, np.uint64).view(np.int64)
 
 
 def read_texts(sentences: pa.Array) -> Texts:
@@ -52,9 +74,13 @@ def read_texts(sentences: pa.Array) -> Texts:
     is_solid = np.frombuffer(data.translate(NON_SPACE), bool)
     is_edge = _is_unspaced(data)
     is_edge[1:] |= is_solid[1:] != is_solid[:-1]
+    is_edge[offsets[:-1]] = True
     words = cut_words(data, offsets, is_edge[1:], is_solid)
+    word_bytes = np.append(np.flatnonzero(is_edge & is_solid), len(data))
+    # The first word of a text takes the white space before it along as well.
+    word_bytes[words.bounds] = offsets
     counts = sentences.value_lengths().fill_null(0).to_numpy()
-    return Texts(words.hashes(), words.bounds, offsets_of(counts))
+    return Texts(data, words.hashes(), word_bytes, words.bounds, offsets_of(counts))
 
 
 def sentence_runs(texts: Texts, sentences: int, min_words: int, long_words: int) -> Runs:
@@ -82,22 +108,79 @@ def sentence_runs(texts: Texts, sentences: int, min_words: int, long_words: int)
         fits = fits[words[fits + length] - words[fits] >= long_words]
         runs.append((fits, fits + length))
     starts, ends = map(np.concatenate, zip(*runs))
-    return starts, ends
+    return words[starts], words[ends]
 
 
-def listed_by_text(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """For each text, the ``start``, ``sentences`` and ``span_hash`` of its runs of sentences."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], ends[order]
-    bounds = np.searchsorted(starts, texts.text_sentences)
+def stretches(texts: Texts, window: int) -> tuple[Runs, np.ndarray]:
+    """Join the overlapping windows of ``window`` words that share an anchor; give the anchors too.
+
+    A window's anchor is the least hash among its n-grams (winnowing; Schleimer et al., 2003), so
+    equal windows have equal anchors wherever they stand. Each window belongs to one stretch, and
+    those of a stretch all differ, since the anchor first occurs at another place in each.
+    """
+    bounds = texts.text_words()
+    _, windows = ranges(bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - window + 1))
+    grams, gram_words = texts.word_hashes, 1
+    while 4 * gram_words <= window:
+        grams, gram_words = chained(grams[:-gram_words], grams[gram_words:]), 2 * gram_words
+    least, reach = grams, gram_words
+    while reach < window:
+        step = min(reach - gram_words + 1, window - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+
+    anchors = least[windows]
+    is_first = is_run_start(anchors)
+    is_first[1:] |= (np.diff(windows) > 1) | (grams[windows] == anchors)[:-1]
+    runs = windows[is_first], windows[np.roll(is_first, -1)] + window
+    return runs, anchors[is_first].view(np.int64)
+
+
+def windows_in(runs: Runs, window: int) -> Runs:
+    """Every run of ``window`` words that lies within one of the given runs."""
+    _, starts = ranges(runs[0], runs[1] - window + 1)
+    return starts, starts + window
+
+
+def listed_by_text(texts: Texts, runs: Runs, anchors: np.ndarray | None = None) -> pa.Array:
+    """Each text's runs as ``SPANS``. Runs with anchors are hashed apart from those without."""
+    order = np.argsort(runs[0], kind="stable")
+    starts, ends = runs[0][order], runs[1][order]
+    bounds = np.searchsorted(starts, texts.text_words())
     spans = struct_array(
-        start=(starts - np.repeat(texts.text_sentences[:-1], np.diff(bounds))).astype(np.int32),
-        sentences=(ends - starts).astype(np.int32),
-        span_hash=texts.hashes(texts.sentence_words[starts], texts.sentence_words[ends]),
+        start=(starts - np.repeat(texts.text_words()[:-1], np.diff(bounds))).astype(np.int32),
+        words=(ends - starts).astype(np.int32),
+        span_hash=texts.hashes(starts, ends, seed=int(anchors is None)),
+        anchor=pa.nulls(len(order), pa.int64()) if anchors is None else anchors[order],
     )
     return pa.ListArray.from_arrays(bounds.astype(np.int32), spans)
 
 
+def runs_at(texts: Texts, places: pa.Array) -> Runs:
+    """The runs that each text lists by ``start`` and ``words``."""
+    counts = places.value_lengths().fill_null(0).to_numpy()
+    start, words = (places.flatten().field(name).to_numpy() for name in ("start", "words"))
+    starts = np.repeat(texts.text_words()[:-1], counts) + start
+    return starts, starts + words
+
+
+def without_runs(texts: Texts, runs: Runs) -> pa.Array:
+    """Each text's ``REMAINDER``: what no run covers, and the sentences that lose every word."""
+    opened, closed = (np.bincount(edges, minlength=len(texts.word_bytes)) for edges in runs)
+    is_kept = np.cumsum(opened - closed)[:-1] == 0
+    sizes = np.diff(texts.word_bytes)
+    data = np.frombuffer(texts.data, np.uint8)[np.repeat(is_kept, sizes)]
+    offsets = offsets_of(sizes * is_kept)[texts.text_words()]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+
+    dropped = np.flatnonzero(np.diff(offsets_of(is_kept)[texts.sentence_words]) == 0)
+    bounds = np.searchsorted(dropped, texts.text_sentences).astype(np.int32)
+    dropped -= np.repeat(texts.text_sentences[:-1], np.diff(bounds))
+    return struct_array(
+        text=pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers),
+        dropped_sentences=pa.ListArray.from_arrays(bounds, dropped.astype(np.int32)),
+    )
+
+
 def _is_unspaced(data: bytes) -> np.ndarray:
     """Marks the first byte of each character of a script without spaces."""
     octets = np.frombuffer(data + b"\0", np.uint8)

@@ -20,8 +20,15 @@ def cleaned_by_brute_force(documents) -> dict:
                 if len(run) == length and sum(map(len, run)) >= least:
                     covered.update(range(start, start + length) if run in seen else ())
                     seen.add(run)
-        rest = "".join(s for place, s in enumerate(sentences) if place not in covered)
-        cleaned[document] = rest if covered else document[1]
+        words = [(n, w) for n, s in enumerate(sentences) for w in re.findall(r"(?a)\s*\S+\s*", s)]
+        gone = {place for place, (sentence, _) in enumerate(words) if sentence in covered}
+        bare = spaced_words(document[1])
+        for start in range(len(bare) - 50):
+            window = " ".join(bare[start : start + 51])
+            gone.update(range(start, start + 51) if window in seen else ())
+            seen.add(window)
+        rest = "".join(word for place, (_, word) in enumerate(words) if place not in gone)
+        cleaned[document] = rest if gone else document[1]
     return cleaned
 
 
@@ -49,7 +56,13 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     found = results(drop_repeated_spans(frame(spark, documents)), documents)
     assert found[documents[0]]["dropped_sentences"] == []
     assert found[documents[3]]["dropped_sentences"] == [2, 3, 4, 5, 6, 7]
-    assert all(found[doc]["clean_text"] == text(doc[0], "") for doc in documents[1:])
+    expected = {n: text(n, "") for n, _ in documents}
+    # Here an earlier document has the same word next to the passage, so the repeat is 61 words.
+    for n in [295, 310, 418, 457, 586, 598]:
+        expected[n] = f"{prose(n, 19)} {prose(1000 + n, 20)}"
+    for n in [121, 256, 517, 535]:
+        expected[n] = f"{prose(n, 20)} {prose(1000 + n, 20).partition(' ')[2]}"
+    assert all(found[doc]["clean_text"] == expected[doc[0]] for doc in documents[1:])
 
 
 def test_copies_of_very_short_sentences_and_of_unspaced_text_go(spark):
@@ -67,6 +80,35 @@ def test_copies_of_very_short_sentences_and_of_unspaced_text_go(spark):
     assert [found[document]["clean_text"] for document in documents] == expected
 
 
+def test_passages_of_over_fifty_words_go_wherever_sentences_end(spark):
+    def passage(name: str, words: int, *stops: int) -> str:
+        return " ".join(f"{name}{n}{'.' * (n in stops)}" for n in range(words))
+
+    long = [passage("a", 51), passage("b", 51, 25), passage("c", 76, 30, 40, 49)]
+    long.append("".join(chr(0x4E00 + n) for n in range(51)))
+    passages = [*long, passage("d", 50, 25)]
+    documents = [(n, f"Before{n} {middle} after{n}.") for n, middle in enumerate(passages * 3)]
+    found = results(drop_repeated_spans(frame(spark, documents)), documents)
+    for (n, text), middle in zip(documents, passages * 3):
+        goes = n >= len(passages) and middle in long
+        assert found[n, text]["clean_text"] == (f"Before{n} after{n}." if goes else text)
+        assert found[n, text]["dropped_sentences"] == ([1, 2] if goes and "c0" in text else [])
+
+
+def test_overlapping_and_periodic_passages_equal_brute_force(spark):
+    draw = random.Random(5)
+    sources = [[f"w{n}" for n in range(2000)], prose(1, 2000).split(), ["x"] * 200, [*"abc"] * 70]
+
+    def excerpt() -> str:
+        source = draw.choice(sources)
+        return " ".join(source[draw.randrange(len(source)) :][: draw.randrange(30, 140)])
+
+    documents = [(n, " ".join(excerpt() for _ in range(3))) for n in range(150)]
+    found = results(drop_repeated_spans(frame(spark, documents)), documents)
+    cleaned = {doc: row["clean_text"] for doc, row in found.items()}
+    assert cleaned == cleaned_by_brute_force(documents)
+
+
 def test_sentences_spell_the_text(spark):
     texts = [
         [' He said "Go."  ', "Pi is 3.14, see a.b!? ", "No stop\n\n ", "日本。", "語！ ", "..."],
