@@ -1,10 +1,11 @@
 """Dropping the lines that many documents fill in from one template.
 
 Lines are parsed by a tree of fixed depth, as log lines are (He et al., 2017): the first level is
-their number of tokens, the next levels their leading tokens. Within a leaf, the positions at which
-similar lines differ become wildcards. Those are found by counting tokens per position rather than
-by comparing lines one after another, so the outcome does not depend on the order of the rows, and a
-crowded leaf is never gathered in one task.
+their number of tokens, the next levels their leading tokens, with a wildcard child for those that
+are rare under their parent. Within a leaf, the positions at which similar lines differ become
+wildcards. Those are found by counting tokens per position rather than by comparing lines one after
+another, so the outcome does not depend on the order of the rows, and a crowded leaf is never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from kickcast.llm.documents import (
     single_spaced,
     stored,
     without_places,
-    word_count,
 )
 
 WILDCARD = "<*>"
@@ -77,8 +77,10 @@ def line_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     The id is the ``xxhash64`` of the template's text, such as ``Posted by <*> on <*>``.
     """
     shaped = _numbered_lines(docs).select("*", computed_once(shape=_shape(F.col("line"))))
-    lines = stored(shaped.where("shape != ''").select(*DOC_KEY, "line_no", *_tree_path(rules)))
-    generalised = stored(_generalised(_shapes_in_shared_leaves(docs, lines), rules))
+    shaped = shaped.where("shape != ''").withColumn("shape_id", F.xxhash64("shape"))
+    split = shaped.select("*", computed_once(tokens=F.split("shape", " ")))
+    lines = stored(split.select(*DOC_KEY, "line_no", "shape_id", _strands(rules).alias("strands")))
+    generalised = stored(_generalised(_filed(_shapes_in_company(docs, lines), rules), rules))
     template_id = F.coalesce("template_id", "shape_id").alias("template_id")
     return stored(
         lines.join(generalised, "shape_id", "left").select(*DOC_KEY, "line_no", template_id)
@@ -100,19 +102,61 @@ def _shape(line: Column) -> Column:
     return single_spaced(F.when(is_masked, masked).otherwise(line))
 
 
-def _tree_path(rules: TemplateRules) -> list[Column]:
-    """The leaf that a shape is filed in, and its identity there."""
-    leading = F.substring_index("shape", " ", rules.leading_tokens)
-    leaf = F.xxhash64(word_count(F.col("shape")), leading)
-    return [leaf.alias("leaf"), F.xxhash64("shape").alias("shape_id")]
+def _frame_size(rules: TemplateRules) -> Column:
+    return F.ceil(F.size("tokens") * rules.min_similarity_percent / 100).cast("int")
 
 
-def _shapes_in_shared_leaves(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the text of each distinct shape that has company in its leaf. Few lines of prose do."""
+def _strands(rules: TemplateRules) -> Column:
+    """Deal the tokens into one strand more than a template has fields at most, and hash each.
+
+    Lines of one template then agree on a whole strand, wherever the fields stand.
+    """
+    size = F.size("tokens")
+    count = size - F.greatest(_frame_size(rules), F.lit(1)) + 1
+
+    def strand(first: Column) -> Column:
+        return F.aggregate(
+            F.sequence(first, size - 1, count),
+            F.xxhash64(size, first),
+            lambda so_far, place: F.xxhash64(so_far, F.col("tokens")[place]),
+        )
+
+    return F.transform(F.sequence(F.lit(0), count - 1), strand)
+
+
+def _filed(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """File each shape under its leading tokens, and again with the rare ones as wildcards.
+
+    A token is rare if fewer than ``min_documents`` shapes under its parent node have it.
+    """
+    split = shapes.select(
+        F.xxhash64("shape").alias("shape_id"), F.split("shape", " ").alias("tokens")
+    )
+    leading, root = F.slice("tokens", 1, rules.leading_tokens), F.xxhash64(F.size("tokens"))
+    paths = split.select("shape_id", leading.alias("leading"), root.alias("routed"))
+    paths = paths.withColumn("literal", F.col("routed"))
+    for level in range(rules.leading_tokens):
+        token = F.get("leading", level)
+        paths = stored(paths.withColumn("child", F.xxhash64("routed", token)))
+        common = paths.groupBy("child").count().where(F.col("count") >= rules.min_documents)
+        wildcard = F.when(F.col("count").isNull(), F.xxhash64("routed", F.lit(WILDCARD)))
+        paths = paths.join(common, "child", "left").select(
+            "shape_id",
+            "leading",
+            F.coalesce(wildcard, "child").alias("routed"),
+            F.xxhash64("literal", token).alias("literal"),
+        )
+    leaf = F.explode(F.array_distinct(F.array("literal", "routed"))).alias("leaf")
+    return stored(split.join(paths.select("shape_id", leaf), "shape_id"))
+
+
+def _shapes_in_company(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fetch the text of each distinct shape that shares a strand, and so may share a template."""
     line_id = F.xxhash64(*DOC_KEY, "line_no")
-    leaves = lines.groupBy("leaf").agg((F.min("shape_id") < F.max("shape_id")).alias("is_shared"))
-    in_company = lines.select("leaf", "shape_id", line_id.alias("line_id"))
-    in_company = in_company.join(stored(leaves.where("is_shared")), "leaf")
+    dealt = lines.select("shape_id", line_id.alias("line_id"), F.explode("strands").alias("strand"))
+    is_shared = (F.min("shape_id") < F.max("shape_id")).alias("is_shared")
+    shared = stored(dealt.groupBy("strand").agg(is_shared).where("is_shared").select("strand"))
+    in_company = _rows_among(dealt, shared, "strand")
     examples = in_company.groupBy("shape_id").agg(F.min("line_id").alias("line_id"))
     every_line = _numbered_lines(docs).select(line_id.alias("line_id"), "line")
     fetched = _rows_among(every_line, stored(examples.select("line_id")), "line_id")
@@ -130,25 +174,25 @@ def _rows_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFra
     return likely.select(rows.columns).join(wanted, hash_column)
 
 
-def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+def _generalised(filed: DataFrame, rules: TemplateRules) -> DataFrame:
     """Give each shape that is similar to others in its leaf the id of its template.
 
     A token's support is the number of shapes in the leaf that have it at the same position. The
     best-supported tokens, as many as the similarity asks for, are the shape's fixed frame. Any
-    token with at most half the support of the frame's weakest one is a variable field.
+    token with at most half the support of the frame's weakest one is a variable field. A shape
+    that is filed in two leaves takes the template that more shapes have.
     """
-    filed = shapes.select(*_tree_path(rules), F.split("shape", " ").alias("tokens"))
-    tokens = filed.select("shape_id", "leaf", F.posexplode("tokens").alias("position", "token"))
+    filing = ["shape_id", "leaf"]
+    tokens = filed.select(*filing, F.posexplode("tokens").alias("position", "token"))
     field = F.xxhash64("leaf", "position", "token").alias("field")
-    fields = tokens.select("shape_id", "position", field)
+    fields = tokens.select(*filing, "position", field)
     shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
 
     best_first = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
     supported = fields.join(stored(shared), "field")
-    ranked = supported.groupBy("shape_id").agg(best_first.alias("ranked"))
-    frame_size = F.ceil(F.size("tokens") * rules.min_similarity_percent / 100).cast("int")
-    weakest = F.get("ranked", F.greatest(frame_size - 1, F.lit(0)))["support"]
-    framed = filed.join(ranked, "shape_id").select("*", computed_once(weakest=weakest)).dropna()
+    ranked = supported.groupBy(filing).agg(best_first.alias("ranked"))
+    weakest = F.get("ranked", F.greatest(_frame_size(rules) - 1, F.lit(0)))["support"]
+    framed = filed.join(ranked, filing).select("*", computed_once(weakest=weakest)).dropna()
 
     fixed = F.filter("ranked", lambda token: 2 * token["support"] > F.col("weakest"))["position"]
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), fixed)
@@ -157,7 +201,10 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
         F.transform(variable, lambda place: record(place=place, token=F.lit(WILDCARD))),
     )
     template_id = F.xxhash64(F.array_join(F.sort_array(template)["token"], " "))
-    return framed.select("shape_id", template_id.alias("template_id"))
+    offers = stored(framed.select("shape_id", template_id.alias("template_id")).distinct())
+    counted = offers.join(offers.groupBy("template_id").count(), "template_id")
+    commonest = F.max_by("template_id", F.struct("count", "template_id"))
+    return counted.groupBy("shape_id").agg(commonest.alias("template_id"))
 
 
 def _results(found: Column) -> dict[str, Column]:
