@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kickcast.llm.decontamination import drop_contaminated
 from kickcast.llm.documents import rows_kept_by, stored
-from kickcast.llm.line_templates import drop_template_lines
+from kickcast.llm.line_templates import TemplateRules, drop_template_lines
 from kickcast.llm.pieces import encode_pieces
 from kickcast.llm.quality_classifier import fit_quality_model, score_quality
 from kickcast.llm.simhash import drop_near_duplicates
@@ -33,12 +33,14 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove lines of recurring templates, and the documents that consisted of nothing else.
 
     ``n_chars`` follows the new text. Texts that were null or blank to begin with stay as they are,
-    and repeated rows are treated alike.
+    and repeated rows are treated alike. Long lines of only a few documents stay: without them a
+    near copy would shrink to its edited lines, and the next stage would not recognise it.
     """
 
     def cleaned(rows: DataFrame) -> DataFrame:
         has_content = (F.col("n_dropped_lines") == 0) | F.col("clean_text").rlike(r"\S")
-        return drop_template_lines(rows).where(has_content).withColumn("text", F.col("clean_text"))
+        without_lines = drop_template_lines(rows, TemplateRules(long_words=None))
+        return without_lines.where(has_content).withColumn("text", F.col("clean_text"))
 
     return rows_kept_by(docs, cleaned).withColumn("n_chars", F.length("text").cast("long"))
 

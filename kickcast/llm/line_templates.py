@@ -25,6 +25,7 @@ from kickcast.llm.documents import (
     stored,
     without_places,
 )
+from kickcast.llm.span_hashes import UNSPACED_CHARACTER
 
 WILDCARD = "<*>"
 
@@ -39,17 +40,22 @@ class TemplateRules:
     """The tree's depth, how much of a line its template must keep, and what counts as recurring.
 
     Prose shares its first two words far more often than log lines do, hence three leading tokens.
+    A line of ``long_words`` words does not recur by chance; ``None`` gives it no rule of its own.
     """
 
     leading_tokens: int = 3
     min_similarity_percent: int = 70
     min_documents: int = 5
     keep_first: bool = True
+    long_words: int | None = 8
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Remove the lines whose template occurs in ``min_documents`` documents or more.
 
+    A long line goes as soon as two documents have it verbatim, except for white space. In scripts
+    that have no spaces, each character counts as a word.
+
     With ``keep_first``, the document with the lowest id keeps such lines, so that a text which was
     copied many times is not erased from the corpus. Adds or replaces ``clean_text`` and
     ``n_dropped_lines``. Lines of any length take part, but those without a token always stay, so
@@ -57,34 +63,54 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     in repeated rows of it, stays too. No rows give no rows.
     """
     lines = line_templates(docs, rules)
-    recurring = stored(
-        lines.select("template_id", *DOC_KEY)
-        .distinct()
-        .groupBy("template_id")
-        .agg(F.count("*").alias("documents"), F.min(precedence()).alias("first"))
-        .where(F.col("documents") >= rules.min_documents)
-    )
-    dropped = lines.join(recurring, "template_id")
-    if rules.keep_first:
-        dropped = dropped.where(precedence() != F.col("first"))
+    dropped = _recurring(lines, "template_id", rules.min_documents, rules.keep_first)
+    if rules.long_words is not None:
+        long_lines = lines.where(F.col("verbatim_id").isNotNull())
+        dropped = dropped.unionByName(_recurring(long_lines, "verbatim_id", 2, rules.keep_first))
     findings = dropped.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("places"))
     return join_results(docs, stored(findings), _results)
 
 
 def line_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """One row per line with a token: the document's key, ``line_no`` and ``template_id``.
+    """One row per line with a token: its document's key, ``line_no``, and two ids.
 
-    The id is the ``xxhash64`` of the template's text, such as ``Posted by <*> on <*>``.
+    ``template_id`` is the ``xxhash64`` of the template's text, such as ``Posted by <*> on <*>``.
+    ``verbatim_id`` is that of the line itself, and null unless the line is long.
     """
     shaped = _numbered_lines(docs).select("*", computed_once(shape=_shape(F.col("line"))))
     shaped = shaped.where("shape != ''").withColumn("shape_id", F.xxhash64("shape"))
     split = shaped.select("*", computed_once(tokens=F.split("shape", " ")))
-    lines = stored(split.select(*DOC_KEY, "line_no", "shape_id", _strands(rules).alias("strands")))
+    hashed = split.withColumns({"strands": _strands(rules), "verbatim_id": _verbatim_id(rules)})
+    lines = stored(hashed.select(*DOC_KEY, "line_no", "shape_id", "strands", "verbatim_id"))
     generalised = stored(_generalised(_filed(_shapes_in_company(docs, lines), rules), rules))
     template_id = F.coalesce("template_id", "shape_id").alias("template_id")
-    return stored(
-        lines.join(generalised, "shape_id", "left").select(*DOC_KEY, "line_no", template_id)
+    templated = lines.join(generalised, "shape_id", "left")
+    return stored(templated.select(*DOC_KEY, "line_no", template_id, "verbatim_id"))
+
+
+def _recurring(lines: DataFrame, identity: str, min_documents: int, keep_first: bool) -> DataFrame:
+    recurring = stored(
+        lines.select(identity, *DOC_KEY)
+        .distinct()
+        .groupBy(identity)
+        .agg(F.count("*").alias("documents"), F.min(precedence()).alias("first"))
+        .where(F.col("documents") >= min_documents)
     )
+    dropped = lines.join(recurring, identity)
+    if keep_first:
+        dropped = dropped.where(precedence() != F.col("first"))
+    return dropped.select(*DOC_KEY, "line_no")
+
+
+def _verbatim_id(rules: TemplateRules) -> Column:
+    if rules.long_words is None:
+        return F.lit(None).cast("long")
+    line, shape, spaced = F.col("line"), F.col("shape"), F.size("tokens")
+    unspaced = F.regexp_count(line, F.lit(rf"(?<=\S){UNSPACED_CHARACTER}"))
+    # Both shortcuts spare most lines a further pass of a regular expression.
+    is_long = (spaced >= rules.long_words) | (spaced + unspaced >= rules.long_words)
+    unmasked = F.when(shape.contains(WILDCARD), single_spaced(line)).otherwise(shape)
+    return F.when(is_long, F.xxhash64(unmasked))
 
 
 def _lines() -> Column:

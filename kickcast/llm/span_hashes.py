@@ -39,6 +39,9 @@ _UNSPACED = np.ravel(
         (0x20000, 0x40000),  # Rare Han
     ]
 )
+UNSPACED_CHARACTER = "[{}]".format(
+    "".join(rf"\x{{{start:x}}}-\x{{{end - 1:x}}}" for start, end in _UNSPACED.reshape(-1, 2))
+)
 
 # Where runs of words start and end. Words are numbered through the whole batch.
 Runs = tuple[np.ndarray, np.ndarray]

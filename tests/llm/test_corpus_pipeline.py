@@ -45,6 +45,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert all(row["round_trip"] and row["n_chars"] == len(row["text"]) for row in rows)
 
 
+def test_near_copies_reach_near_dedup_intact(spark, data_dir):
+    documents = [(1, good(1, 3000)), (2, good(1, 3010))]
+    cleaned = corpus_pipeline.remove_template_lines(spark, frame(spark, documents), data_dir)
+    assert sorted((row["doc_id"], row["text"]) for row in cleaned.collect()) == documents
+
+
 @pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "empty"])
 def test_stages_keep_their_columns(spark, data_dir, documents):
     stale = ["score", "clean_text", "fingerprint", "contaminated"]
