@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -127,6 +128,54 @@ def batch_udf(
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def slice_udf(
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+) -> Callable[[Column | str], Column]:
+    """Like ``batch_udf``, but each slice's result leaves the worker as soon as it is made.
+
+    Workers outlive their tasks, so what a task has used is given back to the system at its end.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = None
+        for batch in batches:
+            function = function or prepare()
+            yield from (function(batch[part]) for part in slices(batch))
+        function = batch = None
+        release_memory()
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
+def release_memory() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+class WordMemo:
+    """Remembers what a costly function gave for words, and forgets all beyond ``max_bytes``."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+        self._function, self._max_bytes = function, max_bytes
+        self._words: list[pa.Array] = []
+        self._results: list[pa.Array] = []
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The function's results for distinct words, of which it only gets to see the new ones."""
+        if sum(part.nbytes for part in self._words + self._results) > self._max_bytes:
+            self._words, self._results = [], []
+        wanted_at = pc.index_in(pa.chunked_array(self._words, words.type), value_set=words)
+        wanted_at = wanted_at.fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(wanted_at) + np.arange(len(new))
+        self._words.append(words.take(new))
+        self._results.append(self._function(self._words[-1]))
+        return pa.concat_arrays(self._results).take(places)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
