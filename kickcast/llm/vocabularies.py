@@ -8,6 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # The files that the named queries use.
+BYTE_BPE = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
