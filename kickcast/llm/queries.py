@@ -1,20 +1,35 @@
-"""Named queries: each applies one operator, with its default settings, to a whole table."""
+"""Named queries: each applies one operator, with its default settings, to a whole table.
+
+Most read that table from a folder. Those on conversations and edits take it as a DataFrame.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickcast.functions.columns import computed_once
 from kickcast.llm.backoff import backoff_scores
+from kickcast.llm.chat_template import parsed_turns
+from kickcast.llm.conversation_repair import repair_conversations
 from kickcast.llm.decontamination import find_contamination
+from kickcast.llm.documents import stored
 from kickcast.llm.line_templates import drop_template_lines
+from kickcast.llm.personal_data import find_personal_data
 from kickcast.llm.pieces import encode_pieces
 from kickcast.llm.quality_classifier import fit_quality_model, score_quality
 from kickcast.llm.quality_rules import LINE_FAULTS, apply_quality_rules
+from kickcast.llm.reply_trees import format_conversations, text_under_loss
 from kickcast.llm.sentence_spans import drop_repeated_spans
 from kickcast.llm.simhash import near_duplicate_groups
 from kickcast.llm.tables import is_held_out, read_table, training_labels
-from kickcast.llm.vocabularies import PIECE_MODEL, vocabulary_path
+from kickcast.llm.token_alignment import TokenizerPair, align_tokens
+from kickcast.llm.token_counts import apply_edits, count_tokens
+from kickcast.llm.transcripts import transcript_digests
+from kickcast.llm.vocabularies import BYTE_BPE, BYTE_RANKS, PIECE_MODEL, vocabulary_path
+
+# The kinds of personal data that are known by their form alone, and are counted one by one.
+BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +113,83 @@ def piece_encodings(
         F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trip"),
         "piece_ids",
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, written as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(written(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the two tokenizers' tokens line up in each document, and how usual its links are."""
+    paths = (vocabulary_path(name, tokenizer_dir) for name in (BYTE_BPE, PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return align_tokens(read_table(spark, data_dir, "documents"), TokenizerPair(*paths)).select(
+        "doc_id",
+        *["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"],
+        digest.alias("groups_sha256"),
+    )
+
+
+def formatted_and_read_back(turns: DataFrame) -> DataFrame:
+    """Each conversation as one string, with digests of what can be read back from that string."""
+
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    formatted = F.col("formatted")
+    read_back = (
+        format_conversations(turns)
+        .withColumn("loss", text_under_loss(formatted, F.col("loss_spans")))
+        .select("*", computed_once(turns=parsed_turns(formatted)))
+    )
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", spelled), ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "formatted",
+        "loss_spans",
+    )
+
+
+def counts_before_and_after(
+    docs: DataFrame, edits: Column, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count every document's tokens, apply its edits, and bring the counts up to date."""
+    ranks_path = vocabulary_path(BYTE_RANKS, tokenizer_dir)
+    # As in real use, the counted table is written, and edited after it has been read back.
+    counted = stored(count_tokens(docs, ranks_path)).withColumn("n_before", F.col("n_tokens"))
+    return apply_edits(counted, edits, ranks_path).select(
+        "doc_id",
+        F.col("n_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.length("text").cast("long").alias("n_chars_edited"),
+        "n_encoded_chars",
+    )
+
+
+def repair_reports(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults and cheapest repair, with a digest of the repaired turns."""
+    reports, repaired = repair_conversations(turns)
+    digests = transcript_digests(repaired).withColumnRenamed("conv_id", "of")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    joined = reports.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    return joined.select(*reports.columns, digest)
