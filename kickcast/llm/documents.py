@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record
-from kickcast.scratch import materialize_measured
+from kickcast.scratch import materialize_measured, scratch_folder, scratch_scope
 
 DOC_KEY = ["doc_id", "text_hash"]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, how many stages are being written, and what that setting was before the first.
+_writing: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+_setting_lock = Lock()
 
 Results = Callable[[Column], Mapping[str, Column]]
 
@@ -65,21 +73,27 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def stored_and_counted(rows: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:
-    """Write a stage to the shared folder, and free the shuffle files that led up to it.
-
-    Shuffles here are as large as the corpus, and Spark would otherwise keep them until their plan
-    happens to be garbage-collected. The count is of the rows in which ``counted`` is not null.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        result, measured = materialize_measured(rows, count=F.count(counted))
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+    """Store a stage, and count the rows in which ``counted`` is not null."""
+    result, measured = stored_and_measured(rows, count=F.count(counted))
     return result, measured["count"]
 
 
+def stored_and_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a stage to the shared folder, and free the shuffle files that led up to it."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize_measured(rows, **measures)
+
+
+def stored_alone(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the outcome of ``steps``, and remove the stages that they have stored on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = steps()
+        with _releasing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def single_spaced(text: Column) -> Column:
     """The text with one space between words and none around them."""
     return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
@@ -106,3 +120,23 @@ def unused_name(docs: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffles here are as large as the corpus, and Spark would keep them until a collection.
+
+    The setting holds for the whole session, so of several threads only the last one restores it.
+    """
+    with _setting_lock:
+        _setting_before.setdefault(spark, spark.conf.get(_RELEASE_SHUFFLES))
+        _writing[spark] += 1
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            _writing[spark] -= 1
+            if not _writing[spark]:
+                del _writing[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _setting_before.pop(spark))

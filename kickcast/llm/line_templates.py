@@ -1,17 +1,22 @@
 """Dropping the lines that many documents fill in from one template.
 
-Lines are parsed by a tree of fixed depth, as log lines are (He et al., 2017): the first level is
-their number of tokens, the next levels their leading tokens, with a wildcard child for those that
-are rare under their parent. Within a leaf, the positions at which similar lines differ become
-wildcards. Those are found by counting tokens per position rather than by comparing lines one after
-another, so the outcome does not depend on the order of the rows, and a crowded leaf is never
-gathered in one task.
+Lines are parsed by a tree of fixed depth, as log lines are (He et al., 2017). A line's *shape* is
+the line with its plainly variable tokens masked. The first level of the tree is a shape's number of
+tokens, and the next levels are its leading tokens, with a wildcard child for those that are rare
+under their parent. Within a leaf, the positions at which similar shapes differ become fields.
+
+Each level is one aggregate over the distinct shapes, and fields are found by counting tokens per
+position. So the outcome does not depend on the order of the rows, and no crowded node is ever
+gathered in one task. Only shapes that have company in their leaf need their text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,38 +28,43 @@ from kickcast.llm.documents import (
     precedence,
     single_spaced,
     stored,
+    stored_alone,
+    stored_and_measured,
     without_places,
+    word_count,
 )
 from kickcast.llm.span_hashes import UNSPACED_CHARACTER
+from kickcast.llm.words import is_run_start, offsets_of, ranges
+from kickcast.parallelism import shuffle_partitions
 
 WILDCARD = "<*>"
 
 # Numbers, dates, addresses and links are variable wherever they stand.
-_VARIABLE_MARK = r"[0-9@/]"
-_VARIABLE_TOKEN = rf"(?<!\S)\S*?{_VARIABLE_MARK}\S*"
-_BITMAP_WORDS = 1 << 20
+_VARIABLE_TOKEN = r"(?<!\S)\S*?[0-9@/]\S*"
+# Lines without these have nothing to mask or to space out; no script before Thai lacks spaces.
+_NOT_PLAIN = r"[0-9@/\t\x0b\f\r\x{e00}-\x{10ffff}]"
+_LINE = [*DOC_KEY, "line_no"]
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """The tree's depth, how much of a line its template must keep, and what counts as recurring.
 
-    Prose shares its first two words far more often than log lines do, hence three leading tokens.
-    A line of ``long_words`` words does not recur by chance; ``None`` gives it no rule of its own.
+    A template recurs if ``min_documents`` documents have it. One of ``long_words`` tokens and no
+    field does not do so by chance, and needs only two; ``None`` gives it no threshold of its own.
+    A leaf with more than ``task_tokens`` is counted across the cluster, with the same result.
     """
 
-    leading_tokens: int = 3
-    min_similarity_percent: int = 70
+    leading_tokens: int = 4
+    min_similarity_percent: int = 66
     min_documents: int = 5
     keep_first: bool = True
     long_words: int | None = 8
+    task_tokens: int = 1 << 19
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Remove the lines whose template occurs in ``min_documents`` documents or more.
-
-    A long line goes as soon as two documents have it verbatim, except for white space. In scripts
-    that have no spaces, each character counts as a word.
+    """Remove the lines that have a recurring template; see ``line_templates``.
 
     With ``keep_first``, the document with the lowest id keeps such lines, so that a text which was
     copied many times is not erased from the corpus. Adds or replaces ``clean_text`` and
@@ -62,175 +72,175 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     null and empty texts come back as they are. A template that recurs only within one document, or
     in repeated rows of it, stays too. No rows give no rows.
     """
-    lines = line_templates(docs, rules)
-    dropped = _recurring(lines, "template_id", rules.min_documents, rules.keep_first)
-    if rules.long_words is not None:
-        long_lines = lines.where(F.col("verbatim_id").isNotNull())
-        dropped = dropped.unionByName(_recurring(long_lines, "verbatim_id", 2, rules.keep_first))
-    findings = dropped.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("places"))
-    return join_results(docs, stored(findings), _results)
+
+    def findings() -> DataFrame:
+        uses = stored_alone(docs.sparkSession, lambda: _uses(line_templates(docs, rules), rules))
+        template = ["template_id", "needed"]
+        users = uses.select(*template, *DOC_KEY).distinct().groupBy(template)
+        counted = users.agg(F.count("*").alias("documents"), F.min(precedence()).alias("first"))
+        dropped = uses.join(stored(counted.where("documents >= needed")), template)
+        if rules.keep_first:
+            dropped = dropped.where(precedence() != F.col("first"))
+        return dropped.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("places"))
+
+    return join_results(docs, stored_alone(docs.sparkSession, findings), _results)
 
 
 def line_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """One row per line with a token: its document's key, ``line_no``, and two ids.
+    """One row per line with a token: its document's key, ``line_no``, and the ids of its templates.
 
-    ``template_id`` is the ``xxhash64`` of the template's text, such as ``Posted by <*> on <*>``.
-    ``verbatim_id`` is that of the line itself, and null unless the line is long.
+    ``template_id`` is the ``xxhash64`` of the most general one, such as ``Posted by <*> on <*>``.
+    ``verbatim_id`` is that of the one without fields, and null unless the line is long. Tokens lie
+    between white space; in scripts that have none, each character is a token.
     """
-    shaped = _numbered_lines(docs).select("*", computed_once(shape=_shape(F.col("line"))))
-    shaped = shaped.where("shape != ''").withColumn("shape_id", F.xxhash64("shape"))
-    split = shaped.select("*", computed_once(tokens=F.split("shape", " ")))
-    hashed = split.withColumns({"strands": _strands(rules), "verbatim_id": _verbatim_id(rules)})
-    lines = stored(hashed.select(*DOC_KEY, "line_no", "shape_id", "strands", "verbatim_id"))
-    generalised = stored(_generalised(_filed(_shapes_in_company(docs, lines), rules), rules))
+    shaped = _with_shape(keyed(docs).select(*DOC_KEY, F.posexplode(_lines()).alias("line_no", "line")))
+    leading = F.split(F.substring_index("shape", " ", rules.leading_tokens), " ")
+    parsed = shaped.select("*", computed_once(size=word_count(F.col("shape")), leading=leading))
+    is_long = F.col("size") >= F.lit(rules.long_words).cast("int")
+    lines = stored(
+        parsed.where(F.col("shape") != "").select(
+            *_LINE,
+            F.xxhash64("shape").alias("shape_id"),
+            F.when(is_long, F.xxhash64("verbatim")).alias("verbatim_id"),
+            "size",
+            *[F.xxhash64(F.get("leading", n)).alias(name) for n, name in enumerate(_levels(rules))],
+        )
+    )
+    generalised = stored_alone(docs.sparkSession, lambda: _generalised(docs, lines, rules))
     template_id = F.coalesce("template_id", "shape_id").alias("template_id")
-    templated = lines.join(generalised, "shape_id", "left")
-    return stored(templated.select(*DOC_KEY, "line_no", template_id, "verbatim_id"))
+    return lines.join(generalised, "shape_id", "left").select(*_LINE, template_id, "verbatim_id")
 
 
-def _recurring(lines: DataFrame, identity: str, min_documents: int, keep_first: bool) -> DataFrame:
-    recurring = stored(
-        lines.select(identity, *DOC_KEY)
-        .distinct()
-        .groupBy(identity)
-        .agg(F.count("*").alias("documents"), F.min(precedence()).alias("first"))
-        .where(F.col("documents") >= min_documents)
+def _uses(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A row for each template of each line, with the documents ``needed`` for it to recur."""
+    general, verbatim = F.col("template_id"), F.col("verbatim_id")
+    templates = F.array(
+        record(template_id=F.nullif(general, verbatim), needed=F.lit(rules.min_documents)),
+        record(template_id=verbatim, needed=F.lit(min(rules.min_documents, 2))),
     )
-    dropped = lines.join(recurring, identity)
-    if keep_first:
-        dropped = dropped.where(precedence() != F.col("first"))
-    return dropped.select(*DOC_KEY, "line_no")
-
-
-def _verbatim_id(rules: TemplateRules) -> Column:
-    if rules.long_words is None:
-        return F.lit(None).cast("long")
-    line, shape, spaced = F.col("line"), F.col("shape"), F.size("tokens")
-    unspaced = F.regexp_count(line, F.lit(rf"(?<=\S){UNSPACED_CHARACTER}"))
-    # Both shortcuts spare most lines a further pass of a regular expression.
-    is_long = (spaced >= rules.long_words) | (spaced + unspaced >= rules.long_words)
-    unmasked = F.when(shape.contains(WILDCARD), single_spaced(line)).otherwise(shape)
-    return F.when(is_long, F.xxhash64(unmasked))
+    return lines.select(*_LINE, F.inline(templates)).dropna(subset="template_id")
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _numbered_lines(docs: DataFrame) -> DataFrame:
-    return keyed(docs).select(*DOC_KEY, F.posexplode(_lines()).alias("line_no", "line"))
+def _levels(rules: TemplateRules) -> list[str]:
+    return [f"token_{level}" for level in range(rules.leading_tokens)]
 
 
-def _shape(line: Column) -> Column:
-    """A line with its plainly variable tokens masked, unless no letter would be left of it."""
-    masked = F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
-    is_masked = line.rlike(_VARIABLE_MARK) & masked.rlike(r"\p{L}")
-    return single_spaced(F.when(is_masked, masked).otherwise(line))
+def _with_shape(lines: DataFrame) -> DataFrame:
+    """Add the single-spaced line as ``verbatim``, and its ``shape``, which must keep a letter."""
+    line, verbatim, is_plain = F.col("line"), F.col("verbatim"), F.col("is_plain")
+    spaced = single_spaced(F.regexp_replace(line, UNSPACED_CHARACTER, " $0 "))
+    masked = F.regexp_replace(verbatim, _VARIABLE_TOKEN, WILDCARD)
+    shape = F.when(~is_plain & masked.rlike(r"\p{L}"), masked).otherwise(verbatim)
+    return (
+        lines.select("*", computed_once(is_plain=~line.rlike(_NOT_PLAIN) & ~line.contains("  ")))
+        .select("*", computed_once(verbatim=F.when(is_plain, F.trim(line)).otherwise(spaced)))
+        .select("*", computed_once(shape=shape))
+    )
 
 
-def _frame_size(rules: TemplateRules) -> Column:
-    return F.ceil(F.size("tokens") * rules.min_similarity_percent / 100).cast("int")
+def _common(paths: DataFrame, node: Column, rules: TemplateRules) -> DataFrame:
+    """The nodes under which shapes can add up to a recurring template, with their ``tokens``."""
+    is_common = (F.count("*") > 1) & (F.sum("documents") >= rules.min_documents)
+    nodes = paths.groupBy(node).agg(is_common.alias("is_common"), F.sum("size").alias("tokens"))
+    return nodes.where("is_common").drop("is_common")
 
 
-def _strands(rules: TemplateRules) -> Column:
-    """Deal the tokens into one strand more than a template has fields at most, and hash each.
+def _filed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Walk the distinct shapes down the tree; return one line of each that reaches a common leaf.
 
-    Lines of one template then agree on a whole strand, wherever the fields stand.
+    A template keeps most of its tokens, so a path with wildcards at over half its levels ends.
     """
-    size = F.size("tokens")
-    count = size - F.greatest(_frame_size(rules), F.lit(1)) + 1
-
-    def strand(first: Column) -> Column:
-        return F.aggregate(
-            F.sequence(first, size - 1, count),
-            F.xxhash64(size, first),
-            lambda so_far, place: F.xxhash64(so_far, F.col("tokens")[place]),
+    alike = [F.first(name).alias(name) for name in ["line_no", "size", *_levels(rules)]]
+    example = [F.first(name).alias(name) for name in DOC_KEY]
+    by_document = lines.groupBy("shape_id", *DOC_KEY).agg(*alike)
+    shapes = by_document.groupBy("shape_id").agg(F.count("*").alias("documents"), *example, *alike)
+    paths = shapes.drop("shape_id").withColumns({"node": F.xxhash64("size"), "wildcards": F.lit(0)})
+    for token in _levels(rules):
+        paths = stored(paths.withColumn("child", F.xxhash64("node", token)).drop(token))
+        # With both sides stored, Spark can split the join for a child that holds most shapes.
+        children = stored(_common(paths, F.col("child"), rules))
+        is_rare = F.col("tokens").isNull()
+        node = F.when(is_rare, F.xxhash64("node")).otherwise(F.col("child"))
+        paths = (
+            paths.join(children, "child", "left")
+            .withColumns({"node": node, "wildcards": F.col("wildcards") + is_rare.cast("int")})
+            .where(2 * F.col("wildcards") <= rules.leading_tokens)
+            .drop("child", "tokens")
         )
+    paths = stored(paths.withColumnRenamed("node", "leaf"))
+    leaves = stored(_common(paths, F.col("leaf"), rules))
+    return paths.join(leaves, "leaf").select(*_LINE, "leaf", "tokens")
 
-    return F.transform(F.sequence(F.lit(0), count - 1), strand)
 
-
-def _filed(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """File each shape under its leading tokens, and again with the rare ones as wildcards.
-
-    A token is rare if fewer than ``min_documents`` shapes under its parent node have it.
-    """
-    split = shapes.select(
-        F.xxhash64("shape").alias("shape_id"), F.split("shape", " ").alias("tokens")
-    )
-    leading, root = F.slice("tokens", 1, rules.leading_tokens), F.xxhash64(F.size("tokens"))
-    paths = split.select("shape_id", leading.alias("leading"), root.alias("routed"))
-    paths = paths.withColumn("literal", F.col("routed"))
-    for level in range(rules.leading_tokens):
-        token = F.get("leading", level)
-        paths = stored(paths.withColumn("child", F.xxhash64("routed", token)))
-        common = paths.groupBy("child").count().where(F.col("count") >= rules.min_documents)
-        wildcard = F.when(F.col("count").isNull(), F.xxhash64("routed", F.lit(WILDCARD)))
-        paths = paths.join(common, "child", "left").select(
-            "shape_id",
-            "leading",
-            F.coalesce(wildcard, "child").alias("routed"),
-            F.xxhash64("literal", token).alias("literal"),
-        )
-    leaf = F.explode(F.array_distinct(F.array("literal", "routed"))).alias("leaf")
-    return stored(split.join(paths.select("shape_id", leaf), "shape_id"))
-
-
-def _shapes_in_company(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the text of each distinct shape that shares a strand, and so may share a template."""
-    line_id = F.xxhash64(*DOC_KEY, "line_no")
-    dealt = lines.select("shape_id", line_id.alias("line_id"), F.explode("strands").alias("strand"))
-    is_shared = (F.min("shape_id") < F.max("shape_id")).alias("is_shared")
-    shared = stored(dealt.groupBy("strand").agg(is_shared).where("is_shared").select("strand"))
-    in_company = _rows_among(dealt, shared, "strand")
-    examples = in_company.groupBy("shape_id").agg(F.min("line_id").alias("line_id"))
-    every_line = _numbered_lines(docs).select(line_id.alias("line_id"), "line")
-    fetched = _rows_among(every_line, stored(examples.select("line_id")), "line_id")
-    return stored(fetched.select(_shape(F.col("line")).alias("shape")).distinct())
-
-
-def _rows_among(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
-    """Join rows to wanted hashes; a bitmap of fixed size keeps most others out of the shuffle."""
-    word = F.pmod(F.shiftright(hash_column, 6), F.lit(_BITMAP_WORDS)).alias("word")
-    place = F.pmod(hash_column, F.lit(64)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    likely = rows.select("*", word).join(bitmap, "word").where(F.bit_get("bits", place) == 1)
-    # An inner join, because the optimizer would move a semi-join ahead of the bitmap.
-    return likely.select(rows.columns).join(wanted, hash_column)
-
-
-def _generalised(filed: DataFrame, rules: TemplateRules) -> DataFrame:
+def _generalised(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """Give each shape that is similar to others in its leaf the id of its template.
 
     A token's support is the number of shapes in the leaf that have it at the same position. The
     best-supported tokens, as many as the similarity asks for, are the shape's fixed frame. Any
-    token with at most half the support of the frame's weakest one is a variable field. A shape
-    that is filed in two leaves takes the template that more shapes have.
+    token with at most half the support of the frame's weakest one is a variable field.
     """
-    filing = ["shape_id", "leaf"]
-    tokens = filed.select(*filing, F.posexplode("tokens").alias("position", "token"))
-    field = F.xxhash64("leaf", "position", "token").alias("field")
-    fields = tokens.select(*filing, "position", field)
-    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
-
-    best_first = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
-    supported = fields.join(stored(shared), "field")
-    ranked = supported.groupBy(filing).agg(best_first.alias("ranked"))
-    weakest = F.get("ranked", F.greatest(_frame_size(rules) - 1, F.lit(0)))["support"]
-    framed = filed.join(ranked, filing).select("*", computed_once(weakest=weakest)).dropna()
-
-    fixed = F.filter("ranked", lambda token: 2 * token["support"] > F.col("weakest"))["position"]
-    variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), fixed)
-    template = F.concat(
-        F.transform(fixed, lambda place: record(place=place, token=F.col("tokens")[place])),
-        F.transform(variable, lambda place: record(place=place, token=F.lit(WILDCARD))),
+    filed = _with_texts(docs, stored_alone(docs.sparkSession, lambda: _filed(lines, rules)))
+    filed, sizes = stored_and_measured(
+        filed, all=F.sum(word_count(F.col("shape"))), largest=F.max("tokens")
+    )
+    is_crowded = F.col("tokens") > rules.task_tokens
+    supported = _supports_in_tasks(filed.where(~is_crowded), sizes["all"] or 0, rules)
+    if (sizes["largest"] or 0) > rules.task_tokens:
+        supported = supported.union(_supports_across_cluster(filed.where(is_crowded)))
+
+    def token_or_field(token: Column, support: Column) -> Column:
+        return F.when(2 * support > F.col("weakest"), token).otherwise(WILDCARD)
+
+    frame_size = F.ceil(F.size("supports") * rules.min_similarity_percent / 100).cast("int")
+    weakest = F.get(F.sort_array("supports", asc=False), F.greatest(frame_size - 1, F.lit(0)))
+    template = F.array_join(F.zip_with(F.split("shape", " "), "supports", token_or_field), " ")
+    return supported.select("*", computed_once(weakest=weakest)).select(
+        F.xxhash64("shape").alias("shape_id"), F.xxhash64(template).alias("template_id")
     )
-    template_id = F.xxhash64(F.array_join(F.sort_array(template)["token"], " "))
-    offers = stored(framed.select("shape_id", template_id.alias("template_id")).distinct())
-    counted = offers.join(offers.groupBy("template_id").count(), "template_id")
-    commonest = F.max_by("template_id", F.struct("count", "template_id"))
-    return counted.groupBy("shape_id").agg(commonest.alias("template_id"))
+
+
+def _with_texts(docs: DataFrame, filed: DataFrame) -> DataFrame:
+    """Fetch the ``shape`` of each filed line from its document."""
+    wanted = F.collect_list(F.struct("line_no", "leaf", "tokens")).alias("wanted")
+    findings = filed.groupBy(*DOC_KEY).agg(wanted)
+    found = join_results(keyed(docs), findings, lambda found: {"wanted": found["wanted"]})
+    split = found.dropna(subset="wanted").select("wanted", computed_once(lines=_lines()))
+    fetched = F.transform("wanted", lambda one: one.withField("line", F.col("lines")[one["line_no"]]))
+    return _with_shape(split.select(F.inline(fetched))).select("leaf", "tokens", "shape").distinct()
+
+
+def _supports_in_tasks(filed: DataFrame, all_tokens: int, rules: TemplateRules) -> DataFrame:
+    """The ``supports`` of those shapes that share enough tokens to have a field."""
+
+    def count(block: pa.Table) -> pa.Table:
+        block = block.sort_by("leaf")
+        tokens = pc.split_pattern(block["shape"].combine_chunks(), " ")
+        sizes, spellings = tokens.value_lengths().to_numpy(), tokens.flatten().dictionary_encode()
+        # Each position of each leaf gets a number; the shapes of a leaf are equally long.
+        ends = np.cumsum(sizes * is_run_start(block["leaf"].to_numpy()))
+        fields = ranges(ends - sizes, ends)[1] << 32 | spellings.indices.to_numpy()
+        _, field_numbers, counts = np.unique(fields, return_inverse=True, return_counts=True)
+        supports, bounds = counts[field_numbers], offsets_of(sizes)
+        shared = np.diff(offsets_of(supports > 1)[bounds])
+        found = {"shape": block["shape"], "supports": pa.ListArray.from_arrays(bounds, supports)}
+        return pa.table(found).filter(100 * shared >= rules.min_similarity_percent * np.diff(bounds))
+
+    blocks = max(4 * shuffle_partitions(filed.sparkSession), all_tokens // rules.task_tokens)
+    dealt = filed.select(F.pmod("leaf", F.lit(blocks)).alias("block"), "leaf", "shape")
+    return dealt.groupBy("block").applyInArrow(count, "shape string, supports array<long>")
+
+
+def _supports_across_cluster(filed: DataFrame) -> DataFrame:
+    shapes = filed.withColumn("shape_id", F.xxhash64("shape"))
+    tokens = shapes.select("shape_id", "leaf", F.posexplode(F.split("shape", " ")).alias("at", "token"))
+    fields = tokens.select("shape_id", "at", F.xxhash64("leaf", "at", "token").alias("field"))
+    counted = fields.join(stored(fields.groupBy("field").count()), "field")
+    supports = F.sort_array(F.collect_list(F.struct("at", "count")))["count"].alias("supports")
+    return shapes.join(counted.groupBy("shape_id").agg(supports), "shape_id").select("shape", "supports")
 
 
 def _results(found: Column) -> dict[str, Column]:
