@@ -9,7 +9,8 @@ import pytest
 
 from kickcast.jobs.mappings import reconcile_mappings
 from kickcast.operators.claims import claim_in_turns
-from kickcast.operators.similar_names import gestalt_candidates, gestalt_pairs, trigram_pairs
+from kickcast.operators.name_trie import TrieGrowth, gestalt_candidates
+from kickcast.operators.similar_names import gestalt_pairs, trigram_pairs
 from kickcast.parallelism import tiled_join
 from kickcast.plans.names import queries
 from kickcast.sources.inputs import Inputs
@@ -164,6 +165,29 @@ def test_filters_lose_no_similar_pair(spark, cutoff):
     assert_same_rows(found, [pair for pair in scored if pair[3] >= cutoff])
 
 
+def one_scope(spark, names, options) -> list:
+    return [
+        spark.createDataFrame(list(product("s", texts)), f"scope string, {role} string")
+        for role, texts in (("name", names), ("option", options))
+    ]
+
+
+@pytest.mark.parametrize("cutoff", [0.6, 0.72, 0.9])
+def test_no_level_of_the_trie_loses_a_pair(spark, caplog, cutoff):
+    random = Random(3)
+    stems = ["".join(random.choices("abcdef", k=size)) for size in [*range(1, 13), 90] * 2]
+    names, options = (
+        {mutated(random, stem, random.randrange(4)).lower() for stem in stems * 6} - {""}
+        for _ in "12"
+    )
+    caplog.set_level("DEBUG", "kickcast.operators.name_trie")
+    eager = TrieGrowth(pair_cost=100, small_cell=0)
+    found = gestalt_pairs(*one_scope(spark, names, options), cutoff, eager)
+    assert [record.args[1] > 0 for record in caplog.records] == [True] * 3
+    scored = [("s", name, option, ratio(option, name)) for name, option in product(names, options)]
+    assert_same_rows(found, [pair for pair in scored if pair[3] >= cutoff])
+
+
 def test_crowded_league_meets_in_far_fewer_rows_than_pairs(spark):
     folder, size = sample_folder("sf0.1"), 5000
     mapped = sorted({(bare(row[3]), bare(row[1])) for row in read_rows(folder, "team_names")})
@@ -172,14 +196,15 @@ def test_crowded_league_meets_in_far_fewer_rows_than_pairs(spark):
         list(dict.fromkeys(pair[side].lower() for pair in mapped if all(pair)))[:size]
         for side in (0, 1)
     )
-    sides = [
-        spark.createDataFrame(list(product("s", texts)), f"scope string, {role} string")
-        for role, texts in (("name", names), ("option", options))
-    ]
     assert len(names) == len(options) == size
-    assert gestalt_candidates(*sides, 0.72).count() < size * size / 10
-
-    checked = names[:25]
+    rows = []
+    for part in (size // 16, size // 4, size):
+        sides = one_scope(spark, names[:part], options[:part])
+        rows.append(gestalt_candidates(*sides, 0.72).count())
+    # The pairs grow sixteenfold from each size to the next.
+    assert rows[2] < min(10 * rows[1], size * size / 10) and rows[1] < 10 * rows[0]
+
+    checked = list({*names[:25], max(names, key=len)})
     scored = [("s", name, other, ratio(other, name)) for name, other in product(checked, options)]
     found = gestalt_pairs(*sides, 0.72)
     assert_same_rows(found.where(found.name.isin(checked)), [p for p in scored if p[3] >= 0.72])
@@ -226,11 +251,11 @@ def test_claims_are_the_same_within_a_task_and_across_the_cluster(spark, task_wi
 
 
 def test_separate_rivalries_in_a_crowded_scope_need_no_rounds(spark, monkeypatch):
-    def refuse_rounds(wishes, _):
+    def refuse_rounds(wishes, *_):
         assert wishes.isEmpty()
         return wishes.selectExpr("scope", "claimant", "option", "1 AS seat")
 
-    monkeypatch.setattr("kickcast.operators.claims._defer_acceptance", refuse_rounds)
+    monkeypatch.setattr("kickcast.operators.claims._settle_in_rounds", refuse_rounds)
     wishes = [
         ("s", f"{group}{turn}", turn, f"{group}{option}", 1 - option / 100, 1)
         for group, turn, option in product("abc", range(12), range(12))
@@ -238,3 +263,15 @@ def test_separate_rivalries_in_a_crowded_scope_need_no_rounds(spark, monkeypatch
     schema = "scope string, claimant string, turn long, option string, liking double, capacity long"
     claims = claim_in_turns(spark.createDataFrame(wishes, schema), task_wishes=144)
     assert_same_rows(claims, {("s", name, name, 1) for _, name, *_ in wishes})
+
+
+def test_a_thousand_rivals_who_rank_alike_take_a_few_rounds(spark, caplog):
+    # Each of 500 options has two seats, and everyone likes the lower numbers better.
+    wishes = spark.range(1000 * 500).selectExpr(
+        *["'s' AS scope", "string(id div 500) AS claimant", "id div 500 AS turn"],
+        *["string(id % 500) AS option", "double(-(id % 500)) AS liking", "2L AS capacity"],
+    )
+    caplog.set_level("INFO", "kickcast.operators.claims")
+    claims = claim_in_turns(wishes, task_wishes=500 * 335)
+    assert_same_rows(claims, [("s", str(n), str(n // 2), n % 2 + 1) for n in range(1000)])
+    assert "in 4 rounds" in caplog.text
