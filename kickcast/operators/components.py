@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record, unfold
+from kickcast.parallelism import splittable
 from kickcast.scratch import materialize, materialize_measured
 
 
@@ -55,6 +56,25 @@ def named_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(materialize(groups), "component").drop("component")
 
 
+def clashing_nodes(nodes: DataFrame, links: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each ``node`` that the links connect, however indirectly, with another in one of its slots.
+
+    ``slots`` are distinct pairs of ``node`` and ``slot``. Once these nodes have lost their links,
+    no group is left that fills a slot twice.
+    """
+    placed = materialize(slots.join(named_groups(nodes, links).where("group_size > 1"), "node"))
+    doubled = splittable(placed.groupBy("group_name", "slot").count().where("count > 1"))
+    return materialize(placed.join(doubled, ["group_name", "slot"]).select("node").distinct())
+
+
+def without_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The two-column ``links`` that touch no ``node`` of the given ones."""
+    kept = links
+    for end in links.columns:
+        kept = kept.join(nodes.toDF(end), end, "left_anti")
+    return kept.select(links.columns)
+
+
 def _lowest_nearby(edges: DataFrame, salt: int) -> DataFrame:
     def ticket(column: str) -> Column:
         return record(hash=F.xxhash64(column, F.lit(salt)), node=F.col(column))

@@ -17,7 +17,7 @@ from kickcast.functions.columns import record, unfold
 from kickcast.functions.dates import from_date_key, iso_date, season_of
 from kickcast.functions.squads import plain_team_name, squad_of
 from kickcast.functions.text import name_key, trimmed, words
-from kickcast.operators.components import named_groups
+from kickcast.operators.components import clashing_nodes, named_groups, without_nodes
 from kickcast.operators.matches import appearances
 from kickcast.operators.ordering import first_per_group, numbered
 from kickcast.parallelism import side_by_side, splittable
@@ -46,7 +46,8 @@ def resolve_clubs(
     An odds name is tried against the mappings, then against known spellings, then against the
     fixture list; failing all, it is a club of its own. ``aliases`` has ``team_id``, ``team_name``
     and ``alias``, and ``listed_teams`` gives those ids a ``league_name``, which tells namesakes
-    apart. An alias that still fits several clubs has a row for each, marked as ambiguous.
+    apart. An alias that still fits several clubs has a row for each, marked as ambiguous. So is one
+    that, together with other aliases, would join two clubs that play on the same day.
     """
     members, odds_sides = side_by_side(
         results.sparkSession,
@@ -59,9 +60,9 @@ def resolve_clubs(
         lambda: materialize(_mapped(odds_names, mappings, members)),
         lambda: materialize(_aliased(aliases, listed_teams, members)),
     )
-    renamings = materialize(_renamings(aliased, members, results))
+    renamings, contested = _renamings(aliased, members, results)
     members, mapped, aliased = (_merged(rows, renamings) for rows in (members, mapped, aliased))
-    members, aliased = materialize(members), _with_alias_evidence(aliased.distinct())
+    members, aliased = materialize(members), _with_alias_evidence(aliased.distinct(), contested)
     unmapped = odds_names.join(mapped, _MENTION, "left_anti")
     by_name = materialize(mapped.unionByName(_by_spelling(unmapped, members, mapped, aliased)))
     unknown = odds_names.join(by_name, _MENTION, "left_anti")
@@ -240,18 +241,22 @@ def _aliased(aliases: DataFrame, listed_teams: DataFrame, members: DataFrame) ->
     )
 
 
-def _with_alias_evidence(aliased: DataFrame) -> DataFrame:
+def _with_alias_evidence(aliased: DataFrame, contested: DataFrame) -> DataFrame:
     has_played = F.col("club_country") != _NO_COUNTRY
     clear = _only_club(aliased.where(has_played), ["key"]).selectExpr("key", "'alias' AS evidence")
+    clear = clear.join(contested.selectExpr("node.club_key AS key"), "key", "left_anti")
     evidence = F.when(has_played, F.coalesce("evidence", F.lit("ambiguous"))).otherwise("none")
     return aliased.join(clear, "key", "left").withColumn("evidence", evidence)
 
 
-def _renamings(aliased: DataFrame, members: DataFrame, results: DataFrame) -> DataFrame:
+def _renamings(
+    aliased: DataFrame, members: DataFrame, results: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The clubs of the results that are one club under several names, with the one that remains.
 
     Two are joined if one's name is an alias of the other alone, and they are the same squad. They
-    stay apart if they ever played on the same day, be it against each other or not.
+    stay apart if they ever played on the same day, be it against each other or not. Also returns
+    the clubs that a chain of such links would join in spite of that; these are joined to none.
     """
     club = F.struct(*_CLUB)
     meant = _only_club(aliased.where(F.col("club_country") != _NO_COUNTRY), ["key"])
@@ -262,12 +267,14 @@ def _renamings(aliased: DataFrame, members: DataFrame, results: DataFrame) -> Da
     nodes = links.select(F.explode(F.array("club", "other")).alias("node")).distinct()
     involved = members.select(*_MENTION, club.alias("node")).join(nodes, "node", "left_semi")
     sides = appearances(results).withColumnRenamed("team", "name").join(involved, _MENTION)
-    days = sides.select("node", "date_key").distinct()
+    days = materialize(sides.select("node", "date_key").distinct())
     clashing = links.join(days.toDF("club", "date_key"), "club").join(
         days.toDF("other", "date_key"), ["other", "date_key"], "left_semi"
     )
-    groups = named_groups(nodes, links.join(clashing, links.columns, "left_anti"))
-    return groups.select("node.*", F.col("group_name").alias("remaining"))
+    links = materialize(links.join(clashing, links.columns, "left_anti"))
+    contested = clashing_nodes(nodes, links, days.toDF("node", "slot"))
+    groups = named_groups(nodes, without_nodes(links, contested))
+    return materialize(groups.select("node.*", F.col("group_name").alias("remaining"))), contested
 
 
 def _merged(rows: DataFrame, renamings: DataFrame) -> DataFrame:

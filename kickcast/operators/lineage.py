@@ -13,7 +13,7 @@ from kickcast.functions.columns import record
 from kickcast.functions.dates import from_date_key
 from kickcast.functions.squads import plain_team_name
 from kickcast.functions.text import trimmed
-from kickcast.operators.components import named_groups
+from kickcast.operators.components import clashing_nodes, named_groups, without_nodes
 from kickcast.operators.ordering import first_per_group, numbered
 from kickcast.parallelism import splittable
 from kickcast.scratch import materialize
@@ -28,7 +28,8 @@ def club_lineage(results: DataFrame, notices: DataFrame) -> DataFrame:
     Case, accents and punctuation make no difference. ``club_name`` is the name that the club was
     last listed under. A notice (``league``, ``old_name``, ``new_name``) joins two names only in its
     own league system, and only if the results bear it out: both names occur there, but never on the
-    same day. Its date is not needed, and repeated or incomplete notices do no harm.
+    same day. Its date is not needed, and repeated or incomplete notices do no harm. Where notices
+    would together join names that play on the same day, those names stay clubs of their own.
     """
     name = F.explode(F.array("home", "away")).alias("name")
     listings = results.select("league", name, from_date_key().alias("day"))
@@ -42,7 +43,9 @@ def club_lineage(results: DataFrame, notices: DataFrame) -> DataFrame:
     members = materialize(mentions.join(systems, "league").withColumn("node", _bearer("name")))
 
     days = listings.join(members, _MENTION).select("node", "day").distinct()
-    lineages = named_groups(members.select("node").distinct(), _confirmed(notices, systems, days))
+    nodes, links = members.select("node").distinct(), materialize(_confirmed(notices, systems, days))
+    contested = clashing_nodes(nodes, links, days.toDF("node", "slot"))
+    lineages = named_groups(nodes, without_nodes(links, contested))
     members = materialize(members.join(lineages, "node"))
     latest = first_per_group(members, _CLUB, [F.desc("last_day"), F.desc("matches"), "name"])
     clubs = numbered(latest.selectExpr(*_CLUB, "name AS club_name"), _CLUB, "club_id")

@@ -57,3 +57,14 @@ def test_league_systems_are_the_countries_of_the_sample(spark, medium_dir):
     countries, names = map(set, zip(*systems))
     assert len(systems) == len(countries) == len(names) > 1
     assert any(row.name.split()[-1] not in row.club_name for row in rows)
+
+
+def test_two_notices_never_make_a_club_play_itself(spark, inputs_with):
+    fixtures = [("Ash", "Birch"), ("Old Cedar", "Elm"), ("Cedar", "Elm")]
+    old_names = ["Ash", "Birch", "Old Cedar"]
+    inputs = inputs_with(
+        overseas_results=[match(f"2025-03-0{day}", *pair) for day, pair in enumerate(fixtures, 1)],
+        club_renamings=[(n, "North", old, "Cedar", None) for n, old in enumerate(old_names)],
+    )
+    clubs = {row.name: row.club_id for row in overseas_club_lineage(spark, inputs.folder).collect()}
+    assert clubs == {"Ash": 1, "Birch": 2, "Cedar": 3, "Old Cedar": 3, "Elm": 4}
