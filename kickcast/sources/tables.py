@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickcast.functions.dates import monday_of
+from kickcast.sources.drift import common_types, retyped
 from kickcast.sources.versions import Sweeper, Versions, new_data_folder
 
 Grain = Literal["month", "week", "day"]
@@ -18,9 +20,14 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _Version = dict[str, Any]
 _Folders = dict[str, list[str]]
+_Marks = dict[str, str]
 _UNDATED = "undated"
 
 
+def first_day_of(slice_name: str) -> date | None:
+    return None if slice_name == _UNDATED else date.fromisoformat(slice_name)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a typed relation that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -37,6 +44,10 @@ class Table:
 
     A write may carry a rising ``batch_id``. It is published together with the data, so a batch that
     comes again after a restart is recognised and ignored. Without a ``sweeper``, all versions stay.
+    With ``changed_on``, the latest such date in each slice is published with the data as well.
+
+    Rows may bring new columns or wider types; see ``drift``. Folders that were written before stay
+    as they are, and are converted when they are read.
     """
 
     def __init__(
@@ -46,23 +57,24 @@ class Table:
         day: Column | None = None,
         grain: Grain = "month",
         sweeper: Sweeper | None = None,
+        changed_on: Column | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._day = day
         self._sweeper = sweeper
+        self._changed_on = changed_on
         self._versions = Versions(spark, self.path)
         self._unwritten = {"version": 0, "grain": grain, "batch_id": -1, "folders": {}}
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """Return the current rows; with ``days``, only the slices that cover them."""
         version = self._versions.current()
-        if days is None or self._day is None:
-            return self._scan(version, version["folders"])
-        return self._scan(version, {_slice_of(day, version["grain"]) for day in days})
+        slices = version["folders"] if days is None else self._slices_of(version, days)
+        return self._scan(version, slices)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """Return the current rows of those slices that ``rows`` would be filed in."""
@@ -78,21 +90,46 @@ class Table:
         names = self._versions.current()["folders"].keys() - {_UNDATED}
         return sorted(map(date.fromisoformat, names))
 
+    def grain(self) -> Grain:
+        return self._current()["grain"]
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._versions.current()["schema"])
+
+    def slice_name(self) -> Column:
+        """The name of the slice that a row is filed in."""
+        return self._slice(self._current())
+
+    def slice_folders(self) -> _Folders:
+        """The data folders of each slice, relative to ``path``."""
+        return self._versions.current()["folders"]
+
+    def layouts(self) -> list[tuple[StructType, list[str]]]:
+        """The data folders, grouped by the schema that they were written with."""
+        version = self._versions.current()
+        return _layouts(version, version["folders"])
+
+    def last_changes(self) -> dict[date | None, date]:
+        """Each slice's high-water mark, its latest ``changed_on``, by the slice's first day.
+
+        No row is read, except in slices that a writer without ``changed_on`` has left.
+        """
+        version = self._versions.current()
+        marks = version.get("marks", {})
+        if unmarked := version["folders"].keys() - marks.keys():
+            by_slice = self._scan(version, unmarked).groupBy(self._slice(version))
+            marks |= dict(by_slice.agg(F.max(self._changed_on).cast("string")).collect())
+        return {first_day_of(name): date.fromisoformat(day) for name, day in marks.items() if day}
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._current()
-        if _has_applied(base, batch_id):
-            return
-        self._publish(base, rows, self._write(base, rows), batch_id)
+        if not _has_applied(base, batch_id):
+            self._commit(base, rows, {}, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` without rewriting anything."""
-        base = self._current()
-        if _has_applied(base, batch_id):
-            return
-        kept = base["folders"]
-        grown = {name: kept.get(name, []) + new for name, new in self._write(base, rows).items()}
-        self._publish(base, rows, kept | grown, batch_id)
+        self.update(rows, _with_all_columns, batch_id, touching=[])
 
     def update(
         self,
@@ -100,77 +137,97 @@ class Table:
         combine: Combine,
         batch_id: int | None = None,
         initial: DataFrame | None = None,
-        touching: DataFrame | None = None,
+        touching: DataFrame | Iterable[date | None] | None = None,
     ) -> None:
         """Replace the slices that ``batch`` touches by ``combine(their rows, batch)``.
 
-        To reach further slices, pass rows for those and for the batch's own as ``touching``.
+        To choose the slices, pass rows or days for them and for the batch's own as ``touching``.
 
         An absent table starts from ``initial``, or else empty. Columns that ``combine`` adds read
         as null in other slices. ``batch`` is read more than once, so it should be cheap to scan.
+        Types that cannot be reconciled raise ``TypeDriftError`` before anything is written.
         """
         base = self._current()
         if _has_applied(base, batch_id):
             return
         if base is self._unwritten:
-            touched = set()
             stored = empty_frame(self.spark, batch.schema) if initial is None else initial
-        else:
-            touched = self._slices_of(base, batch if touching is None else touching)
-            stored = self._scan(base, touched)
-        rows = combine(stored, batch)
+            types = common_types(stored, batch)
+            self._commit(base, combine(retyped(stored, types), retyped(batch, types)), {}, batch_id)
+            return
+        types = self._common_types(base, batch)
+        touched = self._slices_of(base, batch if touching is None else touching)
+        rows = combine(retyped(self._scan(base, touched), types), retyped(batch, types))
         kept = {name: folders for name, folders in base["folders"].items() if name not in touched}
-        self._publish(base, rows, kept | self._write(base, rows), batch_id)
+        self._commit(base, retyped(rows, self._common_types(base, rows)), kept, batch_id)
 
     def _current(self) -> _Version:
         return self._versions.latest() or self._unwritten
 
+    def _common_types(self, version: _Version, rows: DataFrame) -> dict[str, str]:
+        # Listing all folders of the table is only worth it if there is something to reconcile.
+        stored = _types(StructType.fromJson(version["schema"]))
+        if all(stored.get(name, kind) == kind for name, kind in _types(rows.schema).items()):
+            return {}
+        return common_types(self._scan(version, version["folders"]), rows)
+
     def _slice(self, version: _Version) -> Column:
+        if self._day is None:
+            return F.lit(_UNDATED)
         start = self._day if version["grain"] == "day" else F.trunc(self._day, version["grain"])
         return F.coalesce(start.cast("string"), F.lit(_UNDATED))
 
-    def _slices_of(self, version: _Version, rows: DataFrame) -> set[str]:
+    def _slices_of(self, version: _Version, rows: DataFrame | Iterable[date | None]) -> set[str]:
+        if not isinstance(rows, DataFrame):
+            return {_slice_of(None if self._day is None else day, version["grain"]) for day in rows}
         if self._day is None:
             return {_UNDATED}
         return set(rows.agg(F.collect_set(self._slice(version))).first()[0])
 
     def _scan(self, version: _Version, slices: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
-        folders = [folder for name in sorted(slices) for folder in version["folders"].get(name, [])]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{each}" for each in folders])
-
-    def _write(self, base: _Version, rows: DataFrame) -> _Folders:
-        """Write ``rows`` to a fresh folder and return where each of their slices went."""
+        schema, parts = StructType.fromJson(version["schema"]), []
+        for written, folders in _layouts(version, slices):
+            rows = self.spark.read.schema(written).parquet(*[f"{self.path}/{f}" for f in folders])
+            parts.append(rows if written == schema else rows.to(schema.toNullable()))
+        return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, schema)
+
+    def _write(self, base: _Version, rows: DataFrame) -> tuple[dict[str, str], _Marks]:
+        """Write ``rows`` to a fresh folder; return where each of their slices went, and its mark."""
         sweeper = self._sweeper
         folder = sweeper.new_data_folder(self.spark, self.path) if sweeper else new_data_folder()
         if self._day is None:
             rows.write.parquet(f"{self.path}/{folder}")
-            return {_UNDATED: [folder]}
+            return {_UNDATED: folder}, {}
         written = Observation()
+        mark = F.coalesce(F.lit(self._changed_on).cast("string"), F.lit(""))
         (
             rows.withColumn("slice", self._slice(base))
             # Packs small slices into one task and splits large ones over many.
             .hint("rebalance", "slice")
-            .observe(written, F.collect_set("slice").alias("slices"))
+            .observe(written, F.collect_set(F.concat_ws("/", "slice", mark)).alias("days"))
             .write.partitionBy("slice")
             .parquet(f"{self.path}/{folder}")
         )
-        return {name: [f"{folder}/slice={name}"] for name in written.get["slices"]}
-
-    def _publish(
-        self, base: _Version, rows: DataFrame, folders: _Folders, batch_id: int | None = None
-    ) -> None:
+        marks = dict(days.split("/") for days in sorted(written.get["days"]))
+        folders = {name: f"{folder}/slice={name}" for name in marks}
+        return folders, {} if self._changed_on is None else marks
+
+    def _commit(self, base: _Version, rows: DataFrame, kept: _Folders, batch_id: int | None) -> None:
+        """Publish the ``kept`` folders and ``rows`` as the version after ``base``."""
+        written, new_marks = self._write(base, rows)
+        folders = kept | {name: [*kept.get(name, []), new] for name, new in written.items()}
+        listed = {folder for of_slice in folders.values() for folder in of_slice}
+        marks = {name: mark for name, mark in base.get("marks", {}).items() if name in kept}
         self._versions.publish(
             base,
             grain=base["grain"],
             batch_id=base["batch_id"] if batch_id is None else batch_id,
             schema=rows.schema.jsonValue(),
             folders=folders,
+            marks={n: mark for n, mark in (marks | new_marks).items() if len(folders[n]) == 1},
+            older=_older_layouts(base, kept, rows.schema),
         )
         if self._sweeper:
-            listed = (folder for of_slice in folders.values() for folder in of_slice)
             self._sweeper.sweep(self.path, (folder.split("/slice=")[0] for folder in listed))
 
 
@@ -178,6 +235,36 @@ def _has_applied(version: _Version, batch_id: int | None) -> bool:
     return batch_id is not None and batch_id <= version["batch_id"]
 
 
-def _slice_of(day: date, grain: Grain) -> str:
+def _with_all_columns(no_rows: DataFrame, rows: DataFrame) -> DataFrame:
+    return no_rows.unionByName(rows, allowMissingColumns=True)
+
+
+def _slice_of(day: date | None, grain: Grain) -> str:
+    if day is None:
+        return _UNDATED
     starts = {"month": day.replace(day=1), "week": monday_of(day), "day": day}
     return starts[grain].isoformat()
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+
+def _layouts(version: _Version, slices: Iterable[str]) -> list[tuple[StructType, list[str]]]:
+    wanted = {folder for name in slices for folder in version["folders"].get(name, [])}
+    layouts = []
+    for schema, folders in [*version.get("older", []), (version.get("schema"), wanted)]:
+        if present := sorted(wanted.intersection(folders)):
+            layouts.append((StructType.fromJson(schema), present))
+            wanted = wanted.difference(present)
+    return layouts
+
+
+def _older_layouts(base: _Version, kept: _Folders, schema: StructType) -> list[tuple[dict, list]]:
+    """The kept folders that differ from the new schema, without columns that it has dropped."""
+    types, older = _types(schema), []
+    for written, folders in _layouts(base, kept):
+        remaining = StructType([field for field in written if field.name.lower() in types])
+        if _types(remaining) != types:
+            older.append((remaining.jsonValue(), folders))
+    return older
