@@ -22,6 +22,11 @@ def utc_midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def from_unix_micros(microseconds: int) -> datetime:
+    """The instant in UTC. Collected timestamps would come in the local time of the process."""
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
+
+
 def iso_date(text: Column) -> Column:
     """The date written ``yyyy-MM-dd``; null for any other spelling and for impossible days."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -11,14 +11,14 @@ from kickcast.functions.outcomes import FULL_TIME, is_finished
 from kickcast.functions.text import is_blank, trimmed
 from kickcast.operators.matches import league_teams
 from kickcast.operators.ordering import in_blocks, with_row_number
-from kickcast.operators.results import reread_start
+from kickcast.operators.results import last_update, reread_start
 from kickcast.parallelism import splittable
 from kickcast.sources.schemas import MATCH_KEY
 
 
 def overdue_results(results: DataFrame) -> DataFrame:
     """The unresolved matches before the re-read window, which no regular load will see again."""
-    start = F.lit(reread_start(results)).cast("date")
+    start = F.lit(reread_start(last_update(results))).cast("date")
     status = F.col("match_status")
     reason = (
         F.when(status.isNull(), "no_status")

@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.functions.dates import from_date_key, iso_date, utc_date
+from kickcast.sources.archive import OddsArchive
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import MappingStore
 from kickcast.sources.tables import Grain, Table
@@ -44,7 +46,15 @@ _SLICED_BY: dict[str, Callable[[], Column]] = {
     "seen_quotes": _typed_match_date,
     "quote_results": _typed_match_date,
     "seen_odds_rows": _load_date,
+    "odds_archive": _load_date,
 }
+_QUARANTINES_SLICED_BY: dict[str, Callable[[], Column]] = {
+    "raw_results": from_date_key,
+    "fact_bookmakers_odds": _written_match_date,
+    "odds_archive": lambda: utc_date("pulled_at"),
+}
+# The tables that keep the day of each slice's latest ``update_date``.
+_WITH_HIGH_WATER_MARK = {"raw_results", "stg_weekly_odds"}
 
 
 @dataclass(frozen=True)
@@ -68,11 +78,18 @@ class Warehouse:
         day = _SLICED_BY[name]() if name in _SLICED_BY else None
         # Predictions are made, and replaced, a week at a time.
         grain = "week" if name == "fact_match_predictions" else self.grain
-        return Table(self.spark, f"{self._home_of(name)}/{name}", day, grain, self.sweeper)
+        changed_on = utc_date("update_date") if name in _WITH_HIGH_WATER_MARK else None
+        path = f"{self._home_of(name)}/{name}"
+        return Table(self.spark, path, day, grain, self.sweeper, changed_on)
 
     def quarantine(self, name: str) -> Table:
         """The rows that were set aside on the way into the table ``name``."""
-        return Table(self.spark, f"{self._home_of(name)}/quarantine/{name}", sweeper=self.sweeper)
+        day = _QUARANTINES_SLICED_BY[name]() if name in _QUARANTINES_SLICED_BY else None
+        path = f"{self._home_of(name)}/quarantine/{name}"
+        return Table(self.spark, path, day, self.grain, self.sweeper)
+
+    def odds_archive(self) -> OddsArchive:
+        return OddsArchive(self.table("odds_archive"))
 
     @contextmanager
     def replacing(self, names: Iterable[str]) -> Iterator[Warehouse]:
@@ -92,15 +109,15 @@ class Warehouse:
     def on_top_of(self, inputs: Inputs) -> Inputs:
         """The inputs as the ingest jobs have left them.
 
-        Results and mappings in the warehouse supersede those of the inputs. Its latest odds pull
-        comes in addition to their loads.
+        Results and mappings in the warehouse supersede those of the inputs. Its odds pulls, the
+        latest and all archived ones, come in addition to their loads.
         """
         tables = {}
         if self.table("raw_results").exists():
             tables["raw_results"] = self["raw_results"]
-        if self.table("raw_weekly_odds").exists():
-            pull, loads = self["raw_weekly_odds"], inputs.optional("raw_weekly_odds")
-            tables["raw_weekly_odds"] = pull if loads is None else loads.unionByName(pull)
+        loads, pull = inputs.optional("raw_weekly_odds"), self.table("raw_weekly_odds").read_or(None)
+        if odds := self.odds_archive().together_with(loads, pull):
+            tables["raw_weekly_odds"] = reduce(DataFrame.unionByName, odds)
         if self.mappings().exists():
             tables |= self.mappings().read()._asdict()
         return inputs.substituting(**tables)
