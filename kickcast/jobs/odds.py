@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,13 @@ from kickcast.functions.dates import utc_midnight
 from kickcast.jobs.dimensions import update_bookmakers, update_match_dimensions
 from kickcast.operators import odds_fact, payloads, quotes
 from kickcast.operators.dimensions import Dimensions
-from kickcast.operators.merging import merge_by_key, with_keys_in, without_keys_in
+from kickcast.operators.merging import merge_by_key
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import materialize, materialize_measured, scratch_scope
+from kickcast.sources.archive import PullReport
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
+from kickcast.sources.summaries import SLICE, SliceSummary
 from kickcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,33 +30,34 @@ FACT = "fact_bookmakers_odds"
 NAME_IDS = "odds_name_ids"
 
 
-class PullReport(NamedTuple):
-    payloads: int
-    failed: int
-    unreadable: int
+def open_pull(
+    pull: DataFrame, inputs: Inputs, time_zone: str | None = None
+) -> tuple[DataFrame, DataFrame, PullReport]:
+    """The soccer prices in a pull's payloads, its failed and unreadable ones, and their numbers."""
+    opened, counts = materialize_measured(
+        payloads.open_payloads(pull, inputs["sport_feeds"]),
+        payloads=F.count("*"),
+        failed=F.count_if(F.col("problem") == "failed"),
+        unreadable=F.count_if(F.col("problem") == "unreadable"),
+    )
+    raw_odds = payloads.as_raw_odds(payloads.price_rows(opened, time_zone))
+    return raw_odds, payloads.bad_payloads(opened), PullReport(**counts)
 
 
 def ingest_latest_pull(
     inputs: Inputs, warehouse: Warehouse, time_zone: str | None = None
 ) -> PullReport:
-    """Replace ``raw_weekly_odds`` by the soccer prices of the newest pull.
+    """Replace ``raw_weekly_odds`` by the soccer prices of the newest pull, and archive nothing.
 
     Failed and unreadable payloads are quarantined; the other feeds load regardless.
     """
     pull = payloads.latest_pull(inputs["odds_payloads"])
-    opened, counts = materialize_measured(
-        payloads.open_payloads(pull, inputs["sport_feeds"]),
-        payloads=F.count("*"),
-        failed=F.count_if(F.col("problem") == "failed"),
-        unreadable=F.count_if(F.col("problem") == "unreadable"),
-    )
-    raw_odds = payloads.as_raw_odds(payloads.price_rows(opened, time_zone))
+    raw_odds, bad_payloads, report = open_pull(pull, inputs, time_zone)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.table("raw_weekly_odds").replace(raw_odds),
-        lambda: warehouse.quarantine("raw_weekly_odds").replace(payloads.bad_payloads(opened)),
+        lambda: warehouse.quarantine("raw_weekly_odds").replace(bad_payloads),
     )
-    report = PullReport(**counts)
     log.info("Read %d payloads: %d failed, %d unreadable", *report)
     return report
 
@@ -85,31 +87,21 @@ def load_odds_fact(
 
     With ``since``, only some match days are resolved again: those with odds loaded from that day
     on, and those with a name whose mapping or id has changed since the last run. All rivals for a
-    key share their day, so fact and quarantine come out as they would from a full run.
+    key share their day, so fact and quarantine come out as they would from a full run. High-water
+    marks and an index from names to days tell which those are, so only their slices of staging,
+    fact and quarantine are read and written.
     """
-    fact, quarantine = warehouse.table(FACT), warehouse.quarantine(FACT)
-    last_names = warehouse.table(NAME_IDS)
-    names, staged = materialize(odds_fact.name_ids(mappings, dimensions)), warehouse[STAGING]
-    still_set_aside = None
-    if since and last_names.exists():
-        renamed = odds_fact.touched_by_new_names(staged, last_names.read(), names)
-        loaded = staged.where(F.col("update_date") >= utc_midnight(since))
-        days = materialize(loaded.union(renamed).select("match_date").distinct())
-        staged = with_keys_in(warehouse.table(STAGING).read_beside(days), days, days.columns)
-        still_set_aside = without_keys_in(quarantine.read(), days, days.columns)
-
-    resolved = materialize(odds_fact.resolve(staged, names, bookmakers))
-    winners, losers = odds_fact.settle_contests(odds_fact.candidates(resolved))
-    set_aside = odds_fact.dropped_rows(resolved).union(losers)
-    if still_set_aside is not None:
-        set_aside = set_aside.unionByName(still_set_aside)
-    revisited = resolved.withColumn("match_date", F.col("day"))
-    merge = partial(odds_fact.supersede, revisited=revisited)
-    side_by_side(
-        warehouse.spark,
-        lambda: fact.update(_as_fact_rows(warehouse, winners), merge, touching=revisited),
-        lambda: quarantine.replace(set_aside),
-    )
+    names, last_names = materialize(odds_fact.name_ids(mappings, dimensions)), warehouse.table(NAME_IDS)
+    list_names = partial(odds_fact.name_index, part=SLICE)
+    index = SliceSummary(warehouse.table(STAGING), "name_days", list_names, sliced=True)
+    resolve = partial(_resolve_days, warehouse, names, bookmakers)
+    if since and last_names.exists() and index.exists():
+        changed = materialize(odds_fact.changed_names(last_names.read(), names))
+        if days := _days_to_revisit(warehouse, since, changed, index):
+            log.info("Resolving the odds of %d match days again", len(days))
+            resolve(days)
+    else:
+        side_by_side(warehouse.spark, resolve, index.refresh)
     # Written last, so that a run which fails leaves the changed names for the next one to find.
     last_names.replace(names)
 
@@ -160,5 +152,46 @@ def add_loads_to_fact(
     merge(odds_fact.first_to_reach_each_date(pending))
 
 
+def _days_to_revisit(
+    warehouse: Warehouse, since: date, changed_names: DataFrame, index: SliceSummary
+) -> list[str]:
+    staging = warehouse.table(STAGING)
+    recent = staging.read(start for start, last in staging.last_changes().items() if last >= since)
+    days = recent.where(F.col("update_date") >= utc_midnight(since)).select(odds_fact.match_day())
+    index.refresh()
+    if not changed_names.isEmpty():
+        days = days.union(odds_fact.days_of_names(index.read(), changed_names))
+    return days.agg(F.collect_set("day")).first()[0]
+
+
+def _resolve_days(
+    warehouse: Warehouse, names: DataFrame, bookmakers: DataFrame, days: list[str] | None = None
+) -> None:
+    """Bring fact and quarantine in line with the staged odds of some match days, or of all."""
+    fact, quarantine = warehouse.table(FACT), warehouse.quarantine(FACT)
+    dates = days and [None if day == odds_fact.NO_DAY else date.fromisoformat(day) for day in days]
+    is_revisited = odds_fact.match_day().isin(days) if days else F.lit(True)
+    staged = warehouse.table(STAGING).read(dates).where(is_revisited)
+    resolved = materialize(odds_fact.resolve(staged, names, bookmakers))
+    winners, losers = odds_fact.settle_contests(odds_fact.candidates(resolved))
+    set_aside = odds_fact.dropped_rows(resolved).union(losers)
+
+    def merge_fact() -> None:
+        revisited = resolved.withColumn("match_date", F.col("day"))
+        merge = partial(odds_fact.supersede, revisited=revisited)
+        fact.update(_as_fact_rows(warehouse, winners), merge, touching=dates or revisited)
+
+    def with_other_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.where(~is_revisited).unionByName(rows)
+
+    def merge_quarantine() -> None:
+        if days:
+            quarantine.update(set_aside, with_other_days, touching=dates)
+        else:
+            quarantine.replace(set_aside)
+
+    side_by_side(warehouse.spark, merge_fact, merge_quarantine)
+
+
 def _as_fact_rows(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     return warehouse.stamped(winners.withColumnRenamed("update_date", "loaded_at"))

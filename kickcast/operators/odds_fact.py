@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import all_known, record, unfold
+from kickcast.functions.columns import all_known
 from kickcast.functions.dates import iso_date, to_date_key
 from kickcast.operators.dimensions import Dimensions, match_id, with_bookmaker_id
 from kickcast.operators.merging import replace_by_key, require_unique, with_keys_in, without_keys_in
@@ -32,6 +32,7 @@ FACT_COLUMNS = [*FACT_KEY, "match_date", "date_key", *_IDS, *PRICES, *_SPELLING]
 
 # The high-water mark of a fact that exists but has no rows.
 EMPTY_FACT_MARK = date(2000, 1, 1)
+NO_DAY = ""
 
 
 def as_staged(raw_odds: DataFrame) -> DataFrame:
@@ -93,17 +94,36 @@ def name_ids(mappings: Mappings, dimensions: Dimensions) -> DataFrame:
     return teams.unionByName(leagues, allowMissingColumns=True).dropna(subset="odds_name")
 
 
-def touched_by_new_names(staged: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
-    """The staged rows with a name that leads elsewhere ``now`` than it did ``before``."""
-    changed = now.exceptAll(before).union(before.exceptAll(now)).select("is_league", "odds_name")
-    changed = materialize(changed.distinct())
-    if changed.isEmpty():
-        return staged.limit(0)
-    names = [
-        record(is_league=F.lit(column == "league"), odds_name=F.col(column))
-        for column in ("league", "home_team", "away_team")
-    ]
-    return staged.select("*", unfold(names)).join(changed, changed.columns).select(staged.columns)
+def match_day() -> Column:
+    """The ``day`` of a staged row. All rows without a valid date share ``NO_DAY``."""
+    return F.coalesce(iso_date(F.col("match_date")).cast("string"), F.lit(NO_DAY)).alias("day")
+
+
+def name_index(staged: DataFrame, part: str) -> DataFrame:
+    """An inverted index: per ``part`` of the staged odds, the ``days`` of each league and team."""
+    events = staged.select(part, "league", "home_team", "away_team", "match_date").distinct()
+    team = F.explode(F.array("home_team", "away_team")).alias("team")
+    sides = events.select(part, "league", team, match_day())
+    return sides.groupBy(part, "league", "team").agg(F.collect_set("day").alias("days"))
+
+
+def changed_names(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The odds names that lead elsewhere in the ``name_ids`` of ``now`` than in those ``before``.
+
+    Each is an odds ``league`` with one ``team`` of it, or with none if the league has changed.
+    """
+    changed = materialize(now.exceptAll(before).union(before.exceptAll(now)))
+    leagues = now.where("is_league").selectExpr("odds_name AS league", "league_name")
+    teams = changed.where("NOT is_league").selectExpr("league_name", "odds_name AS team")
+    whole_leagues = changed.where("is_league").selectExpr("odds_name", "string(null)")
+    return leagues.join(teams, "league_name").select("league", "team").union(whole_leagues).distinct()
+
+
+def days_of_names(index: DataFrame, names: DataFrame) -> DataFrame:
+    """Look up ``changed_names`` in the ``name_index``."""
+    of_leagues = index.join(names.where("team IS NULL"), "league", "left_semi").select("days")
+    of_teams = index.join(names, ["league", "team"], "left_semi").select("days")
+    return of_leagues.union(of_teams).select(F.explode("days").alias("day"))
 
 
 def resolve(staged: DataFrame, names: DataFrame, bookmakers: DataFrame) -> DataFrame:

@@ -94,6 +94,13 @@ def price_history(quotes: DataFrame) -> DataFrame:
     )
 
 
+def with_on_offer(history: DataFrame, raw_odds: DataFrame) -> DataFrame:
+    """Mark the open periods of those quotes that the raw odds still list validly."""
+    listed = valid_quotes(raw_odds).select(*QUOTE_KEY, F.lit(True).alias("on_offer")).distinct()
+    on_offer = F.col("on_offer").isNotNull() & F.col("valid_to").isNull()
+    return history.join(listed, QUOTE_KEY, "left").withColumn("on_offer", on_offer)
+
+
 def price_moves(quotes: DataFrame) -> DataFrame:
     """One row per clean quote and outcome whose price moved notably since the quote's last load."""
     quotes, life = _by_life(quotes)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.jobs.odds import ingest_latest_pull
+from kickcast.jobs.pulls import archive_pull, archive_pulls, landed_pulls
 from kickcast.jobs.results import apply_scrapes, ingest_pages, replace_by_latest_scrapes
 from kickcast.jobs.uploads import load_uploads
-from kickcast.operators import payloads, results, scoreboard
+from kickcast.operators import payloads, quotes, results, scoreboard
 from kickcast.plans.common import AS_OF, open_inputs, open_run, read_input
 
 
@@ -83,6 +84,16 @@ def odds_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
     return warehouse["raw_weekly_odds"]
 
 
+def odds_pull_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every pull, and the first one twice; return the archive's price history."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    archive_pulls(inputs, warehouse)
+    for delivered_again in landed_pulls(inputs)[:1]:
+        archive_pull(inputs, warehouse, delivered_again)
+    history = quotes.price_history(quotes.clean_quotes(warehouse["odds_archive"]))
+    return quotes.with_on_offer(history, warehouse["raw_weekly_odds"])
+
+
 def feed_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each soccer feed delivered, was empty, failed or stayed silent in each pull."""
     inputs = open_inputs(spark, data_dir)
