@@ -20,6 +20,18 @@ from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.warehouse import Warehouse
 
+# What a repair of the teams leaves beside their dimension. All of it ends with a renumbering.
+RETIRED_TEAMS = "retired_teams"
+TEAM_SPELLINGS = "team_spellings"
+MATCH_ID_CHANGES = "match_id_changes"
+REPAIR_RECORDS = [RETIRED_TEAMS, TEAM_SPELLINGS, MATCH_ID_CHANGES]
+
+
+def with_spellings(warehouse: Warehouse, teams: DataFrame) -> DataFrame:
+    """The teams as lookups need them: with a further row for each spelling that was merged."""
+    spellings = warehouse.table(TEAM_SPELLINGS).read_or(None)
+    return teams if spellings is None else teams.unionByName(spellings, allowMissingColumns=True)
+
 
 def update_countries(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     countries = warehouse.stamped(dimensions.country_dimension(inputs["country_flags"]))
@@ -43,6 +55,9 @@ def update_teams(
 ) -> DataFrame:
     """Add the teams of the ``(league, team)`` pairs in ``members``."""
     existing = warehouse.table("dim_teams").read_or(inputs.optional("stored_teams"))
+    if warehouse.table(TEAM_SPELLINGS).exists():
+        merged = warehouse[TEAM_SPELLINGS].withColumnRenamed("team_name", "team")
+        members = members.join(merged, "team", "left_anti")
     return _publish(warehouse, "dim_teams", dimensions.team_dimension(existing, members, leagues))
 
 
@@ -57,7 +72,8 @@ def update_match_dimensions(inputs: Inputs, warehouse: Warehouse) -> Dimensions:
     flags = inputs.optional("country_flags")
     countries = None if flags is None else dimensions.country_dimension(flags)
     leagues = update_leagues(inputs, warehouse, members, countries)
-    return Dimensions(leagues, update_teams(inputs, warehouse, members, leagues))
+    teams = update_teams(inputs, warehouse, members, leagues)
+    return Dimensions(leagues, with_spellings(warehouse, teams))
 
 
 def rebuild_match_dimensions(results: DataFrame, warehouse: Warehouse) -> Dimensions:
@@ -67,7 +83,7 @@ def rebuild_match_dimensions(results: DataFrame, warehouse: Warehouse) -> Dimens
     instead, since those hold the old ids.
     """
     leagues, teams = dimensions.match_dimensions(results, None, None)
-    with warehouse.replacing(["dim_leagues", "dim_teams"]) as fresh:
+    with warehouse.replacing(["dim_leagues", "dim_teams", *REPAIR_RECORDS]) as fresh:
         side_by_side(
             warehouse.spark,
             partial(_publish, fresh, "dim_leagues", leagues),

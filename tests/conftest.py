@@ -16,9 +16,10 @@ from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.

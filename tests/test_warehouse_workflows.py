@@ -9,6 +9,7 @@ from kickcast.cli import main
 from kickcast.jobs import build, odds
 from kickcast.jobs.build import Build, BuildError, build_warehouse, full_refresh
 from kickcast.jobs.catch_up import catch_up
+from kickcast.jobs.predictions import write_predictions
 from kickcast.jobs.results import apply_scrapes
 from kickcast.plans.statements import statement
 from kickcast.plans.warehouse import queries
@@ -197,12 +198,16 @@ def test_catching_up_resumes_within_a_week(inputs_with, warehouse, monkeypatch):
     ]
     inputs = inputs_with(raw_results=[match("2025-03-01", goals=(3, 0))], scraped_results=scrapes)
 
-    def fail(*_) -> None:
-        raise OSError("The store is away.")
+    def fail_on_the_second_day(*arguments) -> None:
+        if warehouse.table("fact_match_predictions").exists():
+            raise OSError("The store is away.")
+        write_predictions(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("kickcast.jobs.catch_up.write_predictions", fail)
+        patch.setattr("kickcast.jobs.catch_up.write_predictions", fail_on_the_second_day)
         catch_up(inputs, warehouse)
+    stored = warehouse["fact_match_predictions"].select("match_id", "predicted_on")
+    assert rows_of(stored) == [("20250315_1_3_1", date(2025, 3, 11))]
 
     assert catch_up(inputs, warehouse) == [date(2025, 3, 12)]
     assert rows_of(warehouse["fact_match_predictions"].select("match_id", "predicted_on")) == [
