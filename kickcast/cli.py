@@ -14,8 +14,11 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 
 from kickcast.jobs import daily, dimensions, mappings, odds, predictions, reports, results, uploads
-from kickcast.jobs.build import Build, CheckReport, build_warehouse, check_warehouse, full_refresh
+from kickcast.jobs.build import Build, build_warehouse, full_refresh
 from kickcast.jobs.catch_up import catch_up
+from kickcast.jobs.checks import CheckReport, check_warehouse, slice_findings
+from kickcast.jobs.pulls import archive_latest_pull, archive_pulls
+from kickcast.jobs.team_repair import repair_teams
 from kickcast.operators.matches import HISTORY_DAYS
 from kickcast.operators.ratings import RatingRules
 from kickcast.plans.catalog import named_queries
@@ -28,6 +31,7 @@ from kickcast.sources.warehouse import Warehouse
 from kickcast.streaming import monitors, prices
 from kickcast.streaming.results import follow_pages, follow_scrapes, settle_live
 from kickcast.streaming.runs import StreamRun
+from kickcast.views.catalog import follow, run_query
 
 # Kick-offs are stored in the wall-clock time of this zone, so it decides which day is today.
 LOCAL_ZONE = ZoneInfo("Europe/Madrid")
@@ -56,13 +60,26 @@ class Commands:
         """Upsert the landed scoreboard pages of the re-read window into the results."""
         results.ingest_pages(self.inputs, self._warehouse(), self.options.as_of)
 
+    def next_window(self) -> None:
+        """Print the first and the last match day that the next scrape has to fetch."""
+        print(*results.next_window(self.inputs, self._warehouse(), self.options.as_of))
+
+    def replace_results(self) -> bool:
+        """Replace stored matches by those of Parquet batches, whose columns may have drifted."""
+        batches = map(self.spark.read.parquet, self.options.batches)
+        return not results.replace_matches(self.inputs, self._warehouse(), batches)
+
     def apply_scrapes(self) -> None:
         """Upsert scraped match rows into the results."""
         results.apply_scrapes(self.inputs, self._warehouse())
 
     def ingest_odds(self) -> None:
-        """Replace the raw odds by the prices of the latest pull."""
-        odds.ingest_latest_pull(self.inputs, self._warehouse(), self.options.time_zone)
+        """Replace the raw odds by the prices of the latest pull, and archive them."""
+        archive_latest_pull(self.inputs, self._warehouse(), self.options.time_zone)
+
+    def archive_odds(self) -> None:
+        """Continue the odds archive with all loads and pulls that it lacks."""
+        archive_pulls(self.inputs, self._warehouse(), self.options.time_zone)
 
     def load_uploads(self) -> None:
         """Load uploaded CSV files into their staging tables."""
@@ -119,12 +136,22 @@ class Commands:
         run = self._build()
         catch_up(run.inputs, run.warehouse, run.rules)
 
+    def repair_teams(self) -> None:
+        """Merge respelled teams, add missing ones and re-key the facts, keeping all other ids."""
+        repair_teams(self._warehouse())
+
+    def sql(self) -> None:
+        """Answer an SQL query over the schemas public, intermediate and marts."""
+        self._deliver(run_query(self._warehouse(), self.options.query))
+
     def match_sheet(self) -> None:
         """List the stored predictions with their verdicts and best prices."""
         self._deliver(reports.match_sheet(self._warehouse()))
 
     def check(self) -> bool:
         """Run the declared data checks on the built tables."""
+        if self.options.by_slice:
+            slice_findings(self._warehouse()).where("failures > 0").show(1000, truncate=False)
         return _shown(check_warehouse(self._warehouse()))
 
     def daily(self) -> None:
@@ -167,7 +194,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if options.command(Commands(options)) is False else 0
+    commands = Commands(options)
+    outcome = options.command(commands)
+    if options.warehouse:
+        follow(Warehouse(commands.spark, options.warehouse))
+    return 1 if outcome is False else 0
 
 
 def _parser() -> ArgumentParser:
@@ -176,11 +207,14 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     today = datetime.now(LOCAL_ZONE).date()
 
-    def add(command: Callable, writes: bool = True, predicts: bool = False) -> ArgumentParser:
+    def add(
+        command: Callable, writes: bool = True, predicts: bool = False, reads_inputs: bool = True
+    ) -> ArgumentParser:
         sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        sub.set_defaults(command=command)
-        sub.add_argument("--inputs", required=True, help="folder of the input tables")
-        sub.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+        sub.set_defaults(command=command, inputs=None, as_of=today)
+        if reads_inputs:
+            sub.add_argument("--inputs", required=True, help="folder of the input tables")
+            sub.add_argument("--as-of", type=date.fromisoformat, help="default: today")
         if writes:
             sub.add_argument("--warehouse", required=True, help="folder of the written tables")
             sub.add_argument("--grain", choices=["month", "week", "day"], default="month")
@@ -191,7 +225,10 @@ def _parser() -> ArgumentParser:
 
     add(Commands.ingest_results)
     add(Commands.apply_scrapes)
-    add(Commands.ingest_odds).add_argument("--time-zone", help="date matches here, not in UTC")
+    add(Commands.next_window)
+    add(Commands.replace_results).add_argument("batches", nargs="+", help="applied in this order")
+    for command in (Commands.ingest_odds, Commands.archive_odds):
+        add(command).add_argument("--time-zone", help="date matches here, not in UTC")
     add(Commands.load_uploads).add_argument("--folder", help="read files, not the csv_files table")
     add(Commands.export_mappings).add_argument("--folder", required=True, help="for the two files")
     add(Commands.import_mappings).add_argument("--folder", help="of the files; default: the inputs")
@@ -201,7 +238,7 @@ def _parser() -> ArgumentParser:
     add(Commands.predict, predicts=True)
     add(Commands.backfill, predicts=True)
     add(Commands.add_odds)
-    add(Commands.check)
+    add(Commands.check).add_argument("--by-slice", action="store_true", help="show where they fail")
 
     building, refreshing = add(Commands.build, predicts=True), add(Commands.daily, predicts=True)
     for sub in (building, refreshing):
@@ -222,10 +259,10 @@ def _parser() -> ArgumentParser:
     querying.add_argument("name", choices=named_queries())
     querying.add_argument("--warehouse", help="also read what has been ingested into this one")
 
-    sheet = subparsers.add_parser("match-sheet", help=Commands.match_sheet.__doc__)
-    sheet.set_defaults(command=Commands.match_sheet, inputs=None)
-    sheet.add_argument("--warehouse", required=True, help="folder of the written tables")
-    for sub in (querying, sheet):
+    add(Commands.repair_teams, reads_inputs=False)
+    sheet, sql = (add(command, reads_inputs=False) for command in (Commands.match_sheet, Commands.sql))
+    sql.add_argument("query", help="such as 'SELECT * FROM marts.fact_match_predictions'")
+    for sub in (querying, sheet, sql):
         sub.add_argument("--save", help="new folder for the result, as Parquet")
     return parser
 

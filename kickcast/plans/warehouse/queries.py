@@ -11,6 +11,7 @@ from kickcast.functions.dates import utc_date
 from kickcast.jobs import build, dimensions, mappings, odds, reports
 from kickcast.jobs.catch_up import catch_up
 from kickcast.jobs.daily import daily_refresh
+from kickcast.jobs.team_repair import repair_teams
 from kickcast.operators import odds_fact
 from kickcast.operators.dimensions import bookmaker_dimension, country_dimension, with_match_ids
 from kickcast.operators.matches import league_teams, weekly_matches
@@ -22,6 +23,7 @@ from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.schemas import MATCH_KEY
 from kickcast.sources.warehouse import Warehouse
+from kickcast.views.catalog import run_query, sql_text
 
 
 def stg_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -221,6 +223,31 @@ def daily_catch_up(spark: SparkSession, data_dir: str, output: str | None = None
     return warehouse["fact_match_results"].select(*SETTLEMENT_COLUMNS, "predicted_on")
 
 
+def warehouse_sql_access(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Trace each prediction to its inputs in SQL, after a build and again after a full refresh."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    answers = []
+    for phase, write in (("built", build.build_warehouse), ("refreshed", build.full_refresh)):
+        write(build.Build(inputs, warehouse, as_of))
+        traced = run_query(warehouse, sql_text("prediction_trace"))
+        answers.append(traced.select(F.lit(phase).alias("phase"), "*"))
+    return DataFrame.union(*answers)
+
+
+def team_dimension_repair(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Build, then merge respelled teams and add missing ones; return the re-keyed results fact."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    build.build_warehouse(build.Build(inputs, warehouse, as_of))
+    repair_teams(warehouse)
+    changes = warehouse[dimensions.MATCH_ID_CHANGES].drop("match_id")
+    repaired = warehouse["fact_match_results"].join(changes, MATCH_KEY)
+    return repaired.select(*SETTLEMENT_COLUMNS, "old_match_id", "copies")
+
+
 def _with_bookmaker_count(matches: DataFrame, warehouse: Warehouse) -> DataFrame:
     counted = matches.join(warehouse[odds.FACT].groupBy("match_id").count(), "match_id", "left")
     return counted.select(*matches.columns, F.coalesce("count", F.lit(0)).alias("bookmakers"))
