@@ -260,7 +260,8 @@ def _parser() -> ArgumentParser:
     querying.add_argument("--warehouse", help="also read what has been ingested into this one")
 
     add(Commands.repair_teams, reads_inputs=False)
-    sheet, sql = (add(command, reads_inputs=False) for command in (Commands.match_sheet, Commands.sql))
+    sheet = add(Commands.match_sheet, reads_inputs=False)
+    sql = add(Commands.sql, reads_inputs=False)
     sql.add_argument("query", help="such as 'SELECT * FROM marts.fact_match_predictions'")
     for sub in (querying, sheet, sql):
         sub.add_argument("--save", help="new folder for the result, as Parquet")

@@ -91,7 +91,8 @@ def load_odds_fact(
     marks and an index from names to days tell which those are, so only their slices of staging,
     fact and quarantine are read and written.
     """
-    names, last_names = materialize(odds_fact.name_ids(mappings, dimensions)), warehouse.table(NAME_IDS)
+    names = materialize(odds_fact.name_ids(mappings, dimensions))
+    last_names = warehouse.table(NAME_IDS)
     list_names = partial(odds_fact.name_index, part=SLICE)
     index = SliceSummary(warehouse.table(STAGING), "name_days", list_names, sliced=True)
     resolve = partial(_resolve_days, warehouse, names, bookmakers)
@@ -156,7 +157,7 @@ def _days_to_revisit(
     warehouse: Warehouse, since: date, changed_names: DataFrame, index: SliceSummary
 ) -> list[str]:
     staging = warehouse.table(STAGING)
-    recent = staging.read(start for start, last in staging.last_changes().items() if last >= since)
+    recent = staging.read(staging.changed_since(since))
     days = recent.where(F.col("update_date") >= utc_midnight(since)).select(odds_fact.match_day())
     index.refresh()
     if not changed_names.isEmpty():

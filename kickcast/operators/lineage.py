@@ -43,7 +43,8 @@ def club_lineage(results: DataFrame, notices: DataFrame) -> DataFrame:
     members = materialize(mentions.join(systems, "league").withColumn("node", _bearer("name")))
 
     days = listings.join(members, _MENTION).select("node", "day").distinct()
-    nodes, links = members.select("node").distinct(), materialize(_confirmed(notices, systems, days))
+    nodes = members.select("node").distinct()
+    links = materialize(_confirmed(notices, systems, days))
     contested = clashing_nodes(nodes, links, days.toDF("node", "slot"))
     lineages = named_groups(nodes, without_nodes(links, contested))
     members = materialize(members.join(lineages, "node"))

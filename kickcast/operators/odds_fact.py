@@ -116,7 +116,8 @@ def changed_names(before: DataFrame, now: DataFrame) -> DataFrame:
     leagues = now.where("is_league").selectExpr("odds_name AS league", "league_name")
     teams = changed.where("NOT is_league").selectExpr("league_name", "odds_name AS team")
     whole_leagues = changed.where("is_league").selectExpr("odds_name", "string(null)")
-    return leagues.join(teams, "league_name").select("league", "team").union(whole_leagues).distinct()
+    single_teams = leagues.join(teams, "league_name").select("league", "team")
+    return single_teams.union(whole_leagues).distinct()
 
 
 def days_of_names(index: DataFrame, names: DataFrame) -> DataFrame:

@@ -55,18 +55,20 @@ class OddsArchive:
     def record_pull(self, pulled_at: datetime, report: PullReport) -> None:
         self._note(pulls=self._contents()["pulls"] | {pulled_at.isoformat(): report})
 
-    def together_with(self, loads: DataFrame | None, latest_pull: DataFrame | None) -> list[DataFrame]:
+    def together_with(self, loads: DataFrame | None, pull: DataFrame | None) -> list[DataFrame]:
         """The archived rows, and those of the loads and of the pull that are not among them."""
         parts = [
             self.table.read_or(None),
             None if loads is None else self._not_taken(loads),
-            None if latest_pull is None else self._not_pulled(latest_pull),
+            None if pull is None else self._not_pulled(pull),
         ]
         return [part for part in parts if part is not None]
 
     def _not_taken(self, loads: DataFrame) -> DataFrame:
         through = self._contents()["loads_through"]
-        return loads.where(F.col("loaded_at") > datetime.fromisoformat(through)) if through else loads
+        if through is None:
+            return loads
+        return loads.where(F.col("loaded_at") > datetime.fromisoformat(through))
 
     def _not_pulled(self, rows: DataFrame) -> DataFrame:
         pulls = list(self.pulls())
@@ -77,7 +79,8 @@ class OddsArchive:
 
     def _note(self, **changes: Any) -> None:
         base = self._contents()
-        self._record.publish(base, **{name: base[name] for name in ("loads_through", "pulls")} | changes)
+        contents = {name: base[name] for name in ("loads_through", "pulls")} | changes
+        self._record.publish(base, **contents)
 
 
 def _replace_loads(stored: DataFrame, loads: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def common_types(stored: DataFrame, incoming: DataFrame) -> dict[str, str]:
     become doubles, and then the files' own statistics nearly always answer.
     """
     arriving = {name.lower(): kind for name, kind in incoming.dtypes}
-    changes = [TypeChange(name, old, arriving.get(name.lower(), old)) for name, old in stored.dtypes]
-    changes = [change for change in changes if change.stored != change.incoming]
+    columns = [(name, kind, arriving.get(name.lower(), kind)) for name, kind in stored.dtypes]
+    changes = [TypeChange(name, old, new) for name, old, new in columns if old != new]
     if refused := [change for change in changes if change.common_type() is None]:
         raise TypeDriftError(refused, "neither type widens to the other")
     for rows, side in ((stored, ("bigint", "double")), (incoming, ("double", "bigint"))):
@@ -61,4 +61,5 @@ def common_types(stored: DataFrame, incoming: DataFrame) -> dict[str, str]:
 
 
 def retyped(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast(to) for name, to in types.items()}) if types else rows
+    casts = {name: F.col(name).cast(kind) for name, kind in types.items()}
+    return rows.withColumns(casts) if casts else rows

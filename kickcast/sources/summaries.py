@@ -50,7 +50,7 @@ class SliceSummary:
         basis, now = self._basis.latest(), self._source.slice_folders()
         if basis is None or basis["recipe"] != self._recipe:
             self._rows.replace(self._summary_of(self._source.read()))
-        elif stale := [name for name in now | basis["of"] if now.get(name) != basis["of"].get(name)]:
+        elif stale := [key for key in now | basis["of"] if now.get(key) != basis["of"].get(key)]:
             log.info("Summarising %d of %d slices of %s", len(stale), len(now), self._source.path)
             days = list(map(first_day_of, stale))
             self._rows.update(

@@ -121,6 +121,10 @@ class Table:
             marks |= dict(by_slice.agg(F.max(self._changed_on).cast("string")).collect())
         return {first_day_of(name): date.fromisoformat(day) for name, day in marks.items() if day}
 
+    def changed_since(self, day: date) -> list[date | None]:
+        """The first days of the slices whose high-water mark has reached ``day``."""
+        return [start for start, mark in self.last_changes().items() if mark >= day]
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         base = self._current()
@@ -192,7 +196,7 @@ class Table:
         return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, schema)
 
     def _write(self, base: _Version, rows: DataFrame) -> tuple[dict[str, str], _Marks]:
-        """Write ``rows`` to a fresh folder; return where each of their slices went, and its mark."""
+        """Write ``rows`` to a fresh folder; return where each slice went, and its mark."""
         sweeper = self._sweeper
         folder = sweeper.new_data_folder(self.spark, self.path) if sweeper else new_data_folder()
         if self._day is None:
@@ -212,7 +216,9 @@ class Table:
         folders = {name: f"{folder}/slice={name}" for name in marks}
         return folders, {} if self._changed_on is None else marks
 
-    def _commit(self, base: _Version, rows: DataFrame, kept: _Folders, batch_id: int | None) -> None:
+    def _commit(
+        self, base: _Version, rows: DataFrame, kept: _Folders, batch_id: int | None
+    ) -> None:
         """Publish the ``kept`` folders and ``rows`` as the version after ``base``."""
         written, new_marks = self._write(base, rows)
         folders = kept | {name: [*kept.get(name, []), new] for name, new in written.items()}

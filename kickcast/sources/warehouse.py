@@ -54,7 +54,7 @@ _QUARANTINES_SLICED_BY: dict[str, Callable[[], Column]] = {
     "odds_archive": lambda: utc_date("pulled_at"),
 }
 # The tables that keep the day of each slice's latest ``update_date``.
-_WITH_HIGH_WATER_MARK = {"raw_results", "stg_weekly_odds"}
+_WITH_HIGH_WATER_MARK = {"raw_results", "stg_results", "stg_weekly_odds"}
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,8 @@ class Warehouse:
         tables = {}
         if self.table("raw_results").exists():
             tables["raw_results"] = self["raw_results"]
-        loads, pull = inputs.optional("raw_weekly_odds"), self.table("raw_weekly_odds").read_or(None)
-        if odds := self.odds_archive().together_with(loads, pull):
+        pull = self.table("raw_weekly_odds").read_or(None)
+        if odds := self.odds_archive().together_with(inputs.optional("raw_weekly_odds"), pull):
             tables["raw_weekly_odds"] = reduce(DataFrame.unionByName, odds)
         if self.mappings().exists():
             tables |= self.mappings().read()._asdict()

@@ -81,11 +81,12 @@ def test_a_mapping_edit_touches_only_the_days_of_its_name(inputs_with, warehouse
     tables = {"raw_results": [match("2025-03-12"), match("2025-03-12", "Elm")]}
     leagues = [(1, "North", "North", None), (2, "South", "South", None)]
     teams = [(number, name, "North", name) for number, name in enumerate(["Ash", "Birch", "Elm"])]
-    first = inputs_with(**tables, raw_weekly_odds=quotes, league_names=leagues, team_names=teams[:2])
-    odds.refresh_odds_fact(first, warehouse)
+    tables |= {"league_names": leagues, "team_names": teams[:2]}
+    odds.refresh_odds_fact(inputs_with(**tables, raw_weekly_odds=quotes), warehouse)
 
     west = [(3, "North", "West", None), (4, "South", "West", None)]
-    for more_leagues, slices in [([], {"2024-10-01"}), ([], set()), (west, {"2024-12-01", "undated"})]:
+    edits = [([], {"2024-10-01"}), ([], set()), (west, {"2024-12-01", "undated"})]
+    for more_leagues, slices in edits:
         tables |= {"league_names": leagues + more_leagues, "team_names": teams}
         written = [warehouse.table(odds.FACT), warehouse.quarantine(odds.FACT)]
         before = [table.slice_folders() for table in written]
@@ -115,12 +116,17 @@ def test_gates_remember_the_failures_of_unchanged_slices(inputs_with, warehouse,
         assert report.flawed == {"fact_match_results": [len(results + new)]}
     assert opened["fact_match_results"] == {"2025-03-01"}
 
+    opened.clear()
+    build_warehouse(Build(inputs, warehouse, AS_OF, since=AS_OF), ["dim_teams", tables[-1]])
+    assert opened["stg_results"] == {"2025-03-01"}
+
 
 def test_merged_counts_equal_a_full_check(inputs_with, warehouse, opened, monkeypatch):
     table = warehouse.table("stg_results")
 
     def put(*rows, touching=None) -> None:
-        table.update(inputs_with(raw_results=rows)["raw_results"], lambda _, new: new, touching=touching)
+        batch = inputs_with(raw_results=rows)["raw_results"]
+        table.update(batch, lambda _, new: new, touching=touching)
         opened.clear()
 
     def findings() -> list[tuple]:

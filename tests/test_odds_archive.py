@@ -21,7 +21,7 @@ def price(day: int, home_price: float) -> tuple:
     return quote(f"2025-03-{day:02}", prices=(home_price, 3.0, 4.0))
 
 
-def test_a_stopped_run_resumes_and_a_late_pull_leaves_the_raw_odds(inputs_with, warehouse, monkeypatch):
+def test_stopped_runs_and_late_pulls_change_no_outcome(inputs_with, warehouse, monkeypatch):
     # The bodies of the last two payloads are broken on purpose.
     payloads = [pull(8, 2.0), pull(8, 2.0, 1), pull(9, 0.5)]
     payloads += [payload(1, "2025-03-09", "[{"), payload(2, "2025-03-10", None, status=500)]

@@ -59,11 +59,11 @@ def test_appended_and_empty_batches_widen_too(table, row):
         ("'x'", "array('x')", "other is stored as string but arrives as array<string>"),
         ("1", "'1'", "other is stored as int but arrives as string"),
         ("now()", "localtimestamp()", "as timestamp but arrives as timestamp_ntz"),
-        (f"{2**53 + 1}L", "1D", "as bigint but arrives as double: some whole numbers are too large"),
-        ("1D", f"-{2**53 + 1}L", "as double but arrives as bigint: some whole numbers are too large"),
+        (f"{2**53 + 1}L", "1D", "as bigint but arrives as double: some whole numbers"),
+        ("1D", f"-{2**53 + 1}L", "as double but arrives as bigint: some whole numbers"),
     ],
 )
-def test_other_changes_are_refused_before_anything_is_written(table, row, stored, incoming, message):
+def test_other_changes_are_refused_before_any_write(table, row, stored, incoming, message):
     table.replace(row(1, "1 AS value", f"{stored} AS other"))
     files = set(Path(table.path).rglob("*"))
     with pytest.raises(TypeDriftError, match=message):
