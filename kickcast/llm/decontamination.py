@@ -21,12 +21,17 @@ from kickcast.llm.words import (
     ALPHANUMERIC,
     Words,
     batch_udf,
-    by_slice,
+    is_run_start,
     offsets_of,
+    ranges,
+    slice_udf,
     split_words,
     struct_array,
 )
 
+_FOUND = ["matches", "item_ids"]
+_SHARD_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class ContaminationRules:
@@ -50,11 +55,14 @@ def find_contamination(
     whole documents where they are read, and searches them for every suffix of every item. Only
     matches beyond the benchmark's first block are joined back, so one block needs no shuffle.
 
-    Adds or replaces ``matches`` (``doc_start``, ``length``, ``item_id`` and ``item_start`` of each
-    longest passage, in words from zero), ``longest_match``, ``n_words``, ``n_hit`` (words inside a
-    match), ``item_ids`` (distinct, in order) and ``contaminated``. Null and wordless texts, on
-    either side, match nothing. Repeated rows get equal results, and items that share an id, even a
-    null one, count as one item. No documents give no rows, and no items give no matches.
+    Adds or replaces ``matches``, ``longest_match``, ``n_words``, ``n_hit`` (words inside a match),
+    ``item_ids`` (all items with a passage in the text, in order) and ``contaminated``. ``matches``
+    has each passage that lies within no longer one, once, however many items share it: its
+    ``doc_start`` and ``length`` in words, and the least ``item_id`` and ``item_start`` that have it.
+
+    Null and wordless texts, on either side, match nothing. Repeated rows get equal results, and
+    items that share an id, even a null one, count as one item. No documents give no rows, and no
+    items give no matches.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
@@ -64,16 +72,21 @@ def find_contamination(
     name = unused_name(docs, "searched")
     searched = docs.withColumn(name, search(next(blocks)))
     further = [_stored_matches(docs, block, search) for block in blocks]
-    matches, results = F.col(name)["matches"], partial(_results, rules, F.col(name)["n_words"])
+    first = F.col(name)
+    results = partial(_results, rules, first["n_words"])
     if not further:
-        return searched.withColumns(results(matches)).drop(name)
+        return searched.withColumns(results(first["matches"], first["item_ids"])).drop(name)
 
     def together(found: Column) -> dict[str, Column]:
-        return results(F.concat(matches, F.coalesce(found["matches"], F.array())))
+        matches, ids = (F.concat(first[part], F.coalesce(found[part], F.array())) for part in _FOUND)
+        outermost = batch_udf(lambda: _outermost_by_row, _matches_type(id_type))
+        merged = first.withField("matches", outermost(F.sort_array(matches)))
+        return {name: merged.withField("item_ids", F.sort_array(F.array_distinct(ids)))}
 
     findings = reduce(lambda some, more: some.unionByName(more), further).groupBy(*DOC_KEY)
-    findings = findings.agg(F.flatten(F.collect_set("matches")).alias("matches"))
-    return join_results(searched, findings, together).drop(name)
+    findings = findings.agg(*[F.flatten(F.collect_set(part)).alias(part) for part in _FOUND])
+    merged = join_results(searched, findings, together)
+    return merged.withColumns(results(first["matches"], first["item_ids"])).drop(name)
 
 
 def drop_contaminated(
@@ -85,20 +98,22 @@ def drop_contaminated(
     )
 
 
-def _results(rules: ContaminationRules, words: Column, matches: Column) -> dict[str, Column]:
+def _results(
+    rules: ContaminationRules, words: Column, matches: Column, item_ids: Column
+) -> dict[str, Column]:
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far["end"], match["doc_start"] + match["length"])
         gain = end - F.greatest(so_far["end"], match["doc_start"])
         return record(end=end, words=so_far["words"] + gain)
 
-    zero, matches = F.lit(0).cast("long"), F.sort_array(F.array_distinct(matches))
+    zero = F.lit(0).cast("long")
     hit = F.aggregate(matches, record(end=zero, words=zero), cover)["words"]
     return {
         "matches": matches,
         "longest_match": F.coalesce(F.array_max(matches["length"]), zero),
         "n_words": words,
         "n_hit": hit,
-        "item_ids": F.sort_array(F.array_distinct(matches["item_id"])),
+        "item_ids": item_ids,
         "contaminated": (hit > 0) & (100 * hit >= rules.min_hit_percent * words),
     }
 
@@ -117,29 +132,28 @@ def _blocks(items: DataFrame, block_bytes: int, level: int = 0) -> Iterator[pa.T
         yield from _blocks(items.where(block == number), block_bytes, level + 1)
 
 
+def _matches_type(id_type: str) -> str:
+    return f"array<struct<doc_start: long, length: long, item_id: {id_type}, item_start: long>>"
+
+
 def _search(block: Broadcast, id_type: str, window: int) -> Column:
-    """A struct of each text's ``n_words`` and its ``matches`` with one block of items."""
+    """A struct of each text's ``n_words``, and its ``matches`` and ``item_ids`` in one block."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         ids, texts = (column.combine_chunks() for column in block.value.columns)
-        items = _words(texts)
-
-        def search(shard: pa.Array) -> pa.Array:
-            words = _words(shard)
-            matches = _shard_matches(words, ids, items, window)
-            return struct_array(n_words=words.counts(), matches=matches)
+        distinct = ids.unique().sort(null_placement="at_start")
+        numbers = pc.index_in(ids, value_set=distinct).to_numpy().astype(np.int64)
+        return partial(_search_shard, _words(texts), numbers, distinct, window)
 
-        return partial(by_slice, search)
-
-    match = f"struct<doc_start: long, length: long, item_id: {id_type}, item_start: long>"
-    return batch_udf(prepare, f"n_words long, matches array<{match}>")("text")
+    result = f"n_words long, matches {_matches_type(id_type)}, item_ids array<{id_type}>"
+    return slice_udf(prepare, result, _SHARD_BYTES)("text")
 
 
 def _stored_matches(
     docs: DataFrame, block: Broadcast, search: Callable[[Broadcast], Column]
 ) -> DataFrame:
     """Store the matches of the documents that have any with a block, and release the block."""
-    found = keyed(docs).select(*DOC_KEY, search(block)["matches"].alias("matches"))
+    found = keyed(docs).select(*DOC_KEY, search(block).alias("found")).select(*DOC_KEY, "found.*")
     try:
         return stored(found.where(F.size("matches") > 0))
     finally:
@@ -150,33 +164,71 @@ def _words(texts: pa.Array) -> Words:
     return split_words(texts, ALPHANUMERIC, fold_case=True)
 
 
-def _shard_matches(words: Words, item_ids: pa.Array, items: Words, window: int) -> pa.Array:
-    """For each document of a shard, the list of its longest matches."""
-    texts = len(words.counts())
-    end_marks = len(words.vocabulary) + np.arange(texts)
+def _search_shard(
+    items: Words, id_numbers: np.ndarray, ids: pa.Array, window: int, shard: pa.Array
+) -> pa.Array:
+    """Item ``i`` has the id ``ids[id_numbers[i]]``."""
+    words, texts = _words(shard), np.arange(len(shard))
+    end_marks = len(words.vocabulary) + texts
     suffixes = build_suffix_array(np.insert(words.ids, words.bounds[1:], end_marks))
 
     known = pc.index_in(words.vocabulary, value_set=items.vocabulary).fill_null(-1).to_numpy()
     in_shard = np.full(len(items.vocabulary), ABSENT, np.int32)
     in_shard[known[known >= 0]] = np.flatnonzero(known >= 0)
     query = np.insert(in_shard[items.ids], items.bounds[1:], ABSENT)
-    shortest = np.repeat(np.minimum(items.counts(), window), items.counts() + 1)
+    (text_of, doc_start), (item_of, item_start) = _located(words), _located(items)
+    shortest, id_of = np.minimum(items.counts(), window)[item_of], id_numbers[item_of]
+    found = suffixes.search(query, shortest, labels=id_of * len(query) + item_start)
 
-    found = [np.zeros((3, 0), np.int64)]
-    for in_query, in_tokens, length in suffixes.maximal_matches(query, shortest):
-        found.append(np.stack([in_tokens, in_query, np.full(len(in_query), length)]))
-    found = np.concatenate(found, axis=1)
-    in_tokens, in_query, lengths = found[:, np.argsort(found[0])]
+    places = np.flatnonzero(found.lengths)
+    places = places[_reaches_further(places + found.lengths[places])]
+    id_number, start = np.divmod(found.labels[places], len(query))
+    located = {"doc_start": doc_start[places], "length": found.lengths[places]}
+    matches = struct_array(**located, item_id=ids.take(id_number), item_start=start)
+    holders, held = _holders(text_of[suffixes.order], found.windows[1:], id_of[found.windows[0]])
 
-    (text, doc_start), (item, item_start) = _locate(words, in_tokens), _locate(items, in_query)
-    matches = struct_array(
-        doc_start=doc_start, length=lengths, item_id=item_ids.take(item), item_start=item_start
-    )
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=texts)), matches)
+    def by_text(owners: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), values)
+
+    matches, item_ids = by_text(text_of[places], matches), by_text(holders, ids.take(held))
+    return struct_array(n_words=words.counts(), matches=matches, item_ids=item_ids)
 
 
-def _locate(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the word within it, for places in a row of texts that each have an end mark."""
-    starts = words.bounds + np.arange(len(words.bounds))
-    texts = np.searchsorted(starts, places, "right") - 1
-    return texts, places - starts[texts]
+def _holders(
+    text_by_rank: np.ndarray, windows: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the owner of a window in it, given the windows' ranges.
+
+    Ranges, their texts and their owners are each made distinct before they are combined.
+    """
+    distinct, numbers = np.unique(windows[0] << 32 | windows[1], return_inverse=True)
+    which, ranks = ranges(*np.divmod(distinct, 1 << 32))
+    which, texts = np.divmod(np.unique(which << 32 | text_by_rank[ranks]), 1 << 32)
+    numbers, owners = np.divmod(np.unique(numbers << 32 | owners), 1 << 32)
+    low, high = (np.searchsorted(which, numbers, side) for side in ("left", "right"))
+    pairs, lots = np.zeros(0, np.int64), np.cumsum(high - low) // len(text_by_rank)
+    for lot in lots[is_run_start(lots)]:
+        which, places = ranges(low[lots == lot], high[lots == lot])
+        pairs = np.union1d(pairs, texts[places] << 32 | owners[lots == lot][which])
+    return np.divmod(pairs, 1 << 32)
+
+
+def _reaches_further(ends: np.ndarray) -> np.ndarray:
+    """Whether each passage ends beyond all that come before it."""
+    return is_run_start(np.maximum.accumulate(ends))
+
+
+def _outermost_by_row(rows: pa.Array) -> pa.Array:
+    """Drop from sorted lists of matches those that lie within another one."""
+    matches, owners = rows.flatten(), rows.value_parent_indices().to_numpy()
+    starts = (owners << 32) + matches.field("doc_start").to_numpy()
+    ends = starts + matches.field("length").to_numpy()
+    order = np.lexsort((-ends, starts))
+    kept = order[_reaches_further(ends[order])]
+    bounds = offsets_of(np.bincount(owners[kept], minlength=len(rows)))
+    return pa.ListArray.from_arrays(bounds, matches.take(kept))
+
+
+def _located(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the word within it, for all places in a row of texts with end marks."""
+    return ranges(np.zeros_like(words.counts()), words.counts() + 1)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +13,20 @@ from kickcast.llm.words import is_run_start, ranges
 ABSENT = -1
 
 
+class Found(NamedTuple):
+    """The outcome of a search, whose size is that of the shard plus that of the query.
+
+    For each place in the shard, ``lengths`` has the longest match that starts there, or zero, and
+    ``labels`` the least label of the query places that it equals. Each column of ``windows`` is a
+    query place, and the range of the suffix order in which its shortest match occurs. A match that
+    lies within a longer one may be missing from both.
+    """
+
+    lengths: np.ndarray
+    labels: np.ndarray
+    windows: np.ndarray
+
+
 @dataclass(frozen=True)
 class SuffixArray:
     """``order`` lists the suffixes of ``tokens`` from smallest to largest.
@@ -23,12 +37,9 @@ class SuffixArray:
     tokens: np.ndarray
     order: np.ndarray
 
-    def maximal_matches(
-        self, query: np.ndarray, shortest: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Yield ``(query places, token places, length)`` for matches that extend to neither side.
+    def search(self, query: np.ndarray, shortest: np.ndarray, labels: np.ndarray) -> Found:
+        """Find the matches of each query place ``i`` that are ``shortest[i]`` or longer.
 
-        A match that starts at query place ``i`` is reported if it is ``shortest[i]`` or longer.
         All suffixes of the query are searched at once: each holds the range of ``order`` that
         shares its first tokens, and binary search narrows that range one token at a time. Whatever
         falls out of a range has just reached the end of its match.
@@ -37,21 +48,28 @@ class SuffixArray:
         run_numbers = np.cumsum(is_run_start(preceding))
         starts = np.flatnonzero(query != ABSENT)
         low, high = (np.searchsorted(firsts, query[starts], side) for side in ("left", "right"))
-        length = 1
+        longest, sources = np.zeros((2, len(self.tokens)), np.int64)
+        length, windows = 1, [np.zeros((3, 0), np.int64)]
         while len(starts):
             # A suffix is done once its range is empty, or all of it continues an earlier match.
             is_tail = run_numbers[np.minimum(low, high - 1)] == run_numbers[high - 1]
             is_tail &= preceding[high - 1] == query[starts - 1]
             goes_on = (low < high) & ~is_tail
             starts, low, high = starts[goes_on], low[goes_on], high[goes_on]
+            windows.append(np.stack([starts, low, high])[:, shortest[starts] == length])
 
             following = query[starts + length]
             new_low = self._first_not_below(following, low, high, length)
             new_high = self._first_not_below(following + 1, new_low, high, length)
-            for begin, end in ((low, new_low), (new_high, high)):
-                ended = np.flatnonzero((begin < end) & (length >= shortest[starts]))
-                yield from self._beginnings(query, starts[ended], begin[ended], end[ended], length)
+            ended = np.flatnonzero((new_high - new_low < high - low) & (length >= shortest[starts]))
+            # Ranges of one length are equal or disjoint. Longer matches overwrite these later on.
+            ended = ended[np.lexsort((labels[starts[ended]], low[ended]))]
+            ended = ended[is_run_start(low[ended])]
+            which, ranks = ranges(low[ended], high[ended])
+            longest[self.order[ranks]] = length
+            sources[self.order[ranks]] = labels[starts[ended]][which]
             low, high, length = new_low, new_high, length + 1
+        return Found(longest, sources, np.concatenate(windows, axis=1))
 
     def _first_not_below(
         self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int
@@ -67,17 +85,6 @@ class SuffixArray:
             searching = searching[low[searching] < high[searching]]
         return low
 
-    def _beginnings(
-        self, query: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Those matches in the ranges that do not extend to the left, a bounded lot at a time."""
-        lots = np.cumsum(high - low) // len(self.tokens)
-        for lot in lots[is_run_start(lots)]:
-            which, ranks = ranges(low[lots == lot], high[lots == lot])
-            in_query, in_tokens = starts[lots == lot][which], self.order[ranks]
-            begins = query[in_query - 1] != self.tokens[in_tokens - 1]
-            yield in_query[begins], in_tokens[begins], length
-
 
 def build_suffix_array(tokens: np.ndarray) -> SuffixArray:
     """Sort suffixes by prefix doubling, revisiting only those that still tie.

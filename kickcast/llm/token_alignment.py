@@ -26,7 +26,7 @@ from kickcast.llm.documents import stored, stored_and_counted, unused_name, with
 from kickcast.llm.perfect_hash import UNKNOWN, PerfectHash, build_shard
 from kickcast.llm.token_links import B_BITS, Aligner, check_byte_bpe
 from kickcast.llm.vocabularies import share_vocabulary
-from kickcast.llm.words import release_memory, slice_udf, slices, struct_array
+from kickcast.llm.words import SLICE_BYTES, release_memory, slice_udf, slices, struct_array
 from kickcast.scratch import LoopStates, materialize_measured
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -253,4 +253,4 @@ def _aligned(make_aligner: Callable[[], Aligner], volume: Broadcast) -> Column:
         return align
 
     totals = ", ".join(f"{name} long" for name in [*_SIZES, *_LOOKED_UP])
-    return slice_udf(prepare, f"groups string, {totals}")(_valid_text())
+    return slice_udf(prepare, f"groups string, {totals}", SLICE_BYTES)(_valid_text())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # How much text a task works on at a time; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def byte_kinds(*patterns: bytes) -> bytes:
@@ -97,13 +98,15 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
-def slices(rows: pa.Array) -> list[slice]:
-    """Divide texts, or lists of integers, into runs that begin within the same ``SLICE_BYTES``."""
+def slices(rows: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Divide texts, structs with a ``text`` or lists of integers into runs of about that size."""
+    if isinstance(rows, pa.StructArray):
+        rows = rows.field("text")
     if isinstance(rows, (pa.ListArray, pa.LargeListArray)):
         sizes = 4 * rows.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     else:
         sizes = pc.binary_length(rows).fill_null(0).to_numpy()
-    starts = np.flatnonzero(is_run_start(offsets_of(sizes)[:-1] // SLICE_BYTES)).tolist()
+    starts = np.flatnonzero(is_run_start(offsets_of(sizes)[:-1] // size)).tolist()
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(rows)])]
 
 
@@ -129,7 +132,9 @@ def batch_udf(
 
 
 def slice_udf(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    size: int = SMALL_SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Like ``batch_udf``, but each slice's result leaves the worker as soon as it is made.
 
@@ -140,7 +145,7 @@ def slice_udf(
         function = None
         for batch in batches:
             function = function or prepare()
-            yield from (function(batch[part]) for part in slices(batch))
+            yield from (function(batch[part]) for part in slices(batch, size))
         function = batch = None
         release_memory()
 

@@ -49,6 +49,21 @@ def test_hits_equal_brute_force(spark, block_bytes):
     for (_, text), row in results(find_contamination(docs, benchmark, rules), documents).items():
         assert (row["n_hit"], set(row["item_ids"])) == hits(text, items, width=6)
         assert row["n_words"] == len(plain_words(text))
+        ends = [match["doc_start"] + match["length"] for match in row["matches"]]
+        assert ends == sorted(set(ends))
+        for start, length, item_id, at in (match.values() for match in row["matches"]):
+            sources = [plain_words(item)[at : at + length] for n, item in items if n == item_id]
+            assert plain_words(text)[start : start + length] in sources
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100_000])
+def test_a_prompt_that_many_items_share_is_listed_once_per_occurrence(spark, block_bytes):
+    prompt = prose(1, 14)
+    benchmark = spark.createDataFrame([(n, f"q{n} {prompt} a{n}") for n in range(2000)], ITEMS)
+    rules = ContaminationRules(block_bytes=block_bytes)
+    row = find_contamination(frame(spark, [(1, f"{prompt} z " * 1000)]), benchmark, rules).first()
+    assert row["matches"] == [(15 * n, 14, 0, 1) for n in range(1000)]
+    assert row["item_ids"] == list(range(2000))
 
 
 def test_matches_are_longest_and_located(spark):
