@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -22,12 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from kickcast.llm.words import cut_words, offsets_of, text_bytes
+from kickcast.llm.words import Words, cut_words, offsets_of, struct_array, text_bytes
 
 SPACE_MARK = "▁"
 
 _FIRST_WORD_START = re.compile(r"(?<=[^ ]) ")
 _LAST_WORD_START = re.compile(r".*(?<=[^ ])(?= )", re.DOTALL)
+_REMEMBERED_STEPS = 1 << 17
 
 Span = tuple[int, int]
 
@@ -60,19 +60,20 @@ class PieceModel:
         used = set("".join(self.pieces))
         self._wall = next(char for char in map(chr, count(1)) if char not in used)
         self._wall_ids = len(library.encode(self._wall))
-        self.step_score = lru_cache(1 << 18)(self._step_score)
+        self._steps: dict[tuple[str, str], float] = {}
 
-    def encode_words(self, fragments: pa.Array) -> pa.ListArray:
-        """Encode fragments that no piece reaches into or out of, each distinct word only once."""
-        data, offsets = text_bytes(fragments)
-        is_space = np.frombuffer(data, np.uint8) == ord(" ")
-        words = cut_words(data, offsets, is_space[1:] & ~is_space[:-1])
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library's ids for fragments that no piece reaches into or out of."""
         wall = self._wall.encode()
-        walled = [wall + word for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        walled = [wall + word for word in words.to_numpy(zero_copy_only=False)]
         encoded = pa.array(self.library.encode(walled, num_threads=1), pa.list_(pa.int32()))
-        ids = pc.list_slice(encoded, self._wall_ids).take(words.ids)
-        bounds = offsets_of(ids.value_lengths().to_numpy())[words.bounds]
-        return pa.ListArray.from_arrays(bounds, ids.flatten())
+        return pc.list_slice(encoded, self._wall_ids)
+
+    def trace_words(self, words: pa.Array) -> pa.StructArray:
+        """The ``ids`` and the ``score`` of the best path through each word's lattice."""
+        paths = [self._best_path(word.decode()) for word in words.to_numpy(zero_copy_only=False)]
+        ids = pa.array([path for path, _ in paths], pa.list_(pa.int32()))
+        return struct_array(ids=ids, score=np.array([score for _, score in paths]))
 
     def ids_of(self, piece: str) -> list[int]:
         if piece in self.pieces:
@@ -84,11 +85,34 @@ class PieceModel:
         ends = range(start + 1, min(start + self.longest, len(text)) + 1)
         return [(start, end) for end in ends if end == start + 1 or text[start:end] in self.pieces]
 
-    def _step_score(self, before: str, piece: str) -> float:
+    def step_score(self, before: str, piece: str) -> float:
+        if (score := self._steps.get((before, piece))) is not None:
+            return score
+        if len(self._steps) > _REMEMBERED_STEPS:
+            self._steps.clear()
         together = self.library.encode(self._wall + before + piece)[self._wall_ids :]
-        if together != self.ids_of(before) + self.ids_of(piece):
-            return -np.inf
-        return sum(map(self.library.get_score, self.ids_of(piece)))
+        is_kept = together == self.ids_of(before) + self.ids_of(piece)
+        score = sum(map(self.library.get_score, self.ids_of(piece))) if is_kept else -np.inf
+        self._steps[before, piece] = score
+        return score
+
+    def _best_path(self, word: str) -> tuple[list[int], float]:
+        """Viterbi from one origin. A prefix has one encoding, so one step reaches each place."""
+        pieces, step_score, barred = self.pieces, self.step_score, -np.inf
+        arrivals, scores = [""], [0.0]
+        for end in range(1, len(word) + 1):
+            for start in range(max(end - self.longest, 0), end):
+                piece = word[start:end]
+                if piece in pieces or start == end - 1:
+                    if (step := step_score(arrivals[start], piece)) > barred:
+                        break
+            arrivals.append(piece)
+            scores.append(scores[start] + step)
+        ids, end = [], len(word)
+        while end:
+            ids += reversed(self.ids_of(arrivals[end]))
+            end -= len(arrivals[end])
+        return ids[::-1], scores[-1]
 
     def _check(self) -> None:
         probe = " A  ﬁ\t\n"
@@ -98,13 +122,27 @@ class PieceModel:
             raise ValueError("The model must keep text as it is, split words, and have all bytes.")
 
 
+def words_of(fragments: pa.Array) -> Words:
+    """Cut fragments before each run of spaces, where every path has a piece end."""
+    data, offsets = text_bytes(fragments)
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    return cut_words(data, offsets, is_space[1:] & ~is_space[:-1])
+
+
+def joined_ids(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each fragment, from those of its distinct words."""
+    ids = vocabulary_ids.take(words.ids)
+    bounds = offsets_of(ids.value_lengths().to_numpy())[words.bounds]
+    return pa.ListArray.from_arrays(bounds, ids.flatten())
+
+
 @dataclass(frozen=True)
 class Chunk:
     """The pieces that begin in ``text[start:end]``; the text reaches a piece's length beyond both.
 
-    Every path passes through every word start. So the whole words of a chunk are encoded alike from
-    any state to any other, and would only add a constant to its matrix. They are cut out of
-    ``text`` at ``seam`` and kept as ``words``. A chunk without word starts is searched in full.
+    Every path passes through every word start. So the best path through the chunk's whole ``words``
+    is the same from any state to any other, and is searched only once for each distinct word. The
+    two ragged ends, which are searched from every state, meet in ``text`` at ``seam``.
     """
 
     model: PieceModel
@@ -123,10 +161,10 @@ class Chunk:
         words = text[seam:last]
         return cls(model, text[:seam] + text[last:], start, end - len(words), seam, words)
 
-    def transfer_matrix(self) -> list[list[float]]:
-        exits = self._states(self.end)
+    def transfer_matrix(self, words_score: float) -> list[list[float]]:
+        exits, barred = self._states(self.end), (-np.inf,)
         paths = map(self._best_paths, self._states(self.start))
-        return [[best[state][0] if state in best else -np.inf for state in exits] for best in paths]
+        return [[best.get(state, barred)[0] + words_score for state in exits] for best in paths]
 
     def backtrace(self, first_state: int, last_state: int) -> tuple[list[int], list[int]]:
         """The ids on the best path between two states: those before ``words`` and those after."""

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.columns import computed_once, record
 from kickcast.llm.documents import DOC_KEY, join_results, keyed, stored, with_results
-from kickcast.llm.piece_lattice import SPACE_MARK, Chunk, PieceModel, boundary_states
+from kickcast.llm.piece_lattice import (
+    SPACE_MARK,
+    Chunk,
+    PieceModel,
+    boundary_states,
+    joined_ids,
+    words_of,
+)
 from kickcast.llm.vocabularies import share_vocabulary
-from kickcast.llm.words import batch_udf, by_slice, offsets_of, slices, struct_array
+from kickcast.llm.words import WordMemo, batch_udf, offsets_of, slice_udf, struct_array
 from kickcast.parallelism import shuffle_partitions
 
 CHUNK_CHARS = 1 << 15
 
+_MEMO_BYTES = 16 << 20
 _IDS = pa.list_(pa.int32())
 
 
@@ -64,7 +72,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, into: str = "decoded_text
     spells the model's mark for unknown text, and stray bytes become U+FFFD.
     """
     vocabulary = share_vocabulary(encoded.sparkSession, model_path)
-    spell = batch_udf(lambda: partial(by_slice, _speller(PieceModel(vocabulary.value))), "binary")
+    spell = slice_udf(lambda: _speller(PieceModel(vocabulary.value)), "binary")
     return encoded.withColumn(into, _as_text(spell("piece_ids")))
 
 
@@ -77,12 +85,14 @@ def _encode_whole(docs: DataFrame, vocabulary: Broadcast, decode_into: str | Non
     def prepare() -> Callable[[pa.Array], pa.Array]:
         model = PieceModel(vocabulary.value)
         spell = _speller(model) if decode_into else lambda ids: pa.nulls(len(ids), pa.binary())
+        encode_words = WordMemo(model.encode_words, _MEMO_BYTES)
 
         def encode(fragments: pa.Array) -> pa.Array:
-            ids = model.encode_words(fragments)
+            words = words_of(fragments)
+            ids = joined_ids(words, encode_words(words.vocabulary))
             return struct_array(ids=ids, spelled=spell(ids))
 
-        return partial(by_slice, encode)
+        return encode
 
     def results(encoded: Column) -> dict[str, Column]:
         columns = {"piece_ids": encoded["ids"]}
@@ -90,7 +100,7 @@ def _encode_whole(docs: DataFrame, vocabulary: Broadcast, decode_into: str | Non
             columns[decode_into] = _as_text(encoded["spelled"])
         return {name: F.when(F.col("text").isNotNull(), value) for name, value in columns.items()}
 
-    encode_batches = batch_udf(prepare, "ids array<int>, spelled binary")
+    encode_batches = slice_udf(prepare, "ids array<int>, spelled binary")
     return with_results(docs, encode_batches(_fragment()), results)
 
 
@@ -127,7 +137,8 @@ def _encode_by_scan(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
     states = rows.select("document", ends.alias("ends"))
     states = states.select("document", F.posexplode("ends").alias("chunk_no", "states"))
 
-    ids = _model_udf(vocabulary, _backtrace, "array<int>")(F.struct("chunk", "states"))
+    chunk = F.col("chunk").withField("states", F.col("states"))
+    ids = _model_udf(vocabulary, _backtrace, "array<int>")(chunk)
     decided = chunks.join(stored(states), ["document", "chunk_no"])
     traced = decided.select("document", "chunk_no", ids.alias("ids"))
     whole = traced.groupBy("document").agg(F.flatten(in_order("ids")).alias("ids"))
@@ -135,13 +146,22 @@ def _encode_by_scan(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 
 def _model_udf(
-    vocabulary: Broadcast, function: Callable[[PieceModel, pa.Array], pa.Array], result_type: str
+    vocabulary: Broadcast,
+    function: Callable[[PieceModel, WordMemo, pa.Array], pa.Array],
+    result_type: str,
 ) -> Callable[[Column | str], Column]:
-    return batch_udf(lambda: partial(function, PieceModel(vocabulary.value)), result_type)
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        model = PieceModel(vocabulary.value)
+        return partial(function, model, WordMemo(model.trace_words, _MEMO_BYTES))
+
+    return slice_udf(prepare, result_type)
 
 
-def _transfer_matrices(model: PieceModel, chunks: pa.Array) -> pa.Array:
-    matrices = (Chunk.of(model, **chunk.as_py()).transfer_matrix() for chunk in chunks)
+def _transfer_matrices(model: PieceModel, trace: WordMemo, rows: pa.Array) -> pa.Array:
+    chunks = [Chunk.of(model, **row) for row in rows.to_pylist()]
+    words = words_of(pa.array([chunk.words for chunk in chunks]))
+    scores = trace(words.vocabulary).field("score").to_numpy()[words.ids]
+    matrices = map(Chunk.transfer_matrix, chunks, np.bincount(words.owners(), scores, len(chunks)))
     return pa.array(matrices, pa.list_(pa.list_(pa.float64())))
 
 
@@ -151,15 +171,14 @@ def _chunk_ends(documents: pa.Array) -> pa.Array:
     return pa.array((list(zip(row, row[1:])) for row in states), pa.list_(_IDS))
 
 
-def _backtrace(model: PieceModel, decided: pa.Array) -> pa.Array:
-    traced = []
-    for part in slices(decided.field("chunk").field("text")):
-        rows = decided[part].to_pylist()
-        chunks = [Chunk.of(model, **row["chunk"]) for row in rows]
-        words = model.encode_words(pa.array([chunk.words for chunk in chunks]))
-        for chunk, row, middle in zip(chunks, rows, words):
-            before, after = chunk.backtrace(*row["states"])
-            traced.append(np.r_[before, middle.values.to_numpy(), after].astype(np.int32))
+def _backtrace(model: PieceModel, trace: WordMemo, decided: pa.Array) -> pa.Array:
+    rows, traced = decided.to_pylist(), []
+    chunks = [Chunk.of(model, row["text"], row["start"], row["end"]) for row in rows]
+    words = words_of(pa.array([chunk.words for chunk in chunks]))
+    middles = joined_ids(words, trace(words.vocabulary).field("ids"))
+    for chunk, row, middle in zip(chunks, rows, middles):
+        before, after = chunk.backtrace(*row["states"])
+        traced.append(np.r_[before, middle.values.to_numpy(), after].astype(np.int32))
     return pa.array(traced, _IDS)
 
 

@@ -2,16 +2,20 @@ from __future__ import annotations
 
 import itertools
 import random
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from kickcast.llm.piece_lattice import boundary_states
+from kickcast.llm import pieces
+from kickcast.llm.piece_lattice import PieceModel, boundary_states
 from kickcast.llm.pieces import decode_pieces, encode_pieces
 from kickcast.llm.queries import piece_encodings
 from kickcast.llm.tables import read_table
 from kickcast.llm.vocabularies import PIECE_MODEL, vocabulary_path
+from kickcast.llm.words import WordMemo
 from tests.llm.corpora import frame, odd_documents, prose, results
 
 
@@ -53,6 +57,24 @@ def test_scan_finds_the_best_path(chunks):
     assert boundary_states(matrices) == list(best)
 
 
+def test_matrices_and_backtraces_cover_the_whole_chunk(model_path, library, monkeypatch):
+    monkeypatch.delattr(PieceModel, "encode_words")
+    with open(model_path, "rb") as file:
+        model = PieceModel(file.read())
+    text, trace = prose(2, 500), WordMemo(model.trace_words)
+    chunk, expected = {"text": f" {text}", "start": 0, "end": len(text) + 1}, library.encode(text)
+
+    ((scores,),) = pieces._transfer_matrices(model, trace, pa.array([chunk])).to_pylist()
+    assert max(scores) == sum(map(library.get_score, expected))
+    decided = pa.array([{**chunk, "states": [0, scores.index(max(scores))]}])
+    assert pieces._backtrace(model, trace, decided).to_pylist() == [expected]
+
+    # A model takes some ten megabytes, and must not wait for the cycle collector.
+    remains = weakref.ref(model)
+    del model, trace
+    assert remains() is None
+
+
 def test_decoding_odd_ids(spark, model_path, library):
     hello = library.encode("Hello there")
     spelled = {
