@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -41,6 +42,8 @@ def fit_hinge_loss(
         if worst <= tolerance and active is everyone:
             break
         active = moved if worst > tolerance else everyone
+    else:
+        warnings.warn(f"The fit has not converged in {max_passes} passes.", RuntimeWarning)
     return weights, float(bias)
 
 

@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
 from kickcast.llm.linear_svm import fit_hinge_loss, fit_sigmoid, sigmoid
 from kickcast.llm.quality_classifier import TrainingPlan, fit_quality_model, score_quality
@@ -19,6 +24,47 @@ def spoiled(seed: int) -> str:
     return prose(seed, 80, vocabulary=50).upper().replace(" ", "$$$ ")
 
 
+def features_of(text: str | None) -> set[int]:
+    def bigram(first: int, second: int) -> int:
+        mixed = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+        return (mixed ^ mixed >> 31) * 0xBF58476D1CE4E5B9 % 2**64
+
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+", (text or "").encode())
+    unigrams = list(map(xxhash.xxh64_intdigest, tokens))
+    bigrams = [bigram(*pair) for pair in pairwise(unigrams)]
+    bigrams = [0 if bigrams[max(n - 2, 0) : n][:-1] == [b] else b for n, b in enumerate(bigrams)]
+    return {value >> 44 for value in unigrams + bigrams}
+
+
+def test_ratios_and_scores_equal_plain_python(spark):
+    examples = [(n, spoiled(n) if n % 3 == 0 else prose(n, 80, vocabulary=50)) for n in range(45)]
+    examples += [(45, "so so so so $$$"), (46, "one two one two three")]
+    labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n, _ in examples], LABELS)
+    model = fit_quality_model(frame(spark, examples), labels)
+
+    good, bad = (
+        Counter(f for n, text in examples if (n % 3 > 0) == side for f in features_of(text))
+        for side in (True, False)
+    )
+    seen = good.keys() | bad.keys()
+    scale = (bad.total() + len(seen)) / (good.total() + len(seen))
+    ratios = {f: math.log((good[f] + 1) / (bad[f] + 1) * scale) for f in seen}
+    assert {f: model.ratios[f] for f in np.flatnonzero(model.ratios)} == pytest.approx(ratios)
+
+    documents = [*examples, *odd_documents()]
+    for (_, text), row in results(score_quality(frame(spark, documents), model), documents).items():
+        known = features_of(text) & seen
+        norm = math.hypot(*(ratios[f] for f in known)) or 1
+        margin = model.bias + sum(ratios[f] * float(model.weights[f]) for f in known) / norm
+        expected = 1 / (1 + math.exp(-model.slope * margin - model.intercept))
+        assert row["score"] == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_fit_that_does_not_converge_says_so():
+    with pytest.warns(RuntimeWarning, match="converged"):
+        fit_hinge_loss([np.arange(1)], np.ones((1, 1)), np.ones(1), 1, cost=1, max_passes=1)
+
+
 def test_coordinate_descent_reaches_the_minimum():
     draw = np.random.default_rng(2)
     points = draw.normal(size=(80, 4))
