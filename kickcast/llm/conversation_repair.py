@@ -1,8 +1,8 @@
 """Finding the structural faults of conversations, and repairing them at the least cost.
 
 Turns are ordered by a range partitioning, and faults are found by aggregates, so a conversation of
-any length is spread over the cluster. What meets in one task, for ``repair_search``, are two letters
-per turn: about as much as the audit that comes of them.
+any length is spread over the cluster. Only two letters per turn meet in one task, for
+``repair_search``: about as much as the audit that comes of them.
 """
 
 from __future__ import annotations
@@ -141,16 +141,18 @@ def _planner(costs: EditCosts) -> Callable[[pa.Array], pa.Array]:
 def _edited(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Unfold the plans into one step per written turn, and fetch the rows that they come from."""
     pieces = plans.select("conv_id", F.inline("plan.pieces")).repartition("first")
-    letters = F.arrays_zip(F.split("edits", "").alias("edit"), F.split("roles", "").alias("initial"))
+    edits, initials = F.split("edits", "").alias("edit"), F.split("roles", "").alias("initial")
+    letters = F.arrays_zip(edits, initials)
     steps = pieces.select("conv_id", "first", "position", F.posexplode(letters).alias("at", "step"))
     earlier = Window.partitionBy("first").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     edit = F.col("step.edit")
     rows_done, turns_written = (F.count_if(edit != other).over(earlier) for other in "ID")
+    place = F.col("first") + rows_done
     steps = steps.select(
         "conv_id",
         (F.col("position") + turns_written).alias("position"),
         # An insertion gets a place that no row has; null would send them all to one task.
-        ((F.col("first") + rows_done + 1) * F.when(edit == "I", -1).otherwise(1) - 1).alias("place"),
+        F.when(edit == "I", -1 - place).otherwise(place).alias("place"),
         "step.*",
     )
     new_role = F.when(F.col("initial") == "u", "user").otherwise("assistant")

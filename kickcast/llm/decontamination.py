@@ -58,7 +58,7 @@ def find_contamination(
     Adds or replaces ``matches``, ``longest_match``, ``n_words``, ``n_hit`` (words inside a match),
     ``item_ids`` (all items with a passage in the text, in order) and ``contaminated``. ``matches``
     has each passage that lies within no longer one, once, however many items share it: its
-    ``doc_start`` and ``length`` in words, and the least ``item_id`` and ``item_start`` that have it.
+    ``doc_start`` and ``length`` in words, and the least ``item_id`` and ``item_start`` with it.
 
     Null and wordless texts, on either side, match nothing. Repeated rows get equal results, and
     items that share an id, even a null one, count as one item. No documents give no rows, and no
@@ -78,7 +78,7 @@ def find_contamination(
         return searched.withColumns(results(first["matches"], first["item_ids"])).drop(name)
 
     def together(found: Column) -> dict[str, Column]:
-        matches, ids = (F.concat(first[part], F.coalesce(found[part], F.array())) for part in _FOUND)
+        matches, ids = (F.concat(first[key], F.coalesce(found[key], F.array())) for key in _FOUND)
         outermost = batch_udf(lambda: _outermost_by_row, _matches_type(id_type))
         merged = first.withField("matches", outermost(F.sort_array(matches)))
         return {name: merged.withField("item_ids", F.sort_array(F.array_distinct(ids)))}
@@ -188,7 +188,8 @@ def _search_shard(
     holders, held = _holders(text_of[suffixes.order], found.windows[1:], id_of[found.windows[0]])
 
     def by_text(owners: np.ndarray, values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), values)
+        bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
+        return pa.ListArray.from_arrays(bounds, values)
 
     matches, item_ids = by_text(text_of[places], matches), by_text(holders, ids.take(held))
     return struct_array(n_words=words.counts(), matches=matches, item_ids=item_ids)

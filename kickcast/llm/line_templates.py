@@ -93,7 +93,8 @@ def line_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     ``verbatim_id`` is that of the one without fields, and null unless the line is long. Tokens lie
     between white space; in scripts that have none, each character is a token.
     """
-    shaped = _with_shape(keyed(docs).select(*DOC_KEY, F.posexplode(_lines()).alias("line_no", "line")))
+    numbered = F.posexplode(_lines()).alias("line_no", "line")
+    shaped = _with_shape(keyed(docs).select(*DOC_KEY, numbered))
     leading = F.split(F.substring_index("shape", " ", rules.leading_tokens), " ")
     parsed = shaped.select("*", computed_once(size=word_count(F.col("shape")), leading=leading))
     is_long = F.col("size") >= F.lit(rules.long_words).cast("int")
@@ -209,7 +210,7 @@ def _with_texts(docs: DataFrame, filed: DataFrame) -> DataFrame:
     findings = filed.groupBy(*DOC_KEY).agg(wanted)
     found = join_results(keyed(docs), findings, lambda found: {"wanted": found["wanted"]})
     split = found.dropna(subset="wanted").select("wanted", computed_once(lines=_lines()))
-    fetched = F.transform("wanted", lambda one: one.withField("line", F.col("lines")[one["line_no"]]))
+    fetched = F.transform("wanted", lambda w: w.withField("line", F.col("lines")[w["line_no"]]))
     return _with_shape(split.select(F.inline(fetched))).select("leaf", "tokens", "shape").distinct()
 
 
@@ -227,7 +228,8 @@ def _supports_in_tasks(filed: DataFrame, all_tokens: int, rules: TemplateRules)
         supports, bounds = counts[field_numbers], offsets_of(sizes)
         shared = np.diff(offsets_of(supports > 1)[bounds])
         found = {"shape": block["shape"], "supports": pa.ListArray.from_arrays(bounds, supports)}
-        return pa.table(found).filter(100 * shared >= rules.min_similarity_percent * np.diff(bounds))
+        has_frame = 100 * shared >= rules.min_similarity_percent * np.diff(bounds)
+        return pa.table(found).filter(has_frame)
 
     blocks = max(4 * shuffle_partitions(filed.sparkSession), all_tokens // rules.task_tokens)
     dealt = filed.select(F.pmod("leaf", F.lit(blocks)).alias("block"), "leaf", "shape")
@@ -236,11 +238,12 @@ def _supports_in_tasks(filed: DataFrame, all_tokens: int, rules: TemplateRules)
 
 def _supports_across_cluster(filed: DataFrame) -> DataFrame:
     shapes = filed.withColumn("shape_id", F.xxhash64("shape"))
-    tokens = shapes.select("shape_id", "leaf", F.posexplode(F.split("shape", " ")).alias("at", "token"))
+    tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("at", "token"))
     fields = tokens.select("shape_id", "at", F.xxhash64("leaf", "at", "token").alias("field"))
     counted = fields.join(stored(fields.groupBy("field").count()), "field")
     supports = F.sort_array(F.collect_list(F.struct("at", "count")))["count"].alias("supports")
-    return shapes.join(counted.groupBy("shape_id").agg(supports), "shape_id").select("shape", "supports")
+    by_shape = counted.groupBy("shape_id").agg(supports)
+    return shapes.join(by_shape, "shape_id").select("shape", "supports")
 
 
 def _results(found: Column) -> dict[str, Column]:

@@ -54,7 +54,7 @@ def redact_personal_data(docs: DataFrame, kinds: Collection[str] = tuple(KINDS))
         def redact(texts: pa.Array) -> pa.Array:
             found = scanner.scan(texts)
             # Texts without findings need not travel back.
-            changed = [_marked(t.as_py(), spans) if spans else None for t, spans in zip(texts, found)]
+            changed = [_marked(text.as_py(), s) if s else None for text, s in zip(texts, found)]
             spans, changed = pa.array(found, pa.list_(_SPAN)), pa.array(changed, pa.string())
             return struct_array(spans=spans, changed=changed)
 

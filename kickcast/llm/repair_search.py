@@ -1,10 +1,10 @@
 """The cheapest edits that give a conversation a legal order of roles, by branch and bound.
 
 A conversation is legal if it is empty, or is an optional system turn and then one or more pairs of
-a user and an assistant turn. The search sees each row as one letter, its *mark*: ``s``, ``u``, ``a``
-or ``o`` for the initial of its role or any other, in upper case if its text is truncated, and ``x``
-if it has to be deleted. An *audit* lists edits in order by their initials: Delete, Insert, Keep and
-Rerole. Only one role is legal at any place, so an audit says all about a repair.
+a user and an assistant turn. The search sees each row as one letter, its *mark*: ``s``, ``u``,
+``a`` or ``o`` for the initial of its role or any other, in upper case if its text is truncated, and
+``x`` if it has to be deleted. An *audit* lists edits in order by their initials: Delete, Insert,
+Keep and Rerole. Only one new role is legal at any place, so an audit says all about a repair.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def branch_and_bound(
             continue
         best_prefixes[done, state] = cost, audit
         if done == len(marks) and (beyond or state in (START, ANSWERED)):
-            incumbent = min(incumbent, Repair(cost + (beyond[state] if beyond else 0), audit, state))
+            still_to_come = beyond[state] if beyond else 0
+            incumbent = min(incumbent, Repair(cost + still_to_come, audit, state))
             continue
         # The cheapest edit goes on top, so that the first dive already finds a good incumbent.
         for price, edit, onward in sorted(_edits(costs, marks[done : done + 1], state))[::-1]:
@@ -102,7 +103,7 @@ def branch_and_bound(
 
 
 def written_roles(marks: str, audit: str) -> str:
-    """For each edit of an audit, the initial of the role that it writes, or ``-`` for a deletion."""
+    """For each edit of an audit, the initial of the role that it writes; ``-`` for a deletion."""
     rows, last, roles = iter(marks.lower()), "", []
     for edit in audit:
         mark = None if edit == "I" else next(rows)

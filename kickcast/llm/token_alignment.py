@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -184,7 +185,7 @@ def _volumes(table: DataFrame, limits: TableLimits) -> list[DataFrame]:
             firsts, room = [*firsts, shard], limits.volume_pairs
         room -= size
     shard = F.col("shard")
-    bounded = [table.where((shard >= low) & (shard < high)) for low, high in zip(firsts, firsts[1:])]
+    bounded = [table.where((shard >= low) & (shard < high)) for low, high in pairwise(firsts)]
     return [*bounded, table.where(shard >= firsts[-1])]
 
 
@@ -245,8 +246,8 @@ def _aligned(make_aligner: Callable[[], Aligner], volume: Broadcast) -> Column:
         def align(texts: pa.Array) -> pa.Array:
             alignment = aligner.align(texts)
             slots = pairs.slots(alignment.pair_keys())
-            ends_a, ends_b = alignment.ends_a, alignment.ends_b
-            per_link = ends_a, ends_b, ends_a & ends_b, ends_a | ends_b, is_best[slots], counts[slots]
+            a, b = alignment.ends_a, alignment.ends_b
+            per_link = a, b, a & b, a | b, is_best[slots], counts[slots]
             totals = dict(zip([*_SIZES, *_LOOKED_UP], map(alignment.totals, per_link)))
             return struct_array(groups=alignment.groups(), **totals)
 

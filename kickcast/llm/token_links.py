@@ -28,7 +28,11 @@ _WORDS_PER_CALL = 200
 
 @dataclass(frozen=True)
 class Alignment:
-    """Some texts as ``words``, and the tokens of each distinct word with the bytes they end at."""
+    """Some texts as ``words``, and the tokens and links of each distinct word.
+
+    The links of word ``i`` are those from ``link_bounds[i]`` on. For each link, ``ends_a`` and
+    ``ends_b`` say whether it is the last one of its A token and of its B token.
+    """
 
     words: Words
     a_ids: pa.ListArray
@@ -72,7 +76,8 @@ class Aligner:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B), from their files' contents."""
 
     def __init__(self, byte_bpe: bytes, piece_model: bytes):
-        self._encode_a, self._encode_b = WordMemo(_ByteBpe(byte_bpe)), WordMemo(_Pieces(piece_model))
+        self._encode_a = WordMemo(_ByteBpe(byte_bpe))
+        self._encode_b = WordMemo(_Pieces(piece_model))
 
     def align(self, texts: pa.Array) -> Alignment:
         """Align each text behind a space. One that B cannot spell again is left without words."""

@@ -36,7 +36,7 @@ def random_turns(draw: random.Random, count: int) -> list[Turn]:
 
 
 def table_of(spark, conversations: dict):
-    rows = [dict(zip(SCHEMA.names, (n, *turn))) for n, turns in conversations.items() for turn in turns]
+    rows = [dict(zip(SCHEMA.names, (n, *t))) for n, turns in conversations.items() for t in turns]
     random.Random(0).shuffle(rows)
     clashing = [f"'mine' AS {name}" for name in ("place", "position", "audit", "fault", "of")]
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMA)).selectExpr("*", *clashing)
@@ -90,9 +90,9 @@ def test_turns_of_a_hot_conversation_and_of_odd_ones(spark, many_partitions):
     reports, turns = repair_conversations(table_of(spark, conversations), piece_rows=7)
     reports, turns = {row[0]: row[1:] for row in reports.collect()}, turns.collect()
     assert reports == {n: report_of(rows)[:-1] for n, rows in conversations.items()}
-    for conv_id, rows in conversations.items():
+    for n, rows in conversations.items():
         _, audit, repaired = cheapest_repair(in_turn_order(rows))
-        found = sorted((r.position, (r.role, r.text), r.edit) for r in turns if r.conv_id == conv_id)
+        found = sorted((r.position, (r.role, r.text), r.edit) for r in turns if r.conv_id == n)
         assert found == list(zip(range(len(repaired)), repaired, audit.replace("D", "")))
 
 

@@ -83,7 +83,7 @@ def test_look_alikes_stay():
     assert Scanner(KINDS).scan(pa.array(texts)) == [[]] * len(texts)
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "+1", "a:", "://", "tel ", "token=", "iban "])
+@pytest.mark.parametrize("unit", "1|1.|a@|a|+1|a:|://|tel |token=|iban ".split("|"))
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     Scanner(KINDS).scan(pa.array([unit * 50_000 + "@"]))

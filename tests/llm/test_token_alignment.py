@@ -31,6 +31,10 @@ from tests.llm.corpora import frame, odd_documents, prose, results
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 class WholeTexts:
     """Aligns whole texts with the tokenizers' own libraries, token by token."""
 
@@ -122,7 +126,7 @@ def test_remembered_words_change_no_result(max_bytes):
     assert (len(seen) == 30) == (max_bytes > 300)
 
 
-@pytest.mark.parametrize("limits", [TableLimits(), TableLimits(100, 400, 2)], ids=["one", "volumes"])
+@pytest.mark.parametrize("limits", [TableLimits(), TableLimits(100, 400, 2)], ids=["one", "many"])
 def test_results_equal_those_of_whole_texts(spark, files, plain, limits):
     draw = random.Random(2)
     parts = [" ", " ", "   ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\x00", "\x01"]
@@ -166,7 +170,7 @@ def test_a_tokenizer_that_changes_text_is_refused(spark, files):
 def test_query(spark, small_dir, plain):
     texts = dict(read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     expected = [
-        (doc_id, *map(row.get, MEASURES), row["groups"] and sha256(row["groups"].encode()).hexdigest())
+        (doc_id, *map(row.get, MEASURES), row["groups"] and digest(row["groups"]))
         for doc_id, row in zip(texts, plain.rows(texts.values(), plain.counts(texts.values())))
     ]
     assert sorted(tokenizer_alignment(spark, small_dir).collect()) == sorted(expected)
