@@ -117,7 +117,7 @@ def backoff_scores(
 
     schema = blocks.select(DOC_KEY).schema.add("n_words", "long").add("log_score", "double")
     scores = blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, schema)
-    return join_results(docs, stored(scores), _results)
+    return join_results(docs, stored(scores), score_columns)
 
 
 def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> DataFrame:
@@ -136,7 +136,7 @@ def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> Dat
     return last.applyInArrow(unpack, "partition long, ngram_hash long, count long")
 
 
-def _results(found: Column) -> dict[str, Column]:
+def score_columns(found: Column | dict[str, Column]) -> dict[str, Column]:
     words, score = found["n_words"], found["log_score"]
     return {"n_words": words, "log_score": score, "perplexity": F.exp(F.try_divide(-score, words))}
 
@@ -145,7 +145,7 @@ def _block_parts(blocks: DataFrame, layout: _Layout, order: int, weight: int = 1
     """Each block's distinct n-grams with their counts; at weight zero it only asks for them."""
 
     def count_block(block: pa.Table) -> pa.Table:
-        hashes, exists = _ngrams(_words(_distinct_documents(block)), order)
+        hashes, exists = ngram_hashes(_words(_distinct_documents(block)), order)
         distinct, counts = np.unique(hashes[exists], return_counts=True)
         return _parts(distinct, weight * counts, layout, block["block"][0].as_py(), stage=1)
 
@@ -209,7 +209,7 @@ def _score_block(
 ) -> pa.Table:
     documents = _distinct_documents(block)
     words = _words(documents)
-    hashes, exists = _ngrams(words, model.order)
+    hashes, exists = ngram_hashes(words, model.order)
     hashes = hashes[exists]
     order = np.argsort(hashes, kind="stable")
     is_new = is_run_start(hashes[order])
@@ -237,7 +237,7 @@ def _word_scores(counts: np.ndarray, exists: np.ndarray, discount: float) -> np.
     return scores
 
 
-def _ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_hashes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     """By length from zero and by last word: each n-gram's hash, and whether it fits its text."""
     last_words = words.hashes()
     hashes = np.zeros((order + 1, len(last_words)), np.uint64)

@@ -1,0 +1,67 @@
+"""Scoring documents by a stored n-gram count table, in plain joins and aggregates.
+
+``backoff_scores`` counts its corpus anew on every call. A model that serves many batches of new
+documents is counted once with ``ngram_counts``, saved like any table, and joined here.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kickcast.llm.backoff import BackoffModel, ngram_hashes, score_columns
+from kickcast.llm.documents import DOC_KEY, join_results, keyed, stored
+from kickcast.llm.words import ALPHANUMERIC, offsets_of, slice_udf, split_words, struct_array
+
+_NGRAMS = "array<struct<place: int, n: byte, ngram_hash: long>>"
+
+
+def scores_from_counts(
+    docs: DataFrame, counts: DataFrame, model: BackoffModel = BackoffModel()
+) -> DataFrame:
+    """The results of ``backoff_scores`` against the corpus that ``counts`` were made from.
+
+    ``counts`` has one row per ``ngram_hash``, with its ``count``. As a stored table it lets Spark
+    split the join for frequent n-grams. A null or wordless text has 0 words, a ``log_score`` of 0
+    and a null ``perplexity``. Repeated rows get equal results, and no rows give no rows.
+    """
+    all_words = counts.where("ngram_hash = 0").agg(F.sum("count")).first()[0] or 1
+    found = exploded_ngrams(docs, model.order).join(counts, "ngram_hash", "left")
+    lengths = range(1, model.order + 1)
+    by_n = [F.max(F.when(F.col("n") == n, F.col("count"))).alias(f"count_{n}") for n in lengths]
+    words = found.repartition(*DOC_KEY).groupBy(*DOC_KEY, "place").agg(*by_n)
+
+    score, in_text = F.lit(1 / all_words), Window.partitionBy(DOC_KEY).orderBy("place")
+    for n in lengths:
+        context = F.lit(all_words) if n == 1 else F.lag(f"count_{n - 1}").over(in_text)
+        price = F.when(F.col("place") + 1 >= n, model.discount).otherwise(1.0)
+        score = F.coalesce(F.col(f"count_{n}") / context, price * score)
+    by_document = words.select(*DOC_KEY, F.log(score).alias("log")).groupBy(DOC_KEY)
+    sums = by_document.agg(F.count("*").alias("n_words"), F.sum("log").alias("log_score"))
+
+    def results(total: Column) -> dict[str, Column]:
+        return score_columns({name: F.coalesce(total[name], F.lit(0)) for name in sums.columns[2:]})
+
+    return join_results(docs, stored(sums), results)
+
+
+def exploded_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """One row per document key, ``place`` of a word, and ``n``-gram that ends with that word."""
+    ngrams = slice_udf(lambda: partial(_listed_ngrams, order), _NGRAMS)("text")
+    return keyed(docs).select(*DOC_KEY, ngrams.alias("all")).select(*DOC_KEY, F.inline("all"))
+
+
+def _listed_ngrams(order: int, texts: pa.Array) -> pa.Array:
+    words = split_words(texts, ALPHANUMERIC, fold_case=True)
+    hashes, exists = ngram_hashes(words, order)
+    word, shorter = np.nonzero(exists[1:].T)
+    ngrams = struct_array(
+        place=words.places()[word].astype(np.int32),
+        n=(shorter + 1).astype(np.int8),
+        ngram_hash=hashes[shorter + 1, word],
+    )
+    return pa.ListArray.from_arrays(offsets_of(exists[1:].sum(axis=0))[words.bounds], ngrams)

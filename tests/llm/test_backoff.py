@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from kickcast.llm.backoff import BackoffModel, backoff_scores, ngram_counts
+from kickcast.llm.backoff_tables import scores_from_counts
 from kickcast.llm.queries import language_model_scores
 from kickcast.llm.statements import LANGUAGE_MODEL_SCORES
 from tests.comparing import assert_same_rows
@@ -77,6 +78,22 @@ def test_count_table_holds_every_ngram_once(spark, max_fan_out):
     assert len(table["ngram_hash"].unique()) == len(expected)
 
 
+@pytest.mark.parametrize("order, corpus_size", [(1, 9), (3, 9), (3, 0)])
+def test_a_stored_count_table_scores_new_documents(spark, tmp_path, order, corpus_size):
+    corpus = [(n, prose(n, 90, vocabulary=9)) for n in range(corpus_size)]
+    model = BackoffModel(order)
+    ngram_counts(frame(spark, corpus), model).write.parquet(f"{tmp_path}/counts")
+    table = spark.read.parquet(f"{tmp_path}/counts")
+    counts = count_ngrams((text for _, text in corpus), order)
+
+    documents = [*odd_documents(), *[(n, prose(n, 90, vocabulary=12)) for n in range(20, 25)]]
+    scored = scores_from_counts(frame(spark, documents, "count", "n_words"), table, model)
+    for (_, text), row in results(scored, documents).items():
+        assert row["n_words"] == len(plain_words(text))
+        assert row["log_score"] == pytest.approx(log_score(text, counts, order))
+    assert scores_from_counts(frame(spark, []), table, model).collect() == []
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, []), frame(spark, [(1, "a")])
     assert backoff_scores(nothing).collect() == backoff_scores(nothing, one).collect() == []
