@@ -136,6 +136,11 @@ class Commands:
         run = self._build()
         catch_up(run.inputs, run.warehouse, run.rules)
 
+    def repair_backlog(self) -> None:
+        """List the odds names that keep odds out of the fact, those with the most days first."""
+        backlog = odds.repair_backlog(self._warehouse())
+        self._deliver(backlog.orderBy("match_days", ascending=False))
+
     def repair_teams(self) -> None:
         """Merge respelled teams, add missing ones and re-key the facts, keeping all other ids."""
         repair_teams(self._warehouse())
@@ -263,7 +268,7 @@ def _parser() -> ArgumentParser:
     sheet = add(Commands.match_sheet, reads_inputs=False)
     sql = add(Commands.sql, reads_inputs=False)
     sql.add_argument("query", help="such as 'SELECT * FROM marts.fact_match_predictions'")
-    for sub in (querying, sheet, sql):
+    for sub in (querying, sheet, sql, add(Commands.repair_backlog, reads_inputs=False)):
         sub.add_argument("--save", help="new folder for the result, as Parquet")
     return parser
 

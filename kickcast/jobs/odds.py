@@ -92,9 +92,7 @@ def load_odds_fact(
     fact and quarantine are read and written.
     """
     names = materialize(odds_fact.name_ids(mappings, dimensions))
-    last_names = warehouse.table(NAME_IDS)
-    list_names = partial(odds_fact.name_index, part=SLICE)
-    index = SliceSummary(warehouse.table(STAGING), "name_days", list_names, sliced=True)
+    last_names, index = warehouse.table(NAME_IDS), _name_index(warehouse)
     resolve = partial(_resolve_days, warehouse, names, bookmakers)
     if since and last_names.exists() and index.exists():
         changed = materialize(odds_fact.changed_names(last_names.read(), names))
@@ -153,6 +151,16 @@ def add_loads_to_fact(
     merge(odds_fact.first_to_reach_each_date(pending))
 
 
+def repair_backlog(warehouse: Warehouse) -> DataFrame:
+    """The odds names that keep odds out of the fact, from the index and not from the odds."""
+    return odds_fact.untranslated_names(_name_index(warehouse).read(), warehouse[NAME_IDS])
+
+
+def _name_index(warehouse: Warehouse) -> SliceSummary:
+    list_names = partial(odds_fact.name_index, part=SLICE)
+    return SliceSummary(warehouse.table(STAGING), "name_days", list_names, sliced=True)
+
+
 def _days_to_revisit(
     warehouse: Warehouse, since: date, changed_names: DataFrame, index: SliceSummary
 ) -> list[str]:

@@ -127,6 +127,32 @@ def days_of_names(index: DataFrame, names: DataFrame) -> DataFrame:
     return of_leagues.union(of_teams).select(F.explode("days").alias("day"))
 
 
+def untranslated_names(index: DataFrame, names: DataFrame) -> DataFrame:
+    """The teams of the ``name_index`` that the ``name_ids`` lead to no id, and what waits on each.
+
+    That is the number of its match days, and of the slices that mending its mapping would rewrite.
+    The ``reason`` tells how far its best mapping gets. Null names and bad dates are beyond repair.
+    """
+    dated = index.dropna().withColumn("days", F.array_remove("days", NO_DAY).cast("array<date>"))
+    waiting = dated.where(F.size("days") > 0).groupBy("league", "team")
+    waiting = waiting.agg(
+        F.sum(F.size("days")).alias("match_days"),
+        F.count("*").alias("slices"),
+        F.min(F.array_min("days")).alias("first_day"),
+        F.max(F.array_max("days")).alias("last_day"),
+    )
+    leagues = names.where("is_league").selectExpr("odds_name AS league", "league_name")
+    teams = names.where("NOT is_league").withColumnRenamed("odds_name", "team")
+    reached = waiting.join(leagues, "league", "left").join(teams, ["league_name", "team"], "left")
+    reason = (
+        F.when(F.count("league_name") == 0, "league_unmapped")
+        .when(F.count("team_name") == 0, "team_unmapped")
+        .when(F.count("id") == 0, "not_in_dimension")
+    )
+    judged = reached.groupBy(waiting.columns).agg(reason.alias("reason")).dropna(subset="reason")
+    return judged.select("league", "team", "reason", *waiting.columns[2:])
+
+
 def resolve(staged: DataFrame, names: DataFrame, bookmakers: DataFrame) -> DataFrame:
     """Give each distinct staged row its ids, and the ``reason`` why it is dropped, or 'kept'.
 

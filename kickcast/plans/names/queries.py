@@ -9,6 +9,7 @@ from kickcast.functions.text import name_key
 from kickcast.jobs.mappings import reconcile_mappings
 from kickcast.operators import audits, identity, lineage, reconcile, similar_names, uploads
 from kickcast.operators.matches import league_teams
+from kickcast.operators.suggestions import suggest_leagues
 from kickcast.plans.common import open_inputs, open_run
 from kickcast.scratch import materialize
 from kickcast.sources.inputs import Inputs
@@ -26,6 +27,12 @@ def unmapped_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unresolved_leagues(_odds_teams(inputs), inputs["league_names"])
 
 
+def league_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each odds league without a canonical name, the league that its fixtures point to."""
+    inputs = open_inputs(spark, data_dir)
+    return suggest_leagues(inputs["raw_weekly_odds"], inputs["raw_results"], inputs["league_names"])
+
+
 def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds teams of mapped leagues that have no mapping row yet."""
     inputs = open_inputs(spark, data_dir)

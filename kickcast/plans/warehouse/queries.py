@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.dates import utc_date
 from kickcast.jobs import build, dimensions, mappings, odds, reports
 from kickcast.jobs.catch_up import catch_up
+from kickcast.jobs.checks import DECLARED_CHECKS, slice_findings
 from kickcast.jobs.daily import daily_refresh
 from kickcast.jobs.team_repair import repair_teams
 from kickcast.operators import odds_fact
@@ -22,6 +23,7 @@ from kickcast.scratch import materialize, scratch_folder
 from kickcast.sources.inputs import Inputs
 from kickcast.sources.mappings import Mappings
 from kickcast.sources.schemas import MATCH_KEY
+from kickcast.sources.summaries import SLICE
 from kickcast.sources.warehouse import Warehouse
 from kickcast.views.catalog import run_query, sql_text
 
@@ -137,7 +139,20 @@ def data_checks(
     """Build the tables that have declared checks; return the outcome of each check."""
     inputs, warehouse = open_run(spark, data_dir, output)
     run = build.Build(inputs, warehouse, as_of)
-    return build.build_warehouse(run, select=build.DECLARED_CHECKS, check=True).checks.findings
+    return build.build_warehouse(run, select=DECLARED_CHECKS, check=True).checks.findings
+
+
+def data_checks_by_slice(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Build the checked tables; return the failures of staging and facts by month or week."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    build.build_warehouse(build.Build(inputs, warehouse, as_of), select=DECLARED_CHECKS)
+    sliced = [name for name in DECLARED_CHECKS if not name.startswith("dim_")]
+    first_day = F.col(SLICE).try_cast("date").alias("first_day")
+    return slice_findings(warehouse, sliced).select(
+        "table_name", first_day, "column_name", "check_name", "rows_checked", "failures"
+    )
 
 
 def daily_refresh_restart(
@@ -164,6 +179,15 @@ def warehouse_match_sheet(
     return reports.match_sheet(warehouse)
 
 
+def mapping_repair_backlog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the odds fact; return the names that keep odds out of it, and on how many days."""
+    inputs, warehouse = open_run(spark, data_dir, output)
+    odds.refresh_odds_fact(inputs, warehouse)
+    return odds.repair_backlog(warehouse)
+
+
 def mapping_repair_rebuild(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
