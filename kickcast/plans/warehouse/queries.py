@@ -267,9 +267,8 @@ def team_dimension_repair(
     inputs, warehouse = open_run(spark, data_dir, output)
     build.build_warehouse(build.Build(inputs, warehouse, as_of))
     repair_teams(warehouse)
-    changes = warehouse[dimensions.MATCH_ID_CHANGES].drop("match_id")
-    repaired = warehouse["fact_match_results"].join(changes, MATCH_KEY)
-    return repaired.select(*SETTLEMENT_COLUMNS, "old_match_id", "copies")
+    repaired = warehouse["fact_match_results"].select(*SETTLEMENT_COLUMNS)
+    return repaired.join(warehouse[dimensions.MATCH_ID_CHANGES], ["match_id", *MATCH_KEY])
 
 
 def _with_bookmaker_count(matches: DataFrame, warehouse: Warehouse) -> DataFrame:
