@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from kickcast.llm.documents import DOC_KEY, keyed, with_results
 from kickcast.llm.linear_svm import fit_hinge_loss, fit_sigmoid, sigmoid
-from kickcast.llm.words import (
-    ALPHANUMERIC_OR_MARKS,
-    batch_udf,
-    by_slice,
-    chained,
-    is_run_start,
-    split_words,
-)
+from kickcast.llm.words import ALPHANUMERIC_OR_MARKS, chained, is_run_start, slice_udf, split_words
 
 _CALIBRATION_FOLDS = 3
 # Feature 0 stands for every bigram that follows straight upon itself, whichever bigram that is.
@@ -100,7 +93,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """
     # Two arrays of 2^feature_bits floats, whatever the size of the data.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    scores = batch_udf(lambda: partial(by_slice, QualityModel(**shared.value).scores), "double")
+    scores = slice_udf(lambda: QualityModel(**shared.value).scores, "double")
 
     def results(score: Column) -> dict[str, Column]:
         return {"score": score, "predicted": (score >= threshold).cast("int")}
@@ -144,8 +137,8 @@ def _labelled_sample(
 
     tickets = F.broadcast(docs.sparkSession.createDataFrame(chosen))
     texts = drawn.join(tickets, "ticket").select("ticket", "quality", "text").distinct()
-    extract = partial(by_slice, partial(ngram_features, bits=plan.feature_bits))
-    features = batch_udf(lambda: extract, "array<int>")("text").alias("features")
+    extract = partial(ngram_features, bits=plan.feature_bits)
+    features = slice_udf(lambda: extract, "array<int>")("text").alias("features")
     sample = texts.select("ticket", "quality", features).toArrow()
     rows = [row.values.to_numpy() for row in sample["features"]]
     order = np.argsort(sample["ticket"].to_numpy())

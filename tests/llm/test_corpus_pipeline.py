@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -63,3 +65,13 @@ def test_stages_keep_their_columns(spark, data_dir, documents):
     # The four texts without words are one group, and so are the two rows of document 903.
     assert len(rows) == max(len(documents) - 4, 0)
     assert all(row[name] == "mine" for row in rows for name in [*CLASHING, *stale])
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_the_odd_rows_directly(spark, data_dir, name, stage):
+    docs, expected = frame(spark, odd_documents()), Counter(odd_documents())
+    kept = stage(spark, docs, data_dir)
+    if name == "simhash_near_dedup":
+        expected = Counter({row for row in expected if (row[1] or "").strip() or row[0] == 900})
+    assert kept.drop("piece_ids", "round_trip").dtypes == docs.dtypes
+    assert Counter((row["doc_id"], row["text"]) for row in kept.collect()) == expected
