@@ -7,6 +7,8 @@ names, and no stage cuts a long text. An empty table passes through all of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ from kickcast.llm.quality_classifier import fit_quality_model, score_quality
 from kickcast.llm.simhash import drop_near_duplicates
 from kickcast.llm.tables import read_table, training_labels
 from kickcast.llm.vocabularies import PIECE_MODEL, vocabulary_path
+from kickcast.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects; a null text is judged like an empty one.
 
-    With no bad example to learn from, all stay.
+    Repeated rows count once in training and share their verdict. With no bad example to learn
+    from, all rows stay.
     """
     model = fit_quality_model(docs, training_labels(spark, sf_dir))
     return rows_kept_by(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
@@ -32,9 +36,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines of recurring templates, and the documents that consisted of nothing else.
 
-    ``n_chars`` follows the new text. Texts that were null or blank to begin with stay as they are,
-    and repeated rows are treated alike. Long lines of only a few documents stay: without them a
-    near copy would shrink to its edited lines, and the next stage would not recognise it.
+    ``n_chars``, if there, follows the new text. Texts that were null or blank to begin with stay as
+    they are, and repeated rows are treated alike. Long lines of only a few documents stay: without
+    them a near copy would shrink to its edited lines, and the next stage would not recognise it.
     """
 
     def cleaned(rows: DataFrame) -> DataFrame:
@@ -42,7 +46,8 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         without_lines = drop_template_lines(rows, TemplateRules(long_words=None))
         return without_lines.where(has_content).withColumn("text", F.col("clean_text"))
 
-    return rows_kept_by(docs, cleaned).withColumn("n_chars", F.length("text").cast("long"))
+    kept, size_type = rows_kept_by(docs, cleaned), dict(docs.dtypes).get("n_chars")
+    return kept.withColumn("n_chars", F.length("text").cast(size_type)) if size_type else kept
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +56,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop rows of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``piece_ids`` (null for a null text), and ``round_trip``: whether they decode to it."""
+    """Add or replace ``piece_ids``, and ``round_trip``: whether they decode to the text.
+
+    A null text has null ids and an empty one has none. Each of several repeated rows is encoded.
+    """
     model_path = vocabulary_path(PIECE_MODEL)
     decoded = encode_pieces(docs, model_path, decode_into="round_trip")
     return decoded.withColumn("round_trip", F.col("round_trip").eqNullSafe(F.col("text")))
@@ -77,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Take documents through all stages to token ids.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
