@@ -44,6 +44,8 @@ _VARIABLE_TOKEN = r"(?<!\S)\S*?[0-9@/]\S*"
 # Lines without these have nothing to mask or to space out; no script before Thai lacks spaces.
 _NOT_PLAIN = r"[0-9@/\t\x0b\f\r\x{e00}-\x{10ffff}]"
 _LINE = [*DOC_KEY, "line_no"]
+# A leaf of this size is never worth splitting.
+_FEW_TOKENS = 4096
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class TemplateRules:
 
     A template recurs if ``min_documents`` documents have it. One of ``long_words`` tokens and no
     field does not do so by chance, and needs only two; ``None`` gives it no threshold of its own.
-    A leaf with more than ``task_tokens`` is counted across the cluster, with the same result.
+    A leaf with more than ``task_tokens``, or more than one task's share of all leaves, is counted
+    across the cluster, with the same result.
     """
 
     leading_tokens: int = 4
@@ -188,9 +191,11 @@ def _generalised(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> Dat
     filed, sizes = stored_and_measured(
         filed, all=F.sum(word_count(F.col("shape"))), largest=F.max("tokens")
     )
-    is_crowded = F.col("tokens") > rules.task_tokens
+    fair_share = (sizes["all"] or 0) // shuffle_partitions(docs.sparkSession)
+    most_tokens = min(max(fair_share, _FEW_TOKENS), rules.task_tokens)
+    is_crowded = F.col("tokens") > most_tokens
     supported = _supports_in_tasks(filed.where(~is_crowded), sizes["all"] or 0, rules)
-    if (sizes["largest"] or 0) > rules.task_tokens:
+    if (sizes["largest"] or 0) > most_tokens:
         supported = supported.union(_supports_across_cluster(filed.where(is_crowded)))
 
     def token_or_field(token: Column, support: Column) -> Column:
