@@ -129,7 +129,8 @@ def test_remembered_words_change_no_result(max_bytes):
 @pytest.mark.parametrize("limits", [TableLimits(), TableLimits(100, 400, 2)], ids=["one", "many"])
 def test_results_equal_those_of_whole_texts(spark, files, plain, limits):
     draw = random.Random(2)
-    parts = [" ", " ", "   ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\x00", "\x01"]
+    parts = [" ", " ", "   ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85"]
+    parts += ["\x1c", "\x00", "\x01"]
     parts += ["'s", "'", "the", "é", "ß", "12", "...", "😀", "日本", "<s>", "<0x41>", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(400)]
     documents = [*odd_documents(), *enumerate([*texts, "the ▁ mark", "a" * 3000, " " * 99])]
