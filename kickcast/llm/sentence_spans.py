@@ -129,7 +129,8 @@ def _windows_in_doubt(docs: DataFrame, firsts: DataFrame, rules: SpanRules) -> D
         return listed_by_text(texts, windows_in(runs, rules.passage_words))
 
     distinct = firsts.where(F.col("anchor").isNotNull()).select("anchor", "first.*")
-    shared = distinct.groupBy("anchor").count().where("count > 1")
+    # With both sides stored, Spark can split the join for an anchor that most stretches have.
+    shared = stored(distinct.groupBy("anchor").count().where("count > 1").select("anchor"))
     in_doubt = stored(_places_by_document(distinct.join(shared, "anchor")))
     placed = join_results(keyed(docs), in_doubt, lambda found: {"places": found["places"]})
     spans = _from_texts(windows, SPANS, F.col("text"), places=F.col("places"))
