@@ -62,13 +62,6 @@ class _Layout:
     fan_out: int
     stages: int
 
-    @classmethod
-    def of(cls, docs: DataFrame, model: BackoffModel) -> _Layout:
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        needed = max(math.ceil(size / model.block_bytes), shuffle_partitions(docs.sparkSession))
-        stages = next(stages for stages in count(1) if model.max_fan_out**stages >= needed)
-        return cls(next(fan_out for fan_out in count(1) if fan_out**stages >= needed), stages)
-
     def in_blocks(self, docs: DataFrame) -> DataFrame:
         """Assign blocks by hash, so that a recomputed task finds the same documents in its own."""
         blocks = F.lit(self.fan_out**self.stages)
@@ -99,7 +92,7 @@ def backoff_scores(
     """
     leave_own_out = corpus is None
     texts = docs if leave_own_out else docs.select("text").union(corpus.select("text"))
-    layout = _Layout.of(texts, model)
+    layout = _layout_for(texts, model)
     blocks = layout.in_blocks(docs)
     parts = _block_parts(blocks, layout, model.order, weight=int(leave_own_out))
     if not leave_own_out:
@@ -131,7 +124,7 @@ def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> Dat
         partition = np.full(len(hashes), parts["partition"][0].as_py())
         return pa.table({"partition": partition, "ngram_hash": hashes, "count": counts})
 
-    layout = _Layout.of(corpus, model)
+    layout = _layout_for(corpus, model)
     *_, last = _stages(_block_parts(layout.in_blocks(corpus), layout, model.order), layout)
     return last.applyInArrow(unpack, "partition long, ngram_hash long, count long")
 
@@ -141,6 +134,13 @@ def score_columns(found: Column | dict[str, Column]) -> dict[str, Column]:
     return {"n_words": words, "log_score": score, "perplexity": F.exp(F.try_divide(-score, words))}
 
 
+def _layout_for(docs: DataFrame, model: BackoffModel) -> _Layout:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = max(math.ceil(size / model.block_bytes), shuffle_partitions(docs.sparkSession))
+    stages = next(stages for stages in count(1) if model.max_fan_out**stages >= needed)
+    return _Layout(next(fan_out for fan_out in count(1) if fan_out**stages >= needed), stages)
+
+
 def _block_parts(blocks: DataFrame, layout: _Layout, order: int, weight: int = 1) -> DataFrame:
     """Each block's distinct n-grams with their counts; at weight zero it only asks for them."""
 
