@@ -13,8 +13,9 @@ of such matrices is associative.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ SPACE_MARK = "▁"
 
 _FIRST_WORD_START = re.compile(r"(?<=[^ ]) ")
 _LAST_WORD_START = re.compile(r".*(?<=[^ ])(?= )", re.DOTALL)
-_REMEMBERED_STEPS = 1 << 17
+_REMEMBERED_STEPS = 1 << 18
 
 Span = tuple[int, int]
 
@@ -55,6 +56,8 @@ class PieceModel:
                 self.pieces[piece.replace(SPACE_MARK, " ")] = number
                 self.spellings[number] = piece.replace(SPACE_MARK, " ").encode()
         self.longest = max(map(len, self.pieces))
+        # The longest piece that ends in three given characters.
+        self._reach = {p[-3:]: len(p) for p in sorted(self.pieces, key=len) if len(p) > 2}
         self._check()
         # A character that is in no piece walls a fragment off from the space that the library adds.
         used = set("".join(self.pieces))
@@ -71,9 +74,11 @@ class PieceModel:
 
     def trace_words(self, words: pa.Array) -> pa.StructArray:
         """The ``ids`` and the ``score`` of the best path through each word's lattice."""
-        paths = [self._best_path(word.decode()) for word in words.to_numpy(zero_copy_only=False)]
+        order = pc.sort_indices(words).to_numpy()
+        paths = list(self._best_paths(words.take(order).cast(pa.large_string()).to_pylist()))
         ids = pa.array([path for path, _ in paths], pa.list_(pa.int32()))
-        return struct_array(ids=ids, score=np.array([score for _, score in paths]))
+        traced = struct_array(ids=ids, score=np.array([score for _, score in paths]))
+        return traced.take(np.argsort(order))
 
     def ids_of(self, piece: str) -> list[int]:
         if piece in self.pieces:
@@ -96,23 +101,34 @@ class PieceModel:
         self._steps[before, piece] = score
         return score
 
-    def _best_path(self, word: str) -> tuple[list[int], float]:
-        """Viterbi from one origin. A prefix has one encoding, so one step reaches each place."""
+    def _best_paths(self, words: list[str]) -> Iterator[tuple[list[int], float]]:
+        """Viterbi through sorted words, each of which goes on from where it parts with the last.
+
+        A prefix has only one encoding, so exactly one step reaches each place.
+        """
         pieces, step_score, barred = self.pieces, self.step_score, -np.inf
+        # For each place, the last piece and the score of the best path to it.
         arrivals, scores = [""], [0.0]
-        for end in range(1, len(word) + 1):
-            for start in range(max(end - self.longest, 0), end):
-                piece = word[start:end]
-                if piece in pieces or start == end - 1:
-                    if (step := step_score(arrivals[start], piece)) > barred:
-                        break
-            arrivals.append(piece)
-            scores.append(scores[start] + step)
-        ids, end = [], len(word)
-        while end:
-            ids += reversed(self.ids_of(arrivals[end]))
-            end -= len(arrivals[end])
-        return ids[::-1], scores[-1]
+        for previous, word in pairwise(["", *words]):
+            shared = 0
+            for one, other in zip(previous, word):
+                if one != other:
+                    break
+                shared += 1
+            del arrivals[shared + 1 :], scores[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(max(end - self._reach.get(word[end - 3 : end], 2), 0), end):
+                    piece = word[start:end]
+                    if piece in pieces or start == end - 1:
+                        if (step := step_score(arrivals[start], piece)) > barred:
+                            break
+                arrivals.append(piece)
+                scores.append(scores[start] + step)
+            ids, end = [], len(word)
+            while end:
+                ids += reversed(self.ids_of(arrivals[end]))
+                end -= len(arrivals[end])
+            yield ids[::-1], scores[-1]
 
     def _check(self) -> None:
         probe = " A  ﬁ\t\n"
