@@ -1,79 +1,53 @@
-"""Stupid-backoff language-model scores (Brants et al., 2007), as a join with a count table.
+"""Stupid-backoff language-model scores (Brants et al., 2007), as aggregates and joins.
 
-The corpus is dealt into blocks, and the n-grams of each block are exploded, counted and sent to
-the partition of the count table that their hash falls in. There they are totalled and joined to
-the blocks that ask for them. The answers return to the blocks, which sum them per document.
+Every word starts with the score of an unknown word. Each known n-gram that ends with it then
+replaces the estimate of its suffix, which is known too, by its own. In logarithms that is a gain of
 
-A corpus has more n-grams than words, so a row for each would shuffle many times the text. Instead,
-all that one block sends to one partition travels in one row, as a sorted and packed column. Those
-rows stay long because no block sends to more than a few hundred partitions: a larger table is
-totalled in stages, as a tree aggregate is, and each stage partitions by more of the hash. A
-frequent n-gram is one entry per sender, so no partition is hot, and none grows with the corpus.
+    log(count(ngram) / count(prefix)) - log(discount * count(suffix) / count(middle))
+
+whatever surrounds the n-gram. The count table holds those four counts in one row, so a document's
+score is a plain sum over the join of its distinct n-grams with the table. No word order has to be
+restored, and unknown n-grams simply drop out of the join.
+
+A frequent n-gram is one row per document, and one per task when it is counted. The tables are
+stored before they are joined, so Spark can split the partitions that such n-grams crowd.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.llm.documents import DOC_KEY, join_results, keyed, stored
-from kickcast.llm.words import ALPHANUMERIC, Words, chained, is_run_start, offsets_of, split_words
-from kickcast.parallelism import shuffle_partitions
-
-# N-grams are known by this many bits of their hash. Among a trillion distinct ones, about one in
-# 70,000 shares its count with another.
-HASH_BITS = 56
+from kickcast.llm.documents import (
+    DOC_KEY,
+    join_results,
+    keyed,
+    stored,
+    stored_alone,
+    stored_and_measured,
+)
+from kickcast.llm.ngrams import PARTS, empty_hash, exploded_ngrams
 
-# A sender is a block, or a partition of the stage before.
-_PARTS = "partition long, sender long, gaps binary, counts binary"
-_ANSWERS = "partition long, sender long, counts binary"
+# Tells documents apart in the exploded rows.
+_OWNER = ["doc_id", "variant"]
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The longest n-gram and the price of backing off.
-
-    The bytes of text in a block, and the most partitions that it sends to, change no result.
-    """
+    """The longest n-gram and the price of backing off."""
 
     order: int = 3
     discount: float = 0.4
-    block_bytes: int = 4 << 20
-    max_fan_out: int = 512
 
     def __post_init__(self) -> None:
-        if min(self.order, self.discount, self.block_bytes) <= 0 or self.max_fan_out < 2:
+        if min(self.order, self.discount) <= 0:
             raise ValueError(f"Invalid backoff model: {self}")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """There are ``fan_out ** stages`` blocks, and as many partitions in each stage."""
-
-    fan_out: int
-    stages: int
-
-    def in_blocks(self, docs: DataFrame) -> DataFrame:
-        """Assign blocks by hash, so that a recomputed task finds the same documents in its own."""
-        blocks = F.lit(self.fan_out**self.stages)
-        return keyed(docs).withColumn("block", F.pmod(F.xxhash64(*DOC_KEY), blocks))
-
-    def partitions(self, hashes: np.ndarray, sender: int, stage: int) -> np.ndarray:
-        """In base ``fan_out``, the hash sets the first ``stage`` digits and the sender the rest."""
-        final = hashes // -(-(1 << HASH_BITS) // self.fan_out**self.stages)
-        rest = self.fan_out ** (self.stages - stage)
-        return final - final % rest + sender % rest
-
-
 def backoff_scores(
     docs: DataFrame, corpus: DataFrame | None = None, model: BackoffModel = BackoffModel()
 ) -> DataFrame:
@@ -90,193 +64,142 @@ def backoff_scores(
     and ``perplexity``. A null or wordless text has 0 words, a ``log_score`` of 0 and a null
     ``perplexity``. No rows give no rows.
     """
-    leave_own_out = corpus is None
-    texts = docs if leave_own_out else docs.select("text").union(corpus.select("text"))
-    layout = _layout_for(texts, model)
-    blocks = layout.in_blocks(docs)
-    parts = _block_parts(blocks, layout, model.order, weight=int(leave_own_out))
-    if not leave_own_out:
-        counted = _block_parts(layout.in_blocks(corpus), layout, model.order)
-        # Parts without a sender are counted, but not answered.
-        parts = parts.union(counted.withColumn("sender", F.lit(None)))
-
-    *earlier, last = _stages(parts, layout)
-    answers = last.applyInArrow(lambda parts: _look_up(parts, *_count_table(parts)), _ANSWERS)
-    for stage in reversed(earlier):
-        answers = stage.cogroup(answers.groupBy("sender")).applyInArrow(_pass_back, _ANSWERS)
+    if corpus is not None:
+        return scores_from_counts(docs, ngram_counts(corpus, model), model)
 
-    def score(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _score_block(block, its_answers, model, leave_own_out)
+    def by_the_others() -> DataFrame:
+        documents = _distinct_documents(docs)
+        # What occurs once is unknown to the only document that asks for it.
+        counts = _count_table(documents, model.order, min_count=2)
+        return _scores(documents, counts, model, leave_own_out=True)
 
-    schema = blocks.select(DOC_KEY).schema.add("n_words", "long").add("log_score", "double")
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, schema)
-    return join_results(docs, stored(scores), score_columns)
+    return join_results(docs, stored_alone(docs.sparkSession, by_the_others), _score_columns)
 
 
 def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> DataFrame:
-    """The count table as plain rows: ``partition``, ``ngram_hash`` and ``count``.
+    """The count table, to be saved and given to ``scores_from_counts``: one row per n-gram.
 
-    Hash zero stands for the empty n-gram, whose count is the number of words.
+    A row has the length ``n``, ``ngram_hash``, ``suffix_hash`` and ``ngram_count``, and the counts
+    of the n-gram without its last word, its first word, or both: ``prefix_count``, ``suffix_count``
+    and ``middle_count``. The row of length zero counts all words. Repeated rows count once.
     """
-
-    def unpack(parts: pa.Table) -> pa.Table:
-        hashes, counts = _count_table(parts)
-        partition = np.full(len(hashes), parts["partition"][0].as_py())
-        return pa.table({"partition": partition, "ngram_hash": hashes, "count": counts})
-
-    layout = _layout_for(corpus, model)
-    *_, last = _stages(_block_parts(layout.in_blocks(corpus), layout, model.order), layout)
-    return last.applyInArrow(unpack, "partition long, ngram_hash long, count long")
-
-
-def score_columns(found: Column | dict[str, Column]) -> dict[str, Column]:
-    words, score = found["n_words"], found["log_score"]
-    return {"n_words": words, "log_score": score, "perplexity": F.exp(F.try_divide(-score, words))}
-
-
-def _layout_for(docs: DataFrame, model: BackoffModel) -> _Layout:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = max(math.ceil(size / model.block_bytes), shuffle_partitions(docs.sparkSession))
-    stages = next(stages for stages in count(1) if model.max_fan_out**stages >= needed)
-    return _Layout(next(fan_out for fan_out in count(1) if fan_out**stages >= needed), stages)
-
-
-def _block_parts(blocks: DataFrame, layout: _Layout, order: int, weight: int = 1) -> DataFrame:
-    """Each block's distinct n-grams with their counts; at weight zero it only asks for them."""
-
-    def count_block(block: pa.Table) -> pa.Table:
-        hashes, exists = ngram_hashes(_words(_distinct_documents(block)), order)
-        distinct, counts = np.unique(hashes[exists], return_counts=True)
-        return _parts(distinct, weight * counts, layout, block["block"][0].as_py(), stage=1)
-
-    return blocks.groupBy("block").applyInArrow(count_block, _PARTS)
+    return _count_table(_distinct_documents(corpus), model.order, min_count=1)
 
 
-def _stages(parts: DataFrame, layout: _Layout, stage: int = 1) -> Iterator[GroupedData]:
-    """What each stage receives, by partition. In the last one, all counts of an n-gram meet."""
-
-    def pass_on(received: pa.Table) -> pa.Table:
-        return _parts(*_count_table(received), layout, received["partition"][0].as_py(), stage + 1)
-
-    by_partition = parts.groupBy("partition")
-    yield by_partition
-    if stage < layout.stages:
-        yield from _stages(by_partition.applyInArrow(pass_on, _PARTS), layout, stage + 1)
-
-
-def _parts(
-    hashes: np.ndarray, counts: np.ndarray, layout: _Layout, sender: int, stage: int
-) -> pa.Table:
-    """Pack ascending hashes and their counts into one row for each partition that they fall in."""
-    partitions = layout.partitions(hashes, sender, stage)
-    starts = np.flatnonzero(is_run_start(partitions))
-    gaps = np.diff(hashes, prepend=0)
-    gaps[starts] = hashes[starts]
-    bounds = np.append(starts, len(hashes))
-    route = {"partition": partitions[starts], "sender": np.full_like(starts, sender)}
-    return pa.table({**route, "gaps": _packed(gaps, bounds), "counts": _packed(counts, bounds)})
-
-
-def _count_table(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One partition of the count table: its hashes in order, and their totals."""
-    hashes = _joined(map(np.cumsum, _unpacked(parts["gaps"])))
-    order = np.argsort(hashes, kind="stable")
-    hashes, counts = hashes[order], _joined(_unpacked(parts["counts"]))[order]
-    starts = np.flatnonzero(is_run_start(hashes))
-    return hashes[starts], np.add.reduceat(counts, starts)
-
-
-def _look_up(parts: pa.Table, hashes: np.ndarray, totals: np.ndarray) -> pa.Table:
-    """Join the n-grams of each sender to one partition of the count table, which has them all."""
-    asking = parts.filter(parts["sender"].is_valid())
-    asked = [np.cumsum(gaps) for gaps in _unpacked(asking["gaps"])]
-    found = totals[np.searchsorted(hashes, _joined(asked))]
-    answers = _packed(found, offsets_of(np.array([len(part) for part in asked], np.int64)))
-    return asking.select(["partition", "sender"]).append_column("counts", answers)
-
-
-def _pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
-    return _look_up(parts, _count_table(parts)[0], _totals(answers))
-
-
-def _totals(answers: pa.Table) -> np.ndarray:
-    """The answers to one sender, which line up with its distinct n-grams in hash order."""
-    return _joined(_unpacked(answers.sort_by("partition")["counts"]))
-
-
-def _score_block(
-    block: pa.Table, answers: pa.Table, model: BackoffModel, leave_own_out: bool
-) -> pa.Table:
-    documents = _distinct_documents(block)
-    words = _words(documents)
-    hashes, exists = ngram_hashes(words, model.order)
-    hashes = hashes[exists]
-    order = np.argsort(hashes, kind="stable")
-    is_new = is_run_start(hashes[order])
-    found = _totals(answers)[np.cumsum(is_new) - 1]
-    if leave_own_out:
-        owners = np.broadcast_to(words.owners(), exists.shape)[exists][order]
-        own = np.diff(np.flatnonzero(is_new | is_run_start(owners)), append=len(order))
-        found -= np.repeat(own, own)
-    counts = np.zeros(exists.shape)
-    counts.ravel()[np.flatnonzero(exists)[order]] = found
-
-    logs = np.log(_word_scores(counts, exists, model.discount))
-    sums = np.bincount(words.owners(), logs, minlength=documents.num_rows).astype(float)
-    key = {name: documents[name] for name in DOC_KEY}
-    return pa.table({**key, "n_words": words.counts(), "log_score": sums})
+def scores_from_counts(
+    docs: DataFrame, counts: DataFrame, model: BackoffModel = BackoffModel()
+) -> DataFrame:
+    """The results of ``backoff_scores`` against the corpus that ``ngram_counts`` was given.
 
+    A null or wordless text has 0 words, a ``log_score`` of 0 and a null ``perplexity``. Repeated
+    rows get equal results, and no rows give no rows.
+    """
 
-def _word_scores(counts: np.ndarray, exists: np.ndarray, discount: float) -> np.ndarray:
-    """The backoff recursion, given the count of the n-gram of each length that ends at a word."""
-    scores = 1 / np.maximum(counts[0], 1)
-    for length in range(1, len(counts)):
-        context = counts[0] if length == 1 else np.roll(counts[length - 1], 1)
-        scores[exists[length]] *= discount
-        np.divide(counts[length], np.maximum(context, 1), out=scores, where=counts[length] > 0)
-    return scores
+    def by_the_table() -> DataFrame:
+        return _scores(_distinct_documents(docs), counts, model, leave_own_out=False)
 
+    return join_results(docs, stored_alone(docs.sparkSession, by_the_table), _score_columns)
 
-def ngram_hashes(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """By length from zero and by last word: each n-gram's hash, and whether it fits its text."""
-    last_words = words.hashes()
-    hashes = np.zeros((order + 1, len(last_words)), np.uint64)
-    for length in range(1, order + 1):
-        hashes[length] = chained(np.roll(hashes[length - 1], 1), last_words)
-    hashes >>= np.uint64(64 - HASH_BITS)
-    return hashes.view(np.int64), words.places() + 1 >= np.arange(order + 1)[:, None]
 
+def _score_columns(found: Column) -> dict[str, Column]:
+    words, score = found["n_words"], found["log_score"]
+    return {"n_words": words, "log_score": score, "perplexity": F.exp(F.try_divide(-score, words))}
 
-def _distinct_documents(block: pa.Table) -> pa.Table:
-    numbered = block.select(DOC_KEY).append_column("row", pa.array(np.arange(block.num_rows)))
-    firsts = numbered.group_by(DOC_KEY, use_threads=False).aggregate([("row", "min")])
-    return block.take(firsts["row_min"])
 
+def _distinct_documents(docs: DataFrame) -> DataFrame:
+    """One keyed row per document. Only rows that share their id need to be compared for that.
 
-def _words(documents: pa.Table) -> Words:
-    return split_words(documents["text"].combine_chunks(), ALPHANUMERIC, fold_case=True)
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Compress each run of integers one byte plane at a time; the high planes all but vanish."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T.copy()
-    compressor = zstandard.ZstdCompressor(level=1)
-
-    def pack(start: int, end: int) -> bytes:
-        stream = compressor.compressobj(size=8 * (end - start))
-        end_block = partial(stream.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        blocks = [stream.compress(plane) + end_block() for plane in planes[:, start:end]]
-        return b"".join(blocks) + stream.flush()
-
-    return pa.array(map(pack, bounds[:-1].tolist(), bounds[1:].tolist()), pa.binary())
+    ``variant`` is the hash of their text, and zero for all others, which costs a shuffle nothing.
+    """
+    ids = docs.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1")
+    shared, rows = stored(ids.select("shared_id")), keyed(docs)
+    same_id = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    alone = rows.join(shared, same_id, "left_anti").withColumn("variant", F.lit(0).cast("long"))
+    others = rows.join(shared, same_id, "left_semi").distinct()
+    return alone.unionByName(others.withColumn("variant", F.col("text_hash")))
+
+
+def _count_table(documents: DataFrame, order: int, min_count: int) -> DataFrame:
+    """Count one length after the other, so that only one shuffle is on disk at a time."""
+
+    def counted(n: int) -> DataFrame:
+        by_ngram = exploded_ngrams(documents.select("text"), n).groupBy("prefix_hash", "last_word")
+        return by_ngram.agg(F.sum("own_ngram").alias("ngram_count"))
+
+    def listed(ngrams: DataFrame, n: int) -> DataFrame:
+        ngram_hash = F.xxhash64("prefix_hash", "last_word").alias("ngram_hash")
+        counts = [name for name in ngrams.columns if name.endswith("_count")]
+        return ngrams.select(F.lit(n).alias("n"), ngram_hash, "suffix_hash", *counts)
+
+    is_kept = F.col("ngram_count") >= min_count
+    words, measured = stored_and_measured(counted(1), total=F.sum("ngram_count"))
+    total = F.lit(measured["total"] or 0).cast("long")
+    of_no_words = {"suffix_hash": empty_hash(), "prefix_count": total, "suffix_count": total}
+    nothing = {"n": F.lit(0), "ngram_hash": empty_hash(), "ngram_count": total}
+    tables = [
+        documents.sparkSession.range(0, 1, 1, 1).withColumns(nothing).drop("id"),
+        listed(words.where(is_kept).withColumns(of_no_words), 1),
+    ]
+    for n in range(2, order + 1):
+        longer = _with_counts_of_parts(stored(counted(n).where(is_kept)), tables[-1])
+        tables.append(stored(listed(longer, n)).withColumn("n", F.lit(n)))
+    return _together(tables)
+
+
+def _with_counts_of_parts(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """No part is rarer than its n-gram, so all are in the table of the next shorter length."""
+    prefixes = shorter.selectExpr(
+        "ngram_hash AS prefix_hash",
+        "ngram_count AS prefix_count",
+        "suffix_hash AS middle_hash",
+        "suffix_count AS middle_count",
+    )
+    suffixes = shorter.selectExpr("ngram_hash AS suffix_hash", "ngram_count AS suffix_count")
+    return (
+        ngrams.join(prefixes, "prefix_hash")
+        .withColumn("suffix_hash", F.xxhash64("middle_hash", "last_word"))
+        .join(suffixes, "suffix_hash")
+    )
+
+
+def _scores(
+    documents: DataFrame, counts: DataFrame, model: BackoffModel, leave_own_out: bool
+) -> DataFrame:
+    """Per document, the score of as many unknown words, plus the gains of all lengths."""
+    lengths = range(1, model.order + 1)
+    gains = [stored(_gains(documents, counts, n, model.discount, leave_own_out)) for n in lengths]
+    sums = _together([documents.drop("text"), *gains]).groupBy(_OWNER)
+    sums = sums.agg(
+        F.max("text_hash").alias("text_hash"),
+        F.coalesce(F.sum("n_words"), F.lit(0)).alias("n_words"),
+        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"),
+    )
+    words = F.col("n_words")
+    total = F.lit(counts.where("n = 0").agg(F.sum("ngram_count")).first()[0] or 0)
+    known_words = F.greatest(total - words if leave_own_out else total, F.lit(1))
+    backoffs = sum(F.greatest(words - n + 1, F.lit(0)) for n in lengths)
+    unknown = backoffs * math.log(model.discount) - words * F.log(known_words)
+    return sums.select(*DOC_KEY, "n_words", (F.col("gain") + unknown).alias("log_score"))
+
+
+def _gains(
+    documents: DataFrame, counts: DataFrame, n: int, discount: float, leave_own_out: bool
+) -> DataFrame:
+    """Per document, the ``gain`` from its known n-grams; single words also give ``n_words``."""
 
+    def count(part: str) -> Column:
+        everywhere = F.col(f"{part}_count")
+        return everywhere - F.col(f"own_{part}") if leave_own_out else everywhere
 
-def _unpacked(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    for packed in column.to_pylist():
-        planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(8, -1)
-        yield planes.T.copy().view("<i8").ravel()
+    parts = tuple(reversed(PARTS)) if leave_own_out and n > 1 else ("ngram",)
+    ngrams = exploded_ngrams(documents.select(*_OWNER, "text"), n, parts)
+    found = ngrams.join(counts.where(F.col("n") == n), "ngram_hash", "inner" if n > 1 else "left")
+    # A single word replaces the one occurrence that an unknown word is granted.
+    expected = count("prefix") / count("middle") * count("suffix") if n > 1 else F.lit(1)
+    gain = F.when(count("ngram") > 0, F.log(count("ngram") / expected / discount))
+    size = [F.sum("own_ngram").alias("n_words")] if n == 1 else []
+    return found.groupBy(_OWNER).agg(F.sum(F.col("own_ngram") * gain).alias("gain"), *size)
 
 
-def _joined(runs: Iterable[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *runs])
+def _together(tables: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kickcast.llm.backoff import backoff_scores, ngram_counts
-from kickcast.llm.backoff_tables import scores_from_counts
+from kickcast.llm.backoff import backoff_scores, ngram_counts, scores_from_counts
 from kickcast.llm.conversation_repair import repair_conversations
 from kickcast.llm.decontamination import drop_contaminated
 from kickcast.llm.line_templates import drop_template_lines

@@ -6,8 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from kickcast.llm.backoff import BackoffModel, backoff_scores, ngram_counts
-from kickcast.llm.backoff_tables import scores_from_counts
+from kickcast.llm.backoff import BackoffModel, backoff_scores, ngram_counts, scores_from_counts
 from kickcast.llm.queries import language_model_scores
 from kickcast.llm.statements import LANGUAGE_MODEL_SCORES
 from tests.comparing import assert_same_rows
@@ -38,7 +37,7 @@ def log_score(text: str | None, counts: Counter, order: int) -> float:
 def test_scores_against_the_other_documents_equal_brute_force(spark, order):
     documents = [*odd_documents(), *[(n, prose(n // 2, 90, vocabulary=9)) for n in range(9)]]
     docs = frame(spark, documents, "log_score")
-    found = results(backoff_scores(docs, model=BackoffModel(order, block_bytes=9000)), documents)
+    found = results(backoff_scores(docs, model=BackoffModel(order)), documents)
     everything = count_ngrams((text for _, text in set(documents)), order)
     for (_, text), row in found.items():
         expected = log_score(text, everything - count_ngrams([text], order), order)
@@ -57,25 +56,37 @@ def test_scores_against_a_separate_corpus(spark):
 
 
 @pytest.mark.parametrize("has_corpus", [False, True])
-def test_totalling_in_stages_gives_the_same_scores(spark, has_corpus):
+def test_shuffled_joins_give_the_same_scores(spark, has_corpus):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
     documents = [(0, None), *[(n, prose(n // 2, 90, vocabulary=12)) for n in range(1, 30)]]
     others = [(n, prose(n, 50, vocabulary=9)) for n in range(20)]
-    three_stages = BackoffModel(block_bytes=500, max_fan_out=3)
     corpus = frame(spark, others) if has_corpus else None
-    found = results(backoff_scores(frame(spark, documents), corpus, three_stages), documents)
+    found = results(backoff_scores(frame(spark, documents), corpus), documents)
     for document, row in found.items():
         counted = others if has_corpus else set(documents) - {document}
         counts = count_ngrams((text for _, text in counted), 3)
         assert row["log_score"] == pytest.approx(log_score(document[1], counts, 3))
 
 
-@pytest.mark.parametrize("max_fan_out", [2, 512])
-def test_count_table_holds_every_ngram_once(spark, max_fan_out):
+def test_count_table_holds_every_ngram_once_with_the_counts_of_its_parts(spark):
     documents = [(n, prose(n, 200, vocabulary=30)) for n in range(10)]
-    table = ngram_counts(frame(spark, documents), BackoffModel(max_fan_out=max_fan_out)).toArrow()
-    expected = count_ngrams((text for _, text in documents), 3)
-    assert sorted(table["count"].to_pylist()) == sorted(expected.values())
-    assert len(table["ngram_hash"].unique()) == len(expected)
+    table = ngram_counts(frame(spark, documents + documents[:2])).collect()
+    counts = count_ngrams((text for _, text in documents), 3)
+    assert sorted(row["ngram_count"] for row in table) == sorted(counts.values())
+    assert len({row["ngram_hash"] for row in table}) == len(counts)
+    found = [
+        (row["n"], *(row[f"{part}_count"] for part in ("ngram", "prefix", "suffix", "middle")))
+        for row in table
+        if row["n"] > 1
+    ]
+    expected = [
+        (len(ngram), count, counts[ngram[:-1]], counts[ngram[1:]], counts[ngram[1:-1]])
+        for ngram, count in counts.items()
+        if len(ngram) > 1
+    ]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("order, corpus_size", [(1, 9), (3, 9), (3, 0)])
