@@ -10,7 +10,8 @@ score is a plain sum over the join of its distinct n-grams with the table. No wo
 restored, and unknown n-grams simply drop out of the join.
 
 A frequent n-gram is one row per document, and one per task when it is counted. The tables are
-stored before they are joined, so Spark can split the partitions that such n-grams crowd.
+stored before they are joined, so Spark can split the partitions that such n-grams crowd. Exploded
+n-grams take several times the space of their text, so they are shuffled in waves, one at a time.
 """
 
 from __future__ import annotations
@@ -28,23 +29,33 @@ from kickcast.llm.documents import (
     keyed,
     stored,
     stored_alone,
+    stored_and_counted,
     stored_and_measured,
 )
-from kickcast.llm.ngrams import PARTS, empty_hash, exploded_ngrams
+from kickcast.llm.ngrams import PARTS, empty_hash, ngram_tallies, ngrams_by_document
+from kickcast.parallelism import shuffle_partitions
 
 # Tells documents apart in the exploded rows.
 _OWNER = ["doc_id", "variant"]
+# A partition of a count table is joined from memory up to this many rows, and by sorting beyond.
+_MOST_HASHED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """The longest n-gram and the price of backing off."""
+    """The longest n-gram and the price of backing off.
+
+    More waves need less disk and more scans of the corpus, and change no result: n-grams of three
+    words or more are counted in ``count_waves``, and those of two or more joined in ``join_waves``.
+    """
 
     order: int = 3
     discount: float = 0.4
+    count_waves: int = 2
+    join_waves: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.order, self.discount) <= 0:
+        if min(self.order, self.discount, self.count_waves, self.join_waves) <= 0:
             raise ValueError(f"Invalid backoff model: {self}")
 
 
@@ -70,7 +81,7 @@ def backoff_scores(
     def by_the_others() -> DataFrame:
         documents = _distinct_documents(docs)
         # What occurs once is unknown to the only document that asks for it.
-        counts = _count_table(documents, model.order, min_count=2)
+        counts = _count_table(documents, model, min_count=2)
         return _scores(documents, counts, model, leave_own_out=True)
 
     return join_results(docs, stored_alone(docs.sparkSession, by_the_others), _score_columns)
@@ -83,7 +94,7 @@ def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> Dat
     of the n-gram without its last word, its first word, or both: ``prefix_count``, ``suffix_count``
     and ``middle_count``. The row of length zero counts all words. Repeated rows count once.
     """
-    return _count_table(_distinct_documents(corpus), model.order, min_count=1)
+    return _count_table(_distinct_documents(corpus), model, min_count=1)
 
 
 def scores_from_counts(
@@ -112,42 +123,47 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
     ``variant`` is the hash of their text, and zero for all others, which costs a shuffle nothing.
     """
     ids = docs.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1")
-    shared, rows = stored(ids.select("shared_id")), keyed(docs)
+    shared, n_shared = stored_and_counted(ids.select("shared_id"))
+    rows = keyed(docs).withColumn("variant", F.lit(0).cast("long"))
+    if not n_shared:
+        return rows
     same_id = F.col("doc_id").eqNullSafe(F.col("shared_id"))
-    alone = rows.join(shared, same_id, "left_anti").withColumn("variant", F.lit(0).cast("long"))
-    others = rows.join(shared, same_id, "left_semi").distinct()
-    return alone.unionByName(others.withColumn("variant", F.col("text_hash")))
+    sharing = rows.join(shared, same_id, "left_semi").withColumn("variant", F.col("text_hash"))
+    return stored(rows.join(shared, same_id, "left_anti").unionByName(sharing.distinct()))
+
 
+def _count_table(documents: DataFrame, model: BackoffModel, min_count: int) -> DataFrame:
+    """Count one length after the other; each takes the counts of its parts from the one before."""
+    spark, is_kept = documents.sparkSession, F.col("ngram_count") >= min_count
 
-def _count_table(documents: DataFrame, order: int, min_count: int) -> DataFrame:
-    """Count one length after the other, so that only one shuffle is on disk at a time."""
+    def counted(n: int, wave: int = 0, waves: int = 1) -> DataFrame:
+        by_ngram = ngram_tallies(documents, n, wave, waves).groupBy("prefix_hash", "last_word")
+        return by_ngram.agg(F.sum("tally").alias("ngram_count"))
 
-    def counted(n: int) -> DataFrame:
-        by_ngram = exploded_ngrams(documents.select("text"), n).groupBy("prefix_hash", "last_word")
-        return by_ngram.agg(F.sum("own_ngram").alias("ngram_count"))
+    def hashed(ngrams: DataFrame) -> DataFrame:
+        ngram_hash = F.xxhash64("prefix_hash", "last_word")
+        return ngrams.withColumn("ngram_hash", ngram_hash).drop("prefix_hash", "last_word")
 
-    def listed(ngrams: DataFrame, n: int) -> DataFrame:
-        ngram_hash = F.xxhash64("prefix_hash", "last_word").alias("ngram_hash")
-        counts = [name for name in ngrams.columns if name.endswith("_count")]
-        return ngrams.select(F.lit(n).alias("n"), ngram_hash, "suffix_hash", *counts)
+    def longer(n: int, shorter: DataFrame) -> DataFrame:
+        waves = model.count_waves if n > 2 else 1
+        ngrams = [stored(counted(n, wave, waves).where(is_kept)) for wave in range(waves)]
+        return hashed(_with_counts_of_parts(_together(ngrams), shorter))
 
-    is_kept = F.col("ngram_count") >= min_count
     words, measured = stored_and_measured(counted(1), total=F.sum("ngram_count"))
     total = F.lit(measured["total"] or 0).cast("long")
-    of_no_words = {"suffix_hash": empty_hash(), "prefix_count": total, "suffix_count": total}
-    nothing = {"n": F.lit(0), "ngram_hash": empty_hash(), "ngram_count": total}
+    empty_parts = {"suffix_hash": empty_hash(), "prefix_count": total, "suffix_count": total}
     tables = [
-        documents.sparkSession.range(0, 1, 1, 1).withColumns(nothing).drop("id"),
-        listed(words.where(is_kept).withColumns(of_no_words), 1),
+        spark.range(0, 1, 1, 1).select(empty_hash().alias("ngram_hash"), total.alias("ngram_count")),
+        hashed(words.where(is_kept).withColumns(empty_parts)),
     ]
-    for n in range(2, order + 1):
-        longer = _with_counts_of_parts(stored(counted(n).where(is_kept)), tables[-1])
-        tables.append(stored(listed(longer, n)).withColumn("n", F.lit(n)))
-    return _together(tables)
+    for n in range(2, model.order + 1):
+        tables.append(stored_alone(spark, partial(longer, n, tables[-1])))
+    return _together([table.select(F.lit(n).alias("n"), "*") for n, table in enumerate(tables)])
 
 
 def _with_counts_of_parts(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
     """No part is rarer than its n-gram, so all are in the table of the next shorter length."""
+    shorter = _for_lookup(shorter)
     prefixes = shorter.selectExpr(
         "ngram_hash AS prefix_hash",
         "ngram_count AS prefix_count",
@@ -158,16 +174,28 @@ def _with_counts_of_parts(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
     return (
         ngrams.join(prefixes, "prefix_hash")
         .withColumn("suffix_hash", F.xxhash64("middle_hash", "last_word"))
+        .drop("middle_hash")
         .join(suffixes, "suffix_hash")
     )
 
 
+def _for_lookup(table: DataFrame) -> DataFrame:
+    """Spare the other side its sort if that is safe. Hashes are unique, so partitions are even."""
+    fits = table.count() <= _MOST_HASHED_ROWS * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if fits else "merge")
+
+
 def _scores(
     documents: DataFrame, counts: DataFrame, model: BackoffModel, leave_own_out: bool
 ) -> DataFrame:
     """Per document, the score of as many unknown words, plus the gains of all lengths."""
     lengths = range(1, model.order + 1)
-    gains = [stored(_gains(documents, counts, n, model.discount, leave_own_out)) for n in lengths]
+    gains = []
+    for n in lengths:
+        table, waves = _for_lookup(counts.where(F.col("n") == n)), model.join_waves if n > 1 else 1
+        for wave in range(waves):
+            some = documents.where(F.pmod(F.xxhash64(*_OWNER), F.lit(waves)) == wave)
+            gains.append(stored(_gains(some, table, n, model.discount, leave_own_out)))
     sums = _together([documents.drop("text"), *gains]).groupBy(_OWNER)
     sums = sums.agg(
         F.max("text_hash").alias("text_hash"),
@@ -183,7 +211,7 @@ def _scores(
 
 
 def _gains(
-    documents: DataFrame, counts: DataFrame, n: int, discount: float, leave_own_out: bool
+    documents: DataFrame, table: DataFrame, n: int, discount: float, leave_own_out: bool
 ) -> DataFrame:
     """Per document, the ``gain`` from its known n-grams; single words also give ``n_words``."""
 
@@ -191,9 +219,9 @@ def _gains(
         everywhere = F.col(f"{part}_count")
         return everywhere - F.col(f"own_{part}") if leave_own_out else everywhere
 
-    parts = tuple(reversed(PARTS)) if leave_own_out and n > 1 else ("ngram",)
-    ngrams = exploded_ngrams(documents.select(*_OWNER, "text"), n, parts)
-    found = ngrams.join(counts.where(F.col("n") == n), "ngram_hash", "inner" if n > 1 else "left")
+    parts = tuple(PARTS) if leave_own_out and n > 1 else ("ngram",)
+    ngrams = ngrams_by_document(documents.select(*_OWNER, "text"), n, parts)
+    found = ngrams.join(table, "ngram_hash", "inner" if n > 1 else "left")
     # A single word replaces the one occurrence that an unknown word is granted.
     expected = count("prefix") / count("middle") * count("suffix") if n > 1 else F.lit(1)
     gain = F.when(count("ngram") > 0, F.log(count("ngram") / expected / discount))

@@ -1,8 +1,12 @@
-"""Documents exploded into their word n-grams: one row per document and distinct n-gram."""
+"""Texts exploded into rows of word n-grams, which are known by 64-bit hashes.
+
+Words are runs of letters and digits, with A to Z lower-cased. No n-gram spans two texts, so a null
+or too short text has none.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -21,9 +25,11 @@ from kickcast.llm.words import (
 )
 
 # The parts of an n-gram, by how many of its words they lack at the start and at the end.
-PARTS = {"ngram": (0, 0), "prefix": (0, 1), "suffix": (1, 0), "middle": (1, 1)}
+PARTS = {"middle": (1, 1), "suffix": (1, 0), "prefix": (0, 1), "ngram": (0, 0)}
 
-_SLICE_BYTES = 1 << 20
+# Small enough for a slice's hash tables to stay in the processor's cache.
+_SLICE_BYTES = 256 << 10
+_Explode = Callable[[pa.RecordBatch, Words], dict[str, np.ndarray | pa.Array]]
 
 
 def empty_hash() -> Column:
@@ -31,63 +37,86 @@ def empty_hash() -> Column:
     return F.lit(0).cast("long")
 
 
-def exploded_ngrams(docs: DataFrame, n: int, parts: tuple[str, ...] = ("ngram",)) -> DataFrame:
-    """Replace each row's ``text`` by a row for each of its distinct runs of ``n`` words.
+def ngrams_by_document(docs: DataFrame, n: int, parts: tuple[str, ...] = ("ngram",)) -> DataFrame:
+    """Replace each row's ``text`` by a row for each distinct ``ngram_hash`` in it.
+
+    For each of ``parts``, ``own_<part>`` says how often that part of the n-gram is in the text.
+    """
+    owns = [f"own_{part}" for part in parts]
+    rows = _exploded(docs, partial(_by_document, n, parts), [*owns, *_word_columns(n)])
+    ngram_hash = reduce(F.xxhash64, _word_columns(n), empty_hash())
+    return rows.withColumn("ngram_hash", ngram_hash).drop(*_word_columns(n))
+
+
+def ngram_tallies(docs: DataFrame, n: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """Rows of ``prefix_hash``, ``last_word`` and ``tally``, which add up to each n-gram's count.
 
-    Words are runs of letters and digits, with A to Z lower-cased. A row has the 64-bit
-    ``ngram_hash``, made of ``prefix_hash`` and ``last_word``, and for each of ``parts`` a column
-    ``own_<part>``: how often that part occurs in the text. A null or too short text has no rows.
+    N-grams fall into ``shares`` by their hash, and only those of one share are listed.
     """
-    carried = docs.drop("text")
-    words, owns = [f"word_{place}" for place in range(n)], [f"own_{part}" for part in parts]
-    schema = StructType(list(carried.schema))
-    for name in words + owns:
-        schema.add(name, "long" if name in words else "integer", nullable=False)
-    rows = docs.mapInArrow(partial(_explode_batches, n, parts), schema)
-    prefix = reduce(F.xxhash64, words[:-1], empty_hash())
-    return rows.select(
-        *carried.columns,
-        *owns,
-        prefix.alias("prefix_hash"),
-        F.col(words[-1]).alias("last_word"),
-        F.xxhash64(prefix, words[-1]).alias("ngram_hash"),
-    )
-
-
-def _explode_batches(
-    n: int, parts: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"], _SLICE_BYTES):
-            yield _explode(n, parts, batch[rows])
-    release_memory()
-
-
-def _explode(n: int, parts: tuple[str, ...], docs: pa.RecordBatch) -> pa.RecordBatch:
-    words = split_words(docs["text"], ALPHANUMERIC, fold_case=True)
-    owners, hashes = words.owners(), words.hashes().view(np.int64)
-    room = words.bounds[1:][owners] - np.arange(len(owners))
-    numbers = [owners]
-    for length in range(1, n + 1):
-        numbers.append(_numbered_runs(words, numbers[-1], length, room))
-    starts = np.flatnonzero(is_run_start(np.maximum.accumulate(numbers[n])) & (room >= n))
-
-    columns = {name: docs[name].take(owners[starts]) for name in docs.schema.names if name != "text"}
-    columns |= {f"word_{place}": hashes[starts + place] for place in range(n)}
+    *prefix, last = words = _word_columns(n)
+    rows = _exploded(docs.select("text"), partial(_tallies, n, share, shares), ["tally", *words])
+    prefix_hash = reduce(F.xxhash64, prefix, empty_hash()).alias("prefix_hash")
+    return rows.select(prefix_hash, F.col(last).alias("last_word"), "tally")
+
+
+def _word_columns(n: int) -> list[str]:
+    return [f"word_{place}" for place in range(n)]
+
+
+def _exploded(docs: DataFrame, explode: _Explode, added: list[str]) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], _SLICE_BYTES):
+                words = split_words(batch["text"][rows], ALPHANUMERIC, fold_case=True)
+                yield pa.record_batch(explode(batch[rows].drop_columns("text"), words))
+        release_memory()
+
+    schema = StructType(list(docs.drop("text").schema))
+    for name in added:
+        schema.add(name, "long", nullable=False)
+    return docs.mapInArrow(apply, schema)
+
+
+def _by_document(
+    n: int, parts: tuple[str, ...], docs: pa.RecordBatch, words: Words
+) -> dict[str, np.ndarray | pa.Array]:
+    owners = words.owners()
+    numbers, starts = _numbered_runs(words, [owners], n)
+    columns = {name: docs[name].take(owners[starts]) for name in docs.schema.names}
     for part in parts:
         before, after = PARTS[part]
         runs = numbers[n - before - after]
-        columns[f"own_{part}"] = np.bincount(runs)[runs[starts + before]].astype(np.int32)
-    return pa.record_batch(columns)
+        columns[f"own_{part}"] = np.bincount(runs)[runs[starts + before]]
+    return columns | _spelled(words, starts, n)
+
+
+def _tallies(
+    n: int, share: int, shares: int, _: pa.RecordBatch, words: Words
+) -> dict[str, np.ndarray]:
+    numbers, starts = _numbered_runs(words, [np.zeros_like(words.ids), words.ids], n)
+    spelled = _spelled(words, starts, n)
+    columns = {"tally": np.bincount(numbers[n])[numbers[n][starts]], **spelled}
+    wanted = np.flatnonzero(sum(spelled.values()) % shares == share)
+    return {name: values[wanted] for name, values in columns.items()}
+
+
+def _spelled(words: Words, starts: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    hashes = words.hashes().view(np.int64)
+    return {name: hashes[starts + place] for place, name in enumerate(_word_columns(n))}
 
 
-def _numbered_runs(words: Words, shorter: np.ndarray, length: int, room: np.ndarray) -> np.ndarray:
-    """Number the runs of ``length`` words that start at each word, in order of first appearance.
+def _numbered_runs(
+    words: Words, shortest: list[np.ndarray], n: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Number the runs of 0 to ``n`` words that start at each word, given those of the shortest.
 
-    Equal runs of one text share a number. ``shorter`` numbers the runs that lack the last word, and
-    ``room`` says how many words are left in the text.
+    Two runs share a number if they do without their last word, and end in the same one. Numbers
+    rise in order of first appearance. Also returns where each distinct n-gram first starts.
     """
-    beyond = len(words.vocabulary)
-    last = np.where(room >= length, np.roll(words.ids, 1 - length), beyond)
-    keys = pa.array(shorter.astype(np.int64) * (beyond + 1) + last)
-    return keys.dictionary_encode().indices.to_numpy()
+    room = np.repeat(words.bounds[1:], words.counts()) - np.arange(len(words.ids))
+    numbers, beyond = list(shortest), len(words.vocabulary)
+    for length in range(len(shortest), n + 1):
+        last = np.where(room >= length, np.roll(words.ids, 1 - length), beyond)
+        keys = pa.array(numbers[-1].astype(np.int64) * (beyond + 1) + last)
+        numbers.append(keys.dictionary_encode().indices.to_numpy())
+    return numbers, np.flatnonzero(is_run_start(np.maximum.accumulate(numbers[n])) & (room >= n))
