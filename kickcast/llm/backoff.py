@@ -152,8 +152,9 @@ def _count_table(documents: DataFrame, model: BackoffModel, min_count: int) -> D
     words, measured = stored_and_measured(counted(1), total=F.sum("ngram_count"))
     total = F.lit(measured["total"] or 0).cast("long")
     empty_parts = {"suffix_hash": empty_hash(), "prefix_count": total, "suffix_count": total}
+    one_row = spark.range(1, numPartitions=1)
     tables = [
-        spark.range(0, 1, 1, 1).select(empty_hash().alias("ngram_hash"), total.alias("ngram_count")),
+        one_row.select(empty_hash().alias("ngram_hash"), total.alias("ngram_count")),
         hashed(words.where(is_kept).withColumns(empty_parts)),
     ]
     for n in range(2, model.order + 1):

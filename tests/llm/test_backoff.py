@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pytest
 
+from kickcast.llm import backoff
 from kickcast.llm.backoff import BackoffModel, backoff_scores, ngram_counts, scores_from_counts
+from kickcast.llm.ngrams import PARTS, ngram_tallies, ngrams_by_document
 from kickcast.llm.queries import language_model_scores
 from kickcast.llm.statements import LANGUAGE_MODEL_SCORES
 from tests.comparing import assert_same_rows
@@ -33,11 +36,15 @@ def log_score(text: str | None, counts: Counter, order: int) -> float:
     return sum(math.log(score(words[max(end - order, 0) : end])) for end in ends)
 
 
+def in_one_wave(order: int = 3) -> BackoffModel:
+    return BackoffModel(order, count_waves=1, join_waves=1)
+
+
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_scores_against_the_other_documents_equal_brute_force(spark, order):
     documents = [*odd_documents(), *[(n, prose(n // 2, 90, vocabulary=9)) for n in range(9)]]
     docs = frame(spark, documents, "log_score")
-    found = results(backoff_scores(docs, model=BackoffModel(order)), documents)
+    found = results(backoff_scores(docs, model=in_one_wave(order)), documents)
     everything = count_ngrams((text for _, text in set(documents)), order)
     for (_, text), row in found.items():
         expected = log_score(text, everything - count_ngrams([text], order), order)
@@ -49,17 +56,15 @@ def test_scores_against_the_other_documents_equal_brute_force(spark, order):
 def test_scores_against_a_separate_corpus(spark):
     corpus = frame(spark, [(1, "a b c"), (2, "A b, d"), (3, "x b c"), (4, None)])
     documents = [(1, "a b c"), (2, "d b c"), (3, "c a zebra")]
-    found = results(backoff_scores(frame(spark, documents), corpus), documents)
+    found = results(backoff_scores(frame(spark, documents), corpus, in_one_wave()), documents)
     expected = [2 / 9 * 1 * 1 / 2, 1 / 9 * 0.4 * 3 / 9 * 0.4 * 2 / 3, 2 / 9 * 0.4 * 2 / 9 * 0.064 / 9]
     assert [math.exp(found[doc]["log_score"]) for doc in documents] == pytest.approx(expected)
     assert found[1, "a b c"]["perplexity"] == pytest.approx(9 ** (1 / 3))
 
 
 @pytest.mark.parametrize("has_corpus", [False, True])
-def test_shuffled_joins_give_the_same_scores(spark, has_corpus):
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.shuffle.partitions", "5")
+def test_waves_of_sorted_joins_give_the_same_scores(spark, monkeypatch, has_corpus):
+    monkeypatch.setattr(backoff, "_MOST_HASHED_ROWS", 0)
     documents = [(0, None), *[(n, prose(n // 2, 90, vocabulary=12)) for n in range(1, 30)]]
     others = [(n, prose(n, 50, vocabulary=9)) for n in range(20)]
     corpus = frame(spark, others) if has_corpus else None
@@ -70,6 +75,23 @@ def test_shuffled_joins_give_the_same_scores(spark, has_corpus):
         assert row["log_score"] == pytest.approx(log_score(document[1], counts, 3))
 
 
+def test_exploded_ngrams_count_their_parts_within_each_text(spark):
+    texts = [None, "", "a", "a b", "a a a a", "b a b a b", prose(1, 300, vocabulary=4), "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = ngrams_by_document(docs, 3, tuple(PARTS)).drop("ngram_hash").collect()
+    expected = [
+        (doc_id, *(counts[ngram[before : 3 - after]] for before, after in PARTS.values()))
+        for doc_id, counts in enumerate(count_ngrams([text], 3) for text in texts)
+        for ngram in counts
+        if len(ngram) == 3
+    ]
+    assert sorted(map(tuple, rows)) == sorted(expected)
+
+    tallies = [row for share in range(2) for row in ngram_tallies(docs, 3, share, 2).collect()]
+    trigrams = [count for ngram, count in count_ngrams(texts, 3).items() if len(ngram) == 3]
+    assert sorted(row["tally"] for row in tallies) == sorted(trigrams)
+
+
 def test_count_table_holds_every_ngram_once_with_the_counts_of_its_parts(spark):
     documents = [(n, prose(n, 200, vocabulary=30)) for n in range(10)]
     table = ngram_counts(frame(spark, documents + documents[:2])).collect()
@@ -92,7 +114,7 @@ def test_count_table_holds_every_ngram_once_with_the_counts_of_its_parts(spark):
 @pytest.mark.parametrize("order, corpus_size", [(1, 9), (3, 9), (3, 0)])
 def test_a_stored_count_table_scores_new_documents(spark, tmp_path, order, corpus_size):
     corpus = [(n, prose(n, 90, vocabulary=9)) for n in range(corpus_size)]
-    model = BackoffModel(order)
+    model = in_one_wave(order)
     ngram_counts(frame(spark, corpus), model).write.parquet(f"{tmp_path}/counts")
     table = spark.read.parquet(f"{tmp_path}/counts")
     counts = count_ngrams((text for _, text in corpus), order)
@@ -107,8 +129,9 @@ def test_a_stored_count_table_scores_new_documents(spark, tmp_path, order, corpu
 
 def test_empty_tables(spark):
     nothing, one = frame(spark, []), frame(spark, [(1, "a")])
-    assert backoff_scores(nothing).collect() == backoff_scores(nothing, one).collect() == []
-    assert backoff_scores(one, nothing).first()["log_score"] == pytest.approx(math.log(0.4))
+    scores = partial(backoff_scores, model=in_one_wave())
+    assert scores(nothing).collect() == scores(nothing, one).collect() == []
+    assert scores(one, nothing).first()["log_score"] == pytest.approx(math.log(0.4))
 
 
 def test_query_equals_its_statement(spark, small_dir):
