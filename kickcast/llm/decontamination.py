@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record
-from kickcast.llm.documents import DOC_KEY, join_results, keyed, rows_kept_by, stored, unused_name
-from kickcast.llm.suffix_arrays import ABSENT, build_suffix_array
+from kickcast.llm.documents import (
+    DOC_KEY,
+    join_results,
+    rows_kept_by,
+    stored,
+    stored_alone,
+    with_results,
+)
+from kickcast.llm.shards import SHARD_BYTES, Shard, folded_words, map_shards, stored_shards
+from kickcast.llm.suffix_arrays import ABSENT
 from kickcast.llm.words import (
-    ALPHANUMERIC,
     Words,
     batch_udf,
     is_run_start,
     offsets_of,
     ranges,
     slice_udf,
-    split_words,
     struct_array,
 )
 
-_FOUND = ["matches", "item_ids"]
-_SHARD_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class ContaminationRules:
@@ -52,8 +56,9 @@ def find_contamination(
 
     Words are runs of letters and digits, with A to Z lower-cased. A passage counts if it has
     ``window_words`` words, or is the whole of a shorter item. Each task builds suffix arrays of its
-    whole documents where they are read, and searches them for every suffix of every item. Only
-    matches beyond the benchmark's first block are joined back, so one block needs no shuffle.
+    whole documents where they are read, once, and they are searched for every suffix of every item.
+    A benchmark of one block is searched on the spot, without a shuffle. For a larger one the arrays
+    are stored, the blocks pass them one after the other, and the findings are joined back.
 
     Adds or replaces ``matches``, ``longest_match``, ``n_words``, ``n_hit`` (words inside a match),
     ``item_ids`` (all items with a passage in the text, in order) and ``contaminated``. ``matches``
@@ -66,27 +71,15 @@ def find_contamination(
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    search = partial(_search, id_type=id_type, window=rules.window_words)
-    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(items, rules.block_bytes))
-
-    name = unused_name(docs, "searched")
-    searched = docs.withColumn(name, search(next(blocks)))
-    further = [_stored_matches(docs, block, search) for block in blocks]
-    first = F.col(name)
-    results = partial(_results, rules, first["n_words"])
-    if not further:
-        return searched.withColumns(results(first["matches"], first["item_ids"])).drop(name)
-
-    def together(found: Column) -> dict[str, Column]:
-        matches, ids = (F.concat(first[key], F.coalesce(found[key], F.array())) for key in _FOUND)
-        outermost = batch_udf(lambda: _outermost_by_row, _matches_type(id_type))
-        merged = first.withField("matches", outermost(F.sort_array(matches)))
-        return {name: merged.withField("item_ids", F.sort_array(F.array_distinct(ids)))}
-
-    findings = reduce(lambda some, more: some.unionByName(more), further).groupBy(*DOC_KEY)
-    findings = findings.agg(*[F.flatten(F.collect_set(part)).alias(part) for part in _FOUND])
-    merged = join_results(searched, findings, together)
-    return merged.withColumns(results(first["matches"], first["item_ids"])).drop(name)
+    spark, results = docs.sparkSession, partial(_results, rules)
+    blocks = _blocks(items, rules.block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        block = spark.sparkContext.broadcast(first)
+        return with_results(docs, _search_texts(block, id_type, rules.window_words), results)
+    blocks = chain([first, second], blocks)
+    search = partial(_search_stored_shards, docs, blocks, id_type, rules.window_words)
+    return join_results(docs, stored_alone(spark, search), results)
 
 
 def drop_contaminated(
@@ -98,22 +91,20 @@ def drop_contaminated(
     )
 
 
-def _results(
-    rules: ContaminationRules, words: Column, matches: Column, item_ids: Column
-) -> dict[str, Column]:
+def _results(rules: ContaminationRules, found: Column) -> dict[str, Column]:
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far["end"], match["doc_start"] + match["length"])
         gain = end - F.greatest(so_far["end"], match["doc_start"])
         return record(end=end, words=so_far["words"] + gain)
 
-    zero = F.lit(0).cast("long")
+    words, matches, zero = found["n_words"], found["matches"], F.lit(0).cast("long")
     hit = F.aggregate(matches, record(end=zero, words=zero), cover)["words"]
     return {
         "matches": matches,
         "longest_match": F.coalesce(F.array_max(matches["length"]), zero),
         "n_words": words,
         "n_hit": hit,
-        "item_ids": item_ids,
+        "item_ids": found["item_ids"],
         "contaminated": (hit > 0) & (100 * hit >= rules.min_hit_percent * words),
     }
 
@@ -136,42 +127,54 @@ def _matches_type(id_type: str) -> str:
     return f"array<struct<doc_start: long, length: long, item_id: {id_type}, item_start: long>>"
 
 
-def _search(block: Broadcast, id_type: str, window: int) -> Column:
-    """A struct of each text's ``n_words``, and its ``matches`` and ``item_ids`` in one block."""
+def _found_type(id_type: str) -> str:
+    """A text's ``n_words``, and its ``matches`` and ``item_ids`` in one block."""
+    return f"struct<n_words: long, matches: {_matches_type(id_type)}, item_ids: array<{id_type}>>"
+
 
+def _search_texts(block: Broadcast, id_type: str, window: int) -> Column:
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        ids, texts = (column.combine_chunks() for column in block.value.columns)
-        distinct = ids.unique().sort(null_placement="at_start")
-        numbers = pc.index_in(ids, value_set=distinct).to_numpy().astype(np.int64)
-        return partial(_search_shard, _words(texts), numbers, distinct, window)
+        search = _searcher(block, window)
+        return lambda texts: search(Shard.of(texts))
 
-    result = f"n_words long, matches {_matches_type(id_type)}, item_ids array<{id_type}>"
-    return slice_udf(prepare, result, _SHARD_BYTES)("text")
+    return slice_udf(prepare, _found_type(id_type), SHARD_BYTES)("text")
 
 
-def _stored_matches(
-    docs: DataFrame, block: Broadcast, search: Callable[[Broadcast], Column]
+def _search_stored_shards(
+    docs: DataFrame, blocks: Iterable[pa.Table], id_type: str, window: int
 ) -> DataFrame:
-    """Store the matches of the documents that have any with a block, and release the block."""
-    found = keyed(docs).select(*DOC_KEY, search(block).alias("found")).select(*DOC_KEY, "found.*")
-    try:
-        return stored(found.where(F.size("matches") > 0))
-    finally:
-        block.destroy()
+    """One row per document with its findings in all blocks, of which one is broadcast at a time."""
+    shards, findings = stored_shards(docs), []
+    for block in map(docs.sparkSession.sparkContext.broadcast, blocks):
+        found = map_shards(shards, partial(_searcher, block, window), _found_type(id_type))
+        try:
+            # The first block also supplies ``n_words`` for the documents without any match.
+            findings.append(stored(found.where(F.size("matches") > 0) if findings else found))
+        finally:
+            block.destroy()
+
+    def of_all_blocks(name: str) -> Column:
+        return F.sort_array(F.flatten(F.collect_set(name))).alias(name)
+
+    by_document = reduce(DataFrame.unionByName, findings).groupBy(*DOC_KEY, "n_words")
+    outermost = batch_udf(lambda: _outermost_by_row, _matches_type(id_type))
+    return by_document.agg(of_all_blocks("matches"), of_all_blocks("item_ids")).withColumns(
+        {"matches": outermost("matches"), "item_ids": F.array_distinct("item_ids")}
+    )
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(texts, ALPHANUMERIC, fold_case=True)
+def _searcher(block: Broadcast, window: int) -> Callable[[Shard], pa.Array]:
+    ids, texts = (column.combine_chunks() for column in block.value.columns)
+    distinct = ids.unique().sort(null_placement="at_start")
+    numbers = pc.index_in(ids, value_set=distinct).to_numpy().astype(np.int64)
+    return partial(_search_shard, folded_words(texts), numbers, distinct, window)
 
 
 def _search_shard(
-    items: Words, id_numbers: np.ndarray, ids: pa.Array, window: int, shard: pa.Array
+    items: Words, id_numbers: np.ndarray, ids: pa.Array, window: int, shard: Shard
 ) -> pa.Array:
     """Item ``i`` has the id ``ids[id_numbers[i]]``."""
-    words, texts = _words(shard), np.arange(len(shard))
-    end_marks = len(words.vocabulary) + texts
-    suffixes = build_suffix_array(np.insert(words.ids, words.bounds[1:], end_marks))
-
+    words, suffixes = shard.words, shard.suffixes
     known = pc.index_in(words.vocabulary, value_set=items.vocabulary).fill_null(-1).to_numpy()
     in_shard = np.full(len(items.vocabulary), ABSENT, np.int32)
     in_shard[known[known >= 0]] = np.flatnonzero(known >= 0)
@@ -188,7 +191,7 @@ def _search_shard(
     holders, held = _holders(text_of[suffixes.order], found.windows[1:], id_of[found.windows[0]])
 
     def by_text(owners: np.ndarray, values: pa.Array) -> pa.Array:
-        bounds = offsets_of(np.bincount(owners, minlength=len(texts)))
+        bounds = offsets_of(np.bincount(owners, minlength=len(words.counts())))
         return pa.ListArray.from_arrays(bounds, values)
 
     matches, item_ids = by_text(text_of[places], matches), by_text(holders, ids.take(held))

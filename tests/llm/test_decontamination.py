@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from kickcast.llm import shards
 from kickcast.llm.decontamination import ContaminationRules, drop_contaminated, find_contamination
 from kickcast.llm.queries import benchmark_overlap
 from kickcast.llm.suffix_arrays import build_suffix_array
@@ -110,3 +111,26 @@ def test_query_equals_brute_force(spark, small_dir):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         assert found[row["doc_id"]] == (words, hit, len(ids), digest, 0 < hit and words <= 20 * hit)
     assert any(row[-1] for row in found.values())
+
+
+def test_suffix_arrays_are_built_once_for_all_blocks(spark, monkeypatch):
+    builds, build = spark.sparkContext.accumulator(0), shards.build_suffix_array
+
+    def counted_build(tokens):
+        builds.add(1)
+        return build(tokens)
+
+    monkeypatch.setattr(shards, "build_suffix_array", counted_build)
+    texts = [(1, "a red fox and a grey owl"), (2, "no such animal"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    items = [(7, "red fox"), (8, "grey owl"), (9, "blue jay")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    small_blocks = ContaminationRules(block_bytes=12)
+    found = find_contamination(docs, benchmark, small_blocks).collect()
+    assert {row["doc_id"]: (row["n_words"], row["n_hit"], row["item_ids"]) for row in found} == {
+        1: (7, 4, [7, 8]),
+        2: (3, 0, []),
+        None: (0, 0, []),
+    }
+    assert builds.value == 1
+    assert find_contamination(docs.limit(0), benchmark, small_blocks).collect() == []
