@@ -127,6 +127,19 @@ def test_a_stored_count_table_scores_new_documents(spark, tmp_path, order, corpu
     assert scores_from_counts(frame(spark, []), table, model).collect() == []
 
 
+def test_the_join_of_a_word_pair_that_all_documents_hold_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    text = "if(id % 10 = 0, 'of the ' || id, 'of the') AS text"
+    docs = session.range(8000, numPartitions=4).selectExpr("id AS doc_id", "0L AS variant", text)
+    table = backoff._for_lookup(ngram_counts(docs, in_one_wave(2)).where("n = 2"))
+    gains = backoff._gains(docs, table, 2, 0.4, leave_own_out=True)
+    assert len(gains.collect()) == 8000
+    assert "skew=true" in gains._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, []), frame(spark, [(1, "a")])
     scores = partial(backoff_scores, model=in_one_wave())
