@@ -1,14 +1,17 @@
 """How the running seasons will end, by playing out their remaining fixtures many times.
 
-Each fixture draws its scores from a seed of its own. So both of its teams can play it out in their
-own tasks and see the same goals, and no task ever holds a whole league's fixtures.
+A league is played out and ranked within one task, so the simulated seasons are never shuffled. Only
+a very large league is dealt out by team. Each fixture draws its scores from a seed of its own, so
+both of its teams see the same goals wherever they are played, and both ways give the same chances.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.columns import record, unfold
@@ -19,18 +22,23 @@ from kickcast.operators.fixtures import round_robins
 from kickcast.operators.form import league_standings
 from kickcast.operators.matches import history_matches, meetings
 from kickcast.parallelism import shuffle_partitions, side_by_side
-from kickcast.scratch import materialize
+from kickcast.scratch import materialize, materialize_measured
 
 # Together 8,000 seasons, which give each chance a standard error of at most 0.006.
 BATCHES = 4
 SEASONS_PER_BATCH = 2000
 # A season is projected once this share of its fixtures has been played.
 PLAYED_PERCENT = 50
+# A league of so many teams has at most 20,000 fixtures left, and tallies of about 40 MB.
+TASK_TEAMS = 200
 
 _TEAM = ["league", "team"]
+_PLACES = "league string, team string, place int, seasons long"
 
 
-def project_seasons(results: DataFrame, as_of: date, batches: int = BATCHES) -> DataFrame:
+def project_seasons(
+    results: DataFrame, as_of: date, batches: int = BATCHES, task_teams: int = TASK_TEAMS
+) -> DataFrame:
     """Each team's ``points``, ``remaining`` fixtures, and ``prob`` of finishing in each ``place``.
 
     Goals are Poisson counts by the fitted strengths. Teams rank by points, goal difference and
@@ -38,22 +46,30 @@ def project_seasons(results: DataFrame, as_of: date, batches: int = BATCHES) ->
     """
     season = results.withColumn("season", season_of())
     played = season.where(is_finished() & (F.col("season") == running_season(as_of)))
-    (members, fixtures), (bases, rated), table = side_by_side(
+    (members, fixtures), table = side_by_side(
         results.sparkSession,
         lambda: round_robins(played, PLAYED_PERCENT),
-        lambda: _fitted(meetings(history_matches(results, as_of))),
         lambda: league_standings(played.drop("season")),
     )
-    teams = materialize(
-        table.join(members.join(bases, "league", "left_semi"), _TEAM, "left_semi")
-        .select(*_TEAM, "points", "goals_for", "goals_against")
+    # Leagues are fitted independently, so cups and friendlies have no bearing on the chances.
+    leagues = materialize(members.select("league", "teams").distinct())
+    history = meetings(history_matches(results, as_of))
+    bases, rated = _fitted(history.join(leagues, "league", "left_semi"))
+    teams, largest = materialize_measured(
+        table.join(members.join(bases, "league", "left_semi"), _TEAM)
+        .select(*_TEAM, "teams", "points", "goals_for", "goals_against")
         .join(_schedules(fixtures.join(bases, "league"), rated), _TEAM, "left")
-        .withColumn("fixtures", F.coalesce("fixtures", F.array()))
+        .withColumn("fixtures", F.coalesce("fixtures", F.array())),
+        teams=F.max("teams"),
     )
+    fits_a_task = F.col("teams") <= task_teams
+    places = _places_within_tasks(teams.where(fits_a_task), batches)
+    if (largest["teams"] or 0) > task_teams:
+        places = places.union(_places(_final_tallies(teams.where(~fits_a_task), batches)))
     chance = F.sum("seasons") / (batches * SEASONS_PER_BATCH)
-    places = _places(_final_tallies(teams, batches)).groupBy(*_TEAM, "place")
     return (
-        places.agg(chance.alias("prob"))
+        places.groupBy(*_TEAM, "place")
+        .agg(chance.alias("prob"))
         .join(teams.withColumn("remaining", F.size("fixtures").cast("long")), _TEAM)
         .select(*_TEAM, "place", "points", "remaining", "prob")
     )
@@ -84,43 +100,85 @@ def _schedules(fixtures: DataFrame, rated: DataFrame) -> DataFrame:
     return by_team.agg(F.collect_list("fixture").alias("fixtures"))
 
 
+def _places_within_tasks(teams: DataFrame, batches: int) -> DataFrame:
+    """In how many ``seasons`` each team takes each ``place``, league by league."""
+    play, count_places, as_rows = _season_steps(batches)
+
+    def project(league: pd.DataFrame) -> pd.DataFrame:
+        league = league.sort_values("team")
+        by_batch = zip(play(league).swapaxes(0, 1), league["seeds"].iloc[0])
+        return as_rows(league, sum(count_places(*batch) for batch in by_batch))
+
+    seeds = F.array(*[_lot_seed(F.lit(batch)) for batch in range(batches)])
+    # The rows are few but costly, so they are dealt out whatever their size.
+    dealt = teams.repartition(shuffle_partitions(teams.sparkSession), "league")
+    return dealt.withColumn("seeds", seeds).groupBy("league").applyInPandas(project, _PLACES)
+
+
 def _final_tallies(teams: DataFrame, batches: int) -> DataFrame:
     """Per team and batch: its goals, goal difference and points in each season, packed."""
-    shape = (batches, SEASONS_PER_BATCH)
+    play, _, _ = _season_steps(batches)
 
-    def play(frames):
-        for team in (row for frame in frames for row in frame.itertuples()):
-            so_far = [team.goals_for, team.goals_for - team.goals_against, team.points]
-            tallies = np.stack([np.full(shape, value, np.int64) for value in so_far], axis=1)
-            for fixture in team.fixtures:
-                dice = np.random.default_rng(fixture["seed"])
-                goals = [dice.poisson(fixture[mean], shape) for mean in ("phg", "pag")]
-                own = goals[fixture["side"]]
-                lead = own - goals[1 - fixture["side"]]
-                tallies += np.stack([own, lead, 3 * (lead > 0) + (lead == 0)], axis=1)
-            packed = [batch.tobytes() for batch in tallies]
-            names = {"league": team.league, "team": team.team}
+    def play_each(frames):
+        for team in (frame.iloc[[row]] for frame in frames for row in range(len(frame))):
+            packed = [batch.tobytes() for batch in play(team)[0]]
+            names = {name: team[name].iloc[0] for name in _TEAM}
             yield pd.DataFrame({**names, "batch": range(batches), "tallies": packed})
 
-    # The rows are few but costly, so they are dealt out whatever their size.
     dealt = teams.repartition(shuffle_partitions(teams.sparkSession), *_TEAM)
-    return dealt.mapInPandas(play, "league string, team string, batch int, tallies binary")
+    return dealt.mapInPandas(play_each, "league string, team string, batch int, tallies binary")
 
 
 def _places(tallies: DataFrame) -> DataFrame:
     """In how many ``seasons`` of a batch each team takes each ``place``."""
+    _, count_places, as_rows = _season_steps(batches=1)
 
     def rank(batch: pd.DataFrame) -> pd.DataFrame:
-        batch, size = batch.sort_values("team"), len(batch)
+        batch = batch.sort_values("team")
         unpacked = [np.frombuffer(row, np.int64).reshape(3, -1) for row in batch["tallies"]]
-        keys = np.stack(unpacked, axis=2)
-        lots = np.random.default_rng(batch["seed"].iloc[0]).random(keys.shape[1:])
+        return as_rows(batch, count_places(np.stack(unpacked), batch["seed"].iloc[0]))
+
+    seeded = tallies.withColumn("seed", _lot_seed(F.col("batch")))
+    return seeded.groupBy("league", "batch").applyInPandas(rank, _PLACES)
+
+
+def _lot_seed(batch: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("league", batch), 1)
+
+
+def _season_steps(batches: int) -> tuple[Callable, Callable, Callable]:
+    """The steps that run in tasks, nested so that executors need not import this package."""
+    shape = (batches, SEASONS_PER_BATCH)
+
+    def play(teams: pd.DataFrame) -> np.ndarray:
+        """Per team and batch: its goals, goal difference and points in each season."""
+        tallies = np.empty((len(teams), batches, 3, SEASONS_PER_BATCH), np.int64)
+        sides = defaultdict(list)
+        for tally, team in zip(tallies, teams.itertuples()):
+            tally[:] = [[team.goals_for], [team.goals_for - team.goals_against], [team.points]]
+            for game in team.fixtures:
+                sides[game["seed"], game["phg"], game["pag"]].append((game["side"], tally))
+        for (seed, *means), present in sides.items():
+            dice = np.random.default_rng(seed)
+            goals = [dice.poisson(mean, shape) for mean in means]
+            for side, tally in present:
+                lead = goals[side] - goals[1 - side]
+                tally[:, 0] += goals[side]
+                tally[:, 1] += lead
+                tally[:, 2] += 3 * (lead > 0) + (lead == 0)
+        return tallies
+
+    def count_places(tallies: np.ndarray, seed: int) -> np.ndarray:
+        """From all teams' tallies of one batch: the number of seasons by team and place."""
+        keys, size = np.stack(tallies, axis=2), len(tallies)
+        lots = np.random.default_rng(seed).random(keys.shape[1:])
         best_first = np.lexsort([lots, *-keys])
-        seasons = np.bincount((best_first * size + np.arange(size)).ravel(), minlength=size * size)
-        names = {"league": batch["league"].iloc[0], "team": batch["team"].to_numpy().repeat(size)}
+        return np.bincount((best_first * size + np.arange(size)).ravel(), minlength=size * size)
+
+    def as_rows(teams: pd.DataFrame, seasons: np.ndarray) -> pd.DataFrame:
+        size = len(teams)
+        names = {"league": teams["league"].iloc[0], "team": teams["team"].to_numpy().repeat(size)}
         places = np.tile(np.arange(1, size + 1), size)
         return pd.DataFrame({**names, "place": places, "seasons": seasons})
 
-    seeded = tallies.withColumn("seed", F.shiftrightunsigned(F.xxhash64("league", "batch"), 1))
-    schema = "league string, team string, place int, seasons long"
-    return seeded.groupBy("league", "batch").applyInPandas(rank, schema)
+    return play, count_places, as_rows

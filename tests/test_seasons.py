@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 
 from kickcast.models.implied_goals import poisson_means
+from kickcast.models.projection import project_seasons
 from kickcast.plans.history.queries import missing_fixtures
 from kickcast.plans.learning.queries import fitted_team_strengths, season_projection
 from kickcast.plans.market.queries import market_implied_goals
-from tests.builders import match, quote
+from tests.builders import AS_OF, match, quote
 from tests.comparing import assert_same_rows, rows_of
+from tests.plans import plan_of
 
 
 def poisson(mean: float, goals: int) -> float:
@@ -72,6 +74,20 @@ def test_projection_matches_the_exact_chances(spark, inputs_with):
     assert list(totals.values()) == pytest.approx([1] * 8)
 
 
+def test_only_large_leagues_shuffle_their_simulated_seasons(inputs_with):
+    played = [
+        match("2024-09-01", *pair, (number % 3, number % 2), league=teams)
+        for teams in ("ABCD", "ABCDE")
+        for number, pair in enumerate(permutations(teams, 2))
+        if number % 5
+    ]
+    results = inputs_with(raw_results=played)["raw_results"]
+    whole, dealt = project_seasons(results, AS_OF), project_seasons(results, AS_OF, task_teams=4)
+    assert "tallies" not in plan_of(whole) and "tallies" in plan_of(dealt)
+    chances = rows_of(whole)
+    assert len(chances) == 16 + 25 and chances == rows_of(dealt)
+
+
 def test_means_are_recovered_from_their_outcome_chances():
     means = np.array(list(product([0.001, 0.05, 0.4, 1, 1.7, 3, 6, 9.99, 10.01, 25], repeat=2))).T
     home_win, draw, away_win = np.array([outcome_chances(*pair) for pair in means.T]).T
