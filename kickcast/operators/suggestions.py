@@ -10,6 +10,7 @@ from kickcast.functions.text import stripped
 from kickcast.operators.matches import league_teams
 from kickcast.operators.ordering import first_per_group
 from kickcast.operators.reconcile import TEAM_CUTOFF, unresolved_leagues
+from kickcast.operators.shortlists import contenders
 from kickcast.operators.similar_names import gestalt_pairs
 from kickcast.scratch import materialize
 
@@ -52,9 +53,11 @@ def _translated(events: DataFrame, played: DataFrame) -> DataFrame:
     """The events both of whose teams have a similar name among those that played, under those."""
 
     def teams(fixtures: DataFrame, role: str) -> DataFrame:
-        return fixtures.select(F.lit("").alias("scope"), F.explode(F.array(_SIDES)).alias(role))
+        return fixtures.select(F.explode(F.array(_SIDES)).alias(role))
 
-    similar = gestalt_pairs(teams(events, "name"), teams(played, "option"), TEAM_CUTOFF)
+    shortlists = contenders(teams(events, "name"), teams(played, "option"), TEAM_CUTOFF)
+    scoped = materialize(shortlists).withColumn("scope", F.col("name"))
+    similar = gestalt_pairs(scoped.drop("option"), scoped.drop("name"), TEAM_CUTOFF)
     closest = F.max(F.struct("similarity", "option"))["option"]
     spellings = materialize(similar.groupBy("name").agg(closest.alias("option")))
     for side in _SIDES:
