@@ -17,6 +17,7 @@ from kickcast.models import strengths
 from kickcast.models.holdout import outcome_scores, split_in_time
 from kickcast.models.solvers import ConvergenceError
 from kickcast.models.store import ModelStore
+from kickcast.operators.matches import main_leagues
 from kickcast.scratch import materialize
 from kickcast.sources.folders import Folder
 from kickcast.sources.schemas import PROBABILITIES
@@ -67,13 +68,15 @@ class LowScoreModel:
             ((F.sum("scored_away") + 1) / (F.sum("visited") + 1)).alias("away_base"),
             F.count("*").alias("pairings"),
         )
-        teams = strengths.solve_pairings(pairs, bases, settings).select("team", "attack", "defense")
+        fitted = strengths.solve_pairings(pairs, bases, settings, main_leagues(matches))
+        teams = fitted.select("team", "attack", "defense")
         independent = cls(materialize(teams), *bases.select("home_base", "away_base").first(), 0.0)
 
-        sides = matches.select("home", "away").union(fixtures.select("home", "away"))
+        scores = weighted.select("home", "away", "goals_home", "goals_away", "weight")
+        sides = scores.unionByName(fixtures.select("home", "away"), allowMissingColumns=True)
+        expected = materialize(independent.expected_goals(sides).drop("home", "away"))
         lowest, highest = _rho_range()
-        allowed = independent.expected_goals(sides).agg(F.max(lowest), F.min(highest)).first()
-        rho = _likeliest_rho(independent.expected_goals(weighted), *allowed)
+        rho = _likeliest_rho(expected, *expected.agg(F.max(lowest), F.min(highest)).first())
         return replace(independent, rho=rho)
 
     @classmethod

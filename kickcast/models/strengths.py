@@ -7,7 +7,8 @@ opponent's defense. The strengths solve, for all teams of a league at once,
     defense = (prior + goals received) / (prior + sum of opponent's base * opponent's attack)
 
 A sweep applies both equations in turn. Sweeps alone creep towards the solution, so each move is
-stretched by the secant rule of Barzilai and Borwein (1988), league by league.
+stretched by the secant rule of Barzilai and Borwein (1988): league by league within tasks, and for
+all large leagues together across the cluster.
 """
 
 from dataclasses import dataclass
@@ -17,10 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.columns import clipped
+from kickcast.models.blocks import BlockMatrix, block_matrix, dot, peak, plus
 from kickcast.models.solvers import ConvergenceError
 from kickcast.operators.matches import appearances
-from kickcast.parallelism import splittable
 from kickcast.scratch import LoopStates, materialize, materialize_measured
 
 _TEAM = ["league", "team"]
@@ -51,15 +51,21 @@ def fit_strengths(matches: DataFrame, settings: FitSettings = STANDARD_FIT) -> D
     return solve_pairings(pairs, league_bases(pairs), settings)
 
 
-def solve_pairings(pairs: DataFrame, bases: DataFrame, settings: FitSettings) -> DataFrame:
-    """Solve stored ``pairings``, given rows like those of ``league_bases``."""
+def solve_pairings(
+    pairs: DataFrame, bases: DataFrame, settings: FitSettings, groups: DataFrame | None = None
+) -> DataFrame:
+    """Solve stored ``pairings``, given rows like those of ``league_bases``.
+
+    ``groups`` may give each ``team`` the ``group`` that most of its opponents are in. That changes
+    no strength, but a large league then takes less traffic.
+    """
     leagues, largest = materialize_measured(bases, pairings=F.max("pairings"))
     pairs = pairs.join(leagues, "league")
     fits_a_task = F.col("pairings") <= settings.task_pairings
     fitted = _solve_within_tasks(pairs.where(fits_a_task), settings)
     if (largest["pairings"] or 0) <= settings.task_pairings:
         return fitted
-    return fitted.union(solve_across_cluster(pairs.where(~fits_a_task), settings))
+    return fitted.union(solve_across_cluster(pairs.where(~fits_a_task), settings, groups))
 
 
 def pairings(matches: DataFrame, weight: Column) -> DataFrame:
@@ -89,46 +95,57 @@ def league_bases(pairs: DataFrame) -> DataFrame:
     )
 
 
-def solve_across_cluster(pairs: DataFrame, settings: FitSettings) -> DataFrame:
-    """Solve pairings that carry their league's bases, with two joins and sums for each sweep."""
-    pairs = materialize(_with_exposures(pairs))
+def solve_across_cluster(
+    pairs: DataFrame, settings: FitSettings, groups: DataFrame | None = None
+) -> DataFrame:
+    """Solve pairings that carry their league's bases, with two matrix products for each sweep."""
     sums = [F.sum(name).alias(name) for name in ("games", "scored", "received")]
-    start = {name: F.lit(0.0) for name in ("log_defense", "last_move", "last_pull")}
-    state = materialize(pairs.groupBy(*_TEAM).agg(*sums).withColumns(start))
-
-    def refit(teams: DataFrame, goals: str, exposure: str, opposing: Column) -> DataFrame:
-        """The strength that explains each team's ``goals``, given its opponents' ``opposing``."""
-        opponents = teams.select("league", F.col("team").alias("opponent"), opposing.alias("faced"))
-        expected = F.sum(F.col(exposure) * F.col("faced"))
-        strength = (settings.prior + F.sum(goals)) / (settings.prior + expected)
-        return pairs.join(opponents, ["league", "opponent"]).groupBy(*_TEAM).agg(strength)
-
+    teams = pairs.groupBy(*_TEAM).agg(*sums)
+    if groups is not None:
+        teams = teams.join(groups, "team", "left")
+    node, other = (F.struct("league", F.col(end).alias("team")) for end in ("team", "opponent"))
+    entries = _with_exposures(pairs).select(
+        node.alias("node"), other.alias("other"), "own_base", "opposing_base"
+    )
+    with block_matrix(teams.withColumn("node", node).drop(*_TEAM), entries) as matrix:
+        fitted = matrix.by_node(materialize(_swept_until_still(matrix, settings)))
+    return fitted.select("node.*", "games", "attack", "defense")
+
+
+def _swept_until_still(matrix: BlockMatrix, settings: FitSettings) -> DataFrame:
+    """The vectors ``attack`` and ``defense``."""
+
+    def strength(goals: str) -> str:
+        """The strengths that explain the teams' ``goals``, where ``product`` is expected."""
+        prior = f"{settings.prior}D"
+        return f"zip_with({goals}, product, (seen, due) -> ({prior} + seen) / ({prior} + due))"
+
+    def attacks(state: DataFrame) -> DataFrame:
+        faced = matrix.times(state, "transform(log_defense, x -> exp(x))", "own_base")
+        return faced.selectExpr("block", f"{strength('scored')} AS attack")
+
+    vectors = ["log_defense", "last_move", "last_pull"]
+    zeros = [f"array_repeat(0D, size(games)) AS {name}" for name in vectors]
+    state = matrix.blocks.selectExpr("block", *zeros)
+    pull = f"zip_with({strength('received')}, log_defense, (x, y) -> ln(x) - y) AS pull"
+    relief = plus("last_pull", -1, "pull")
+    shares = {"peak": peak("pull"), "gain": dot("last_move", relief), "bend": dot(relief, relief)}
+    kept = ["block", "log_defense", "pull", *map(" AS ".join, zip(shares.values(), shares))]
+    measures = {"peak": F.max("peak"), "secant": F.try_divide(F.sum("gain"), F.sum("bend"))}
     states = LoopStates()
     for _ in range(settings.max_sweeps):
-        attacks = refit(state, "scored", "own_base", F.exp("log_defense")).toDF(*_TEAM, "attack")
-        defenses = refit(splittable(attacks), "received", "opposing_base", F.col("attack"))
-        swept, change = states.store(
-            state.join(attacks, _TEAM)
-            .join(defenses.toDF(*_TEAM, "defense"), _TEAM)
-            .withColumn("pull", F.log("defense") - F.col("log_defense")),
-            largest=F.max(F.abs("pull")),
-        )
-        if (change["largest"] or 0) <= settings.tolerance:
-            return swept.select(*_TEAM, "games", "attack", "defense")
-        state = _moved(swept).select(*state.columns)
+        faced = matrix.beside(matrix.times(attacks(state), "attack", "opposing_base"), state)
+        swept, sums = states.store(faced.selectExpr("*", pull).selectExpr(*kept), **measures)
+        if (sums["peak"] or 0) <= settings.tolerance:
+            defense = "zip_with(log_defense, pull, (x, y) -> exp(x + y)) AS defense"
+            return matrix.beside(attacks(swept), swept.selectExpr("block", defense))
+        stretch = max(sums["secant"] or 1.0, 1.0)
+        move = f"transform(pull, x -> least(greatest({stretch}D * x, -1D), 1D))"
+        moved = swept.selectExpr("block", plus("log_defense", 1, move), move, "pull")
+        state = moved.toDF("block", *vectors)
     raise ConvergenceError(f"Team strengths still moved after {settings.max_sweeps} sweeps.")
 
 
-def _moved(swept: DataFrame) -> DataFrame:
-    relief = F.col("last_pull") - F.col("pull")
-    secant = F.try_divide(F.sum(F.col("last_move") * relief), F.sum(relief * relief))
-    stretches = swept.groupBy("league").agg(F.greatest(secant, F.lit(1.0)).alias("stretch"))
-    move = clipped(F.col("stretch") * F.col("pull"), -1.0, 1.0)
-    return swept.join(splittable(stretches), "league").withColumns(
-        {"log_defense": F.col("log_defense") + move, "last_move": move, "last_pull": F.col("pull")}
-    )
-
-
 def _with_exposures(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         *_TEAM,
