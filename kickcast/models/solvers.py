@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.models.blocks import BlockMatrix, block_matrix, dot, peak, plus
 from kickcast.scratch import LoopStates
 
 
@@ -19,48 +20,46 @@ def conjugate_gradient(
 
     ``equations`` has a row per ``node`` with its ``diagonal`` entry and its right-hand side
     ``target``. ``couplings`` has the other entries as ``node``, ``other`` and ``coefficient``. Both
-    should be stored. The solver stops when no equation is off by more than ``tolerance``.
+    should be stored. The solver stops when no equation is off by more than ``tolerance``. Equations
+    may have a ``group``; see ``block_matrix``.
 
     This is the form of Chronopoulos and Gear (1989), scaled by the diagonal. It needs its two inner
     products at the same point, so a step is one job and only three numbers leave the executors.
     """
-    zero, scaled = F.lit(0.0), F.col("residual") / F.col("diagonal")
-    vectors = {"solution": zero, "residual": F.col("target"), "direction": zero, "effect": zero}
-    state = equations.withColumns(vectors)
+    described = [name for name in equations.columns if name in ("node", "group")]
+    numbers = [F.col(name).cast("double") for name in ("diagonal", "target")]
+    entries = couplings.select("node", "other", "coefficient")
+    with block_matrix(equations.select(*described, *numbers), entries) as matrix:
+        return matrix.by_node(_solution(matrix, tolerance, max_steps)).select("node", "solution")
+
+
+def _solution(matrix: BlockMatrix, tolerance: float, max_steps: int) -> DataFrame:
+    vectors = ["block", "diagonal", "solution", "residual", "direction", "effect"]
+    zeros = "array_repeat(0D, size(target))"
+    state = matrix.blocks.selectExpr(*vectors[:2], zeros, "target", zeros, zeros).toDF(*vectors)
+    scaled = "zip_with(residual, diagonal, (x, y) -> x / y)"
+    shares = [
+        f"{peak('residual')} AS worst",
+        f"{dot('residual', scaled)} AS energy",
+        f"{dot('product', scaled)} AS curvature",
+    ]
+    measures = {"worst": F.max("worst"), "energy": F.sum("energy"), "curvature": F.sum("curvature")}
     length = previous_energy = None
     states = LoopStates()
     for _ in range(max_steps):
-        state, sums = states.store(
-            _with_product(state.select("node", "diagonal", *vectors), couplings),
-            worst=F.max(F.abs("residual")),
-            energy=F.sum(F.col("residual") * scaled),
-            curvature=F.sum(F.col("product") * scaled),
+        coupled = matrix.times(state, scaled, "coefficient").select("block", "product")
+        with_product = matrix.beside(coupled, state).selectExpr(
+            *vectors, f"{plus('product', 1, 'residual')} AS product"
         )
+        state, sums = states.store(with_product.selectExpr("*", *shares), **measures)
         if (sums["worst"] or 0) <= tolerance:
-            return state.select("node", "solution")
+            return state.select("block", "solution")
         energy, curvature, momentum = sums["energy"], sums["curvature"], 0.0
         if previous_energy is not None:
             momentum = energy / previous_energy
             curvature -= momentum * energy / length
         length, previous_energy = energy / curvature, energy
-        direction = scaled + momentum * F.col("direction")
-        effect = F.col("product") + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + length * direction,
-                "residual": F.col("residual") - length * effect,
-                "direction": direction,
-                "effect": effect,
-            }
-        )
+        direction, effect = plus(scaled, momentum, "direction"), plus("product", momentum, "effect")
+        moved = plus("solution", length, direction), plus("residual", -length, effect)
+        state = state.selectExpr(*vectors[:2], *moved, direction, effect).toDF(*vectors)
     raise ConvergenceError(f"The system was not solved within {max_steps} steps.")
-
-
-def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Add ``product``: the matrix times the residuals over their diagonal entries."""
-    others = state.selectExpr("node AS other", "residual / diagonal AS value")
-    terms = couplings.join(others, "other").selectExpr("node", "coefficient * value AS product")
-    # The state rides along in the same aggregation, which saves joining the sums back to it.
-    rows = state.withColumn("product", F.col("residual"))
-    sums = [F.sum(name).alias(name) for name in rows.columns if name != "node"]
-    return rows.unionByName(terms, allowMissingColumns=True).groupBy("node").agg(*sums)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from kickcast.functions.dates import from_date_key, month_start
 from kickcast.models.solvers import conjugate_gradient
 from kickcast.operators.components import named_groups
-from kickcast.operators.matches import appearances, meetings
+from kickcast.operators.matches import appearances, main_leagues, meetings
 from kickcast.scratch import materialize, materialize_measured, scratch_folder
 from kickcast.sources.tables import Table, empty_frame
 
@@ -46,6 +46,7 @@ def goal_difference_ratings(results: DataFrame, tolerance: float = 1e-7) -> Data
         pairs.groupBy("node")
         .agg(F.sum("games").alias("games"), earned_lead.alias("target"))
         .withColumn("diagonal", F.col("games") + RIDGE_WEIGHT)
+        .join(main_leagues(meetings(results)).withColumnRenamed("team", "node"), "node")
     )
     couplings = pairs.withColumn("coefficient", -F.col("games"))
     offsets = conjugate_gradient(teams, couplings, tolerance * RIDGE_WEIGHT)
