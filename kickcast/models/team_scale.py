@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kickcast.functions.columns import record, unfold
 from kickcast.functions.dates import from_date_key, month_start
 from kickcast.models.solvers import conjugate_gradient
 from kickcast.operators.components import named_groups
@@ -59,20 +60,17 @@ def elo_ratings(results: DataFrame) -> DataFrame:
     """Each team's Elo rating after every month in which it played.
 
     Only the months follow one another. All matches of a month use the ratings from before it, so a
-    month is one distributed job, which reads just its own slice of the pairings.
+    month is one distributed job, which reads just its own slice of the matches.
     """
     spark = results.sparkSession
-    result = (F.signum(F.col("goals_for") - F.col("goals_against")) + 1) / 2
-    pairs = Table(spark, scratch_folder(spark), day=F.col("month_start"))
-    pairs.replace(
-        appearances(meetings(results))
-        .groupBy(month_start(from_date_key()).alias("month_start"), "team", "opponent")
-        .agg(F.count("*").alias("games"), F.sum(result).alias("earned"))
-    )
+    result = (F.signum(F.col("goals_home") - F.col("goals_away")) + 1) / 2
+    matches = Table(spark, scratch_folder(spark), day=F.col("month_start"))
+    played_in = month_start(from_date_key()).alias("month_start")
+    matches.replace(meetings(results).select(played_in, "home", "away", result.alias("earned")))
     schema = StructType.fromDDL("team string, month_start date, games bigint, rating double")
     history = ratings = empty_frame(spark, schema)
-    for month in pairs.slice_starts():
-        ratings = materialize(_after_month(ratings, pairs.read([month])))
+    for month in matches.slice_starts():
+        ratings = materialize(_after_month(ratings, matches.read([month])))
         history = history.union(ratings.where(F.col("games").isNotNull()))
     return history
 
@@ -84,22 +82,26 @@ def comparable_groups(results: DataFrame) -> DataFrame:
     return named_groups(teams, links).withColumnRenamed("node", "team")
 
 
-def _after_month(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """All ratings after the month of ``pairs``; a team that did not play has null ``games``."""
-    before = ratings.select("team", "rating")
-    rated = pairs.join(before.toDF("team", "own"), "team", "left").join(
-        before.toDF("opponent", "opposing"), "opponent", "left"
+def _after_month(ratings: DataFrame, matches: DataFrame) -> DataFrame:
+    """All ratings after the month of ``matches``; a team that did not play has null ``games``."""
+    views = [
+        record(team=F.col("home"), opponent=F.col("away"), earned=F.col("earned")),
+        record(team=F.col("away"), opponent=F.col("home"), earned=1 - F.col("earned")),
+    ]
+    # A broadcast would take all ratings through the driver again for every month.
+    before = ratings.select("team", "rating").where("team IS NOT NULL").hint("shuffle_hash")
+    rated = (
+        matches.select("month_start", unfold(views))
+        .join(before.toDF("opponent", "opposing"), "opponent", "left")
+        .join(before, "team", "left")
     )
-    gap = F.coalesce("opposing", F.lit(ELO_START)) - F.coalesce("own", F.lit(ELO_START))
-    surprise = F.col("earned") - F.col("games") / (1 + F.pow(10.0, gap / ELO_SCALE))
-    moves = rated.select("team", "month_start", "games", surprise.alias("surprise"))
-    move = F.coalesce(ELO_STEP * F.sum("surprise") / F.sum("games"), F.lit(0.0))
-    return (
-        moves.unionByName(before, allowMissingColumns=True)
-        .groupBy("team")
-        .agg(
-            F.max("month_start").alias("month_start"),
-            F.sum("games").alias("games"),
-            (F.coalesce(F.max("rating"), F.lit(ELO_START)) + move).alias("rating"),
-        )
+    own = F.coalesce("rating", F.lit(ELO_START))
+    gap = F.coalesce("opposing", F.lit(ELO_START)) - own
+    surprise = F.col("earned") - 1 / (1 + F.pow(10.0, gap / ELO_SCALE))
+    moves = rated.groupBy("team").agg(
+        F.max("month_start").alias("month_start"),
+        F.count("*").alias("games"),
+        (ELO_STEP * F.sum(surprise) / F.count("*")).alias("move"),
     )
+    rating = (own + F.coalesce("move", F.lit(0.0))).alias("rating")
+    return moves.join(before, "team", "full").select("team", "month_start", "games", rating)

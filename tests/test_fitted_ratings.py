@@ -16,6 +16,7 @@ from kickcast.plans.learning import queries
 from kickcast.sources.inputs import Inputs
 from tests.builders import match, read_rows
 from tests.comparing import assert_same_rows
+from tests.plans import written_plans
 
 
 def played(folder: str) -> list[tuple]:
@@ -84,6 +85,14 @@ def test_elo_equals_rating_month_by_month(spark, awkward_dir):
     assert_same_rows(queries.elo_ratings(spark, awkward_dir), expected)
 
 
+def test_elo_ratings_are_never_broadcast(spark, inputs_with):
+    days = {"2025-01-01": "Birch", "2025-02-01": "Cedar", "2025-03-01": "Birch"}
+    results = [match(day, away=away, goals=(1, 0)) for day, away in days.items()]
+    with written_plans() as plans:
+        assert queries.elo_ratings(spark, inputs_with(raw_results=results).folder).count() == 6
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_groups_follow_long_chains_and_hubs(spark, inputs_with):
     chain = [f"chain {number}" for number in Random(9).sample(range(999), 100)]
     star = ["hub", *[f"spoke {number}" for number in range(50)]]
