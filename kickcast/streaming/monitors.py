@@ -16,6 +16,7 @@ from kickcast.operators.merging import replace_by_key, without_keys_in
 from kickcast.parallelism import splittable
 from kickcast.scratch import materialize, materialize_measured
 from kickcast.sources.mappings import Mappings
+from kickcast.sources.schemas import QUOTE_KEY
 from kickcast.streaming.runs import StreamRun, as_dates, day_set
 
 _WINDOW_KEY = ["window_start", "bookmaker"]
@@ -32,15 +33,22 @@ def monitor_loads(run: StreamRun) -> StreamingQuery:
     monitor, seen = run.warehouse.table("odds_load_monitor"), run.warehouse.table("seen_odds_rows")
 
     def apply_batch(raw_odds: DataFrame, batch_id: int) -> None:
+        # In ranges of loads and events, the rows compress well and are fit to be filed as they are.
+        in_order = raw_odds.repartitionByRange("loaded_at", *QUOTE_KEY)
         rows, loads = materialize_measured(
-            raw_odds.groupBy(*raw_odds.columns).agg(F.count("*").alias("copies")),
+            in_order.groupBy(*raw_odds.columns).agg(F.count("*").alias("copies")),
             days=day_set(utc_date("loaded_at")),
+            first=F.unix_micros(F.min("loaded_at")),
+            last=F.unix_micros(F.max("loaded_at")),
         )
-        unseen = rows.drop("copies")
-        if seen.exists():
+        unseen, all_new = rows.drop("copies"), True
+        if seen.exists() and loads["days"]:
             days = as_dates(loads["days"])
-            earlier = seen.read(days).where(utc_date("loaded_at").isin(*days))
-            unseen = without_keys_in(unseen, earlier, raw_odds.columns)
+            span = [F.timestamp_micros(F.lit(loads[end])) for end in ("first", "last")]
+            overlaps = utc_date("loaded_at").isin(*days) & F.col("loaded_at").between(*span)
+            earlier = seen.read(days).where(overlaps)
+            if not (all_new := earlier.isEmpty()):
+                unseen = without_keys_in(unseen, earlier, raw_odds.columns)
         volumes = rows.withColumns(
             {
                 "odds_rows": F.col("copies"),
@@ -49,7 +57,7 @@ def monitor_loads(run: StreamRun) -> StreamingQuery:
         ).unionByName(unseen.withColumn("distinct_rows", F.lit(1)), allowMissingColumns=True)
         # Counts go first: after a crash in between, the batch would be taken for its own repeat.
         monitor.update(_in_windows(volumes), _summed, batch_id)
-        seen.append(unseen, batch_id)
+        seen.append(unseen, batch_id, ranged=all_new)
 
     return run.start("odds_load_monitor", run.read("raw_weekly_odds"), apply_batch)
 
