@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kickcast.functions.dates import from_date_key, utc_date
 from kickcast.functions.outcomes import is_finished
 from kickcast.operators import payloads
-from kickcast.operators.links import DAY_SHIFTS, with_final_scores
+from kickcast.operators.links import DAY_SHIFTS, loaded_in_reach, with_final_scores
 from kickcast.operators.merging import fold_by_key, replace_by_key
 from kickcast.operators.ordering import first_per_group
 from kickcast.operators.quotes import clean_quotes, one_per_load, price_moves, valid_quotes
@@ -21,7 +21,7 @@ from kickcast.operators.results import GOALS, SCRAPE_ORDER, has_match_key
 from kickcast.parallelism import side_by_side
 from kickcast.scratch import materialize, materialize_measured
 from kickcast.sources.mappings import Mappings
-from kickcast.sources.schemas import MATCH_KEY, PRICES, QUOTE_KEY
+from kickcast.sources.schemas import EVENT_KEY, MATCH_KEY, PRICES, QUOTE_KEY
 from kickcast.streaming.runs import StreamRun, as_dates, day_set
 
 
@@ -96,7 +96,10 @@ def pair_quotes_with_finals(run: StreamRun) -> StreamingQuery:
         days = touched & _and_neighbours(played)
         if not days and table.exists():
             return
-        affected = one_per_load(quote_log.read(days).where(F.col("match_date").isin(*days)))
+        logged = quote_log.read(days).where(F.col("match_date").isin(*days))
+        # One shuffle serves both the removal of repeats and the join with the scores.
+        in_reach = loaded_in_reach(logged, nearby_finals).repartition(*EVENT_KEY, "loaded_at")
+        affected = one_per_load(in_reach)
         joined = with_final_scores(affected, nearby_finals, Mappings.of(run.inputs))
         replace_quotes = partial(replace_by_key, key=[*QUOTE_KEY, "loaded_at"])
         table.update(materialize(joined), replace_quotes, batch_id)
