@@ -22,3 +22,17 @@ def test_keys_may_repeat_or_be_null(spark, count):
     unlisted = buckets.without_keys_in(rows, others, key, ["name"])
     assert_same_rows(unlisted, without_keys_in(rows, others, key))
     assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_copies_go_in_the_sort_that_a_join_needs_anyway(spark, count):
+    # The last two rows differ only in which column is null, so their hashes are equal.
+    values = [("a", 1.0, 2.0), ("b", float("nan"), 2.0), (None, None, None), (None, 1.0, 2.0)]
+    values += [("a", 1.0, None), ("a", None, 1.0)]
+    rows = spark.createDataFrame(3 * values, "name string, low double, high double")
+    others = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "name string, other int")
+
+    joined = Buckets(count).distinct_by(rows, ["name"]).join(others.hint("merge"), "name", "left")
+    assert plan_of(joined).count("- Sort ") == 2
+    expected = rows.distinct().join(others, "name", "left")
+    assert sorted(map(str, joined.collect())) == sorted(map(str, expected.collect()))

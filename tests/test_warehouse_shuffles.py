@@ -1,5 +1,7 @@
 """How often a build moves the odds."""
 
+import re
+
 from kickcast.jobs import odds
 from kickcast.operators.odds_fact import STAGED_KEY
 from tests.builders import match, quote
@@ -30,3 +32,19 @@ def test_a_new_odds_fact_is_filed_without_another_shuffle(inputs_with, warehouse
     assert rows_of(warehouse[odds.FACT].select("bookmaker_name")) == [("Acme",), ("Bolt",)]
     set_aside = warehouse.quarantine(odds.FACT).read()
     assert rows_of(set_aside.select("bookmaker_name")) == [("acme",)]
+
+
+def test_repeated_odds_are_resolved_once_without_hash_tables(inputs_with, warehouse, monkeypatch):
+    monkeypatch.setattr("kickcast.buckets.FEW_ROWS", 0)
+    inputs = inputs_with(
+        raw_results=[match("2025-03-12")],
+        raw_weekly_odds=3 * [quote("2025-03-10", home=home) for home in ("Ash", "Elm")],
+        league_names=[(1, "North", "North", None)],
+        team_names=[(1, "Ash", "North", "Ash"), (2, "Birch", "North", "Birch")],
+    )
+    with written_plans() as plans:
+        odds.refresh_odds_fact(inputs, warehouse)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*home_odds", "\n".join(plans))
+    assert rows_of(warehouse[odds.FACT].select("home_team")) == [("Ash",)]
+    set_aside = warehouse.quarantine(odds.FACT).read()
+    assert rows_of(set_aside.select("home_team", "reason")) == [("Elm", "team_unmapped")]
