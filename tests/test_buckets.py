@@ -36,3 +36,8 @@ def test_copies_go_in_the_sort_that_a_join_needs_anyway(spark, count):
     assert plan_of(joined).count("- Sort ") == 2
     expected = rows.distinct().join(others, "name", "left")
     assert sorted(map(str, joined.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_bucket_of_a_long_table_fits_into_a_task_twice(spark):
+    size, row_bytes, task_bytes = 100_000_000, 500, 800_000_000
+    assert 2 * row_bytes * size / Buckets.fitting(spark.range(size)).count <= task_bytes
