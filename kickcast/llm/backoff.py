@@ -1,7 +1,12 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), as aggregates and joins.
 
 Every word starts with the score of an unknown word. Each known n-gram that ends with it then
-replaces the estimate of its suffix, which is known too, by its own. In logarithms that is a gain of
+replaces the estimate of its suffix, which is known too, by its own.
+
+When a corpus is scored by its own counts, the n-grams that are counted are those that are looked
+up. One shuffle then serves both, and the counts return to the words; see ``ngram_blocks``.
+
+A count table serves any documents. In logarithms, each known n-gram is a gain of
 
     log(count(ngram) / count(prefix)) - log(discount * count(suffix) / count(middle))
 
@@ -20,8 +25,11 @@ import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from kickcast.llm.documents import (
     DOC_KEY,
@@ -31,7 +39,9 @@ from kickcast.llm.documents import (
     stored_alone,
     stored_and_counted,
     stored_and_measured,
+    stored_large,
 )
+from kickcast.llm.ngram_blocks import Block, bucket_count, counts_in_other_blocks, word_blocks
 from kickcast.llm.ngrams import PARTS, empty_hash, ngram_tallies, ngrams_by_document
 from kickcast.parallelism import shuffle_partitions
 
@@ -46,7 +56,7 @@ class BackoffModel:
     """The longest n-gram and the price of backing off.
 
     More waves need less disk and more scans of the corpus, and change no result: n-grams of three
-    words or more are counted in ``count_waves``, and those of two or more joined in ``join_waves``.
+    words or more are counted in ``count_waves``, and documents meet the counts in ``join_waves``.
     """
 
     order: int = 3
@@ -79,10 +89,7 @@ def backoff_scores(
         return scores_from_counts(docs, ngram_counts(corpus, model), model)
 
     def by_the_others() -> DataFrame:
-        documents = _distinct_documents(docs)
-        # What occurs once is unknown to the only document that asks for it.
-        counts = _count_table(documents, model, min_count=2)
-        return _scores(documents, counts, model, leave_own_out=True)
+        return _scores_by_the_others(_distinct_documents(docs), model)
 
     return join_results(docs, stored_alone(docs.sparkSession, by_the_others), _score_columns)
 
@@ -94,20 +101,25 @@ def ngram_counts(corpus: DataFrame, model: BackoffModel = BackoffModel()) -> Dat
     of the n-gram without its last word, its first word, or both: ``prefix_count``, ``suffix_count``
     and ``middle_count``. The row of length zero counts all words. Repeated rows count once.
     """
-    return _count_table(_distinct_documents(corpus), model, min_count=1)
+    return _count_table(_distinct_documents(corpus), model)
 
 
 def scores_from_counts(
-    docs: DataFrame, counts: DataFrame, model: BackoffModel = BackoffModel()
+    docs: DataFrame,
+    counts: DataFrame,
+    model: BackoffModel = BackoffModel(),
+    leave_own_out: bool = False,
 ) -> DataFrame:
     """The results of ``backoff_scores`` against the corpus that ``ngram_counts`` was given.
 
+    For documents that are part of that corpus, ``leave_own_out`` scores each by all the others.
+
     A null or wordless text has 0 words, a ``log_score`` of 0 and a null ``perplexity``. Repeated
     rows get equal results, and no rows give no rows.
     """
 
     def by_the_table() -> DataFrame:
-        return _scores(_distinct_documents(docs), counts, model, leave_own_out=False)
+        return _scores(_distinct_documents(docs), counts, model, leave_own_out)
 
     return join_results(docs, stored_alone(docs.sparkSession, by_the_table), _score_columns)
 
@@ -132,9 +144,53 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
     return stored(rows.join(shared, same_id, "left_anti").unionByName(sharing.distinct()))
 
 
-def _count_table(documents: DataFrame, model: BackoffModel, min_count: int) -> DataFrame:
+def _scores_by_the_others(documents: DataFrame, model: BackoffModel) -> DataFrame:
+    """Count each length, bring the counts to their blocks, and sum the scores of the words."""
+    documents = documents.select(*DOC_KEY, "text")
+    blocks = stored_large(word_blocks(documents))
+    total = blocks.agg(F.sum("n_words")).first()[0] or 0
+    buckets = bucket_count(documents.sparkSession, total, model.count_waves)
+    counts = []
+    for n in range(1, model.order + 1):
+        waves = model.count_waves if n > 2 else 1
+        for wave in range(waves):
+            counts.append(stored_large(counts_in_other_blocks(blocks, n, buckets, wave, waves)))
+
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        scores = _word_scores(Block.of(block), found, total, buckets, model)
+        keys = pa.Table.from_struct_array(block["documents"][0].values)
+        return keys.append_column("words", scores)
+
+    def summed(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("block"), F.lit(model.join_waves)) == wave
+        some, found = (rows.where(is_due).groupBy("block") for rows in (blocks, _together(counts)))
+        schema = StructType(list(documents.drop("text").schema))
+        schema.add("words", ArrayType(DoubleType()))
+        log_score = F.aggregate("words", F.lit(0.0), lambda so_far, score: so_far + score)
+        columns = {"n_words": F.size("words").cast("long"), "log_score": log_score}
+        return some.cogroup(found).applyInArrow(scored, schema).withColumns(columns).drop("words")
+
+    return _together([stored(summed(wave)) for wave in range(model.join_waves)])
+
+
+def _word_scores(
+    block: Block, found: pa.Table, total: int, buckets: int, model: BackoffModel
+) -> pa.Array:
+    """For each document, the logarithms of the scores of its words."""
+    context = block.per_word(total - np.diff(block.bounds))
+    scores = -np.log(np.maximum(context, 1))
+    for n in range(1, model.order + 1):
+        counts = block.counts_in_other_documents(n, found, buckets)
+        known = np.flatnonzero(counts)
+        scores += (block.places >= n - 1) * math.log(model.discount)
+        scores[known] = np.log(counts[known] / context[known])
+        context = np.roll(counts, 1)
+    return pa.ListArray.from_arrays(block.bounds.astype(np.int32), scores)
+
+
+def _count_table(documents: DataFrame, model: BackoffModel) -> DataFrame:
     """Count one length after the other; each takes the counts of its parts from the one before."""
-    spark, is_kept = documents.sparkSession, F.col("ngram_count") >= min_count
+    spark = documents.sparkSession
 
     def counted(n: int, wave: int = 0, waves: int = 1) -> DataFrame:
         by_ngram = ngram_tallies(documents, n, wave, waves).groupBy("prefix_hash", "last_word")
@@ -146,7 +202,7 @@ def _count_table(documents: DataFrame, model: BackoffModel, min_count: int) -> D
 
     def longer(n: int, shorter: DataFrame) -> DataFrame:
         waves = model.count_waves if n > 2 else 1
-        ngrams = [stored(counted(n, wave, waves).where(is_kept)) for wave in range(waves)]
+        ngrams = [stored(counted(n, wave, waves)) for wave in range(waves)]
         return hashed(_with_counts_of_parts(_together(ngrams), shorter))
 
     words, measured = stored_and_measured(counted(1), total=F.sum("ngram_count"))
@@ -155,7 +211,7 @@ def _count_table(documents: DataFrame, model: BackoffModel, min_count: int) -> D
     one_row = spark.range(1, numPartitions=1)
     tables = [
         one_row.select(empty_hash().alias("ngram_hash"), total.alias("ngram_count")),
-        hashed(words.where(is_kept).withColumns(empty_parts)),
+        hashed(words.withColumns(empty_parts)),
     ]
     for n in range(2, model.order + 1):
         tables.append(stored_alone(spark, partial(longer, n, tables[-1])))

@@ -6,9 +6,11 @@ from functools import partial
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from kickcast.llm import backoff
+from kickcast.llm import backoff, ngram_blocks
 from kickcast.llm.backoff import BackoffModel, backoff_scores, ngram_counts, scores_from_counts
+from kickcast.llm.documents import stored_large
 from kickcast.llm.ngrams import PARTS, ngram_tallies, ngrams_by_document
 from kickcast.llm.queries import language_model_scores
 from kickcast.llm.statements import LANGUAGE_MODEL_SCORES
@@ -140,6 +142,49 @@ def test_the_join_of_a_word_pair_that_all_documents_hold_is_split(spark):
     assert "skew=true" in gains._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_corpus_that_scores_itself_reads_each_text_only_to_cut_it_and_to_find_its_row(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(doc_id: int) -> str:
+        reads.add(1)
+        return f"a b c {doc_id}"
+
+    docs = spark.range(20, numPartitions=2).toDF("doc_id").withColumn("text", text("doc_id"))
+    assert [row["n_words"] for row in backoff_scores(docs).collect()] == [4] * 20
+    assert reads.value == 2 * 20
+
+
+def test_scores_across_many_blocks_and_buckets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_blocks, "_BLOCK_BYTES", 600)
+    monkeypatch.setattr(ngram_blocks, "_BUCKET_WORDS", 1500)
+    documents = [*odd_documents(), *[(n, prose(n // 2, 90, vocabulary=30)) for n in range(40)]]
+    found = results(backoff_scores(frame(spark, documents)), documents)
+    everything = count_ngrams((text for _, text in set(documents)), 3)
+    for (_, text), row in found.items():
+        expected = log_score(text, everything - count_ngrams([text], 3), 3)
+        assert row["n_words"] == len(plain_words(text))
+        assert row["log_score"] == pytest.approx(expected, rel=1e-10)
+
+
+def test_a_word_pair_that_all_documents_hold_is_shuffled_once_for_each_block(spark):
+    docs = spark.range(8000, numPartitions=4).selectExpr("id AS doc_id", "'of the' AS text")
+    blocks = stored_large(ngram_blocks.word_blocks(docs))
+    counts = ngram_blocks.counts_in_other_blocks(blocks, 2, buckets=4)
+    assert [row["counts"] for row in counts.collect()] == [[6000 * ngram_blocks._PLACES]] * 4
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("- Exchange") == plan.count("- ReusedExchange") == 1
+
+
+def test_a_count_table_scores_its_own_documents_by_the_others(spark):
+    documents = [(0, None), *[(n, prose(n // 2, 90, vocabulary=12)) for n in range(1, 9)]]
+    docs, model = frame(spark, documents), in_one_wave()
+    scored = scores_from_counts(docs, ngram_counts(docs, model), model, leave_own_out=True)
+    for document, row in results(scored, documents).items():
+        counts = count_ngrams((text for _, text in set(documents) - {document}), 3)
+        assert row["log_score"] == pytest.approx(log_score(document[1], counts, 3))
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, []), frame(spark, [(1, "a")])
     scores = partial(backoff_scores, model=in_one_wave())
